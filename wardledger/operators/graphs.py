@@ -1,0 +1,109 @@
+"""Connected components and PageRank as DataFrame joins."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from wardledger.functions.money import total
+from wardledger.operators.skew import lookup_join
+from wardledger.storage.scratch import materialize
+
+# Power-iteration steps that run as one Spark query before the scores are written and tested.
+STEPS_PER_PASS = 10
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `component` label, itself one of the component's nodes, for every `node` with a neighbour.
+
+    `edges` has two columns of one type. Each pass merges every node into the neighbour that comes first in a
+    fresh pseudo-random order. That shrinks any graph, long chains too, by a constant share in expectation,
+    so the passes are logarithmic in number and get ever cheaper (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", ICDE 2020).
+    """
+    one_way = edges.toDF("node", "neighbour")
+    links = _proper_links(one_way.union(one_way.select("neighbour", "node")))
+    merges = []
+    for seed in count():
+        if links.isEmpty():
+            break
+        first = F.min(F.least(_priority("node", seed), _priority("neighbour", seed)))["id"]
+        merges.append(materialize(links.groupBy("node").agg(first.alias("component"))))
+        links = _proper_links(_rename_and_turn(_rename_and_turn(links, merges[-1]).distinct(), merges[-1]))
+
+    labels = merges.pop() if merges else links.toDF("node", "component")
+    for merge in reversed(merges):
+        relabelled = lookup_join(merge, labels.toDF("component", "later"), ["component"], "left")
+        labels = materialize(relabelled.select("node", F.coalesce("later", "component").alias("component")))
+    return labels
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The weighted PageRank `score` of every `node`; the scores add up to 1.
+
+    `edges` has one row per `source` and `target`, with a positive `weight`. A node without outgoing edges
+    passes its score evenly to all nodes. The iteration ends when the scores are provably within `tolerance`
+    of the fixed point, summed over all nodes.
+    """
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    shares = lookup_join(edges, outflow, ["source"]).select(
+        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
+    )
+    # A loop that carries nothing keeps every node in each step's result without a second join.
+    loops = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
+        "node", F.col("node").alias("target"), F.lit(0.0).alias("share"), F.isnull("outflow").alias("dead_end")
+    )
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
+    size, dead_ends = links.agg(F.count("dead_end"), F.count_if(F.col("dead_end"))).first()
+    scores = links.where(F.isnotnull("dead_end")).select("node", F.lit(1 / max(size, 1)).alias("score"))
+    if size == 0:
+        return scores
+
+    stranded = dead_ends / size
+    while True:
+        # What the dead ends hand out is held fixed during a pass, which saves a global sum per step.
+        base = (1 - damping + damping * stranded) / size
+        for _ in range(STEPS_PER_PASS):
+            scores = _spread_scores(links, scores, base, damping)
+        sums = Observation()
+        written = materialize(
+            scores.observe(
+                sums,
+                F.sum("score").alias("all"),
+                total(F.when(F.col("is_dead_end"), F.col("score"))).alias("stranded"),
+                F.sum(F.abs(F.col("score") - F.col("previous"))).alias("moved"),
+            )
+        )
+        scores = written.select("node", (F.col("score") / sums.get["all"]).alias("score"))
+        stranded = sums.get["stranded"] / sums.get["all"]
+        # A step contracts by `damping`, and normalising can at most double the distance that is left.
+        if 2 * sums.get["moved"] * damping / (1 - damping) <= tolerance * sums.get["all"]:
+            return scores
+
+
+def _priority(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
+
+
+def _proper_links(links: DataFrame) -> DataFrame:
+    return materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
+
+
+def _rename_and_turn(links: DataFrame, merge: DataFrame) -> DataFrame:
+    """Rename the first end of each link and swap the ends. Done twice, it renames both."""
+    return lookup_join(links, merge, ["node"]).select("neighbour", "component").toDF("node", "neighbour")
+
+
+def _spread_scores(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
+    # With a merge join the links are shuffled once per pass, and scores stay partitioned between steps.
+    return (
+        links.join(scores.select("node", "score").hint("merge"), "node")
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+            F.max(F.when(F.isnotnull("dead_end"), F.col("score"))).alias("previous"),
+            F.max("dead_end").alias("is_dead_end"),
+        )
+    )
