@@ -33,8 +33,7 @@ def totals_table(warehouse: Warehouse) -> Table:
 def update_provider_totals(warehouse: Warehouse, transactions: DataFrame, through: date) -> None:
     """Apply the extracts up to `through` that the stored totals haven't seen."""
     counted = warehouse.table("gold_provider_totals_charges")
-    applied = counted.position(_JOB)
-    unseen = extracts_between(transactions, date.fromisoformat(applied) if applied else None, through)
+    unseen = extracts_between(transactions, counted.last_day(_JOB), through)
     # Extracts are applied in order, so the date of the update is enough to outrank a stored charge.
     changes = latest_rows(unseen, TRANSACTIONS, *_COLUMNS).withColumn(EXTRACT_DATE, F.lit(through))
     LiveTotals(
@@ -44,7 +43,7 @@ def update_provider_totals(warehouse: Warehouse, transactions: DataFrame, throug
         order=[EXTRACT_DATE, *_COLUMNS],
         group=_GROUP,
         measures={"transaction_count": F.lit(1), "billed": money("amount"), "paid": money("paid_amount")},
-    ).apply(changes, Mark(_JOB, through.isoformat()))
+    ).apply(changes, Mark.of_day(_JOB, through))
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, named
 from wardledger.functions.money import total
+from wardledger.operators.frames import probably_among
 from wardledger.operators.versions import greatest_per_key
 from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark, Table
@@ -48,7 +49,7 @@ class LiveTotals:
         if self.latest.has_reached(mark):
             return
         with materialized(self._newest(rows.where(all_present(*self.key)))) as changes:
-            before = self.latest.create(changes.schema).read().join(changes, list(self.key), "left_semi")
+            before = probably_among(self.latest.create(changes.schema).read(), changes.select(*self.key))
             after = self._newest(before.unionByName(changes))
             corrections = self._contributions(after, 1).unionByName(self._contributions(before, -1))
             add_to_totals(self.totals, corrections, self.group, mark)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.gold.load import GOLD_TABLES
 from wardledger.model import ENTITIES
 from wardledger.plans.daily_run import run_daily, table_report
+from wardledger.plans.intake import ExtractIntake
 from wardledger.silver.conform import HISTORIES
 from wardledger.silver.load import silver_table
 from wardledger.sources.extracts import Extracts, extract_dates
@@ -17,10 +18,11 @@ from wardledger.storage.warehouse import Warehouse
 def daily_run_end_to_end(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Catch up on the earlier extracts, do the newest as a daily run, and count the silver and gold tables."""
     warehouse = Warehouse(spark, root)
+    extracts = Extracts(spark, data_dir)
     # Before the first dated extract there are still the lists to load.
-    *earlier, newest = extract_dates(*map(Extracts(spark, data_dir).rows, HISTORIES)) or [BEGINNING.date()]
+    *earlier, newest = extract_dates(*map(extracts.rows, HISTORIES)) or [BEGINNING.date()]
     if earlier:
-        run_daily(spark, data_dir, warehouse.root, earlier[-1], refresh_gold=False)
-    run_daily(spark, data_dir, warehouse.root, newest)
+        run_daily(spark, warehouse.root, earlier[-1], ExtractIntake(extracts), refresh_gold=False)
+    run_daily(spark, warehouse.root, newest, ExtractIntake(extracts))
     silver = [silver_table(warehouse, entity) for entity in ENTITIES]
     return table_report([*silver, *[warehouse.table(table.name) for table in GOLD_TABLES]])

@@ -112,7 +112,7 @@ def conform_list(rows: DataFrame, entity: Entity) -> DataFrame:
 
     A provider listed twice counts once; departments are kept as delivered.
     """
-    listed = rows.where(~is_header_row())
+    listed = rows.where(~is_header_row()).select(*entity.columns, HOSPITAL)
     return (listed.distinct() if entity is PROVIDERS else listed).select(
         F.col(entity.id).alias(f"src_{entity.id}"),
         *entity.attributes,

@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.model import Entity
-from wardledger.operators.history import (
-    IMMEDIATE,
-    IS_CURRENT,
-    MergePolicy,
-    chain_versions,
-    open_versions,
-    run_winners,
-)
+from wardledger.operators.history import IMMEDIATE, IS_CURRENT, MergePolicy, chain_versions, open_versions, run_winners
 from wardledger.session import concurrently
 from wardledger.silver.conform import HISTORIES, LIST_SCHEMAS, conform_list
 from wardledger.sources.extracts import extract_dates, extracts_between
@@ -37,13 +30,7 @@ def silver_table(warehouse: Warehouse, entity: Entity) -> Table:
 
 
 def merge_mark(run_date: date) -> Mark:
-    return Mark(MERGE_JOB, run_date.isoformat())
-
-
-def merged_through(table: Table) -> date | None:
-    """The date of the last run that a history table has taken in."""
-    position = table.position(MERGE_JOB)
-    return date.fromisoformat(position) if position else None
+    return Mark.of_day(MERGE_JOB, run_date)
 
 
 def refresh_list(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Table:
@@ -60,7 +47,7 @@ def prepare_merge(
     ones only the files holding a delivered key are rewritten.
     """
     history = HISTORIES[entity]
-    conformed = history.conform(extracts_between(rows, merged_through(table), through))
+    conformed = history.conform(extracts_between(rows, table.last_day(MERGE_JOB), through))
     winners = open_versions(run_winners(conformed, history.key, policy))
 
     def rewrite(current: DataFrame) -> DataFrame:

@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.operators.frames import empty_frame
+from wardledger.operators.frames import empty_frame, probably_among, small_frame
 from wardledger.storage.files import Files
 
 # Data files lie at data/<write>/settled=<true|false>/<part>.
@@ -34,6 +36,10 @@ class Mark(NamedTuple):
     job: str
     position: str | int
 
+    @classmethod
+    def of_day(cls, job: str, day: date) -> Mark:
+        return cls(job, day.isoformat())
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -58,21 +64,21 @@ class Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.publish(Snapshot(0, declared.toNullable().jsonValue()))
+            self.publish(Snapshot(1, declared.toNullable().jsonValue()))
         return self
 
     def exists(self) -> bool:
-        return self._latest() is not None
-
-    def position(self, job: str) -> str | int | None:
-        """The position of the last mark that `job` published here."""
-        snapshot = self._latest()
-        return snapshot.marks.get(job) if snapshot else None
+        return self._has_version(1)
 
     def has_reached(self, mark: Mark | None) -> bool:
-        position = self.position(mark.job) if mark else None
+        position = self._position(mark.job) if mark else None
         return position is not None and position >= mark.position
 
+    def last_day(self, job: str) -> date | None:
+        """The day of the last mark that a daily `job` published here."""
+        position = self._position(job)
+        return date.fromisoformat(position) if position else None
+
     def read(self) -> DataFrame:
         """The rows as published now. Later changes don't affect the DataFrame."""
         snapshot = self._latest()
@@ -133,13 +139,32 @@ class Table:
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make `snapshot` the table's state. Fails if the table has changed since it was prepared."""
-        path = f"{self.path}/snapshots/{snapshot.version:010d}.json"
-        self._files.create_text(path, json.dumps(asdict(snapshot)))
+        self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(asdict(snapshot)))
+
+    def superseded_files(self) -> DataFrame:
+        """The `path` of every data file that the table no longer names, for a retention job to remove."""
+        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        in_use = small_frame(self.spark, [(file,) for file in self._latest().files], "file string")
+        stored = listing.load(self.path).select("path", _relative("path").alias("file"))
+        return stored.join(in_use, "file", "left_anti").select("path")
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.path}/snapshots/{version:010d}.json"
+
+    def _has_version(self, version: int) -> bool:
+        return self._files.exists(self._snapshot_path(version))
 
     def _latest(self) -> Snapshot | None:
-        folder = f"{self.path}/snapshots"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        return Snapshot(**json.loads(self._files.read_text(f"{folder}/{names[-1]}"))) if names else None
+        """Versions count up without gaps, so the newest is found by bisection and not by a long listing."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._has_version(n))
+        return Snapshot(**json.loads(self._files.read_text(self._snapshot_path(newest)))) if newest else None
+
+    def _position(self, job: str) -> str | int | None:
+        snapshot = self._latest()
+        return snapshot.marks.get(job) if snapshot else None
 
     def _base(self, rows: DataFrame) -> Snapshot:
         return self._latest() or Snapshot(0, rows.schema.toNullable().jsonValue())
@@ -155,10 +180,8 @@ class Table:
         candidates = [file for file in snapshot.files if f"/{_SETTLED}=false/" in file]
         if len(candidates) <= 1:
             return candidates
-        key = F.struct(*keys.columns).alias("key")
-        file = F.substring_index("_metadata.file_path", "/", -_FILE_PATH_DEPTH).alias("file")
-        stored = self._scan(snapshot, candidates).select(key, file)
-        found = stored.join(keys.select(key), "key", "left_semi").select("file").distinct()
+        stored = self._scan(snapshot, candidates).select(*keys.columns, "_metadata.file_path")
+        found = probably_among(stored, keys).select("file_path").distinct().select(_relative("file_path").alias("file"))
         return sorted(row.file for row in found.collect())
 
     def _write(
@@ -181,3 +204,8 @@ class Table:
         ]
         marks = {**base.marks, mark.job: mark.position} if mark else base.marks
         return Snapshot(base.version + 1, base.schema, [*kept, *written], marks)
+
+
+def _relative(path: str) -> Column:
+    """A data file's path as snapshots spell it."""
+    return F.substring_index(path, "/", -_FILE_PATH_DEPTH)

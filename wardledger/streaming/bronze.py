@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.ingest.csv_feeds import BRONZE_CLAIMS, CLAIMS_HEADER, label_claims
+from wardledger.ingest.csv_feeds import BRONZE_NAMES, CLAIMS_HEADER, label_claims
 from wardledger.model import CLAIMS, HOSPITAL, TEXT, TRANSACTIONS, ddl
 from wardledger.operators.frames import without
 from wardledger.sources.csv_files import watch_csv_files
 from wardledger.sources.delivered_files import FILE_PATH
 from wardledger.sources.json_lines import IS_GOOD, LINE_TEXT, parse_lines
 from wardledger.sources.landing import LandingZone, file_date, hospital_code
-from wardledger.storage.scratch import cached
+from wardledger.storage.scratch import cached, materialized
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
 from wardledger.streaming.job import StreamJob
@@ -21,7 +21,7 @@ from wardledger.streaming.job import StreamJob
 class BronzeClaims(StreamJob):
     """Appends the rows of new claims files that the bronze table doesn't hold yet."""
 
-    name = BRONZE_CLAIMS
+    name = BRONZE_NAMES[CLAIMS]
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -32,7 +32,8 @@ class BronzeClaims(StreamJob):
         return label_claims(watch_csv_files(self.warehouse.spark, folder, CLAIMS_HEADER, **options))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        self.claims.append(without(batch.distinct(), self.claims.read()), mark)
+        with materialized(batch.distinct()) as arrived:
+            self.claims.append(without(arrived, self.claims.read()), mark)
 
     def result(self) -> DataFrame:
         return self.claims.read()

@@ -75,6 +75,6 @@ def first_sightings(
     stored rows that have to be compared.
     """
     known = seen.read() if could_repeat is None else seen.read().where(could_repeat)
-    with materialized(without(rows.distinct(), known)) as new:
+    with materialized(rows.distinct()) as arrived, materialized(without(arrived, known)) as new:
         yield new
         seen.append(new, mark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TEXT, Entity, ddl
-from wardledger.operators.frames import without
+from wardledger.operators.frames import probably_among, without
 from wardledger.operators.history import chain_versions, open_versions, run_winners
 from wardledger.operators.versions import greatest_per_key
 from wardledger.silver.conform import HISTORIES
@@ -59,9 +59,9 @@ class LiveHistory(StreamJob):
         key = self.history.key
         conformed = self.history.conform(batch)
         self.winners.append(run_winners(conformed, key), mark)
-        touched = conformed.select(key).dropna().distinct()
-        candidates = open_versions(run_winners(self.winners.read().join(touched, key, "left_semi"), key))
-        chained = chain_versions(candidates, key, self.history.tracked)
+        touched = conformed.select(key).where(F.isnotnull(key)).distinct()
+        delivered = probably_among(self.winners.read(), touched).join(touched, key, "left_semi")
+        chained = chain_versions(open_versions(run_winners(delivered, key)), key, self.history.tracked)
         keyless = without(self.history.keyless(conformed), self.versions.read().where(F.isnull(key)))
 
         def rewrite(stored: DataFrame) -> DataFrame:
