@@ -11,34 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# At eight bytes per key and the overhead of a hash table, a broadcast of at most some 200 MB.
-MAX_BROADCAST_KEYS = 3_000_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null for its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def probably_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows that equal a row of `keys` in its columns, and very rarely one whose hash merely does.
-
-    This narrows a large table down to what a batch touches. Only hashes of the keys are sent around. If they
-    are few enough they are broadcast and the table isn't shuffled at all; otherwise both sides are shuffled.
-    """
-    key_hash = F.xxhash64(*keys.columns)
-    hashes = keys.select(key_hash.alias("_wanted"))
-    strategy = "broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge"
-    return stored.join(hashes.hint(strategy), key_hash == F.col("_wanted"), "left_semi")
-
-
-def without(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that no stored row equals in all their columns, null being equal to null."""
-    identity = F.struct(*rows.columns)
-    known = probably_among(stored, rows).select(identity.alias("_known"))
-    return rows.join(known, identity == F.col("_known"), "left_anti")
-
-
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A few records, such as audit rows, as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardledger.functions.money import total
-from wardledger.operators.skew import lookup_join
+from wardledger.functions.money import ratio, total
+from wardledger.operators.frames import union_all
+from wardledger.operators.skew import hot_keys, lookup_join
 from wardledger.storage.scratch import materialize
 
-# Power-iteration steps that run as one Spark query before the scores are written and tested.
-STEPS_PER_PASS = 10
+# PageRank steps that run as one Spark query before the scores are written and tested.
+STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,47 +42,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, islands: Sequence[Column] = (), damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
     """The weighted PageRank `score` of every `node`; the scores add up to 1.
 
     `edges` has one row per `source` and `target`, with a positive `weight`. A node without outgoing edges
-    passes its score evenly to all nodes. The iteration ends when the scores are provably within `tolerance`
-    of the fixed point, summed over all nodes.
+    passes its score evenly to all nodes. That only rescales the scores, so it is left to the final division.
+    The iteration ends when the scores are provably within `tolerance` of the fixed point, summed over all nodes.
+
+    `islands` are conditions on `node`, each for a part of the graph that no edge enters or leaves. What such a
+    part loses in a step must equal what it gains. Restoring that balance after each pass saves most of the steps.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     shares = lookup_join(edges, outflow, ["source"]).select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
     )
-    # A loop that carries nothing keeps every node in each step's result without a second join.
+    # A loop without a share keeps every node in each step's result without a second join.
     loops = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
-        "node", F.col("node").alias("target"), F.lit(0.0).alias("share"), F.isnull("outflow").alias("dead_end")
+        "node", F.col("node").alias("target"), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("loss")
     )
-    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
-    size, dead_ends = links.agg(F.count("dead_end"), F.count_if(F.col("dead_end"))).first()
-    scores = links.where(F.isnotnull("dead_end")).select("node", F.lit(1 / max(size, 1)).alias("score"))
-    if size == 0:
-        return scores
+    links = materialize(union_all([shares, loops]))
+    has_hubs = not hot_keys(links, ["node"]).isEmpty()
 
-    stranded = dead_ends / size
+    score, islands = F.col("score"), islands or [F.lit(True)]
+    balances = [ratio(F.count_if(on) * (1 - damping), F.sum(F.when(on, score * F.col("loss")))) for on in islands]
+    figures = [total(score).alias("mass"), total(F.abs(score - F.col("previous"))).alias("moved")]
+    scores = links.where(F.isnull("share")).select("node", F.lit(1.0).alias("score"))
     while True:
-        # What the dead ends hand out is held fixed during a pass, which saves a global sum per step.
-        base = (1 - damping + damping * stranded) / size
         for _ in range(STEPS_PER_PASS):
-            scores = _spread_scores(links, scores, base, damping)
-        sums = Observation()
-        written = materialize(
-            scores.observe(
-                sums,
-                F.sum("score").alias("all"),
-                total(F.when(F.col("is_dead_end"), F.col("score"))).alias("stranded"),
-                F.sum(F.abs(F.col("score") - F.col("previous"))).alias("moved"),
-            )
-        )
-        scores = written.select("node", (F.col("score") / sums.get["all"]).alias("score"))
-        stranded = sums.get["stranded"] / sums.get["all"]
+            scores = _spread_scores(links, scores.select("node", "score"), damping, has_hubs)
+        seen = Observation()
+        scores = materialize(scores.observe(seen, *figures, F.struct(*balances).alias("balances")))
         # A step contracts by `damping`, and normalising can at most double the distance that is left.
-        if 2 * sums.get["moved"] * damping / (1 - damping) <= tolerance * sums.get["all"]:
-            return scores
+        if 2 * seen.get["moved"] * damping / (1 - damping) <= tolerance * seen.get["mass"]:
+            return scores.select("node", (score / seen.get["mass"]).alias("score"))
+        rescaled = [F.when(on, score * factor) for on, factor in zip(islands, seen.get["balances"], strict=True)]
+        scores = scores.withColumn("score", F.coalesce(*rescaled, score))
 
 
 def _priority(node: str, seed: int) -> Column:
@@ -96,14 +94,11 @@ def _rename_and_turn(links: DataFrame, merge: DataFrame) -> DataFrame:
     return lookup_join(links, merge, ["node"]).select("neighbour", "component").toDF("node", "neighbour")
 
 
-def _spread_scores(links: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    # With a merge join the links are shuffled once per pass, and scores stay partitioned between steps.
-    return (
-        links.join(scores.select("node", "score").hint("merge"), "node")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (base + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.max(F.when(F.isnotnull("dead_end"), F.col("score"))).alias("previous"),
-            F.max("dead_end").alias("is_dead_end"),
-        )
+def _spread_scores(links: DataFrame, scores: DataFrame, damping: float, has_hubs: bool) -> DataFrame:
+    # Without hubs to split, the links are shuffled once per pass and the scores stay partitioned between steps.
+    joined = lookup_join(links, scores, ["node"]) if has_hubs else links.join(scores.hint("merge"), "node")
+    return joined.groupBy(F.col("target").alias("node")).agg(
+        (1 - damping + damping * total(F.col("share") * F.col("score"))).alias("score"),
+        F.max(F.when(F.isnull("share"), F.col("score"))).alias("previous"),
+        F.max("loss").alias("loss"),
     )

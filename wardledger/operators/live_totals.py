@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, named
 from wardledger.functions.money import total
-from wardledger.operators.frames import probably_among
+from wardledger.operators.membership import probably_among
 from wardledger.operators.versions import greatest_per_key
 from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark, Table
@@ -23,7 +23,7 @@ def add_to_totals(totals: Table, amounts: DataFrame, group: Sequence[str], mark:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group).agg(*sums)
 
-    totals.merge(add_up(amounts), group, add_up, mark)
+    totals.merge(amounts, group, add_up, mark)
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,33 @@
+"""Looking a batch up in a stored table that is much larger than the batch."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# At eight bytes per key and the overhead of a hash table, a broadcast of at most some 60 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def probably_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that equal a row of `keys` in its columns, and very rarely one whose hash merely does.
+
+    The range of the keys' text columns is pushed down to the scan, which skips files of older ids unread. Then
+    only hashes of the keys are sent around. If they are few enough they are broadcast and the table isn't
+    shuffled at all; otherwise both sides are shuffled.
+    """
+    texts = [name for name, kind in keys.dtypes if kind == "string"]
+    size, *ranges = keys.agg(F.count("*"), *[F.array(F.min(name), F.max(name)) for name in texts]).first()
+    for name, (low, high) in zip(texts, ranges, strict=True):
+        stored = stored.where(F.isnull(name) | F.col(name).between(low, high))
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = keys.select(key_hash.alias("_wanted"))
+    wanted = F.broadcast(hashes) if size <= MAX_BROADCAST_KEYS else hashes.distinct().hint("merge")
+    return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
+def without(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that no stored row equals in all their columns, null being equal to null."""
+    identity = F.struct(*rows.columns)
+    known = probably_among(stored, rows).select(identity.alias("_known"))
+    return rows.join(known, identity == F.col("_known"), "left_anti")

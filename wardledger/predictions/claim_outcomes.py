@@ -11,10 +11,11 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.claims import APPROVED, DECIDED_STATUSES, DENIED
@@ -38,9 +39,6 @@ MAX_ITERATIONS = 25
 # The ridge penalty, as the number of training rows that it outweighs.
 PRIOR_ROWS = 4.0
 
-# Steps of the predicted probability at which the ROC curve is evaluated.
-ROC_STEPS = 10_000
-
 
 def predict_denials(warehouse: Warehouse, claims: DataFrame, cut_off: date) -> DataFrame:
     """Fit and save a logistic model, and give each claim from `cut_off` on its probability of denial.
@@ -99,27 +97,16 @@ def denial_quality(scores: DataFrame, usual_rate: Column) -> DataFrame:
     """One row: area under the ROC curve and log loss, next to the log loss of always predicting `usual_rate`."""
 
     def loss(probability: Column) -> Column:
-        return F.sum(-F.log(F.when(F.col("was_denied"), probability).otherwise(1 - probability)))
-
-    steps = (
-        scores.where(F.isnotnull("was_denied"))
-        .withColumn("usual_rate", usual_rate)
-        .groupBy(F.floor(F.col("denial_probability") * ROC_STEPS).alias("step"))
-        .agg(
-            F.count_if(F.col("was_denied")).cast("double").alias("denied"),
-            F.count_if(~F.col("was_denied")).cast("double").alias("approved"),
-            loss(F.col("denial_probability")).alias("loss"),
-            loss(F.col("usual_rate")).alias("baseline_loss"),
-        )
-    )
-    # There are at most ROC_STEPS + 1 rows here, so one window can hold them.
-    approved_below = F.sum("approved").over(Window.orderBy("step")) - F.col("approved") / 2
-    denied, approved = F.sum("denied"), F.sum("approved")
-    return steps.withColumn("ranked_right", F.col("denied") * approved_below).agg(
-        or_zero(denied + approved).cast("bigint").alias("held_out_claims"),
-        ratio(F.sum("ranked_right"), denied * approved).alias("roc_area"),
-        ratio(F.sum("loss"), denied + approved).alias("log_loss"),
-        ratio(F.sum("baseline_loss"), denied + approved).alias("baseline_log_loss"),
+        return F.avg(-F.log(F.when(F.col("was_denied"), probability).otherwise(1 - probability)))
+
+    decided = scores.where(F.isnotnull("was_denied")).withColumn("label", F.col("was_denied").cast("double"))
+    roc_area = BinaryClassificationEvaluator(rawPredictionCol="denial_probability").evaluate(decided)
+    has_both_outcomes = F.min("label") < F.max("label")
+    return decided.withColumn("usual_rate", usual_rate).agg(
+        F.count("*").alias("held_out_claims"),
+        F.when(has_both_outcomes, roc_area).alias("roc_area"),
+        loss(F.col("denial_probability")).alias("log_loss"),
+        loss(F.col("usual_rate")).alias("baseline_log_loss"),
     )
 
 

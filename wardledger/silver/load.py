@@ -56,7 +56,7 @@ def prepare_merge(
         return versions.unionByName(open_versions(history.keyless(conformed)))
 
     return table.prepare(
-        winners.select(history.key),
+        conformed.select(history.key),
         rewrite,
         merge_mark(through),
         settled=~F.col(IS_CURRENT) | F.isnull(history.key),

@@ -26,9 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unused_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has written to."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder that lasts as long as the application."""
+    parent = _own_folder(spark)
+    return Files(spark, parent).session_folder(parent)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,8 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that a retry could compute differently, and gives the planner a
     true size. The files last as long as the application.
     """
-    parent = _own_folder(rows.sparkSession)
-    return _written_to(Files(rows.sparkSession, parent).session_folder(parent), rows)
+    return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager

@@ -1,7 +1,7 @@
 """Parquet tables whose changes become visible all at once.
 
 Plain Parquet has no MERGE, and overwriting a folder shows readers an empty table for a while. So Spark
-writes every change to a new folder, and a small numbered JSON file then names the files that make up the
+writes every change to a new folder, and a small numbered JSON file then names the paths that make up the
 table. Output of a job that died is never named and so never read. A table has one writer at a time.
 """
 
@@ -11,7 +11,6 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
@@ -19,9 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.operators.frames import empty_frame, probably_among, small_frame
+from wardledger.operators.frames import empty_frame, small_frame
+from wardledger.operators.membership import probably_among
 from wardledger.storage.files import Files
 
+# A merge rewrites up to this many files outright: finding the affected ones would cost more than it saves.
+FEW_FILES = 16
+
 # Data files lie at data/<write>/settled=<true|false>/<part>.
 _SETTLED = "settled"
 _FILE_PATH_DEPTH = 4
@@ -41,14 +44,18 @@ class Mark(NamedTuple):
         return cls(job, day.isoformat())
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """One complete state of a table."""
+class Snapshot(NamedTuple):
+    """One complete state of a table. Merges may replace rows under `open_paths`, never under `settled_paths`."""
 
     version: int
     schema: dict
-    files: list[str] = field(default_factory=list)
-    marks: dict[str, str | int] = field(default_factory=dict)
+    open_paths: list[str]
+    settled_paths: list[str]
+    marks: dict[str, str | int]
+
+    @classmethod
+    def empty(cls, version: int, schema: StructType) -> Snapshot:
+        return cls(version, schema.toNullable().jsonValue(), [], [], {})
 
 
 class Table:
@@ -63,8 +70,7 @@ class Table:
     def create(self, schema: StructType | str) -> Table:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.publish(Snapshot(1, declared.toNullable().jsonValue()))
+            self.publish(Snapshot.empty(1, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
         return self
 
     def exists(self) -> bool:
@@ -84,18 +90,17 @@ class Table:
         snapshot = self._latest()
         if snapshot is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(snapshot, snapshot.files)
+        return self._scan(snapshot, [*snapshot.open_paths, *snapshot.settled_paths])
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         """Replace all rows."""
         if not self.has_reached(mark):
-            self.publish(self._write(self._base(rows), [], rows, mark))
+            self.publish(self._write(self._base(rows)._replace(open_paths=[], settled_paths=[]), rows, mark))
         return self
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         if not self.has_reached(mark):
-            base = self._base(rows)
-            self.publish(self._write(base, base.files, rows, mark))
+            self.publish(self._write(self._base(rows), rows, mark))
         return self
 
     def merge(
@@ -105,19 +110,19 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         mark: Mark | None = None,
     ) -> Table:
-        """Fold `changes`, already reduced to a few rows per key, into the table.
+        """Fold `changes` into the table. `combine` reduces any rows to a few per `key`.
 
-        `combine` gets stored and changed rows together and returns what replaces them. They come
-        partitioned by key range, so it can group on `key` without a shuffle, and each file it leaves covers
-        a narrow range of keys that later merges can often skip.
+        It is applied to the changes first, which takes care of hot keys, and then to them together with the
+        stored rows. Those come partitioned by key range, so each file that is left covers a narrow range of keys
+        and later merges can often skip it.
         """
-        if self.has_reached(mark):
-            return self
+        reduced = combine(changes)
 
         def rewrite(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes, allowMissingColumns=True).repartitionByRange(*key))
+            return combine(stored.unionByName(reduced).repartitionByRange(*key))
 
-        self.publish(self.create(changes.schema).prepare(changes.select(*key), rewrite, mark))
+        if not self.has_reached(mark):
+            self.publish(self.create(reduced.schema).prepare(changes.select(*key), rewrite, mark))
         return self
 
     def prepare(
@@ -133,20 +138,19 @@ class Table:
         change again; they go to files of their own that no later rewrite opens.
         """
         base = self._latest()
-        affected = self._files_holding(base, keys)
-        kept = sorted(set(base.files) - set(affected))
-        return self._write(base, kept, rewrite(self._scan(base, affected)), mark, settled)
+        affected, spared = self._split_by_keys(base, keys)
+        return self._write(base._replace(open_paths=spared), rewrite(self._scan(base, affected)), mark, settled)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make `snapshot` the table's state. Fails if the table has changed since it was prepared."""
-        self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(asdict(snapshot)))
+        self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(snapshot._asdict()))
 
     def superseded_files(self) -> DataFrame:
         """The `path` of every data file that the table no longer names, for a retention job to remove."""
         listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        in_use = small_frame(self.spark, [(file,) for file in self._latest().files], "file string")
-        stored = listing.load(self.path).select("path", _relative("path").alias("file"))
-        return stored.join(in_use, "file", "left_anti").select("path")
+        in_use = small_frame(self.spark, [(_relative(path),) for path in self.read().inputFiles()], "file string")
+        is_in_use = F.substring_index("path", "/", -_FILE_PATH_DEPTH) == F.col("file")
+        return listing.load(self.path).select("path").join(in_use, is_in_use, "left_anti")
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:010d}.json"
@@ -167,45 +171,41 @@ class Table:
         return snapshot.marks.get(job) if snapshot else None
 
     def _base(self, rows: DataFrame) -> Snapshot:
-        return self._latest() or Snapshot(0, rows.schema.toNullable().jsonValue())
+        return self._latest() or Snapshot.empty(0, rows.schema)
 
-    def _scan(self, snapshot: Snapshot, files: Sequence[str]) -> DataFrame:
+    def _scan(self, snapshot: Snapshot, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema)
-        if not files:
+        if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{file}" for file in files])
-
-    def _files_holding(self, snapshot: Snapshot, keys: DataFrame) -> list[str]:
-        """Names of the unsettled files with one of `keys`, found by scanning the key columns alone."""
-        candidates = [file for file in snapshot.files if f"/{_SETTLED}=false/" in file]
-        if len(candidates) <= 1:
-            return candidates
-        stored = self._scan(snapshot, candidates).select(*keys.columns, "_metadata.file_path")
-        found = probably_among(stored, keys).select("file_path").distinct().select(_relative("file_path").alias("file"))
-        return sorted(row.file for row in found.collect())
-
-    def _write(
-        self,
-        base: Snapshot,
-        kept: Sequence[str],
-        rows: DataFrame,
-        mark: Mark | None,
-        settled: Column | None = None,
-    ) -> Snapshot:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{path}" for path in paths])
+
+    def _split_by_keys(self, snapshot: Snapshot, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The open paths that may hold one of `keys`, and the others. Only the key columns are scanned."""
+        stored = self._scan(snapshot, snapshot.open_paths)
+        files = set(map(_relative, stored.inputFiles()))
+        if len(files) <= FEW_FILES:
+            return snapshot.open_paths, []
+        found = probably_among(stored.select(*keys.columns, "_metadata.file_path"), keys)
+        affected = {_relative(row.file_path) for row in found.select("file_path").distinct().collect()}
+        return sorted(affected), sorted(files - affected)
+
+    def _write(self, base: Snapshot, rows: DataFrame, mark: Mark | None, settled: Column | None = None) -> Snapshot:
+        """Write `rows` to a new folder, and return the successor of `base` that includes them."""
         folder = f"data/{uuid.uuid4().hex}"
-        columns = [F.col(f"`{f.name}`").cast(f.dataType) for f in StructType.fromJson(base.schema)]
-        part = (F.lit(False) if settled is None else settled).alias(_SETTLED)
-        rows.select(*columns, part).write.partitionBy(_SETTLED).parquet(f"{self.path}/{folder}")
-        written = [
-            f"{folder}/{part_folder}/{name}"
-            for part_folder in (f"{_SETTLED}=false", f"{_SETTLED}=true")
-            for name in self._files.names(f"{self.path}/{folder}/{part_folder}")
-            if name.endswith(".parquet")
-        ]
-        marks = {**base.marks, mark.job: mark.position} if mark else base.marks
-        return Snapshot(base.version + 1, base.schema, [*kept, *written], marks)
-
-
-def _relative(path: str) -> Column:
+        columns = [F.col(f"`{field.name}`").cast(field.dataType) for field in StructType.fromJson(base.schema)]
+        if settled is None:
+            rows.select(*columns).write.parquet(f"{self.path}/{folder}/{_SETTLED}=false")
+        else:
+            rows.select(*columns, settled.alias(_SETTLED)).write.partitionBy(_SETTLED).parquet(f"{self.path}/{folder}")
+        written = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}")]
+        return base._replace(
+            version=base.version + 1,
+            open_paths=base.open_paths + [path for path in written if path.endswith(f"{_SETTLED}=false")],
+            settled_paths=base.settled_paths + [path for path in written if path.endswith(f"{_SETTLED}=true")],
+            marks=base.marks | ({mark.job: mark.position} if mark else {}),
+        )
+
+
+def _relative(path: str) -> str:
     """A data file's path as snapshots spell it."""
-    return F.substring_index(path, "/", -_FILE_PATH_DEPTH)
+    return "/".join(path.split("/")[-_FILE_PATH_DEPTH:])

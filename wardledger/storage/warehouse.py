@@ -7,19 +7,19 @@ from contextlib import AbstractContextManager
 from pyspark.sql import SparkSession
 
 from wardledger.storage.files import Files
-from wardledger.storage.scratch import unused_path
+from wardledger.storage.scratch import scratch_folder
 from wardledger.storage.table import Table
 
 
 class Warehouse:
     """Landing files, tables, quarantined rows, logs, models and stream checkpoints under `root`.
 
-    Without a root, the warehouse starts empty in a new folder of the cluster's shared storage.
+    Without a root, the warehouse starts empty in the cluster's shared folder and lasts as long as the application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else unused_path(spark, "warehouse")
+        self.root = root.rstrip("/") if root else scratch_folder(spark)
         self.files = Files(spark, self.root)
 
     def path(self, *parts: str) -> str:

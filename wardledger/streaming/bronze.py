@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.ingest.csv_feeds import BRONZE_NAMES, CLAIMS_HEADER, label_claims
 from wardledger.model import CLAIMS, HOSPITAL, TEXT, TRANSACTIONS, ddl
-from wardledger.operators.frames import without
+from wardledger.operators.membership import without
 from wardledger.sources.csv_files import watch_csv_files
 from wardledger.sources.delivered_files import FILE_PATH
 from wardledger.sources.json_lines import IS_GOOD, LINE_TEXT, parse_lines

@@ -56,4 +56,5 @@ class CareEpisodes(StreamJob):
                 F.max("last_day").alias("last_day"),
                 F.sum("visit_count").alias("visit_count"),
             )
+            .drop("episode")
         )

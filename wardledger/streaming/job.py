@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.operators.frames import without
+from wardledger.operators.membership import without
 from wardledger.sources.extracts import EXTRACT_SCHEMAS, Extracts
 from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark, Table

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TEXT, Entity, ddl
-from wardledger.operators.frames import probably_among, without
 from wardledger.operators.history import chain_versions, open_versions, run_winners
+from wardledger.operators.membership import probably_among, without
 from wardledger.operators.versions import greatest_per_key
 from wardledger.silver.conform import HISTORIES
 from wardledger.storage.table import Mark
@@ -30,7 +30,7 @@ class LatestRows(StreamJob):
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         key = self.entity.key
         self.keyless.append(batch.where(any_null(key)), mark)
-        self.latest.merge(self._greatest(batch.where(all_present(*key))), key, self._greatest, mark)
+        self.latest.merge(batch.where(all_present(*key)), key, self._greatest, mark)
 
     def result(self) -> DataFrame:
         return self.latest.read()
