@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from itertools import product
 from math import prod
+from operator import ge
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def likely_links(people: DataFrame, model: DataFrame, threshold: float = 0.5) ->
     whether a shared SSN, or a shared phone and birth day, would have made the link too.
     """
     likely = model.where(F.col("match_probability") >= threshold)
-    members = _signatures(people, [PATTERNS[row.pattern] for row in likely.collect()])
+    members = _signatures(people, grouping_patterns({PATTERNS[row.pattern] for row in likely.collect()}))
     members = members.select("pattern", "signature", "patient_key")
     anchors = (
         members.groupBy("signature", "pattern")
@@ -120,6 +121,15 @@ def likely_links(people: DataFrame, model: DataFrame, threshold: float = 0.5) ->
     )
 
 
+def grouping_patterns(likely: set[Pattern]) -> set[Pattern]:
+    """The likely patterns that have to be searched for.
+
+    If a pattern and all stronger ones are likely, its groups already tie together what the stronger ones would.
+    """
+    stronger = [{other for other in PATTERNS if other != p and all(map(ge, other, p))} for p in likely]
+    return likely.difference(*[patterns for patterns in stronger if patterns <= likely])
+
+
 def exact_pattern_counts(at_least: Mapping[Pattern, int]) -> dict[Pattern, int]:
     """From the pairs that agree at least as far as each pattern, those that agree exactly that far."""
     counts = {pattern: at_least.get(pattern, 0) for pattern in PATTERNS}
