@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import all_present, named
+from wardledger.functions.columns import named
 from wardledger.functions.money import total
-from wardledger.operators.membership import probably_among
 from wardledger.operators.versions import greatest_per_key
 from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark, Table
@@ -23,7 +22,7 @@ def add_to_totals(totals: Table, amounts: DataFrame, group: Sequence[str], mark:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group).agg(*sums)
 
-    totals.merge(amounts, group, add_up, mark)
+    totals.merge(add_up(amounts), group, add_up, mark)
 
 
 @dataclass(frozen=True)
@@ -43,13 +42,13 @@ class LiveTotals:
     def apply(self, rows: DataFrame, mark: Mark) -> None:
         """Take back what the changed records contributed so far, and add what they contribute now.
 
-        The totals are published first. If the job stops before `latest` follows, the repeat finds the mark
-        on the totals and only completes the second step.
+        `rows` has one row per key. The totals are published first. If the job stops before `latest` follows, the
+        repeat finds the mark on the totals and only completes the second step.
         """
         if self.latest.has_reached(mark):
             return
-        with materialized(self._newest(rows.where(all_present(*self.key)))) as changes:
-            before = probably_among(self.latest.create(changes.schema).read(), changes.select(*self.key))
+        with materialized(rows) as changes:
+            before = self.latest.create(changes.schema).lookup(changes.select(*self.key))
             after = self._newest(before.unionByName(changes))
             corrections = self._contributions(after, 1).unionByName(self._contributions(before, -1))
             add_to_totals(self.totals, corrections, self.group, mark)

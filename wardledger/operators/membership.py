@@ -26,8 +26,7 @@ def probably_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
-def without(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that no stored row equals in all their columns, null being equal to null."""
+def without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that no `known` row equals in all their columns, null being equal to null."""
     identity = F.struct(*rows.columns)
-    known = probably_among(stored, rows).select(identity.alias("_known"))
-    return rows.join(known, identity == F.col("_known"), "left_anti")
+    return rows.join(known.select(identity.alias("_known")), identity == F.col("_known"), "left_anti")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -92,6 +93,11 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return self._scan(snapshot, [*snapshot.open_paths, *snapshot.settled_paths])
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The published rows that match a row of `keys`, and very rarely another; see `probably_among`."""
+        stored = self.read()
+        return probably_among(stored, keys) if stored.inputFiles() else stored
+
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         """Replace all rows."""
         if not self.has_reached(mark):
@@ -103,6 +109,15 @@ class Table:
             self.publish(self._write(self._base(rows), rows, mark))
         return self
 
+    @contextmanager
+    def appending(self, rows: DataFrame, mark: Mark | None = None) -> Iterator[DataFrame]:
+        """Write `rows` and hand them to the block as written. They are published only if the block succeeds."""
+        base = self._base(rows)
+        snapshot = self._write(base, rows, mark)
+        yield self._scan(snapshot, snapshot.open_paths[len(base.open_paths) :])
+        if not self.has_reached(mark):
+            self.publish(snapshot)
+
     def merge(
         self,
         changes: DataFrame,
@@ -110,19 +125,17 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         mark: Mark | None = None,
     ) -> Table:
-        """Fold `changes` into the table. `combine` reduces any rows to a few per `key`.
+        """Fold `changes`, already reduced to a few rows per `key`, into the table.
 
-        It is applied to the changes first, which takes care of hot keys, and then to them together with the
-        stored rows. Those come partitioned by key range, so each file that is left covers a narrow range of keys
-        and later merges can often skip it.
+        `combine` gets them together with the stored rows, partitioned by key range. So each file that is left
+        covers a narrow range of keys, and later merges can often skip it.
         """
-        reduced = combine(changes)
 
         def rewrite(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(reduced).repartitionByRange(*key))
+            return combine(stored.unionByName(changes).repartitionByRange(*key))
 
         if not self.has_reached(mark):
-            self.publish(self.create(reduced.schema).prepare(changes.select(*key), rewrite, mark))
+            self.publish(self.create(changes.schema).prepare(changes.select(*key), rewrite, mark))
         return self
 
     def prepare(

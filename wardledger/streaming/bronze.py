@@ -28,12 +28,12 @@ class BronzeClaims(StreamJob):
         self.claims = warehouse.table(self.name).create(ddl(CLAIMS.types | {HOSPITAL: TEXT}))
 
     def watch(self, folder: str, **options: str) -> DataFrame:
-        """The stream to run this job on: the CSV files that appear in `folder`."""
-        return label_claims(watch_csv_files(self.warehouse.spark, folder, CLAIMS_HEADER, **options))
+        """The CSV files directly in `folder`."""
+        return label_claims(watch_csv_files(self.spark, folder, CLAIMS_HEADER, **options))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         with materialized(batch.distinct()) as arrived:
-            self.claims.append(without(arrived, self.claims.read()), mark)
+            self.claims.append(without(arrived, self.claims.lookup(arrived.select(CLAIMS.id))), mark)
 
     def result(self) -> DataFrame:
         return self.claims.read()
@@ -50,9 +50,9 @@ class BronzeTransactions(StreamJob):
         self.transactions = warehouse.table(self.name).create(ddl(lineage | TRANSACTIONS.types))
         self.bad_lines = warehouse.quarantine(self.name).create(ddl({FILE_PATH: TEXT, LINE_TEXT: TEXT}))
 
-    def watch(self, **options: str) -> DataFrame:
-        """The stream to run this job on: the lines of the files that appear in the landing zone."""
-        return LandingZone(self.warehouse).watch(TRANSACTIONS.name, **options)
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        """The lines of the live files under `<folder>/landing`. Usually `folder` is the warehouse's own root."""
+        return LandingZone(Warehouse(self.spark, folder)).watch(TRANSACTIONS.name, **options)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         with cached(parse_lines(batch, TRANSACTIONS.types)) as parsed:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.claims import KNOWN_STATUSES, PENDING
-from wardledger.functions.columns import all_present
+from wardledger.functions.columns import all_present, any_null
 from wardledger.functions.dates import text_date, utc_day
 from wardledger.functions.money import as_doubles, text_money
 from wardledger.functions.text import folded
@@ -19,10 +19,10 @@ from wardledger.operators.live_totals import LiveTotals
 from wardledger.operators.skew import lookup_join
 from wardledger.operators.versions import by_extract, deciding_columns, greatest_per_key
 from wardledger.sources.extracts import extract_dates
-from wardledger.storage.scratch import materialized
+from wardledger.storage.scratch import cached, materialized
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
-from wardledger.streaming.job import StreamJob, first_sightings
+from wardledger.streaming.job import ExtractStreams, StreamJob, first_sightings
 
 _UP_TO_STATUS = deciding_columns(CLAIMS, ["claim_status"])
 
@@ -58,8 +58,12 @@ class PayorClaimStatus(StreamJob):
             measures=self.counts | self.amounts,
         )
 
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        claims = ExtractStreams(self.spark, folder, **options).rows(CLAIMS)
+        return claims.where(all_present(*CLAIMS.key)).select(*CLAIMS.key, *self.summary.order)
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        self.summary.apply(batch, mark)
+        self.summary.apply(greatest_per_key(batch, CLAIMS.key, self.summary.order), mark)
 
     def result(self) -> DataFrame:
         totals = self.summary.totals.read().where(F.col("total_claims") > 0)
@@ -81,24 +85,29 @@ class ChargeClaimMatches(StreamJob):
         self.filings = warehouse.table(f"{self.name}_filings").create(ddl(self._FILING))
         self.matches = warehouse.table(self.name).create(ddl(self._CHARGE | self._FILING | {"days_to_file": "int"}))
 
-    @staticmethod
-    def combine(transactions: DataFrame, claims: DataFrame) -> DataFrame:
-        """The stream to run this job on: charges that expect a claim, and filings."""
-        charges = transactions.where(F.isnotnull("claim_id")).select(
-            *TRANSACTIONS.key, utc_day("service_date").alias("service_day")
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        """Charges that expect a claim and filings, as one stream. Only a charge has a `service_day`."""
+        streams = ExtractStreams(self.spark, folder, **options)
+        charges = (
+            streams.rows(TRANSACTIONS)
+            .where(F.isnotnull("claim_id"))
+            .select(*TRANSACTIONS.key, utc_day("service_date").alias("service_day"))
         )
-        filings = claims.select(*TRANSACTIONS.key, "claim_id", text_date("claim_date").alias("claim_date"))
-        return union_all([charges, filings])
+        filings = streams.rows(CLAIMS).withColumn("claim_date", text_date("claim_date")).select(*self._FILING)
+        return union_all(side.where(all_present(*side.columns)) for side in (charges, filings))
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        charges, filings = (batch.select(*side).where(all_present(*side)) for side in (self._CHARGE, self._FILING))
-        old_charges, old_filings = self.charges.read(), self.filings.read()
+        """Match what is new on either side with the rows of the same transactions on the other."""
+        is_charge = F.isnotnull("service_day")
         with (
-            first_sightings(self.charges, charges, mark) as new_charges,
-            first_sightings(self.filings, filings, mark) as new_filings,
+            cached(batch),
+            first_sightings(self.charges, batch.where(is_charge).select(*self._CHARGE), mark) as charges,
+            first_sightings(self.filings, batch.where(~is_charge).select(*self._FILING), mark) as filings,
         ):
-            for_new_filings = self._match(new_filings, old_charges.unionByName(new_charges))
-            self.matches.append(for_new_filings.unionByName(self._match(old_filings, new_charges)), mark)
+            old_charges = self.charges.lookup(filings.select(*TRANSACTIONS.key)).withColumn("old_charge", F.lit(True))
+            old_filings = self.filings.lookup(charges.select(*TRANSACTIONS.key)).withColumn("old_filing", F.lit(True))
+            matches = self._match(union_all([filings, old_filings]), union_all([charges, old_charges]))
+            self.matches.append(matches.where(any_null(["old_charge", "old_filing"])), mark)
 
     def result(self) -> DataFrame:
         """All matches, and each charge that has none so far with null claim columns."""
@@ -145,12 +154,15 @@ class PendingClaimAlerts(StreamJob):
             ddl(dict.fromkeys([*CLAIMS.key, *_UP_TO_STATUS], TEXT) | {EXTRACT_DATE: "date"})
         )
 
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        claims = ExtractStreams(self.spark, folder, **options).rows(CLAIMS)
+        return claims.select(*CLAIMS.key, EXTRACT_DATE, *_UP_TO_STATUS)
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         if self.watched.has_reached(mark):
             return
-        watched = self.watched.read()
         # Rows without a key stay, as one row per extract: they may be all that shows its date.
-        rows = watched.unionByName(batch.select(*watched.columns))
+        rows = self.watched.read().unionByName(batch)
         self._check(greatest_per_key(rows, [*CLAIMS.key, EXTRACT_DATE], _UP_TO_STATUS), mark)
 
     def finish_extract(self) -> None:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import all_present
 from wardledger.functions.dates import utc_day
 from wardledger.model import ENCOUNTERS, PATIENTS
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
-from wardledger.streaming.job import StreamJob, first_sightings
+from wardledger.streaming.job import ExtractStreams, StreamJob, first_sightings
 
 
 class CareEpisodes(StreamJob):
@@ -30,9 +31,13 @@ class CareEpisodes(StreamJob):
             "hospital_source string, patient_id string, encounter_id string, day date"
         )
 
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        encounters = ExtractStreams(self.spark, folder, **options).rows(ENCOUNTERS)
+        visits = encounters.select(*PATIENTS.key, ENCOUNTERS.id, utc_day("encounter_date").alias("day"))
+        return visits.where(all_present(*visits.columns))
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        visits = batch.select(*PATIENTS.key, ENCOUNTERS.id, utc_day("encounter_date").alias("day")).dropna()
-        with first_sightings(self.visits, visits, mark) as new:
+        with first_sightings(self.visits, batch, mark) as new:
             one_day_episodes = (
                 new.groupBy(*PATIENTS.key, F.col("day").alias("first_day"))
                 .agg(F.count("*").alias("visit_count"))

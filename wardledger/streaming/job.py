@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.operators.membership import without
 from wardledger.sources.extracts import EXTRACT_SCHEMAS, Extracts
-from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark, Table
 from wardledger.storage.warehouse import Warehouse
 
 
 class ExtractStreams(Extracts):
-    """Like `Extracts`, but as streams of the files that appear in each table's folder.
-
-    `options` are those of Spark's file source, such as `maxBytesPerTrigger`.
-    """
+    """Like `Extracts`, but as streams of the files that appear in each table's folder."""
 
     def __init__(self, spark: SparkSession, folder: str, **options: str) -> None:
         super().__init__(spark, folder)
@@ -42,6 +37,14 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self.spark = warehouse.spark
+
+    @abstractmethod
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        """The stream of what the job needs from the files that appear in `folder`.
+
+        A batch's scan is planned before `apply` sees it, so only what is selected here is pushed down.
+        """
 
     @abstractmethod
     def apply(self, batch: DataFrame, mark: Mark) -> None:
@@ -51,30 +54,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as published now."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start, or resume from the checkpoint, with a trigger such as `processingTime="5 minutes"`."""
+    def start(self, folder: str, every: str | None = None, **options: str) -> StreamingQuery:
+        """Start, or resume from the checkpoint, and look for new files at an interval such as '5 minutes'.
+
+        Without an interval the query ends once it has taken in what has arrived. `options` are those of Spark's
+        file source, such as `maxBytesPerTrigger`.
+        """
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.apply(batch, Mark(self.name, number)))
+            self.watch(folder, **options)
+            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Mark(self.name, number)))
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
-            .trigger(**trigger)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, folder: str, **options: str) -> None:
         """Take in everything that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(folder, **options).awaitTermination()
 
 
-@contextmanager
 def first_sightings(
     seen: Table, rows: DataFrame, mark: Mark, could_repeat: Column | None = None
-) -> Iterator[DataFrame]:
+) -> AbstractContextManager[DataFrame]:
     """The distinct `rows` that `seen` doesn't hold yet. They are added to it when the block succeeds.
 
     Since that happens last, a replayed batch finds the same rows new again. `could_repeat` narrows down the
     stored rows that have to be compared.
     """
-    known = seen.read() if could_repeat is None else seen.read().where(could_repeat)
-    with materialized(rows.distinct()) as arrived, materialized(without(arrived, known)) as new:
-        yield new
-        seen.append(new, mark)
+    known = seen.lookup(rows) if could_repeat is None else seen.lookup(rows).where(could_repeat)
+    return seen.appending(without(rows.distinct(), known), mark)

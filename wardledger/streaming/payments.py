@@ -9,11 +9,12 @@ from wardledger.functions.columns import all_present
 from wardledger.functions.dates import utc_day
 from wardledger.functions.money import MONEY, as_doubles, money
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TRANSACTIONS
+from wardledger.operators.frames import small_frame
 from wardledger.operators.live_totals import add_to_totals
 from wardledger.sources.extracts import extract_dates
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
-from wardledger.streaming.job import StreamJob, first_sightings
+from wardledger.streaming.job import ExtractStreams, StreamJob, first_sightings
 
 
 class DailyCollections(StreamJob):
@@ -37,12 +38,17 @@ class DailyCollections(StreamJob):
         self.first_load = warehouse.table(f"{self.name}_first_load")
         self.too_late = warehouse.quarantine(self.name)
 
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        """Unpaid rows stay in the stream, since they may be all that shows the date of the first load."""
+        transactions = ExtractStreams(self.spark, folder, **options).rows(TRANSACTIONS)
+        return transactions.select(*TRANSACTIONS.key, EXTRACT_DATE, "modified_date", "paid_date", "paid_amount")
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         days = extract_dates(batch)
         if not days:
             return
         if not self.first_load.exists():
-            self.first_load.replace(batch.agg(F.min(EXTRACT_DATE).alias(EXTRACT_DATE)))
+            self.first_load.replace(small_frame(self.spark, [days[:1]], f"{EXTRACT_DATE} date"))
         first_load = self.first_load.read().first()[EXTRACT_DATE]
 
         def is_open_on(extract_date: Column) -> Column:

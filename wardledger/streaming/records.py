@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import all_present, any_null
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TEXT, Entity, ddl
 from wardledger.operators.history import chain_versions, open_versions, run_winners
-from wardledger.operators.membership import probably_among, without
+from wardledger.operators.membership import without
 from wardledger.operators.versions import greatest_per_key
 from wardledger.silver.conform import HISTORIES
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
-from wardledger.streaming.job import StreamJob
+from wardledger.streaming.job import ExtractStreams, StreamJob
 
 
 class LatestRows(StreamJob):
@@ -27,10 +27,13 @@ class LatestRows(StreamJob):
         self.latest = warehouse.table(self.name).create(schema)
         self.keyless = warehouse.quarantine(self.name).create(schema)
 
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        return ExtractStreams(self.spark, folder, **options).rows(self.entity)
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         key = self.entity.key
         self.keyless.append(batch.where(any_null(key)), mark)
-        self.latest.merge(batch.where(all_present(*key)), key, self._greatest, mark)
+        self.latest.merge(self._greatest(batch.where(all_present(*key))), key, self._greatest, mark)
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -53,22 +56,25 @@ class LiveHistory(StreamJob):
         self.versions = warehouse.table(self.name).create(self.history.schema)
         self.winners = warehouse.table(f"{self.name}_winners")
 
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        return self.history.conform(ExtractStreams(self.spark, folder, **options).rows(self.history.entity))
+
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         if self.versions.has_reached(mark):
             return
         key = self.history.key
-        conformed = self.history.conform(batch)
-        self.winners.append(run_winners(conformed, key), mark)
-        touched = conformed.select(key).where(F.isnotnull(key)).distinct()
-        delivered = probably_among(self.winners.read(), touched).join(touched, key, "left_semi")
+        self.winners.append(run_winners(batch, key), mark)
+        keys = batch.select(key).where(F.isnotnull(key))
+        touched = keys.distinct()
+        delivered = self.winners.lookup(keys).join(touched, key, "left_semi")
         chained = chain_versions(open_versions(run_winners(delivered, key)), key, self.history.tracked)
-        keyless = without(self.history.keyless(conformed), self.versions.read().where(F.isnull(key)))
+        keyless = without(self.history.keyless(batch), self.versions.read().where(F.isnull(key)))
 
         def rewrite(stored: DataFrame) -> DataFrame:
             keyed = stored.join(touched, key, "left_anti").unionByName(chained).repartitionByRange(key)
             return keyed.unionByName(open_versions(keyless))
 
-        self.versions.publish(self.versions.prepare(touched, rewrite, mark, settled=F.isnull(key)))
+        self.versions.publish(self.versions.prepare(keys, rewrite, mark, settled=F.isnull(key)))
 
     def result(self) -> DataFrame:
         return self.versions.read()
