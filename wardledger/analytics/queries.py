@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.analytics import patients, payors, procedures, providers, revenue
+from wardledger.analytics import patients, payors, procedures, providers, revenue, worklists
 from wardledger.model import CLAIMS, CPT_CODES, ENCOUNTERS, PATIENTS, PROVIDERS, TRANSACTIONS
 from wardledger.sources.extracts import Extracts
 from wardledger.storage.warehouse import Warehouse
@@ -36,10 +36,31 @@ def collection_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cohorts(Extracts(spark, data_dir).rows(TRANSACTIONS))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why billing changed from month to month: more charges, other procedures or other prices."""
+    return revenue.bridge(Extracts(spark, data_dir).rows(TRANSACTIONS))
+
+
 def unbilled_encounters(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Visits older than 30 days for which nothing was charged."""
     extracts = Extracts(spark, data_dir)
-    return revenue.unbilled(extracts.rows(ENCOUNTERS), extracts.rows(TRANSACTIONS), as_of)
+    return worklists.unbilled(extracts.rows(ENCOUNTERS), extracts.rows(TRANSACTIONS), as_of)
+
+
+def charge_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each department takes to key in a charge after the service."""
+    return worklists.entry_lag(Extracts(spark, data_dir).rows(TRANSACTIONS))
+
+
+def claim_filing_deadlines(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Unpaid charges whose claim was never sent, with the days left until the payor refuses it."""
+    extracts = Extracts(spark, data_dir)
+    return worklists.unfiled(extracts.rows(TRANSACTIONS), extracts.rows(CLAIMS), as_of)
+
+
+def credit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that were paid more than they were billed, and so are owed a refund."""
+    return worklists.overpaid_accounts(Extracts(spark, data_dir).rows(TRANSACTIONS))
 
 
 def revenue_by_procedure_category(spark: SparkSession, data_dir: str) -> DataFrame:

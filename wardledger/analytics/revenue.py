@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import all_present
+from wardledger.functions.columns import all_present, named
 from wardledger.functions.dates import utc_day, utc_month
-from wardledger.functions.money import as_doubles, money, or_zero, ratio, total
-from wardledger.model import ENCOUNTERS, HOSPITAL, TRANSACTIONS
+from wardledger.functions.money import as_doubles, exact_per_count, money, or_zero, ratio, total
+from wardledger.model import HOSPITAL, TRANSACTIONS
+from wardledger.operators.frames import union_all
 from wardledger.operators.versions import latest_rows
 
 # The greatest age in days of each bucket but the last.
@@ -28,32 +29,33 @@ def billed_and_paid() -> list[Column]:
 def rollup(transactions: DataFrame) -> DataFrame:
     """Charges, patients, billing and collections by month, with department, hospital and grand totals."""
     levels = [HOSPITAL, "dept_id", "service_month"]
-    # The rollup copies its input once per level, so that input is first reduced to one row per patient.
+    # Grouping sets copy their input once per level, so that input is first reduced to one row per patient.
     per_patient = (
         latest_rows(transactions, TRANSACTIONS, "patient_id", "dept_id", "service_date", "amount", "paid_amount")
         .withColumn("service_month", utc_month("service_date"))
         .groupBy(*levels, "patient_id")
         .agg(F.count("*").alias("charges"), *billed_and_paid())
-        .withColumn("patient_hospital", F.col(HOSPITAL))
     )
-    level = F.lit(["month", "department", "hospital", "total"])[F.bit_count(F.grouping_id())]
-    return (
-        per_patient.rollup(*levels)
-        .agg(
-            level.alias("rollup_level"),
-            F.sum("charges").alias("transaction_count"),
-            F.count_distinct("patient_hospital", "patient_id").alias("patient_count"),
-            F.sum("billed").alias("billed"),
-            F.sum("paid").alias("paid"),
-        )
-        .select(
-            "rollup_level",
-            *levels,
-            "transaction_count",
-            "patient_count",
-            *as_doubles("billed", "paid"),
-            ratio("paid", "billed").alias("collection_rate"),
-        )
+    subtotals = per_patient.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
+        F.lit(["month", "department", "hospital"])[F.bit_count(F.grouping_id())].alias("rollup_level"),
+        F.sum("charges").alias("transaction_count"),
+        F.count_distinct("patient_id").alias("patient_count"),
+        F.sum("billed").alias("billed"),
+        F.sum("paid").alias("paid"),
+    )
+    # A patient belongs to one hospital, so even the hospitals' patient counts add up.
+    figures = ("transaction_count", "patient_count", "billed", "paid")
+    grand_total = subtotals.agg(
+        F.lit("total").alias("rollup_level"),
+        *named({name: total(F.when(F.col("rollup_level") == "hospital", F.col(name))) for name in figures}),
+    )
+    return union_all([subtotals, grand_total]).select(
+        "rollup_level",
+        *levels,
+        "transaction_count",
+        "patient_count",
+        *as_doubles("billed", "paid"),
+        ratio("paid", "billed").alias("collection_rate"),
     )
 
 
@@ -122,19 +124,46 @@ def cohorts(transactions: DataFrame, months: int = 6) -> DataFrame:
     )
 
 
-def unbilled(encounters: DataFrame, transactions: DataFrame, as_of: date, grace_days: int = 30) -> DataFrame:
-    """Visits more than `grace_days` before `as_of` that have no positive charge."""
-    billed = (
-        latest_rows(transactions, TRANSACTIONS, "encounter_id", "amount")
-        .where(all_present("encounter_id") & (money("amount") > 0))
-        .select(*ENCOUNTERS.key)
-        .distinct()
+def bridge(transactions: DataFrame) -> DataFrame:
+    """Split each hospital's change in billing from one month to the next into volume, mix and price.
+
+    `volume_effect` is the change in the number of charges at the earlier month's mean price. `price_effect` is what
+    the charges cost beyond their procedures' mean prices of the earlier month. `mix_effect` is the rest: the shift
+    to dearer or cheaper procedures. Refunds are left out, and so are months that don't follow one with charges.
+    """
+    month = [HOSPITAL, "service_month"]
+    per_code = (
+        latest_rows(transactions, TRANSACTIONS, "service_date", "amount", "procedure_code")
+        .where(all_present("service_date", "procedure_code") & (money("amount") > 0))
+        .groupBy(HOSPITAL, utc_month("service_date").alias("service_month"), "procedure_code")
+        .agg(F.count("*").alias("charge_count"), F.sum(money("amount")).alias("billed"))
+    )
+    billed, previous_billed = F.col("billed"), F.col("previous")["billed"]
+    at_previous_price = exact_per_count(previous_billed * F.col("charge_count"), F.col("previous")["charge_count"])
+    monthly = (
+        per_code.withColumn("previous", _previous_month(HOSPITAL, "procedure_code"))
+        .groupBy(*month)
+        .agg(
+            F.sum("charge_count").alias("charge_count"),
+            F.sum(billed).alias("billed"),
+            total(billed - at_previous_price).alias("price_effect"),
+        )
     )
     return (
-        latest_rows(encounters, ENCOUNTERS, "patient_id", "provider_id", "department_id", "encounter_date")
-        .withColumn("encounter_day", utc_day("encounter_date"))
-        .withColumn("days_unbilled", F.datediff(F.lit(as_of), "encounter_day").cast("bigint"))
-        .where(F.col("days_unbilled") > grace_days)
-        .join(billed, ENCOUNTERS.key, "left_anti")
-        .drop("encounter_date")
+        monthly.withColumn("previous", _previous_month(HOSPITAL))
+        .where(F.isnotnull("previous"))
+        .withColumns({"billed_change": billed - previous_billed, "volume_effect": at_previous_price - previous_billed})
+        .withColumn("mix_effect", F.col("billed_change") - F.col("volume_effect") - F.col("price_effect"))
+        .select(
+            *month,
+            "charge_count",
+            *as_doubles("billed", "billed_change", "volume_effect", "mix_effect", "price_effect"),
+        )
     )
+
+
+def _previous_month(*key: str) -> Column:
+    """`charge_count` and `billed` of the key's row for the calendar month before; null if there is none."""
+    by_month = Window.partitionBy(*key).orderBy("service_month")
+    follows_directly = F.lag("service_month").over(by_month) == F.add_months("service_month", -1)
+    return F.when(follows_directly, F.lag(F.struct("charge_count", "billed")).over(by_month))

@@ -1,18 +1,41 @@
-"""The queries that can be run on a folder of extracts, by name."""
+"""The queries and streaming jobs that can be started by name."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from wardledger.model import PATIENTS, TRANSACTIONS
+from wardledger.storage.warehouse import Warehouse
+from wardledger.streaming.bronze import BronzeClaims, BronzeTransactions
+from wardledger.streaming.claims import ChargeClaimMatches, PayorClaimStatus, PendingClaimAlerts
+from wardledger.streaming.episodes import CareEpisodes
+from wardledger.streaming.job import StreamJob
+from wardledger.streaming.payments import DailyCollections
+from wardledger.streaming.records import LatestRows, LiveHistory
+
 QUERY_PACKAGES = ("ingest", "plans", "silver", "gold", "quality", "analytics", "identity", "predictions")
 
+# Each job goes by the name of the table that it keeps up to date.
+STREAM_JOBS: dict[str, Callable[[Warehouse], StreamJob]] = {
+    "bronze_claims": BronzeClaims,
+    "bronze_transactions": BronzeTransactions,
+    "latest_transactions": partial(LatestRows, entity=TRANSACTIONS),
+    "live_patients_history": partial(LiveHistory, entity=PATIENTS),
+    "payor_claim_status": PayorClaimStatus,
+    "daily_collections": DailyCollections,
+    "charge_claim_matches": ChargeClaimMatches,
+    "pending_claim_alerts": PendingClaimAlerts,
+    "care_episodes": CareEpisodes,
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's `queries` module. All take a session and the folder."""
+    """The public functions of each package's `queries` module. All take a session and a folder of extracts."""
     modules = [import_module(f"wardledger.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: function

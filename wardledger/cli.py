@@ -9,11 +9,14 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from wardledger.catalog import named_queries
+from wardledger.catalog import STREAM_JOBS, named_queries
+from wardledger.gold.load import GOLD_TABLES
+from wardledger.gold.summaries import Silver
 from wardledger.ingest.archive import archive_superseded
 from wardledger.ingest.bronze import bronze_report, load_bronze
 from wardledger.ingest.hospital import ingest_hospital, raise_for_failures
 from wardledger.model import HOSPITALS
+from wardledger.operators.frames import union_all
 from wardledger.plans.daily_run import run_daily, table_report
 from wardledger.plans.intake import ExtractIntake, Intake, SourceIntake
 from wardledger.session import build_session
@@ -24,6 +27,7 @@ from wardledger.storage.warehouse import Warehouse
 PREVIEW_ROWS = 50
 
 _HOSPITALS = {hospital.code: hospital for hospital in HOSPITALS}
+_GOLD_TABLES = {table.name: table for table in GOLD_TABLES}
 
 _ARGUMENTS = {
     "--root": {"required": True, "help": "the warehouse's root folder"},
@@ -35,7 +39,16 @@ _ARGUMENTS = {
     "--hospital": {"required": True, "choices": list(_HOSPITALS)},
     "--legacy": {"action": "store_true", "help": "deferred merges and multiplied totals, as plain SQL gives them"},
     "--output": {"help": "a new folder for the whole result as Parquet (default: print its first rows)"},
+    "--as-of": {"type": date.fromisoformat, "help": "use the histories as they stood after this day's run"},
+    "--only": {"choices": list(_HOSPITALS), "help": "use this hospital's rows alone"},
+    "--skip-quarantined": {"action": "store_true", "help": "leave out flagged rows everywhere"},
+    "--inbox": {"required": True, "help": "the folder to watch"},
+    "--every": {"help": "keep running and look for files this often, e.g. '5 minutes' (default: stop when done)"},
+    "--batch-gb": {"type": int, "default": 100, "help": "gigabytes of files per micro-batch (default: %(default)s)"},
     "name": {"help": "a name from `list`"},
+    "table": {"choices": list(_GOLD_TABLES)},
+    "job": {"choices": list(STREAM_JOBS)},
+    "statement": {"help": "a Spark SQL query"},
 }
 
 
@@ -77,11 +90,37 @@ def query(options: Namespace) -> None:
     function = named_queries().get(options.name)
     if function is None:
         raise SystemExit(f"unknown query {options.name!r}; `list` shows the names")
-    result = function(build_session(), options.extracts)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(function(build_session(), options.extracts), options)
+
+
+def restate(options: Namespace) -> None:
+    """Compute a gold table from stored silver for a past day or one hospital, leaving the stored one as it is."""
+    silver = Silver(
+        _existing_warehouse(options),
+        legacy=options.legacy,
+        hospital=_HOSPITALS.get(options.only),
+        skip_quarantined=options.skip_quarantined,
+        as_of=options.as_of,
+    )
+    _deliver(_GOLD_TABLES[options.table].build(silver), options)
+
+
+def sql(options: Namespace) -> None:
+    """Run a SQL query on the warehouse's tables."""
+    warehouse = _existing_warehouse(options)
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def stream(options: Namespace) -> None:
+    """Keep a table up to date from the files that arrive in a folder."""
+    job = STREAM_JOBS[options.job](Warehouse(build_session(), options.root))
+    job.start(options.inbox, options.every, maxBytesPerTrigger=options.batch_gb * 2**30).awaitTermination()
+
+
+def superseded(options: Namespace) -> None:
+    """List the data files that no table uses any more, for a retention job."""
+    _deliver(union_all(table.superseded_files() for table in _existing_warehouse(options).all_tables()), options)
 
 
 def list_queries(options: Namespace) -> None:
@@ -106,6 +145,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("bronze", bronze, "--root")
     add("archive", archive, "--root")
     add("query", query, "name", "--extracts", "--output")
+    add("restate", restate, "table", "--root", "--as-of", "--only", "--skip-quarantined", "--legacy", "--output")
+    add("sql", sql, "statement", "--root", "--output")
+    add("stream", stream, "job", "--root", "--inbox", "--every", "--batch-gb")
+    add("superseded", superseded, "--root", "--output")
     add("list", list_queries)
     options = parser.parse_args(arguments)
     options.command(options)
@@ -117,5 +160,19 @@ def _run(options: Namespace, intake: Intake) -> None:
     _show(table_report([warehouse.table(name) for name in warehouse.table_names()]))
 
 
+def _existing_warehouse(options: Namespace) -> Warehouse:
+    warehouse = Warehouse(build_session(), options.root)
+    if not warehouse.table_names():
+        raise SystemExit(f"there are no tables under {options.root}")
+    return warehouse
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> None:
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=60)

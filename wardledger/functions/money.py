@@ -6,6 +6,8 @@ They turn back into doubles only in finished results.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,14 +48,19 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def per_count(value: ColumnOrName, count: ColumnOrName) -> Column:
-    """`value / count` to two decimals, halves away from zero; null where the count is 0.
+def exact_per_count(value: ColumnOrName, count: ColumnOrName) -> Column:
+    """`value / count` as a decimal with two places, halves away from zero; null where the count is 0.
 
     Whole-number division keeps exact halves exact, which a floating-point quotient wouldn't.
     """
     value, count = as_column(value).cast("decimal(32,2)"), as_column(count)
     hundredths = F.call_function("div", value * 200 + F.when(value < 0, -count).otherwise(count), count * 2)
-    return F.when(count > 0, hundredths / 100)
+    return F.when(count > 0, hundredths * F.lit(Decimal("0.01")))
+
+
+def per_count(value: ColumnOrName, count: ColumnOrName) -> Column:
+    """`exact_per_count` as a double, for a finished result."""
+    return exact_per_count(value, count).cast("double")
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

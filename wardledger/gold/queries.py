@@ -7,11 +7,13 @@ new warehouse in shared storage if it is omitted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardledger.gold import load
 from wardledger.gold.provider_totals import compare_totals, totals_table, update_provider_totals
 from wardledger.gold.summaries import Silver
-from wardledger.model import TRANSACTIONS
+from wardledger.model import HOSPITAL, HOSPITALS, TRANSACTIONS
+from wardledger.operators.frames import union_all
 from wardledger.silver.load import load_silver
 from wardledger.sources.extracts import Extracts, extract_dates
 from wardledger.storage.warehouse import Warehouse
@@ -53,10 +55,35 @@ def gold_provider_performance_legacy(spark: SparkSession, data_dir: str, root: s
 
 
 def gold_financial_metrics_legacy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Financial metrics with expired versions and a charge repeated per claim, for the same purpose."""
+    """Financial metrics with expired versions and a charge repeated per claim, to reconcile an older warehouse."""
     return _legacy(spark, data_dir, root, load.FINANCIAL_METRICS)
 
 
+def gold_provider_charge_summary_legacy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Amount charged per provider with every version of a charge added, to reconcile an older warehouse."""
+    return _legacy(spark, data_dir, root, load.PROVIDER_CHARGE_SUMMARY)
+
+
+def gold_department_performance_legacy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Department performance over expired versions too, to reconcile an older warehouse."""
+    return _legacy(spark, data_dir, root, load.DEPARTMENT_PERFORMANCE)
+
+
+def gold_payor_claims_summary_legacy(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Claims per payor, each under every status that it ever had, to reconcile an older warehouse."""
+    return _legacy(spark, data_dir, root, load.PAYOR_CLAIMS_SUMMARY)
+
+
+def gold_department_performance_by_hospital(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Department performance of each hospital alone, so that the ids that both use aren't mixed."""
+    table = load.DEPARTMENT_PERFORMANCE
+    warehouse = _with_silver(spark, data_dir, root, table)
+    return union_all(
+        table.build(Silver(warehouse, hospital=hospital)).select(F.lit(hospital.code).alias(HOSPITAL), "*")
+        for hospital in HOSPITALS
+    )
+
+
 def gold_provider_totals_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Provider totals after the newest extract is applied to the stored ones, and what it changed."""
     warehouse = Warehouse(spark, root)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,16 +40,25 @@ def open_versions(rows: DataFrame) -> DataFrame:
     return rows.withColumns({EXPIRED: F.lit(None).cast("timestamp"), IS_CURRENT: F.lit(True)})
 
 
+def as_it_stood(versions: DataFrame, moment: datetime) -> DataFrame:
+    """A history without what runs after `moment` did to it."""
+    return (
+        versions.where(F.col(INSERTED) <= moment)
+        .withColumn(EXPIRED, F.when(F.col(EXPIRED) <= moment, F.col(EXPIRED)))
+        .withColumn(IS_CURRENT, F.isnull(EXPIRED))
+    )
+
+
 def run_winners(rows: DataFrame, key: str, policy: MergePolicy = IMMEDIATE) -> DataFrame:
     """The greatest row in column order for each non-null key and run."""
     keyed = rows.where(F.isnotnull(key))
     values = [name for name in rows.columns if name not in (key, INSERTED)]
     if not policy.reject_conflicts:
-        return greatest_per_key(keyed, [key, INSERTED], values).select(*rows.columns)
+        return greatest_per_key(keyed, [key, INSERTED], values)
     winners = greatest_per_key(keyed, [key, INSERTED], values, F.min(F.struct(*values)).alias("_least"))
     complaint = F.concat(F.lit("one run delivered differing rows for key "), F.col(key))
     unambiguous = F.assert_true(F.col("_least") == F.struct(*values), complaint).isNull()
-    return winners.where(unambiguous).select(*rows.columns)
+    return winners.where(unambiguous).drop("_least")
 
 
 def chain_versions(

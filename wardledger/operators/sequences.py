@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.money import or_zero
-from wardledger.operators.skew import HOT_KEY, hot_keys, shuffle_partitions
+from wardledger.operators.skew import HOT_KEY, SLICES, hot_keys, shuffle_partitions
 from wardledger.storage.scratch import materialize
 
 _BLOCK, _CARRY = "_block", "_carry"
 
+# Blocks reach their tasks by hash, which only evens out if each task gets several.
+BLOCKS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -22,8 +25,8 @@ class Sequences:
 
     A plain window puts a whole key in one task. Here hot keys are cut into blocks of consecutive rows.
     Windows run inside each block, and what a block needs from its neighbours is carried over from one
-    summary row per block. Those summaries are broadcast: there are at most as many as hot keys plus
-    shuffle partitions. Other keys stay whole in block 0, and without hot keys the plan is a plain window.
+    summary row per block. Those summaries are broadcast: there is at most one per hot key and a few per
+    shuffle partition. Other keys stay whole in block 0, and without hot keys the plan is a plain window.
     """
 
     blocks: DataFrame
@@ -34,14 +37,15 @@ class Sequences:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
         rows = materialize(rows)
         hot = hot_keys(rows, key)
-        if hot.isEmpty():
+        slices = hot.agg(F.sum(SLICES)).first()[0]
+        if not slices:
             return cls(rows.withColumn(_BLOCK, F.lit(0)), key, order)
         is_hot = F.struct(*key) == F.col(HOT_KEY)
         whole = rows.join(F.broadcast(hot), is_hot, "left_anti").withColumn(_BLOCK, F.lit(0))
         # Range boundaries differ from one execution to the next, so the block numbers are written down.
         cut = materialize(
             rows.join(F.broadcast(hot), is_hot, "left_semi")
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+            .repartitionByRange(min(slices, BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)), *key, *order)
             .withColumn(_BLOCK, F.spark_partition_id() + 1)
         )
         return cls(whole.unionByName(cut), key, order)

@@ -1 +1 @@
-"""Models of denials, payments, patient segments, visit volume and unusual billing."""
+"""Models of denials, payments, cash, patient segments, visit volume and unusual billing."""

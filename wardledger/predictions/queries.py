@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.model import CLAIMS, ENCOUNTERS, PROVIDERS, TRANSACTIONS
 from wardledger.predictions.anomalies import billing_anomalies
+from wardledger.predictions.cash import forecast_cash
 from wardledger.predictions.claim_outcomes import predict_denials, predict_payments
 from wardledger.predictions.forecast import forecast_visits
 from wardledger.predictions.segments import segment_patients
@@ -43,6 +44,11 @@ def department_visit_forecast(spark: SparkSession, data_dir: str, first_day: dat
     return forecast_visits(Extracts(spark, data_dir).rows(ENCOUNTERS), first_day)
 
 
+def cash_collection_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_START) -> DataFrame:
+    """The cash that each payor's open charges will bring in over four weeks, next to what really came."""
+    return forecast_cash(Extracts(spark, data_dir).rows(TRANSACTIONS), first_day)
+
+
 def provider_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each provider's prices, procedure mix and denials are among their peers."""
     return billing_anomalies(*map(Extracts(spark, data_dir).rows, (PROVIDERS, TRANSACTIONS, CLAIMS)))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import all_present, any_null, named, names_where
 from wardledger.functions.dates import utc_day
 from wardledger.functions.money import as_doubles, money, or_zero, total
+from wardledger.functions.text import hospital_of_label
 from wardledger.model import ENCOUNTERS, EXTRACT_DATE, HOSPITAL, PATIENTS, TRANSACTIONS, Entity
+from wardledger.operators.history import DEFERRED, INSERTED, IS_CURRENT, chain_versions, open_versions, run_winners
 from wardledger.operators.sequences import Sequences
 from wardledger.operators.skew import as_of_join, lookup_join
 from wardledger.operators.versions import (
@@ -98,6 +100,36 @@ def field_changes(rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def lost_by_deferred_merge(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Records whose last delivered state isn't current in a history built with the deferred merge.
+
+    `loss` is 'missing' where a change expired the record and no later run brought it back, and 'outdated' where
+    a change from or to null went unnoticed. Sending these records again doesn't mend the second kind.
+    """
+    history = HISTORIES[entity]
+    record_id = history.column(entity.id)
+    identity = [history.key, HOSPITAL, record_id]
+    winners = run_winners(history.conform(rows), history.key).select(*identity, INSERTED, *history.tracked)
+    state = F.struct(*history.tracked)
+    newest_first = Window.partitionBy(history.key).orderBy(F.desc(INSERTED))
+    all_runs = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changed = (
+        winners.withColumn("up_to_date", state == F.first(state).over(newest_first))
+        .withColumn("never_changed", F.bool_and("up_to_date").over(all_runs))
+        .where(~F.col("never_changed"))
+    )
+    is_outdated = F.col(IS_CURRENT) & ~F.col("up_to_date")
+    loss = F.when(~F.bool_or(IS_CURRENT), "missing").when(F.bool_or(is_outdated), "outdated")
+    return (
+        chain_versions(open_versions(changed), history.key, history.tracked, DEFERRED)
+        .groupBy(*identity)
+        .agg(loss.alias("loss"))
+        .where(F.isnotnull("loss"))
+        .withColumn(HOSPITAL, F.coalesce(hospital_of_label(HOSPITAL), HOSPITAL))
+        .select(F.lit(entity.name).alias("entity"), HOSPITAL, F.col(record_id).alias("record_id"), "loss")
+    )
+
+
 def history_by_source_time(rows: DataFrame, entity: Entity, tracked: Sequence[str]) -> DataFrame:
     """Versions of the `tracked` columns in the order in which the source made the changes.
 

@@ -43,7 +43,7 @@ _SOURCE_DATES = ("modified_date", "inserted_date", "insert_date")
 
 @dataclass(frozen=True)
 class History:
-    """A type 2 table: its key, and the source columns whose changes alone don't start a new version."""
+    """A type 2 table: its key, and the columns whose changes alone don't start a new version."""
 
     entity: Entity
     key: str
@@ -56,8 +56,7 @@ class History:
 
     @property
     def tracked(self) -> list[str]:
-        attributes = [name for name in self.entity.attributes if name not in self.untracked]
-        return [*map(self.column, attributes), IS_QUARANTINED]
+        return [self.column(name) for name in [*self.entity.attributes, IS_QUARANTINED] if name not in self.untracked]
 
     @property
     def schema(self) -> str:
@@ -78,16 +77,10 @@ class History:
         entity = self.entity
         if entity is CLAIMS:
             rows = rows.withColumn(HOSPITAL, claims_label(HOSPITAL))
-        identity = [F.col(self.key)]
+        added = {IS_QUARANTINED: any_null(entity.required), INSERTED: run_time(EXTRACT_DATE)}
         if self.per_hospital:
-            source_id = F.col(entity.id).alias(self.column(entity.id))
-            identity = [hospital_key(entity.id).alias(self.key), source_id, F.col(HOSPITAL)]
-        return rows.select(
-            *identity,
-            *[F.col(name).alias(self.column(name)) for name in entity.attributes],
-            any_null(entity.required).alias(IS_QUARANTINED),
-            run_time(EXTRACT_DATE).alias(INSERTED),
-        )
+            added |= {HOSPITAL: F.col(HOSPITAL), self.key: hospital_key(entity.id)}
+        return rows.select(*entity.columns, *added.values()).toDF(*map(self.column, entity.columns), *added)
 
     def keyless(self, conformed: DataFrame) -> DataFrame:
         """Rows that can never be matched, which every run inserts. Hospital feeds lose exact repeats."""
@@ -101,7 +94,7 @@ HISTORIES = {
     PATIENTS: History(
         PATIENTS, "patient_key", untracked=("first_name", "middle_name", "last_name", "dob", "gender", "ssn")
     ),
-    TRANSACTIONS: History(TRANSACTIONS, "transaction_key"),
+    TRANSACTIONS: History(TRANSACTIONS, "transaction_key", untracked=(IS_QUARANTINED,)),
     CLAIMS: History(CLAIMS, "claim_key", untracked=("modified_date", "insert_date")),
     CPT_CODES: History(CPT_CODES, "cpt_code"),
 }

@@ -67,6 +67,12 @@ def silver_encounters_deferred_merge(spark: SparkSession, data_dir: str, root: s
     return _history(spark, data_dir, root, ENCOUNTERS, DEFERRED)
 
 
+def deferred_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that a warehouse built with the deferred merge has lost or holds in an outdated state."""
+    delivered = Extracts(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)
+    return union_all(changes.lost_by_deferred_merge(rows, entity) for entity, rows in delivered.items())
+
+
 def merge_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run did with each delivered transaction row, per hospital."""
     return changes.run_counts(Extracts(spark, data_dir).rows(TRANSACTIONS), TRANSACTIONS)

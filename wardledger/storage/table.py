@@ -104,6 +104,11 @@ class Table:
             self.publish(self._write(self._base(rows)._replace(open_paths=[], settled_paths=[]), rows, mark))
         return self
 
+    def recreate(self, rows: DataFrame) -> Table:
+        """Replace all rows, and the schema by theirs."""
+        self.publish(self._write(Snapshot.empty(self._base(rows).version, rows.schema), rows, None))
+        return self
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         if not self.has_reached(mark):
             self.publish(self._write(self._base(rows), rows, mark))
@@ -159,11 +164,14 @@ class Table:
         self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(snapshot._asdict()))
 
     def superseded_files(self) -> DataFrame:
-        """The `path` of every data file that the table no longer names, for a retention job to remove."""
+        """`path` and `modificationTime` of every data file that the table doesn't name, for a retention job.
+
+        Files of a write that is under way are among them, and earlier readers may still use others.
+        """
         listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         in_use = small_frame(self.spark, [(_relative(path),) for path in self.read().inputFiles()], "file string")
         is_in_use = F.substring_index("path", "/", -_FILE_PATH_DEPTH) == F.col("file")
-        return listing.load(self.path).select("path").join(in_use, is_in_use, "left_anti")
+        return listing.load(self.path).select("path", "modificationTime").join(in_use, is_in_use, "left_anti")
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:010d}.json"
@@ -205,11 +213,13 @@ class Table:
     def _write(self, base: Snapshot, rows: DataFrame, mark: Mark | None, settled: Column | None = None) -> Snapshot:
         """Write `rows` to a new folder, and return the successor of `base` that includes them."""
         folder = f"data/{uuid.uuid4().hex}"
-        columns = [F.col(f"`{field.name}`").cast(field.dataType) for field in StructType.fromJson(base.schema)]
+        schema = StructType.fromJson(base.schema)
+        if missing := set(schema.names) - set(rows.columns):
+            raise ValueError(f"the rows for {self.name} lack the columns {sorted(missing)}")
         if settled is None:
-            rows.select(*columns).write.parquet(f"{self.path}/{folder}/{_SETTLED}=false")
+            rows.to(schema).write.parquet(f"{self.path}/{folder}/{_SETTLED}=false")
         else:
-            rows.select(*columns, settled.alias(_SETTLED)).write.partitionBy(_SETTLED).parquet(f"{self.path}/{folder}")
+            rows.to(schema).withColumn(_SETTLED, settled).write.partitionBy(_SETTLED).parquet(f"{self.path}/{folder}")
         written = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}")]
         return base._replace(
             version=base.version + 1,

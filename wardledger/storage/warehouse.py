@@ -39,6 +39,11 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return [name for name in self.files.names(self.path("tables")) if self.table(name).exists()]
 
+    def all_tables(self) -> list[Table]:
+        """The tables and the quarantines."""
+        quarantines = map(self.quarantine, self.files.names(self.path("quarantine")))
+        return [*map(self.table, self.table_names()), *filter(Table.exists, quarantines)]
+
     def register_views(self) -> None:
         """Make every table, as published now, available to `spark.sql` under its name."""
         for name in self.table_names():
