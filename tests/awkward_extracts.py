@@ -48,13 +48,17 @@ def millis(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
+def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
+    """Rows in the schema of an extract table. Missing values are null."""
+    fields = [column.replace("`", "").split() for column in EXTRACT_SCHEMAS[name].split(", ")]
+    return pa.Table.from_pylist(list(rows), pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields))
+
+
 def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all extract tables to `folder`. Tables that aren't given are empty, and missing values are null."""
+    """Write all extract tables to `folder`. Tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)
-    for name, declared in EXTRACT_SCHEMAS.items():
-        fields = [column.replace("`", "").split() for column in declared.split(", ")]
-        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, [])), schema), folder / f"{name}.parquet")
+    for name in EXTRACT_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -124,7 +128,7 @@ class _Maker:
         if self.chance.random() < 0.05:
             return None
         if name in self.pools:
-            return pick(self.odd_texts) if kind == model.TEXT and self.chance.random() < 0.02 else pick(self.pools[name])
+            return pick(self.odd_texts if kind == model.TEXT and self.chance.random() < 0.02 else self.pools[name])
         if kind == model.MILLIS:
             return millis(self.day()) + pick([0, 0, 1, DAY - 1])
         if kind != model.TEXT:
@@ -209,7 +213,7 @@ class _Maker:
                 "tablename": pick(["patients", "transactions", "Encounters"]),
                 "loadtype": "incremental",
                 "recordcount": pick([None, 0, 30, 90, 90, 90, 270, 5000]),
-                "loadtimestamp": datetime(2025, 9, 1) + timedelta(self.chance.randrange(31), microseconds=pick([0, -1])),
+                "loadtimestamp": datetime(2025, 9, 1) + timedelta(pick(range(31)), microseconds=pick([0, -1])),
                 "status": pick(["SUCCESS", "SUCCESS", "SUCCESS", "FAILED", "success"]),
             }
             for _ in range(200)

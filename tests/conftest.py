@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -41,7 +42,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.001")
+    """Realistic extracts that are large enough to learn from."""
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,17 +2,58 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardledger.crosscheck import with_shared_views
+from wardledger.ingest.control import CONTROL_COLUMNS
+from wardledger.ingest.csv_feeds import CLAIMS_HEADER
+from wardledger.model import CLAIMS, Hospital
 from wardledger.sources.extracts import EXTRACT_SCHEMAS
+from wardledger.storage.table import Snapshot, Table
+from wardledger.storage.warehouse import Warehouse
+
+# Without these settings, inputs as small as the tests' are broadcast or gathered in one partition.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+class FaultyWarehouse(Warehouse):
+    """A warehouse that fails between writing a table's rows and publishing them whenever `fails` says so."""
+
+    def __init__(self, spark: SparkSession, root: str, fails: Callable[[Table, Snapshot], bool]) -> None:
+        super().__init__(spark, root)
+        self.fails = fails
+
+    def table(self, name: str) -> Table:
+        return self._faulty(super().table(name))
+
+    def quarantine(self, name: str) -> Table:
+        return self._faulty(super().quarantine(name))
+
+    def _faulty(self, table: Table) -> Table:
+        def publish(snapshot: Snapshot) -> None:
+            if self.fails(table, snapshot):
+                raise OSError(f"{table.name} could not be published")
+            Table.publish(table, snapshot)
+
+        table.publish = publish
+        return table
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
@@ -34,7 +75,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (_sorted(side) for side in (actual, expected))
     assert actual.schema == expected.schema
@@ -59,6 +100,56 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, before[name]) if name in before else spark.conf.unset(name)
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start `compute` for the `name` of every selected test that uses the fixture.
+
+    A query on a few rows hardly keeps one core busy, so this saves most of the waiting.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if request.fixturename in test.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(compute, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def busiest_task_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its largest partition holds."""
+    sizes = Counter(row.task for row in frame.select(F.spark_partition_id().alias("task")).collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def write_files(folder: str | Path, files: dict[str, str]) -> None:
+    """Write text files by their path below `folder`."""
+    for name, text in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8", newline="")
+
+
+def claims_csv(*claims: dict[str, str]) -> str:
+    """A claims file. Columns that a claim doesn't name are empty."""
+    return _csv_text([CLAIMS_HEADER, *[[claim.get(name) for name in CLAIMS.columns] for claim in claims]])
+
+
+def control_csv(hospital: Hospital, *orders: tuple[str, str, str]) -> str:
+    """A control file with an active row for each (table, load type, watermark column), and an inactive one."""
+    active = [["billing", hospital.datasource, *order, "1", ""] for order in orders]
+    return _csv_text([CONTROL_COLUMNS, *active, ["billing", hospital.datasource, "retired", "full", "", "0", ""]])
+
+
+def _csv_text(lines: list) -> str:
+    text = io.StringIO()
+    csv.writer(text).writerows(lines)
+    return text.getvalue()
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     table = table.cast(pa.schema((field.name, _comparable(field.type)) for field in table.schema))

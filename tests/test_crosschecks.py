@@ -1,24 +1,63 @@
-"""Every query that has a cross-check statement returns exactly what DuckDB makes of that statement."""
+"""Every query with a cross-check statement returns what DuckDB makes of it, by a plan that suits a cluster."""
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql, side_by_side
 from wardledger.catalog import QUERY_PACKAGES, named_queries
 from wardledger.crosscheck import crosscheck_sql
 
 STATEMENTS = {
-    path.stem: f"wardledger.{package}"
+    path.stem: crosscheck_sql(f"wardledger.{package}", path.stem)
     for package in QUERY_PACKAGES
     for path in sorted(files(f"wardledger.{package}").glob("sql/*.sql"))
 }
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    def run(name):
+        result = named_queries()[name](spark, awkward_dir)
+        return physical_plan(result), result.toArrow()
+
+    with side_by_side(request, run) as runs:
+        yield runs
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    with side_by_side(request, lambda name: named_queries()[name](spark, empty_dir).toArrow()) as runs:
+        yield runs
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, awkward_dir, name):
-    expected = run_sql(awkward_dir, crosscheck_sql(STATEMENTS[name], name))
+def test_query_matches_its_statement(awkward_runs, awkward_dir, name):
+    expected = run_sql(awkward_dir, STATEMENTS[name])
+    _, rows = awkward_runs[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(named_queries()[name](spark, awkward_dir), expected)
+    assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_plan_has_no_cross_join_python_step_or_global_window(awkward_runs, name):
+    plan, _ = awkward_runs[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_query_runs_on_empty_extracts(empty_runs, empty_dir, name):
+    rows = empty_runs[name].result()
+    if name in STATEMENTS:
+        assert_same_rows(rows, run_sql(empty_dir, STATEMENTS[name]))
+
+
+def test_scan_reads_only_the_columns_that_decide_the_result(spark, awkward_dir):
+    plan = physical_plan(named_queries()["readmissions_30_day"](spark, awkward_dir))
+    assert "PushedFilters: [IsNotNull(" in plan
+    assert "encounter_type" in plan
+    assert "procedure_code" not in plan
