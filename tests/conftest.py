@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_extracts import awkward_tables, write_extracts
-from wardledger.operators.skew import HOT_KEY_ROWS_SETTING
+from wardledger.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from wardledger.session import build_session
 from wardledger.storage.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session far from UTC, in which a key is hot from a few rows on, so that small inputs get split too."""
+    """A session far from UTC, with limits so low that small inputs also take the ways meant for large ones."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "8g",
@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         HOT_KEY_ROWS_SETTING: "10",
+        BROADCAST_ROWS_SETTING: "50",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

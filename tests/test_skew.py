@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_ON_A_CLUSTER, busiest_task_share, rows_of, settings
+from tests.support import AS_ON_A_CLUSTER, busiest_task_share, physical_plan, rows_of, settings
 from wardledger.operators import skew
 from wardledger.operators.frames import small_frame
 
@@ -31,9 +31,20 @@ def test_hot_keys_that_miss_the_list_are_still_joined(spark, monkeypatch):
     assert rows_of(skew.lookup_join(facts, dimension, ["key"])) == rows_of(facts.join(dimension, "key"))
 
 
+@pytest.mark.parametrize("limit, is_salted", [("19", True), ("20", False)])
+def test_a_summary_is_broadcast_only_up_to_the_limit(spark, limit, is_salted):
+    facts, summary = skewed(spark, "fact", 300, 1), skewed(spark, "detail", 20, 2)
+    with settings(spark, AS_ON_A_CLUSTER | {skew.BROADCAST_ROWS_SETTING: limit}):
+        joined = skew.summary_join(facts, summary, ["key"], "left")
+        assert ("SortMergeJoin" in physical_plan(joined)) == is_salted
+        assert rows_of(joined) == rows_of(facts.join(summary, "key", "left"))
+
+
 def test_lookup_join_refuses_joins_that_it_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full join"):
         skew.lookup_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(TypeError, match="bigint and int"):
+        skew.lookup_join(spark.range(1), spark.sql("SELECT 1 AS id"), ["id"])
 
 
 def test_fan_out_join_equals_plain_left_joins(spark):

@@ -21,8 +21,9 @@ from wardledger.functions.money import as_doubles, ratio, text_money, total
 from wardledger.functions.text import folded
 from wardledger.model import CLAIMS, EXTRACT_DATE
 from wardledger.operators.quantiles import cumulative_histogram, quantile
-from wardledger.operators.skew import lookup_join
+from wardledger.operators.skew import summary_join
 from wardledger.operators.versions import by_extract, deciding_columns, extract_winners, greatest_per_key, latest_claims
+from wardledger.storage.scratch import materialize
 
 
 def status_transitions(claims: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def underpaid(claims: DataFrame, below: Fraction = Fraction(3, 4)) -> DataFrame:
     """Approved claims on which the payor allowed less than `below` of what its usual rate implies."""
     parts = ["paid_amount", *PATIENT_SHARES]
     claimed, allowed = F.col("claim_amount"), F.col("allowed_amount")
-    approved = (
+    approved = materialize(
         latest_claims(claims, "payor_id", "claim_amount", "claim_status", *parts)
         .where((F.col("claim_status") == APPROVED) & all_present("payor_id", *parts))
         .where((claimed > 0) & (F.least(*parts) >= 0))
@@ -123,7 +124,7 @@ def underpaid(claims: DataFrame, below: Fraction = Fraction(3, 4)) -> DataFrame:
     # Multiplied out, the comparison is exact.
     is_low = allowed * F.col("payor_claimed") * below.denominator < claimed * F.col("payor_allowed") * below.numerator
     return (
-        lookup_join(approved, payors, ["payor_id"])
+        summary_join(approved, payors, ["payor_id"])
         .where(is_low)
         .select(
             *CLAIMS.key,

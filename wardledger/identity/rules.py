@@ -10,7 +10,7 @@ from wardledger.identity.registrations import SSN_DIGITS, registrations
 from wardledger.model import HOSPITAL, HOSPITAL_A, HOSPITAL_B, Hospital
 from wardledger.operators.edit_distance import edit_distance_join
 from wardledger.operators.graphs import connected_components
-from wardledger.operators.skew import lookup_join
+from wardledger.operators.skew import lookup_join, summary_join
 from wardledger.storage.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def namesakes(patients: DataFrame, max_edits: int = 2) -> DataFrame:
     names = edit_distance_join(of(HOSPITAL_A), of(HOSPITAL_B), ["birth_day"], "name", max_edits)
     at_a = of(HOSPITAL_A).toDF("patient_id_a", "birth_day", "left_text", "ssn_a")
     at_b = of(HOSPITAL_B).toDF("patient_id_b", "birth_day", "right_text", "ssn_b")
-    pairs = lookup_join(at_b, lookup_join(at_a, names, ["birth_day", "left_text"]), ["birth_day", "right_text"])
+    pairs = lookup_join(at_b, summary_join(at_a, names, ["birth_day", "left_text"]), ["birth_day", "right_text"])
     return pairs.select(
         "patient_id_a",
         "patient_id_b",

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.skew import lookup_join, shuffle_partitions
+from wardledger.storage.scratch import materialize_and_count
 
 # More intact segments mean more lookups per text but far fewer chance hits, which pays in a crowded block.
 INTACT_SEGMENTS = 1
@@ -43,12 +44,14 @@ def edit_distance_join(
     left_sizes = left.groupBy(*block).agg(F.count("*").alias("left"))
     right_sizes = right.groupBy(*block).agg(F.count("*").alias("right"))
     is_crowded = F.least("left", "right") >= crowded_from
-    shared_blocks = left_sizes.join(right_sizes, list(block)).select(*block, is_crowded.alias("crowded"))
+    shared_blocks, block_count = materialize_and_count(
+        left_sizes.join(right_sizes, list(block)).select(*block, is_crowded.alias("crowded"))
+    )
 
     def signatures(side: DataFrame, probing: bool) -> DataFrame:
         patterns = F.when(F.col("crowded"), _patterns(INTACT_SEGMENTS_WHEN_CROWDED, max_edits, probing))
         return (
-            lookup_join(side, shared_blocks, block)
+            lookup_join(side, shared_blocks, block, dimension_rows=block_count)
             .repartition(shuffle_partitions(side.sparkSession), *block, text)
             .select(*block, text, F.inline(patterns.otherwise(_patterns(INTACT_SEGMENTS, max_edits, probing))))
             .select(_signature(text, max_edits).alias("signature"), *block, text)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import ratio, total
 from wardledger.operators.frames import union_all
 from wardledger.operators.skew import hot_keys, lookup_join
-from wardledger.storage.scratch import materialize
+from wardledger.storage.scratch import materialize, materialize_and_count
 
 # PageRank steps that run as one Spark query before the scores are written and tested.
 STEPS_PER_PASS = 4
@@ -26,19 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     connected component analysis", ICDE 2020).
     """
     one_way = edges.toDF("node", "neighbour")
-    links = _proper_links(one_way.union(one_way.select("neighbour", "node")))
+    links, size = _proper_links(one_way.union(one_way.select("neighbour", "node")))
     merges = []
-    for seed in count():
-        if links.isEmpty():
-            break
+    while size:
+        seed = len(merges)
         first = F.min(F.least(_priority("node", seed), _priority("neighbour", seed)))["id"]
-        merges.append(materialize(links.groupBy("node").agg(first.alias("component"))))
-        links = _proper_links(_rename_and_turn(_rename_and_turn(links, merges[-1]).distinct(), merges[-1]))
+        merge, size = materialize_and_count(links.groupBy("node").agg(first.alias("component")))
+        merges.append((merge, size))
+        links, size = _proper_links(_rename_and_turn(_rename_and_turn(links, merge, size).distinct(), merge, size))
 
-    labels = merges.pop() if merges else links.toDF("node", "component")
-    for merge in reversed(merges):
-        relabelled = lookup_join(merge, labels.toDF("component", "later"), ["component"], "left")
+    labels, size = merges.pop() if merges else (links.toDF("node", "component"), 0)
+    for merge, merge_size in reversed(merges):
+        relabelled = lookup_join(merge, labels.toDF("component", "later"), ["component"], "left", size)
         labels = materialize(relabelled.select("node", F.coalesce("later", "component").alias("component")))
+        size = merge_size
     return labels
 
 
@@ -63,15 +63,21 @@ def page_rank(
         "node", F.col("node").alias("target"), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping).alias("loss")
     )
     links = materialize(union_all([shares, loops]))
-    has_hubs = not hot_keys(links, ["node"]).isEmpty()
+    scores = links.where(F.isnull("share")).select("node", F.lit(1.0).alias("score"))
+    has_hubs, node_count = not hot_keys(links, ["node"]).isEmpty(), scores.count()
+
+    def with_scores(current: DataFrame) -> DataFrame:
+        if has_hubs:
+            return lookup_join(links, current, ["node"], dimension_rows=node_count)
+        # The links are shuffled once per pass, and the scores stay partitioned from step to step.
+        return links.join(current.hint("merge"), "node")
 
     score, islands = F.col("score"), islands or [F.lit(True)]
     balances = [ratio(F.count_if(on) * (1 - damping), F.sum(F.when(on, score * F.col("loss")))) for on in islands]
     figures = [total(score).alias("mass"), total(F.abs(score - F.col("previous"))).alias("moved")]
-    scores = links.where(F.isnull("share")).select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(STEPS_PER_PASS):
-            scores = _spread_scores(links, scores.select("node", "score"), damping, has_hubs)
+            scores = _spread_scores(with_scores(scores.select("node", "score")), damping)
         seen = Observation()
         scores = materialize(scores.observe(seen, *figures, F.struct(*balances).alias("balances")))
         # A step contracts by `damping`, and normalising can at most double the distance that is left.
@@ -85,19 +91,18 @@ def _priority(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
 
 
-def _proper_links(links: DataFrame) -> DataFrame:
-    return materialize(links.where(F.col("node") != F.col("neighbour")).distinct())
+def _proper_links(links: DataFrame) -> tuple[DataFrame, int]:
+    return materialize_and_count(links.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _rename_and_turn(links: DataFrame, merge: DataFrame) -> DataFrame:
+def _rename_and_turn(links: DataFrame, merge: DataFrame, merge_size: int) -> DataFrame:
     """Rename the first end of each link and swap the ends. Done twice, it renames both."""
-    return lookup_join(links, merge, ["node"]).select("neighbour", "component").toDF("node", "neighbour")
+    renamed = lookup_join(links, merge, ["node"], dimension_rows=merge_size)
+    return renamed.select("neighbour", "component").toDF("node", "neighbour")
 
 
-def _spread_scores(links: DataFrame, scores: DataFrame, damping: float, has_hubs: bool) -> DataFrame:
-    # Without hubs to split, the links are shuffled once per pass and the scores stay partitioned between steps.
-    joined = lookup_join(links, scores, ["node"]) if has_hubs else links.join(scores.hint("merge"), "node")
-    return joined.groupBy(F.col("target").alias("node")).agg(
+def _spread_scores(scored_links: DataFrame, damping: float) -> DataFrame:
+    return scored_links.groupBy(F.col("target").alias("node")).agg(
         (1 - damping + damping * total(F.col("share") * F.col("score"))).alias("score"),
         F.max(F.when(F.isnull("share"), F.col("score"))).alias("previous"),
         F.max("loss").alias("loss"),

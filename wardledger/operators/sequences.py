@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.money import or_zero
-from wardledger.operators.skew import HOT_KEY, SLICES, hot_keys, shuffle_partitions
+from wardledger.operators.skew import SLICES, hot_keys, is_listed_in_hot_keys, shuffle_partitions
 from wardledger.storage.scratch import materialize
 
 _BLOCK, _CARRY = "_block", "_carry"
@@ -40,7 +40,7 @@ class Sequences:
         slices = hot.agg(F.sum(SLICES)).first()[0]
         if not slices:
             return cls(rows.withColumn(_BLOCK, F.lit(0)), key, order)
-        is_hot = F.struct(*key) == F.col(HOT_KEY)
+        is_hot = is_listed_in_hot_keys(key)
         whole = rows.join(F.broadcast(hot), is_hot, "left_anti").withColumn(_BLOCK, F.lit(0))
         # Range boundaries differ from one execution to the next, so the block numbers are written down.
         cut = materialize(

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null
 from wardledger.operators.frames import union_all
+from wardledger.storage.scratch import materialize_and_count
 
 HOT_KEY_ROWS_SETTING = "spark.wardledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
+BROADCAST_ROWS_SETTING = "spark.wardledger.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 250_000
+
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
@@ -28,27 +32,51 @@ HOT_KEY, SLICES, SLICE = "_hot_key", "_slices", "_slice"
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At most MAX_HOT_KEYS keys that hold too many rows for one task, with their number of slices."""
-    return _heaviest(rows.groupBy(*key).agg(F.count("*").alias("_rows")), key)
+    """The hashes of at most MAX_HOT_KEYS keys that hold too many rows for one task, with their number of slices."""
+    return _heaviest(rows.groupBy(F.xxhash64(*key).alias(HOT_KEY)).agg(F.count("*").alias("_rows")))
+
+
+def is_listed_in_hot_keys(key: Sequence[str]) -> Column:
+    """The condition that joins rows to their entry in `hot_keys`."""
+    return F.xxhash64(*key) == F.col(HOT_KEY)
+
+
+def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
+    """Whether this many narrow rows may be sent to every executor. Rows that weren't counted never are."""
+    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return row_count is not None and row_count <= limit
 
 
-def lookup_join(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", dimension_rows: int | None = None
+) -> DataFrame:
     """Join distinct `facts`, which may have hot keys, to a `dimension` with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. The dimension may be of any size.
+    `how` is inner, left, left_semi or left_anti. The dimension may be of any size. If `dimension_rows` bounds it
+    to few enough, it is broadcast and the facts aren't shuffled at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the dimension's unmatched rows")
+    _require_same_key_types([facts, dimension], on)
+    if fits_broadcast(facts.sparkSession, dimension_rows):
+        return facts.join(F.broadcast(dimension), list(on), how)
     hot = hot_keys(facts, on)
     return _scatter(facts, hot, on).join(_replicate(dimension, hot, on), [*on, SLICE], how).drop(SLICE)
 
 
+def summary_join(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` with a side that is usually, but not certainly, small. It is computed and counted first."""
+    summary, row_count = materialize_and_count(summary)
+    return lookup_join(facts, summary, on, how, row_count)
+
+
 def as_of_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], time: str) -> DataFrame:
     """Give each fact the other columns of its key's last version at or before the fact's `time`.
 
     `versions` has one row per key and time. Both sides are sorted into one timeline, so the work doesn't
     grow with facts times versions. Facts without such a version, or with a null key or time, get nulls.
     """
+    _require_same_key_types([facts, versions], on)
     values = [name for name in versions.columns if name not in (*on, time)]
     hot = hot_keys(facts, on)
     packed = versions.where(all_present(*on, time)).select(*on, time, F.struct(*values).alias("_version"))
@@ -68,6 +96,7 @@ def fan_out_join(parents: DataFrame, children: Sequence[DataFrame], on: Sequence
     A key yields the product of its row counts, so it can be hot even when no input is large. For such a
     key the largest child is scattered and everything else is copied to each slice.
     """
+    _require_same_key_types([parents, *children], on)
     children = [child.where(all_present(*on)) for child in children]
     hot = _hot_products(children, on)
     keyless_slice = F.array(_slice_of_row(parents, F.lit(MAX_SLICES)))
@@ -97,28 +126,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _heaviest(sizes: DataFrame, key: Sequence[str], *carried: Column) -> DataFrame:
+def _require_same_key_types(sides: Sequence[DataFrame], key: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would be hot on one side only."""
+    for name in key:
+        if len(types := {dict(side.dtypes)[name] for side in sides}) > 1:
+            raise TypeError(f"the sides have {name} as {' and '.join(sorted(types))}")
+
+
+def _heaviest(sizes: DataFrame, *carried: Column) -> DataFrame:
     rows_per_slice = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
     return (
         sizes.where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"), *key)
+        .orderBy(F.desc("_rows"), HOT_KEY)
         .limit(MAX_HOT_KEYS)
-        .select(F.struct(*key).alias(HOT_KEY), slices.alias(SLICES), *carried)
+        .select(HOT_KEY, slices.alias(SLICES), *carried)
     )
 
 
 def _hot_products(children: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Hot keys by the number of joined rows, each with the index of its largest child."""
-    tagged = [child.select(*key, F.lit(index).alias("_child")) for index, child in enumerate(children)]
+    hashed = F.xxhash64(*key).alias(HOT_KEY)
+    tagged = [child.select(hashed, F.lit(index).alias("_child")) for index, child in enumerate(children)]
     counts = [F.count_if(F.col("_child") == index) for index in range(len(children))]
     product = reduce(mul, [F.greatest(count, F.lit(1)).cast("double") for count in counts])
-    sizes = union_all(tagged).groupBy(*key).agg(product.alias("_rows"), F.array(*counts).alias("_counts"))
-    return _heaviest(sizes, key, (F.array_position("_counts", F.array_max("_counts")) - 1).alias("_largest"))
+    sizes = union_all(tagged).groupBy(HOT_KEY).agg(product.alias("_rows"), F.array(*counts).alias("_counts"))
+    return _heaviest(sizes, (F.array_position("_counts", F.array_max("_counts")) - 1).alias("_largest"))
 
 
 def _with_slice_count(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(hot), F.struct(*key) == F.col(HOT_KEY), "left").drop(HOT_KEY)
+    return rows.join(F.broadcast(hot), is_listed_in_hot_keys(key), "left").drop(HOT_KEY)
 
 
 def _slice_of_row(rows: DataFrame, slices: Column) -> Column:

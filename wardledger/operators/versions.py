@@ -4,26 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardledger.functions.claims import typed_claim_columns
 from wardledger.functions.columns import all_present
 from wardledger.model import CLAIMS, EXTRACT_DATE, Entity
 
+_SORT_LEAD = "_sort_lead"
+
+
+def grouped_for_sorting(rows: DataFrame, key: Sequence[str]) -> GroupedData:
+    """`groupBy` for extremes of text or structs, with one more column.
+
+    Spark sorts to aggregate those and looks at the first eight bytes first. Ids tend to share them, so a hash of
+    the key leads the grouping.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias(_SORT_LEAD), *key)
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
     """Each key with its greatest values of `order`, compared from the left with nulls lowest.
 
-    As an aggregate this is reduced before the shuffle, so a hot key sends one row per task. Spark sorts to
-    aggregate structs and looks at the first eight bytes first; ids tend to share those, so a hash of the
-    key leads the grouping. `also` are further aggregates to compute on the way.
+    As an aggregate this is reduced before the shuffle, so a hot key sends one row per task. `also` are further
+    aggregates to compute on the way.
     """
     return (
-        rows.groupBy(F.xxhash64(*key).alias("_sort_lead"), *key)
+        grouped_for_sorting(rows, key)
         .agg(F.max(F.struct(*order)).alias("_greatest"), *also)
         .select("*", "_greatest.*")
-        .drop("_sort_lead", "_greatest")
+        .drop(_SORT_LEAD, "_greatest")
     )
 
 

@@ -10,7 +10,7 @@ from wardledger.functions.claims import DECIDED_STATUSES, DENIED
 from wardledger.functions.columns import all_present, named
 from wardledger.functions.money import money, or_zero, ratio
 from wardledger.model import HOSPITAL, TRANSACTIONS
-from wardledger.operators.skew import lookup_join
+from wardledger.operators.skew import lookup_join, summary_join
 from wardledger.operators.versions import latest_claims, latest_rows
 from wardledger.storage.scratch import materialize
 
@@ -43,7 +43,7 @@ def billing_anomalies(providers: DataFrame, transactions: DataFrame, claims: Dat
     )
     usual = prices.groupBy("procedure_code").agg(F.avg("log_price").alias("usual"))
     charges = (
-        lookup_join(prices, usual, ["procedure_code"])
+        summary_join(prices, usual, ["procedure_code"])
         .groupBy(*provider)
         .agg(*_moments("price", F.col("log_price") - F.col("usual")), *_moments("mix", F.col("usual")))
     )

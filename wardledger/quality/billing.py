@@ -13,8 +13,8 @@ from wardledger.functions.dates import utc_day
 from wardledger.functions.money import as_doubles, money, or_zero, ratio, text_money, total
 from wardledger.model import CLAIMS, HOSPITAL, TRANSACTIONS
 from wardledger.operators.quantiles import cumulative_histogram, quantile
-from wardledger.operators.skew import lookup_join
-from wardledger.operators.versions import latest_rows
+from wardledger.operators.skew import summary_join
+from wardledger.operators.versions import grouped_for_sorting, latest_rows
 from wardledger.storage.scratch import materialize, materialized
 from wardledger.storage.warehouse import Warehouse
 
@@ -95,18 +95,19 @@ def duplicates(transactions: DataFrame) -> DataFrame:
     """Charges that repeat another's patient, provider, procedure, day and amount under a greater id."""
     same = ["patient_id", "provider_id", "procedure_code"]
     signature = [HOSPITAL, *same, "service_day", "cents"]
-    charges = (
+    charges = materialize(
         latest_rows(transactions, TRANSACTIONS, *same, "service_date", "amount")
         .withColumns({"service_day": utc_day("service_date"), "cents": money("amount")})
         .where(all_present(*signature) & (F.col("cents") > 0))
+        .drop("service_date")
     )
     groups = (
-        charges.groupBy(*signature)
+        grouped_for_sorting(charges, signature)
         .agg(F.min(TRANSACTIONS.id).alias("original_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
     return (
-        lookup_join(charges, groups, signature)
+        summary_join(charges, groups, signature)
         .where(F.col(TRANSACTIONS.id) != F.col("original_id"))
         .select(*TRANSACTIONS.key, "original_id", "amount", "group_size")
     )
@@ -127,7 +128,7 @@ def outliers(transactions: DataFrame, times_median: int = 5, min_charges: int =
         .where(F.col("code_charges") >= min_charges)
     )
     return (
-        lookup_join(charges, medians, code)
+        summary_join(charges, medians, code)
         .where(F.col("cents") > F.col("median_amount") * times_median)
         .select(
             *TRANSACTIONS.key,

@@ -9,7 +9,7 @@ from wardledger.functions.columns import all_present, named
 from wardledger.functions.dates import MILLIS_PER_DAY
 from wardledger.functions.money import or_zero, total
 from wardledger.model import EXTRACT_DATE, HOSPITAL, Entity
-from wardledger.operators.skew import lookup_join
+from wardledger.operators.skew import summary_join
 from wardledger.operators.versions import by_extract
 
 _EXTRACT = [HOSPITAL, EXTRACT_DATE]
@@ -96,15 +96,15 @@ def column_profile(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def _stale_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     delivery = [*entity.key, EXTRACT_DATE]
-    stamps = rows.where(all_present(entity.id, "modified_date")).groupBy(*delivery, "modified_date").count()
+    dated = rows.where(all_present(entity.id, "modified_date"))
     earlier = by_extract(entity).rowsBetween(Window.unboundedPreceding, -1)
     overtaken = (
-        stamps.groupBy(*delivery)
+        dated.groupBy(*delivery)
         .agg(F.min("modified_date").alias("oldest"), F.max(F.max("modified_date")).over(earlier).alias("known"))
         .where(F.col("oldest") < F.col("known"))
     )
     return (
-        lookup_join(stamps, overtaken, delivery)
+        summary_join(dated.groupBy(*delivery, "modified_date").count(), overtaken, delivery)
         .where(F.col("modified_date") < F.col("known"))
         .groupBy(*_EXTRACT)
         .agg(F.sum("count").alias("stale_rows"))

@@ -28,7 +28,7 @@ from wardledger.model import (
     Entity,
 )
 from wardledger.operators.frames import union_all
-from wardledger.operators.skew import lookup_join
+from wardledger.operators.skew import lookup_join, summary_join
 from wardledger.operators.versions import greatest_per_key, latest_rows
 from wardledger.sources.extracts import extract_dates
 
@@ -105,11 +105,13 @@ def invalid_codes(transactions: DataFrame, codes: DataFrame) -> DataFrame:
         folded("code_status").eqNullSafe("retired").alias("retired"),
     )
     reason = F.when(F.isnull("retired"), "unknown").when(F.col("retired"), "retired")
-    return (
+    charges = (
         latest_rows(transactions, TRANSACTIONS, "service_date", "amount", "procedure_code")
         .where(all_present("service_date", "procedure_code"))
         .withColumns({CPT_CODES.id: cpt_code("procedure_code"), "edition_date": in_force})
-        .join(statuses, [CPT_CODES.id, "edition_date"], "left")
+    )
+    return (
+        summary_join(charges, statuses, [CPT_CODES.id, "edition_date"], "left")
         .select(*TRANSACTIONS.key, CPT_CODES.id, "edition_date", reason.alias("reason"), "amount")
         .where(F.isnotnull("reason"))
     )

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardledger.storage.files import Files
 
@@ -41,6 +42,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted while they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for work that repeats without end: the files last only as long as the block."""

@@ -10,7 +10,7 @@ from wardledger.model import CLAIMS, HOSPITAL, TEXT, TRANSACTIONS, ddl
 from wardledger.operators.membership import without
 from wardledger.sources.csv_files import watch_csv_files
 from wardledger.sources.delivered_files import FILE_PATH
-from wardledger.sources.json_lines import IS_GOOD, LINE_TEXT, parse_lines
+from wardledger.sources.json_lines import IS_GOOD, LINE_TEXT, parse_lines, without_good_text
 from wardledger.sources.landing import LandingZone, file_date, hospital_code
 from wardledger.storage.scratch import cached, materialized
 from wardledger.storage.table import Mark
@@ -55,7 +55,7 @@ class BronzeTransactions(StreamJob):
         return LandingZone(Warehouse(self.spark, folder)).watch(TRANSACTIONS.name, **options)
 
     def apply(self, batch: DataFrame, mark: Mark) -> None:
-        with cached(parse_lines(batch, TRANSACTIONS.types)) as parsed:
+        with cached(without_good_text(parse_lines(batch, TRANSACTIONS.types))) as parsed:
             good = parsed.where(IS_GOOD).withColumns({HOSPITAL: hospital_code(), "file_date": file_date()})
             self.transactions.append(good, mark)
             self.bad_lines.append(parsed.where(~F.col(IS_GOOD)), mark)
