@@ -5,10 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -125,6 +126,16 @@ def busiest_task_share(frame: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def embedded_database(spark: SparkSession, *statements: str) -> str:
+    """The address of a new database inside Spark's own process, which opens no port, after the `statements`."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
+    return url
+
+
 def write_files(folder: str | Path, files: dict[str, str]) -> None:
     """Write text files by their path below `folder`."""
     for name, text in files.items():

@@ -7,9 +7,12 @@ from datetime import date
 import pytest
 
 from tests.awkward_extracts import write_extracts
-from tests.support import claims_csv, rows_of, write_files
+from tests.support import claims_csv, control_csv, embedded_database, rows_of, settings, write_files
 from wardledger import cli
 from wardledger.catalog import STREAM_JOBS, named_queries
+from wardledger.model import CLAIMS, HOSPITAL_A, HOSPITALS
+from wardledger.silver.load import load_silver
+from wardledger.sources.extracts import Extracts
 
 
 @pytest.fixture
@@ -37,12 +40,12 @@ def test_streaming_jobs_go_by_the_name_of_their_table(warehouse):
 
 
 def test_a_query_writes_its_result(run, empty_dir):
-    assert run("query", "cross_hospital_id_collisions", "--extracts", empty_dir, collect=True).count() == 6
+    assert run("query", "cross_hospital_id_collisions", "--data", empty_dir, collect=True).count() == 6
 
 
 def test_mistakes_end_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="unknown query"):
-        run("query", "nonsense", "--extracts", tmp_path)
+        run("query", "nonsense", "--data", tmp_path)
     with pytest.raises(SystemExit, match="no tables"):
         run("sql", "SELECT 1", "--root", tmp_path)
 
@@ -54,14 +57,29 @@ def test_a_streamed_table_can_be_queried(run, tmp_path):
     assert rows_of(claims, "claim_id", "hospital_source") == [("C1", "Hospital-B")]
 
 
-def test_gold_can_be_restated_for_a_past_day_and_one_hospital(run, tmp_path):
+def test_a_daily_run_loads_what_it_can_and_then_reports_the_failed_table(spark, run, warehouse, tmp_path):
+    url = embedded_database(
+        spark,
+        'CREATE TABLE departments ("DeptID" VARCHAR(9), "Name" VARCHAR(9))',
+        "INSERT INTO departments VALUES ('DeptID', 'Name'), ('D1', 'Imaging')",
+    )
+    write_files(tmp_path, {"control.csv": control_csv(HOSPITAL_A, ("departments", "full", ""), ("wards", "full", ""))})
+    sources = ["--control", tmp_path / "control.csv", "--claims", tmp_path / "claims", "--codes", tmp_path / "codes"]
+    with settings(spark, {f"spark.wardledger.database.{hospital.datasource}.url": url for hospital in HOSPITALS}):
+        with pytest.raises(RuntimeError, match="wards"):
+            run("daily", "--root", warehouse.root, *sources)
+    departments = warehouse.table("gold_department_performance").read()
+    assert rows_of(departments, "src_dept_id", "dept_name") == [("D1", "Imaging")]
+
+
+def test_gold_can_be_restated_for_a_past_day_and_one_hospital(spark, run, warehouse, tmp_path):
     deliveries = [("hospital1", 1, "Pending"), ("hospital1", 2, "Denied"), ("hospital2", 1, "Approved")]
     claims = [
         {"claim_id": "C1", "source_file": f"{file}.csv", "extract_date": date(2025, month, 1), "claim_status": status}
         for file, month, status in deliveries
     ]
-    root = tmp_path / "root"
-    run("catch-up", "--root", root, "--extracts", write_extracts(tmp_path / "extracts", claims=claims))
+    extracts = Extracts(spark, write_extracts(tmp_path / "extracts", claims=claims))
+    root = load_silver(warehouse, extracts.by_entity(CLAIMS)).root
 
     def statuses(*options):
         summary = run("restate", "gold_payor_claims_summary", "--root", root, *options, collect=True)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_extracts import DAY, ODD_TEXTS
-from tests.support import physical_plan, rows_of, settings, write_files
+from tests.support import busiest_task_share, embedded_database, physical_plan, rows_of, settings, write_files
 from wardledger.model import HOSPITAL_A, TRANSACTIONS
 from wardledger.operators.frames import small_frame
 from wardledger.sources.csv_files import read_csv_files, write_csv
@@ -83,29 +82,30 @@ def test_a_csv_file_with_other_columns_fails_the_read(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark):
-    """Ten days of transactions, each twice, in a database inside Spark's own process. It opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    days = [date(1970, 1, 1) + timedelta(number) for number in range(10)]
-    records = [(at, at * DAY, day, day.isoformat()) for at, day in enumerate(days)] * 2
-    undated = [(-1, None, None, "0000-00-00"), (-2, None, None, "9999-99-99")]
-    rows = small_frame(spark, records + undated, "Id int, AsMillis bigint, AsDate date, AsText string")
-    rows.write.jdbc(f"{url};create=true", TRANSACTIONS.name)
+    """Ten days of transactions, each twice, and two without a date."""
+    url = embedded_database(spark)
+    times = [datetime(1970, 1, 1) + timedelta(number) for number in range(10)]
+    records = [(at * DAY, time.date(), time, f" {time.date()}", at) for at, time in enumerate(times)] * 2
+    undated = [(None, None, None, "0000-00-00", -1), (None, None, None, "9999-99-99", -2)]
+    schema = "AsMillis bigint, AsDate date, AsTime timestamp_ntz, AsText string, Id int"
+    small_frame(spark, records + undated, schema).write.jdbc(url, TRANSACTIONS.name)
     prefix = "spark.wardledger.database.hospital_a_db"
     with settings(spark, {f"{prefix}.url": url, f"{prefix}.numPartitions": "3"}):
         return Database.from_settings(spark, HOSPITAL_A)
 
 
-@pytest.mark.parametrize("column", ["as_millis", "as_date", "as_text"])
+@pytest.mark.parametrize("column", ["as_millis", "as_date", "as_time", "as_text"])
 def test_a_database_gives_exactly_the_rows_after_the_watermark(database, column):
     rows = database.read(TRANSACTIONS, Watermark(column, datetime(1970, 1, 3, tzinfo=timezone.utc)))
     assert rows_of(rows, "Id") == sorted([(number,) for number in range(3, 10)] * 2)
+    assert rows.rdd.getNumPartitions() == 3
+    assert ("WHERE TRIM(" if column == "as_text" else "*GreaterThan(") in physical_plan(rows)
 
 
-def test_the_database_applies_the_watermark_on_several_connections(database):
-    rows = database.read(TRANSACTIONS, Watermark("AsMillis", datetime(1970, 1, 3, tzinfo=timezone.utc)))
-    assert "numPartitions=3" in physical_plan(rows)
-    assert f"*GreaterThan(AsMillis,{2 * DAY})" in physical_plan(rows)
+def test_a_whole_table_is_divided_without_losing_or_doubling_rows(database):
+    rows = database.read(TRANSACTIONS)
+    assert rows_of(rows, "Id") == [(number,) for number in sorted([-2, -1, *range(10), *range(10)])]
+    assert busiest_task_share(rows) < 0.4
 
 
 def test_a_database_needs_an_address_and_never_shows_its_password(spark):

@@ -1,4 +1,4 @@
-"""The reports, run on a folder of extracts."""
+"""The reports, run on a folder of extracts or on a warehouse."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.analytics import patients, payors, procedures, providers, revenue, worklists
 from wardledger.model import CLAIMS, CPT_CODES, ENCOUNTERS, PATIENTS, PROVIDERS, TRANSACTIONS
-from wardledger.sources.extracts import Extracts
+from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
 
 # Unless told otherwise, reports look back on this financial year from the day after its close.
@@ -18,143 +18,143 @@ REPORT_DATE = date(REPORT_YEAR + 1, 1, 1)
 
 def monthly_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing, collections and patients by hospital, department and month, with subtotals."""
-    return revenue.rollup(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return revenue.rollup(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Outstanding balances by hospital, payor and age."""
-    return revenue.aging(Extracts(spark, data_dir).rows(TRANSACTIONS), as_of)
+    return revenue.aging(open_feeds(spark, data_dir).rows(TRANSACTIONS), as_of)
 
 
 def days_in_receivables(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Month-end receivables per hospital, in days of recent charges."""
-    return revenue.days_outstanding(Extracts(spark, data_dir).rows(TRANSACTIONS), year)
+    return revenue.days_outstanding(open_feeds(spark, data_dir).rows(TRANSACTIONS), year)
 
 
 def collection_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's billing that was collected after zero to six months."""
-    return revenue.cohorts(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return revenue.cohorts(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why billing changed from month to month: more charges, other procedures or other prices."""
-    return revenue.bridge(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return revenue.bridge(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def unbilled_encounters(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Visits older than 30 days for which nothing was charged."""
-    extracts = Extracts(spark, data_dir)
-    return worklists.unbilled(extracts.rows(ENCOUNTERS), extracts.rows(TRANSACTIONS), as_of)
+    delivered = open_feeds(spark, data_dir)
+    return worklists.unbilled(delivered.rows(ENCOUNTERS), delivered.rows(TRANSACTIONS), as_of)
 
 
 def charge_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each department takes to key in a charge after the service."""
-    return worklists.entry_lag(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return worklists.entry_lag(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def claim_filing_deadlines(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Unpaid charges whose claim was never sent, with the days left until the payor refuses it."""
-    extracts = Extracts(spark, data_dir)
-    return worklists.unfiled(extracts.rows(TRANSACTIONS), extracts.rows(CLAIMS), as_of)
+    delivered = open_feeds(spark, data_dir)
+    return worklists.unfiled(delivered.rows(TRANSACTIONS), delivered.rows(CLAIMS), as_of)
 
 
 def credit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that were paid more than they were billed, and so are owed a refund."""
-    return worklists.overpaid_accounts(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return worklists.overpaid_accounts(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def revenue_by_procedure_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billing and collections by procedure category and line of business."""
-    extracts = Extracts(spark, data_dir)
-    return procedures.by_category(extracts.rows(TRANSACTIONS), extracts.rows(CPT_CODES))
+    delivered = open_feeds(spark, data_dir)
+    return procedures.by_category(delivered.rows(TRANSACTIONS), delivered.rows(CPT_CODES))
 
 
 def top_procedures_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five procedures that bill most in each department of each hospital."""
-    extracts = Extracts(spark, data_dir)
-    return procedures.top_per_department(extracts.rows(TRANSACTIONS), extracts.rows(CPT_CODES))
+    delivered = open_feeds(spark, data_dir)
+    return procedures.top_per_department(delivered.rows(TRANSACTIONS), delivered.rows(CPT_CODES))
 
 
 def procedures_billed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of procedures that are often billed in one visit, as candidates for bundles."""
-    return procedures.billed_together(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return procedures.billed_together(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def approx_frequent_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnoses behind at least half a percent of a hospital's charges."""
-    return procedures.frequent_diagnoses(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return procedures.frequent_diagnoses(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def claim_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claims move between pending, approved and denied, per payor."""
-    return payors.status_transitions(Extracts(spark, data_dir).rows(CLAIMS))
+    return payors.status_transitions(open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def payor_monthly_denials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Denial rate and denied amount per payor and month, next to the month before."""
-    return payors.monthly_denials(Extracts(spark, data_dir).rows(CLAIMS))
+    return payors.monthly_denials(open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def payor_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each payor takes to decide a claim."""
-    return payors.turnaround(Extracts(spark, data_dir).rows(CLAIMS))
+    return payors.turnaround(open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def denial_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many denied claims each payor approved later, and the money that recovered."""
-    return payors.recovery(Extracts(spark, data_dir).rows(CLAIMS))
+    return payors.recovery(open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def underpaid_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved claims on which the payor allowed much less than it usually does."""
-    return payors.underpaid(Extracts(spark, data_dir).rows(CLAIMS))
+    return payors.underpaid(open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def approx_claim_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of claim amounts per payor."""
-    return payors.amount_percentiles(Extracts(spark, data_dir).rows(CLAIMS))
+    return payors.amount_percentiles(open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def provider_peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked by collections within their hospital and specialization."""
-    extracts = Extracts(spark, data_dir)
-    return providers.peer_ranking(extracts.rows(PROVIDERS), extracts.rows(TRANSACTIONS))
+    delivered = open_feeds(spark, data_dir)
+    return providers.peer_ranking(delivered.rows(PROVIDERS), delivered.rows(TRANSACTIONS))
 
 
 def provider_running_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A charge ledger per provider, with running and trailing 30-day totals."""
-    return providers.running_charges(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return providers.running_charges(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers' importance in the flow of patients from one provider to the next."""
-    return providers.referral_rank(Extracts(spark, data_dir).rows(ENCOUNTERS))
+    return providers.referral_rank(open_feeds(spark, data_dir).rows(ENCOUNTERS))
 
 
 def patient_history_linked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient history in which each visit has only its own charges and claims."""
-    extracts = Extracts(spark, data_dir)
-    return patients.linked_history(*map(extracts.rows, (PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)))
+    delivered = open_feeds(spark, data_dir)
+    return patients.linked_history(*map(delivered.rows, (PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)))
 
 
 def patient_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient with visits, diagnoses, balance and claims."""
-    extracts = Extracts(spark, data_dir)
-    return patients.account_summary(*map(extracts.rows, (PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)))
+    delivered = open_feeds(spark, data_dir)
+    return patients.account_summary(*map(delivered.rows, (PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)))
 
 
 def patient_cost_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """What patients pay themselves on approved claims, by payor type and age."""
-    extracts = Extracts(spark, data_dir)
-    return patients.cost_share(extracts.rows(CLAIMS), extracts.rows(PATIENTS))
+    delivered = open_feeds(spark, data_dir)
+    return patients.cost_share(delivered.rows(CLAIMS), delivered.rows(PATIENTS))
 
 
 def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of inpatient visits followed by another within 30 days, per department."""
-    return patients.readmissions(Extracts(spark, data_dir).rows(ENCOUNTERS))
+    return patients.readmissions(open_feeds(spark, data_dir).rows(ENCOUNTERS))
 
 
 def approx_patient_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Approximate distinct patients per department and month, from stored sketches that can be combined."""
-    sketches = patients.patient_sketches(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    sketches = patients.patient_sketches(open_feeds(spark, data_dir).rows(TRANSACTIONS))
     return patients.patient_volume(Warehouse(spark, root).table("patient_sketches").replace(sketches).read())

@@ -35,7 +35,7 @@ STREAM_JOBS: dict[str, Callable[[Warehouse], StreamJob]] = {
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's `queries` module. All take a session and a folder of extracts."""
+    """The public functions of each package's `queries` module. All take a session and the folder to read."""
     modules = [import_module(f"wardledger.{package}.queries") for package in QUERY_PACKAGES]
     return {
         name: function

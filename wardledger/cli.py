@@ -14,7 +14,9 @@ from wardledger.gold.load import GOLD_TABLES
 from wardledger.gold.summaries import Silver
 from wardledger.ingest.archive import archive_superseded
 from wardledger.ingest.bronze import bronze_report, load_bronze
+from wardledger.ingest.control import newest_outcomes
 from wardledger.ingest.hospital import ingest_hospital, raise_for_failures
+from wardledger.ingest.journal import audit_table
 from wardledger.model import HOSPITALS
 from wardledger.operators.frames import union_all
 from wardledger.plans.daily_run import run_daily, table_report
@@ -36,6 +38,7 @@ _ARGUMENTS = {
     "--claims": {"required": True, "help": "the folder of claims CSV files"},
     "--codes": {"required": True, "help": "the folder of the procedure code CSV"},
     "--extracts": {"required": True, "help": "the folder of Parquet extracts"},
+    "--data": {"required": True, "help": "a folder of extracts; for reports and models also a warehouse's root"},
     "--hospital": {"required": True, "choices": list(_HOSPITALS)},
     "--legacy": {"action": "store_true", "help": "deferred merges and multiplied totals, as plain SQL gives them"},
     "--output": {"help": "a new folder for the whole result as Parquet (default: print its first rows)"},
@@ -53,9 +56,10 @@ _ARGUMENTS = {
 
 
 def daily(options: Namespace) -> None:
-    """Do a daily run from the hospitals' databases and the CSV folders."""
+    """Do a daily run from the hospitals' databases and the CSV folders. Fails at the end if any table did."""
     databases = {hospital: Database.from_settings(build_session(), hospital) for hospital in HOSPITALS}
-    _run(options, SourceIntake(databases, options.control, options.claims, options.codes))
+    warehouse = _run(options, SourceIntake(databases, options.control, options.claims, options.codes))
+    raise_for_failures(newest_outcomes(audit_table(warehouse).read()))
 
 
 def catch_up(options: Namespace) -> None:
@@ -86,11 +90,11 @@ def archive(options: Namespace) -> None:
 
 
 def query(options: Namespace) -> None:
-    """Run one query on a folder of extracts."""
+    """Run one query."""
     function = named_queries().get(options.name)
     if function is None:
         raise SystemExit(f"unknown query {options.name!r}; `list` shows the names")
-    _deliver(function(build_session(), options.extracts), options)
+    _deliver(function(build_session(), options.data), options)
 
 
 def restate(options: Namespace) -> None:
@@ -144,7 +148,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("ingest", ingest, "--root", "--hospital", "--control")
     add("bronze", bronze, "--root")
     add("archive", archive, "--root")
-    add("query", query, "name", "--extracts", "--output")
+    add("query", query, "name", "--data", "--output")
     add("restate", restate, "table", "--root", "--as-of", "--only", "--skip-quarantined", "--legacy", "--output")
     add("sql", sql, "statement", "--root", "--output")
     add("stream", stream, "job", "--root", "--inbox", "--every", "--batch-gb")
@@ -154,15 +158,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
-def _run(options: Namespace, intake: Intake) -> None:
+def _run(options: Namespace, intake: Intake) -> Warehouse:
     run_date = options.date or datetime.now(timezone.utc).date()
     warehouse = run_daily(build_session(), options.root, run_date, intake, legacy=options.legacy)
     _show(table_report([warehouse.table(name) for name in warehouse.table_names()]))
+    return warehouse
 
 
 def _existing_warehouse(options: Namespace) -> Warehouse:
     warehouse = Warehouse(build_session(), options.root)
-    if not warehouse.table_names():
+    if not warehouse.exists():
         raise SystemExit(f"there are no tables under {options.root}")
     return warehouse
 

@@ -54,24 +54,10 @@ def comparable_registrations(patients: DataFrame) -> DataFrame:
 
 def learn_patterns(people: DataFrame) -> DataFrame:
     """The model: for each pattern, the probability that two registrations with it are one person."""
-
-    def pairs(size: Column) -> Column:
-        return size.cast("decimal(19,0)") * (size - 1)
-
-    ordered_pairs = (
-        _signatures(people.where(F.isnotnull("ssn")), PATTERNS)
-        .groupBy("pattern", "signature", "ssn")
-        .count()
-        .groupBy("pattern", "signature")
-        .agg(pairs(F.sum("count")).alias("all"), F.sum(pairs(F.col("count"))).alias("same"))
-        .groupBy("pattern")
-        .agg(F.sum("all").alias("all"), F.sum("same").alias("same"))
-        .collect()
-    )
-    labelled, same = (
-        exact_pattern_counts({PATTERNS[row.pattern]: int(row[name]) // 2 for row in ordered_pairs})
-        for name in ("all", "same")
-    )
+    with_ssn = people.where(F.isnotnull("ssn"))
+    shared_ssns = with_ssn.groupBy("ssn").count().where(F.col("count") > 1)
+    labelled = _pair_counts(with_ssn)
+    same = _pair_counts(lookup_join(with_ssn, shared_ssns, ["ssn"], "left_semi"), "ssn")
     probabilities = match_probabilities(labelled, same)
     model = [
         (number, ",".join(_strongest(p)), float(labelled[p]), float(same[p]), probabilities[p])
@@ -163,6 +149,20 @@ def match_probabilities(labelled: Mapping[Pattern, int], same: Mapping[Pattern,
     return {pattern: probability(pattern) for pattern in PATTERNS}
 
 
+def _pair_counts(people: DataFrame, *also_equal: str) -> dict[Pattern, int]:
+    """For each pattern, the number of pairs that have it and agree in the columns `also_equal`."""
+    size = F.col("count").cast("decimal(19,0)")
+    ordered_pairs = (
+        _signatures(people, PATTERNS)
+        .groupBy("pattern", "signature", *also_equal)
+        .count()
+        .where(size > 1)
+        .groupBy("pattern")
+        .agg(F.sum(size * (size - 1)))
+    )
+    return exact_pattern_counts({PATTERNS[number]: int(pairs) // 2 for number, pairs in ordered_pairs.collect()})
+
+
 def _strongest(pattern: Pattern) -> list[str]:
     return [levels[level - 1] for levels, level in zip(FIELDS, pattern, strict=True) if level]
 

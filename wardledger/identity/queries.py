@@ -1,4 +1,4 @@
-"""Patient matching, run on a folder of extracts."""
+"""Patient matching, run on a folder of extracts or on a warehouse."""
 
 from __future__ import annotations
 
@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.identity import linkage, rules
 from wardledger.model import PATIENTS
-from wardledger.sources.extracts import Extracts
+from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
 
 
 def cross_hospital_patient_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients registered at both hospitals, found despite typos in their names."""
-    return rules.namesakes(Extracts(spark, data_dir).rows(PATIENTS))
+    return rules.namesakes(open_feeds(spark, data_dir).rows(PATIENTS))
 
 
 def master_patient_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store and return one master key for all registrations of a person."""
-    index = rules.master_index(Extracts(spark, data_dir).rows(PATIENTS))
+    index = rules.master_index(open_feeds(spark, data_dir).rows(PATIENTS))
     return Warehouse(spark, root).table("master_patient_index").replace(index).read()
 
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Registrations that are probably one person, also where the fixed rules miss it. Stores the model."""
-    people = linkage.comparable_registrations(Extracts(spark, data_dir).rows(PATIENTS))
+    people = linkage.comparable_registrations(open_feeds(spark, data_dir).rows(PATIENTS))
     model = Warehouse(spark, root).table("linkage_model").replace(linkage.learn_patterns(people))
     return linkage.likely_links(people, model.read())

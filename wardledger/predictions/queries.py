@@ -1,4 +1,4 @@
-"""The models, fitted and applied on a folder of extracts."""
+"""The models, fitted and applied on a folder of extracts or on a warehouse."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from wardledger.predictions.cash import forecast_cash
 from wardledger.predictions.claim_outcomes import predict_denials, predict_payments
 from wardledger.predictions.forecast import forecast_visits
 from wardledger.predictions.segments import segment_patients
-from wardledger.sources.extracts import Extracts
+from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
 
 # Unless told otherwise, the models learn from what lies before these days.
@@ -24,31 +24,31 @@ def claim_denial_model(
     spark: SparkSession, data_dir: str, root: str | None = None, cut_off: date = CLAIMS_CUT_OFF
 ) -> DataFrame:
     """How likely each recent claim is to be denied, judged at filing time."""
-    return predict_denials(Warehouse(spark, root), Extracts(spark, data_dir).rows(CLAIMS), cut_off)
+    return predict_denials(Warehouse(spark, root), open_feeds(spark, data_dir).rows(CLAIMS), cut_off)
 
 
 def expected_payment_model(
     spark: SparkSession, data_dir: str, root: str | None = None, cut_off: date = CLAIMS_CUT_OFF
 ) -> DataFrame:
     """What the payor will pay on each recent claim if it is approved."""
-    return predict_payments(Warehouse(spark, root), Extracts(spark, data_dir).rows(CLAIMS), cut_off)
+    return predict_payments(Warehouse(spark, root), open_feeds(spark, data_dir).rows(CLAIMS), cut_off)
 
 
 def patient_billing_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Patients in five segments by use of care, billing and unpaid balance."""
-    return segment_patients(Warehouse(spark, root), Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return segment_patients(Warehouse(spark, root), open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def department_visit_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_START) -> DataFrame:
     """Each department's daily visits four weeks ahead, next to what really happened."""
-    return forecast_visits(Extracts(spark, data_dir).rows(ENCOUNTERS), first_day)
+    return forecast_visits(open_feeds(spark, data_dir).rows(ENCOUNTERS), first_day)
 
 
 def cash_collection_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_START) -> DataFrame:
     """The cash that each payor's open charges will bring in over four weeks, next to what really came."""
-    return forecast_cash(Extracts(spark, data_dir).rows(TRANSACTIONS), first_day)
+    return forecast_cash(open_feeds(spark, data_dir).rows(TRANSACTIONS), first_day)
 
 
 def provider_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each provider's prices, procedure mix and denials are among their peers."""
-    return billing_anomalies(*map(Extracts(spark, data_dir).rows, (PROVIDERS, TRANSACTIONS, CLAIMS)))
+    return billing_anomalies(*map(open_feeds(spark, data_dir).rows, (PROVIDERS, TRANSACTIONS, CLAIMS)))

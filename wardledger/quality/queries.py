@@ -1,4 +1,4 @@
-"""Data-quality reports on a folder of extracts."""
+"""Data-quality reports on a folder of extracts or on a warehouse."""
 
 from __future__ import annotations
 
@@ -7,70 +7,70 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.model import CLAIMS, CPT_CODES, DATABASE_ENTITIES, ENCOUNTERS, ENTITIES, PATIENTS, TRANSACTIONS
 from wardledger.operators.frames import union_all
 from wardledger.quality import billing, feeds, integrity, loads
-from wardledger.sources.extracts import Extracts
+from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which required columns send rows to quarantine, per entity and hospital."""
-    extracts = Extracts(spark, data_dir)
-    return union_all(feeds.quarantine_causes(extracts.rows(entity), entity) for entity in ENTITIES)
+    delivered = open_feeds(spark, data_dir)
+    return union_all(feeds.quarantine_causes(delivered.rows(entity), entity) for entity in ENTITIES)
 
 
 def late_rows_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that a high-water mark would miss, and old versions that came after newer ones."""
-    delivered = Extracts(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS)
+    delivered = open_feeds(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS)
     return union_all(feeds.late_and_stale_rows(rows, entity) for entity, rows in delivered.items())
 
 
 def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of every transaction column per extract, to catch a feed that loses values."""
-    return feeds.column_profile(Extracts(spark, data_dir).rows(TRANSACTIONS), TRANSACTIONS)
+    return feeds.column_profile(open_feeds(spark, data_dir).rows(TRANSACTIONS), TRANSACTIONS)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that point to a patient, visit, charge, provider or department their hospital doesn't have."""
-    return integrity.orphans(Extracts(spark, data_dir).by_entity(*DATABASE_ENTITIES, CLAIMS))
+    return integrity.orphans(open_feeds(spark, data_dir).by_entity(*DATABASE_ENTITIES, CLAIMS))
 
 
 def cross_hospital_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that both hospitals use. The gold tables match on ids alone, so these mix the hospitals."""
-    delivered = Extracts(spark, data_dir).by_entity(*DATABASE_ENTITIES, CLAIMS)
+    delivered = open_feeds(spark, data_dir).by_entity(*DATABASE_ENTITIES, CLAIMS)
     return union_all(integrity.id_collisions(rows, entity) for entity, rows in delivered.items())
 
 
 def charges_with_invalid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges whose procedure code was unknown or retired on the day of service."""
-    extracts = Extracts(spark, data_dir)
-    return integrity.invalid_codes(extracts.rows(TRANSACTIONS), extracts.rows(CPT_CODES))
+    delivered = open_feeds(spark, data_dir)
+    return integrity.invalid_codes(delivered.rows(TRANSACTIONS), delivered.rows(CPT_CODES))
 
 
 def claims_typed_and_validated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Claims with dates and exact amounts, and each one's unreadable values and broken rules."""
-    return billing.store_typed_claims(Warehouse(spark, root), Extracts(spark, data_dir).rows(CLAIMS))
+    return billing.store_typed_claims(Warehouse(spark, root), open_feeds(spark, data_dir).rows(CLAIMS))
 
 
 def claim_transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals' charges against the claims files, with every difference classified."""
-    extracts = Extracts(spark, data_dir)
-    return billing.reconcile(extracts.rows(TRANSACTIONS), extracts.rows(CLAIMS))
+    delivered = open_feeds(spark, data_dir)
+    return billing.reconcile(delivered.rows(TRANSACTIONS), delivered.rows(CLAIMS))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges that were keyed in again under another transaction id."""
-    return billing.duplicates(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return billing.duplicates(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges of more than five times their procedure's median price."""
-    return billing.outliers(Extracts(spark, data_dir).rows(TRANSACTIONS))
+    return billing.outliers(open_feeds(spark, data_dir).rows(TRANSACTIONS))
 
 
 def audit_load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a table's load was missing, failed or moved an unusual number of rows."""
-    return loads.load_alerts(Extracts(spark, data_dir).audit_logs())
+    return loads.load_alerts(open_feeds(spark, data_dir).audit_logs())
 
 
 def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load jobs' events per day and table, with the last error."""
-    return loads.event_summary(Extracts(spark, data_dir).table("run_logs"))
+    return loads.event_summary(open_feeds(spark, data_dir).table("run_logs"))

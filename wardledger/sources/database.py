@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.model import Entity, Hospital
@@ -16,6 +17,7 @@ SETTINGS_PREFIX = "spark.wardledger.database"
 DEFAULT_CONNECTIONS = 8
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
+_DIVISIBLE_TYPES = ("int", "bigint", "date", "timestamp", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -37,35 +39,44 @@ class Database:
         return cls(spark, options)
 
     def read(self, entity: Entity, watermark: Watermark | None = None) -> DataFrame:
-        """A whole table, or its rows past `watermark`.
+        """A whole table, or its rows past `watermark`. Older rows never leave the database.
 
-        The database applies the comparison, unless the column is text. The new rows are fetched over several
-        connections, each with its own span of time.
+        Several connections share the work, each with a span of the watermark column, or else of the table's first
+        column of whole numbers or times. Only a table that has neither is read over one connection.
         """
-        table = self._load(entity.name)
-        if watermark is None:
-            return table
-        return watermark.new_rows(self._load(entity.name, **self._spans(entity.name, table, watermark)))
+        types = dict(self._load(entity.name).dtypes)
+        source, start = entity.name, F.lit(None)
+        divider = next((name for name, kind in types.items() if kind in _DIVISIBLE_TYPES), None)
+        if watermark:
+            column = find_name(watermark.column, types)
+            if types[column] == "string":
+                # Days sort as their text does. Unreadable text that also sorts later is dropped by Spark.
+                text = f"TRIM(CAST({self._quoted(column)} AS CHAR(254)))"
+                source = f"(SELECT * FROM {source} WHERE {text} > '{watermark.day}') changed"
+            else:
+                divider, start = column, watermark.literal(types[column])
+        rows = self._load(source, self._spans(source, divider, start) if divider else None)
+        return watermark.new_rows(rows) if watermark else rows
 
-    def _spans(self, name: str, table: DataFrame, watermark: Watermark) -> dict[str, str]:
-        """Options that divide the read. The outer spans are open, so no row depends on these bounds."""
-        column = find_name(watermark.column, table.columns)
-        column_type = dict(table.dtypes)[column]
-        if column_type == "string":
-            return {}
-        quoted = f"`{column}`" if self.options["url"].startswith(_BACKTICK_DIALECTS) else f'"{column}"'
-        extremes = self._load(f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) extremes")
-        bounds = (
-            extremes.toDF("lower", "upper")
-            .withColumn("lower", F.greatest("lower", watermark.literal(column_type)))
-            .where(F.col("lower") < F.col("upper"))
-            .select(F.col("lower").cast("string"), F.col("upper").cast("string"))
-            .first()
-        )
-        if bounds is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": bounds["lower"], "upperBound": bounds["upper"]}
+    def _spans(self, source: str, column: str, start: Column) -> list[str] | None:
+        """Conditions that divide the values from `start` on evenly. Every row meets exactly one of them."""
+        name = self._quoted(column)
+        extremes = self._load(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {source}) extremes")
+        low, high = extremes.toDF("low", "high").select(F.greatest("low", start), "high").first()
+        connections = int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
+        if high is None or high <= low or connections == 1:
+            return None
+        cuts = sorted({low + (high - low) * number // connections for number in range(1, connections)})
+        bounds = [cut if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
+        return [
+            f"{name} < {bounds[0]} OR {name} IS NULL",
+            *[f"{name} >= {lower} AND {name} < {upper}" for lower, upper in pairwise(bounds)],
+            f"{name} >= {bounds[-1]}",
+        ]
 
-    def _load(self, table: str, **spans: str) -> DataFrame:
-        defaults = {"numPartitions": DEFAULT_CONNECTIONS, "fetchsize": 10_000, "preferTimestampNTZ": True}
-        return self.spark.read.format("jdbc").options(**{**defaults, **self.options, **spans}).load(dbtable=table)
+    def _quoted(self, column: str) -> str:
+        return f"`{column}`" if self.options["url"].startswith(_BACKTICK_DIALECTS) else f'"{column}"'
+
+    def _load(self, source: str, spans: list[str] | None = None) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        return self.spark.read.jdbc(options.pop("url"), source, predicates=spans, properties=options)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,17 @@ class Watermark:
     column: str
     after: datetime
 
+    @property
+    def day(self) -> date:
+        return self.after.astimezone(timezone.utc).date()
+
     def literal(self, column_type: str) -> Column:
         """The watermark in the column's own type, so that the source can apply the comparison."""
         utc = self.after.astimezone(timezone.utc)
         if column_type == "bigint":
             return F.lit(epoch_millis(utc))
         if column_type in ("date", "string"):
-            return F.lit(utc.date().isoformat()).cast("date")
+            return F.lit(self.day.isoformat()).cast("date")
         if column_type in ("timestamp", "timestamp_ntz"):
             return F.lit(utc.isoformat()).cast(column_type)
         raise TypeError(f"{self.column} is of type {column_type} and can't serve as a watermark")

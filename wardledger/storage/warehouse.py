@@ -22,6 +22,10 @@ class Warehouse:
         self.root = root.rstrip("/") if root else scratch_folder(spark)
         self.files = Files(spark, self.root)
 
+    def exists(self) -> bool:
+        """Whether any table has been stored here."""
+        return self.files.exists(self.path("tables"))
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
