@@ -90,4 +90,11 @@ def test_gold_can_be_restated_for_a_past_day_and_one_hospital(spark, run, wareho
     assert statuses("--only", "hos_a") == [(0, 1, 0)]
     assert statuses("--legacy") == [(1, 1, 1)]
     assert statuses("--skip-quarantined") == []
-    assert run("superseded", "--root", root, collect=True).isEmpty()
+
+
+def test_compacted_files_are_listed_as_superseded(spark, run, warehouse):
+    one_file = spark.range(3).coalesce(1)
+    warehouse.table("empty").create("id bigint")
+    warehouse.quarantine("appended").append(one_file).append(one_file)
+    run("compact", "--root", warehouse.root)
+    assert run("superseded", "--root", warehouse.root, collect=True).count() == 2

@@ -18,33 +18,38 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def data_dir(request, awkward_dir, data_root):
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.001")
+
+
 @pytest.fixture(scope="module")
-def awkward_runs(request, spark, awkward_dir):
+def runs(request, spark, data_dir):
     def run(name):
-        result = named_queries()[name](spark, awkward_dir)
+        result = named_queries()[name](spark, data_dir)
         return physical_plan(result), result.toArrow()
 
-    with side_by_side(request, run) as runs:
-        yield runs
+    with side_by_side(request, run) as started:
+        yield started
 
 
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, empty_dir):
-    with side_by_side(request, lambda name: named_queries()[name](spark, empty_dir).toArrow()) as runs:
-        yield runs
+    with side_by_side(request, lambda name: named_queries()[name](spark, empty_dir).toArrow()) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(awkward_runs, awkward_dir, name):
-    expected = run_sql(awkward_dir, STATEMENTS[name])
-    _, rows = awkward_runs[name].result()
-    assert expected.num_rows > 0
+def test_query_matches_its_statement(runs, data_dir, awkward_dir, name):
+    expected = run_sql(data_dir, STATEMENTS[name])
+    _, rows = runs[name].result()
+    assert expected.num_rows > 0 or data_dir != awkward_dir
     assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_has_no_cross_join_python_step_or_global_window(awkward_runs, name):
-    plan, _ = awkward_runs[name].result()
+def test_plan_has_no_cross_join_python_step_or_global_window(runs, name):
+    plan, _ = runs[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan)
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 

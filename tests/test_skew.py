@@ -47,6 +47,15 @@ def test_lookup_join_refuses_joins_that_it_would_get_wrong(spark):
         skew.lookup_join(spark.range(1), spark.sql("SELECT 1 AS id"), ["id"])
 
 
+@pytest.mark.parametrize("limit", ["0", "1000"], ids=["shuffled", "broadcast"])
+def test_only_rows_with_a_repeated_key_are_kept(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    repeated = [(None, 1), (None, 2), *[("copied", 0)] * 50, ("twice", 3), ("twice", 4)]
+    rows = small_frame(spark, [*repeated, ("once", 5)], "key string, value int")
+    with settings(spark, {skew.BROADCAST_ROWS_SETTING: limit}):
+        assert rows_of(skew.without_unique_keys(rows, ["key"])) == repeated
+
+
 def test_fan_out_join_equals_plain_left_joins(spark):
     parents = skewed(spark, "parent", 25, 1)
     first, second, third = skewed(spark, "a", 15, 2), skewed(spark, "b", 40, 3), skewed(spark, "c", 4, 4)

@@ -99,6 +99,16 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, rows, monkeyp
     assert before & set(table.read().inputFiles()) == untouched
 
 
+def test_compaction_keeps_rows_marks_and_large_files(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 2000)
+    (large,) = table.append(rows(*[(f"k{number}", number) for number in range(1000)])).read().inputFiles()
+    before = table.append(rows(("a", 1))).append(rows()).append(rows(("a", 1)), Mark("job", 5)).read()
+    files = table.compact().read().inputFiles()
+    assert len(files) == 2 and large in files
+    assert rows_of(table.read()) == rows_of(before)
+    assert table.has_reached(Mark("job", 5))
+
+
 def test_without_treats_null_as_equal_to_null(rows):
     assert rows_of(membership.without(rows((None, 1), (None, None), ("a", 1)), rows((None, 1), ("a", None)))) == [
         (None, None),

@@ -122,6 +122,12 @@ def stream(options: Namespace) -> None:
     job.start(options.inbox, options.every, maxBytesPerTrigger=options.batch_gb * 2**30).awaitTermination()
 
 
+def compact(options: Namespace) -> None:
+    """Gather each table's small files into larger ones. Run it while no other job writes to the warehouse."""
+    for table in _existing_warehouse(options).all_tables():
+        table.compact()
+
+
 def superseded(options: Namespace) -> None:
     """List the data files that no table uses any more, for a retention job."""
     _deliver(union_all(table.superseded_files() for table in _existing_warehouse(options).all_tables()), options)
@@ -152,6 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("restate", restate, "table", "--root", "--as-of", "--only", "--skip-quarantined", "--legacy", "--output")
     add("sql", sql, "statement", "--root", "--output")
     add("stream", stream, "job", "--root", "--inbox", "--every", "--batch-gb")
+    add("compact", compact, "--root")
     add("superseded", superseded, "--root", "--output")
     add("list", list_queries)
     options = parser.parse_args(arguments)

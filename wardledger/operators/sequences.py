@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.money import or_zero
-from wardledger.operators.skew import SLICES, hot_keys, is_listed_in_hot_keys, shuffle_partitions
+from wardledger.operators.skew import SLICES, has_key_hash, hot_keys, shuffle_partitions
 from wardledger.storage.scratch import materialize
 
 _BLOCK, _CARRY = "_block", "_carry"
@@ -32,6 +32,7 @@ class Sequences:
     blocks: DataFrame
     key: Sequence[str]
     order: Sequence[str]
+    is_cut: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -40,7 +41,7 @@ class Sequences:
         slices = hot.agg(F.sum(SLICES)).first()[0]
         if not slices:
             return cls(rows.withColumn(_BLOCK, F.lit(0)), key, order)
-        is_hot = is_listed_in_hot_keys(key)
+        is_hot = has_key_hash(key)
         whole = rows.join(F.broadcast(hot), is_hot, "left_anti").withColumn(_BLOCK, F.lit(0))
         # Range boundaries differ from one execution to the next, so the block numbers are written down.
         cut = materialize(
@@ -48,14 +49,16 @@ class Sequences:
             .repartitionByRange(min(slices, BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)), *key, *order)
             .withColumn(_BLOCK, F.spark_partition_id() + 1)
         )
-        return cls(whole.unionByName(cut), key, order)
+        return cls(whole.unionByName(cut), key, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
         return self.blocks.drop(_BLOCK)
 
     def where(self, condition: Column) -> Sequences:
-        return replace(self, blocks=self.blocks.where(condition))
+        """Keep some rows. With cut keys they are written down, or each later carry would redo the earlier windows."""
+        kept = self.blocks.where(condition)
+        return replace(self, blocks=materialize(kept) if self.is_cut else kept)
 
     def with_previous(self, name: str, value: ColumnOrName) -> Sequences:
         """Add `value` of the row before; null for a key's first row."""

@@ -28,17 +28,17 @@ DEFAULT_BROADCAST_ROWS = 250_000
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 
-HOT_KEY, SLICES, SLICE = "_hot_key", "_slices", "_slice"
+KEY_HASH, SLICES, SLICE = "_key_hash", "_slices", "_slice"
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes of at most MAX_HOT_KEYS keys that hold too many rows for one task, with their number of slices."""
-    return _heaviest(rows.groupBy(F.xxhash64(*key).alias(HOT_KEY)).agg(F.count("*").alias("_rows")))
+    return _heaviest(rows.groupBy(F.xxhash64(*key).alias(KEY_HASH)).agg(F.count("*").alias("_rows")))
 
 
-def is_listed_in_hot_keys(key: Sequence[str]) -> Column:
-    """The condition that joins rows to their entry in `hot_keys`."""
-    return F.xxhash64(*key) == F.col(HOT_KEY)
+def has_key_hash(key: Sequence[str]) -> Column:
+    """The condition that joins rows to their entry in a list of key hashes, such as `hot_keys`."""
+    return F.xxhash64(*key) == F.col(KEY_HASH)
 
 
 def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
@@ -122,6 +122,21 @@ def fan_out_join(parents: DataFrame, children: Sequence[DataFrame], on: Sequence
     return joined.drop(SLICE, SLICES, "_largest")
 
 
+def without_unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once, and very rarely one whose hash merely does.
+
+    Only hashes are counted, so this is a cheap first step in a search for repeats among wide rows.
+    """
+    counts = rows.groupBy(F.xxhash64(*key).alias(KEY_HASH)).count()
+    repeated, size = materialize_and_count(counts.where(F.col("count") > 1))
+    if fits_broadcast(rows.sparkSession, size):
+        return rows.join(F.broadcast(repeated), has_key_hash(key), "left_semi")
+    # The heaviest keys go around the shuffle, because no salt could part their exact copies.
+    heaviest = F.broadcast(repeated.orderBy(F.desc("count"), KEY_HASH).limit(MAX_HOT_KEYS))
+    others = rows.join(heaviest, has_key_hash(key), "left_anti").join(repeated, has_key_hash(key), "left_semi")
+    return rows.join(heaviest, has_key_hash(key), "left_semi").unionByName(others)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -138,24 +153,24 @@ def _heaviest(sizes: DataFrame, *carried: Column) -> DataFrame:
     slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
     return (
         sizes.where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"), HOT_KEY)
+        .orderBy(F.desc("_rows"), KEY_HASH)
         .limit(MAX_HOT_KEYS)
-        .select(HOT_KEY, slices.alias(SLICES), *carried)
+        .select(KEY_HASH, slices.alias(SLICES), *carried)
     )
 
 
 def _hot_products(children: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Hot keys by the number of joined rows, each with the index of its largest child."""
-    hashed = F.xxhash64(*key).alias(HOT_KEY)
+    hashed = F.xxhash64(*key).alias(KEY_HASH)
     tagged = [child.select(hashed, F.lit(index).alias("_child")) for index, child in enumerate(children)]
     counts = [F.count_if(F.col("_child") == index) for index in range(len(children))]
     product = reduce(mul, [F.greatest(count, F.lit(1)).cast("double") for count in counts])
-    sizes = union_all(tagged).groupBy(HOT_KEY).agg(product.alias("_rows"), F.array(*counts).alias("_counts"))
+    sizes = union_all(tagged).groupBy(KEY_HASH).agg(product.alias("_rows"), F.array(*counts).alias("_counts"))
     return _heaviest(sizes, (F.array_position("_counts", F.array_max("_counts")) - 1).alias("_largest"))
 
 
 def _with_slice_count(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(hot), is_listed_in_hot_keys(key), "left").drop(HOT_KEY)
+    return rows.join(F.broadcast(hot), has_key_hash(key), "left").drop(KEY_HASH)
 
 
 def _slice_of_row(rows: DataFrame, slices: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.analytics.revenue import billed_and_paid
 from wardledger.functions.dates import utc_day
-from wardledger.functions.money import money, or_zero, ratio, total
+from wardledger.functions.money import money, ratio, total
 from wardledger.model import TRANSACTIONS
 from wardledger.operators.versions import latest_rows
 from wardledger.storage.scratch import materialize

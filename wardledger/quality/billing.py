@@ -13,8 +13,8 @@ from wardledger.functions.dates import utc_day
 from wardledger.functions.money import as_doubles, money, or_zero, ratio, text_money, total
 from wardledger.model import CLAIMS, HOSPITAL, TRANSACTIONS
 from wardledger.operators.quantiles import cumulative_histogram, quantile
-from wardledger.operators.skew import summary_join
-from wardledger.operators.versions import grouped_for_sorting, latest_rows
+from wardledger.operators.skew import lookup_join, summary_join, without_unique_keys
+from wardledger.operators.versions import latest_rows
 from wardledger.storage.scratch import materialize, materialized
 from wardledger.storage.warehouse import Warehouse
 
@@ -101,13 +101,14 @@ def duplicates(transactions: DataFrame) -> DataFrame:
         .where(all_present(*signature) & (F.col("cents") > 0))
         .drop("service_date")
     )
+    suspects = without_unique_keys(charges, signature)
     groups = (
-        grouped_for_sorting(charges, signature)
+        suspects.groupBy(*signature)
         .agg(F.min(TRANSACTIONS.id).alias("original_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
     return (
-        summary_join(charges, groups, signature)
+        lookup_join(suspects, groups, signature)
         .where(F.col(TRANSACTIONS.id) != F.col("original_id"))
         .select(*TRANSACTIONS.key, "original_id", "amount", "group_size")
     )

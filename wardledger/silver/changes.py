@@ -14,7 +14,7 @@ from wardledger.functions.text import hospital_of_label
 from wardledger.model import ENCOUNTERS, EXTRACT_DATE, HOSPITAL, PATIENTS, TRANSACTIONS, Entity
 from wardledger.operators.history import DEFERRED, INSERTED, IS_CURRENT, chain_versions, open_versions, run_winners
 from wardledger.operators.sequences import Sequences
-from wardledger.operators.skew import as_of_join, fits_broadcast
+from wardledger.operators.skew import as_of_join, without_unique_keys
 from wardledger.operators.versions import (
     by_extract,
     deciding_columns,
@@ -23,7 +23,6 @@ from wardledger.operators.versions import (
     latest_rows,
 )
 from wardledger.silver.conform import HISTORIES
-from wardledger.storage.scratch import materialize_and_count
 
 
 def run_counts(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -55,14 +54,11 @@ def key_conflicts(rows: DataFrame, entity: Entity) -> DataFrame:
     """Records with several differing rows in one extract, and the columns on which those disagree."""
     key = [*entity.key, EXTRACT_DATE]
     keyed = rows.where(all_present(*entity.key)).select(*key, *entity.attributes)
-    # Only keys that came more than once can conflict. If they are few, most of the wide rows needn't be shuffled.
-    repeated, key_count = materialize_and_count(keyed.groupBy(*key).count().where(F.col("count") > 1))
-    if fits_broadcast(rows.sparkSession, key_count):
-        keyed = keyed.join(F.broadcast(repeated), key, "left_semi")
     # Inside a struct a null takes part in min and max, so it differs from a value.
     disagree = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in entity.attributes}
     return (
-        keyed.distinct()
+        without_unique_keys(keyed, key)
+        .distinct()
         .groupBy(F.lit(entity.name).alias("entity"), *key)
         .agg(F.count("*").alias("variants"), names_where(disagree).alias("differing_columns"))
         .where(F.col("variants") > 1)

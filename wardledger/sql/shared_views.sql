@@ -165,7 +165,8 @@ claim_versions AS (
     SELECT DISTINCT * EXCLUDE (standing), NULL FROM claim_ranked WHERE claim_id IS NULL OR hospital_source IS NULL
 ),
 code_versions AS (
-    SELECT * EXCLUDE (standing, state), lead(extract_date) OVER (PARTITION BY cpt_code ORDER BY extract_date) AS expired_on
+    SELECT * EXCLUDE (standing, state),
+           lead(extract_date) OVER (PARTITION BY cpt_code ORDER BY extract_date) AS expired_on
     FROM (
         SELECT *, (procedure_code_category, procedure_code_descriptions, code_status) AS state FROM code_winners
         QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY cpt_code ORDER BY extract_date)

@@ -26,6 +26,8 @@ from wardledger.storage.files import Files
 # A merge rewrites up to this many files outright: finding the affected ones would cost more than it saves.
 FEW_FILES = 16
 
+SMALL_FILE_BYTES = 16 * 2**20
+
 # Data files lie at data/<write>/settled=<true|false>/<part>.
 _SETTLED = "settled"
 _FILE_PATH_DEPTH = 4
@@ -163,6 +165,19 @@ class Table:
         """Make `snapshot` the table's state. Fails if the table has changed since it was prepared."""
         self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(snapshot._asdict()))
 
+    def compact(self) -> Table:
+        """Gather the small files that appends leave behind into larger ones. Rows and marks stay as they are."""
+        base = self._latest()
+        if not base.open_paths:
+            return self
+        files = self._scan(base, base.open_paths).select("_metadata.file_path", "_metadata.file_size").distinct()
+        sizes = {_relative(path): size for path, size in files.collect()}
+        small = sorted(path for path, size in sizes.items() if size < SMALL_FILE_BYTES)
+        if len(small) > 1:
+            kept = base._replace(open_paths=sorted(sizes.keys() - small))
+            self.publish(self._write(kept, self._scan(base, small).hint("rebalance"), None))
+        return self
+
     def superseded_files(self) -> DataFrame:
         """`path` and `modificationTime` of every data file that the table doesn't name, for a retention job.
 
