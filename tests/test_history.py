@@ -9,15 +9,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_extracts import EXTRACT_DAYS
+from tests.awkward_extracts import EXTRACT_DAYS, write_extracts
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, run_sql, settings, write_files
 from wardledger.crosscheck import crosscheck_sql
 from wardledger.functions.dates import run_time_on
-from wardledger.model import ENCOUNTERS
+from wardledger.model import CPT_CODES, ENCOUNTERS
 from wardledger.operators.frames import small_frame
 from wardledger.operators.history import MergePolicy, as_it_stood, chain_versions, open_versions, run_winners
 from wardledger.silver.from_landing import merge_landed
-from wardledger.silver.load import merge_history, silver_table
+from wardledger.silver.load import load_silver, merge_history, silver_table
+from wardledger.silver.stored_feeds import open_feeds
 from wardledger.sources.extracts import Extracts
 from wardledger.storage import table as table_module
 
@@ -84,6 +85,15 @@ def test_daily_merges_into_many_files_give_the_whole_history(spark, warehouse, a
     assert set(repeated.inputFiles()) == set(final.inputFiles())
 
 
+def test_a_stored_code_list_is_read_as_whole_editions(spark, warehouse, tmp_path):
+    first, second = EXTRACT_DAYS[:2]
+    editions = [(first, "1", "Active"), (first, "2", "Active"), (second, "1", "Active"), (second, "2", "Retired")]
+    columns = ["extract_date", "cpt_code", "code_status"]
+    data_dir = write_extracts(tmp_path / "extracts", cpt_codes=[dict(zip(columns, row)) for row in editions])
+    load_silver(warehouse, Extracts(spark, data_dir).by_entity(CPT_CODES))
+    assert rows_of(open_feeds(spark, warehouse.root).rows(CPT_CODES), *columns) == editions
+
+
 def test_landed_files_are_merged_and_each_key_is_accounted_for(warehouse):
     def land(*visits):
         lines = [json.dumps({"PatientID": "P", "EncounterDate": 0, "EncounterType": "Checkup"} | v) for v in visits]

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import utc_day
 from wardledger.functions.text import hospital_of_label
-from wardledger.model import CLAIMS, EXTRACT_DATE, HOSPITAL, Entity
-from wardledger.operators.history import INSERTED
+from wardledger.model import CLAIMS, CPT_CODES, EXTRACT_DATE, HOSPITAL, Entity
+from wardledger.operators.history import EXPIRED, INSERTED
 from wardledger.silver.conform import HISTORIES
 from wardledger.silver.load import silver_name
-from wardledger.sources.extracts import Extracts
+from wardledger.sources.extracts import Extracts, extract_dates
 from wardledger.storage.warehouse import Warehouse
 
 
@@ -28,14 +28,12 @@ class StoredFeeds(Extracts):
         stored = self.table(silver_name(entity))
         if entity not in HISTORIES:
             return stored.select(F.col(f"src_{entity.id}").alias(entity.id), *entity.attributes, HOSPITAL)
-        history = HISTORIES[entity]
-        if entity is CLAIMS:
-            stored = stored.withColumn(HOSPITAL, hospital_of_label(HOSPITAL))
-        return stored.select(
-            *[F.col(history.column(name)).alias(name) for name in entity.columns],
-            *([HOSPITAL] if history.per_hospital else []),
-            utc_day(F.unix_millis(INSERTED)).alias(EXTRACT_DATE),
-        )
+        columns = [F.col(HISTORIES[entity].column(name)).alias(name) for name in entity.columns]
+        stored = stored.withColumn(EXTRACT_DATE, _day_of(INSERTED))
+        if entity is CPT_CODES:
+            return _in_every_edition(stored).select(*columns, EXTRACT_DATE)
+        hospital = hospital_of_label(HOSPITAL) if entity is CLAIMS else F.col(HOSPITAL)
+        return stored.select(*columns, hospital.alias(HOSPITAL), EXTRACT_DATE)
 
     def audit_logs(self) -> DataFrame:
         return self.table("audit_logs")
@@ -44,3 +42,17 @@ class StoredFeeds(Extracts):
 def open_feeds(spark: SparkSession, folder: str) -> Extracts:
     """The rows in `folder`, which is a folder of extracts or the root of a warehouse."""
     return (StoredFeeds if Warehouse(spark, folder).exists() else Extracts)(spark, folder)
+
+
+def _day_of(instant: str) -> Column:
+    return utc_day(F.unix_millis(instant))
+
+
+def _in_every_edition(versions: DataFrame) -> DataFrame:
+    """The code list comes whole each time, so a version belongs to every edition until it expires."""
+
+    def is_in_force(day: Column) -> Column:
+        return (day >= F.col(EXTRACT_DATE)) & (F.isnull(EXPIRED) | (day < _day_of(EXPIRED)))
+
+    editions = F.lit(extract_dates(versions)).cast("array<date>")
+    return versions.withColumn(EXTRACT_DATE, F.explode(F.filter(editions, is_in_force)))
