@@ -43,10 +43,17 @@ def test_a_query_writes_its_result(run, empty_dir):
     assert run("query", "cross_hospital_id_collisions", "--data", empty_dir, collect=True).count() == 6
 
 
+def test_a_query_can_keep_its_tables(run, empty_dir, warehouse):
+    run("query", "silver_departments", "--data", empty_dir, "--store", warehouse.root)
+    assert warehouse.table_names() == ["silver_departments"]
+
+
 def test_mistakes_end_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="unknown query"):
         run("query", "nonsense", "--data", tmp_path)
-    with pytest.raises(SystemExit, match="no tables"):
+    with pytest.raises(SystemExit, match="writes no tables"):
+        run("query", "credit_balances", "--data", tmp_path, "--store", tmp_path)
+    with pytest.raises(SystemExit, match="there are no tables"):
         run("sql", "SELECT 1", "--root", tmp_path)
 
 

@@ -11,6 +11,7 @@ from tests.awkward_extracts import DAY, ODD_TEXTS
 from tests.support import busiest_task_share, embedded_database, physical_plan, rows_of, settings, write_files
 from wardledger.model import HOSPITAL_A, TRANSACTIONS
 from wardledger.operators.frames import small_frame
+from wardledger.sources import csv_files
 from wardledger.sources.csv_files import read_csv_files, write_csv
 from wardledger.sources.database import Database
 from wardledger.sources.json_lines import parse_lines, write_json_lines
@@ -74,6 +75,17 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
     assert rows_of(read_csv_files(spark, [str(tmp_path)], []), "a", "b") == rows_of(expected)
 
 
+def test_large_csv_files_are_divided_unless_their_values_span_lines(spark, tmp_path, monkeypatch):
+    one_line_rows = "".join(f'{number}," a ""quote"", a comma"\r\n{number},""\r\n' for number in range(2000))
+    write_files(tmp_path, {"plain.csv": f"a,b\r\n{one_line_rows}", "spanning.csv": "a,b\n" + '1,"two\nlines"\n' * 500})
+    undivided = read_csv_files(spark, [str(tmp_path)], [])
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 4000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        divided = read_csv_files(spark, [str(tmp_path)], [])
+        assert rows_of(divided) == rows_of(undivided)
+        assert busiest_task_share(divided) < 0.2 < busiest_task_share(undivided)
+
+
 def test_a_csv_file_with_other_columns_fails_the_read(spark, tmp_path):
     write_files(tmp_path, {"one.csv": "a,b\n1,2\n", "two.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="CSV header does not conform"):

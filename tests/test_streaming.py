@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_extracts import arrow_table, awkward_tables, millis
 from tests.support import FaultyWarehouse, assert_same_rows, claims_csv, rows_of, side_by_side, write_files
 from wardledger.catalog import STREAM_JOBS
+from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
 
 DATED_TABLES = ("patients_a", "patients_b", "encounters", "billing_transactions", "claims")
@@ -103,6 +104,13 @@ def test_two_batches_with_a_crash_before_every_write_equal_one_calm_batch(calm_a
     assert_same_rows(disturbed, calm)
 
 
+def test_a_job_whose_checkpoint_is_lost_refuses_to_start(warehouse):
+    job = STREAM_JOBS["bronze_claims"](warehouse)
+    job.claims.append(job.result(), Mark(job.name, 0))
+    with pytest.raises(FileNotFoundError, match="checkpoints"):
+        job.drain(warehouse.root)
+
+
 def test_an_older_row_that_comes_late_does_not_replace_a_newer_one(feed):
     feed("latest_transactions", billing_transactions=[{"transaction_id": "T", "extract_date": day(2)}])
     job = feed("latest_transactions", billing_transactions=[{"transaction_id": "T", "amount": 5.0}, {"amount": 7.0}])

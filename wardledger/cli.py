@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "--hospital": {"required": True, "choices": list(_HOSPITALS)},
     "--legacy": {"action": "store_true", "help": "deferred merges and multiplied totals, as plain SQL gives them"},
     "--output": {"help": "a new folder for the whole result as Parquet (default: print its first rows)"},
+    "--store": {"help": "a warehouse root for the tables and models that the query writes (default: discard them)"},
     "--as-of": {"type": date.fromisoformat, "help": "use the histories as they stood after this day's run"},
     "--only": {"choices": list(_HOSPITALS), "help": "use this hospital's rows alone"},
     "--skip-quarantined": {"action": "store_true", "help": "leave out flagged rows everywhere"},
@@ -94,7 +96,10 @@ def query(options: Namespace) -> None:
     function = named_queries().get(options.name)
     if function is None:
         raise SystemExit(f"unknown query {options.name!r}; `list` shows the names")
-    _deliver(function(build_session(), options.data), options)
+    store = {"root": options.store} if options.store else {}
+    if store and "root" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{options.name} writes no tables; --output keeps its result")
+    _deliver(function(build_session(), options.data, **store), options)
 
 
 def restate(options: Namespace) -> None:
@@ -154,7 +159,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("ingest", ingest, "--root", "--hospital", "--control")
     add("bronze", bronze, "--root")
     add("archive", archive, "--root")
-    add("query", query, "name", "--data", "--output")
+    add("query", query, "name", "--data", "--store", "--output")
     add("restate", restate, "table", "--root", "--as-of", "--only", "--skip-quarantined", "--legacy", "--output")
     add("sql", sql, "statement", "--root", "--output")
     add("stream", stream, "job", "--root", "--inbox", "--every", "--batch-gb")
@@ -162,6 +167,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("superseded", superseded, "--root", "--output")
     add("list", list_queries)
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wardledger").setLevel(logging.INFO)
     options.command(options)
 
 

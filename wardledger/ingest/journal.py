@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -19,6 +20,8 @@ AUDIT_SCHEMA = (
 )
 EVENT_SCHEMA = "event_time string, event_type string, event_message string, event_table string"
 
+_logger = logging.getLogger(__name__)
+
 
 class AuditRow(NamedTuple):
     """The outcome of loading one table."""
@@ -46,7 +49,7 @@ def append_audit_rows(warehouse: Warehouse, rows: Sequence[AuditRow], mark: Mark
 class RunLog:
     """Collects the events of one run, and stores them when its `with` block ends, also after a failure.
 
-    They are appended to the table `run_logs` and written as a JSON file under `logs/`.
+    They are logged as they happen, then appended to the table `run_logs` and written as a JSON file under `logs/`.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -54,6 +57,7 @@ class RunLog:
         self._events: list[tuple[str, str, str, str | None]] = []
 
     def add(self, event_type: str, message: str, table: str | None = None) -> None:
+        _logger.log(logging.ERROR if event_type == ERROR else logging.INFO, message)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         self._events.append((now.isoformat(timespec="microseconds"), event_type, message, table))
 

@@ -60,10 +60,14 @@ class StreamJob(ABC):
         Without an interval the query ends once it has taken in what has arrived. `options` are those of Spark's
         file source, such as `maxBytesPerTrigger`.
         """
+        checkpoint = self.warehouse.path("checkpoints", self.name)
+        has_run = self.warehouse.table(self.name).has_reached(Mark(self.name, 0))
+        if has_run and not self.warehouse.files.exists(checkpoint):
+            raise FileNotFoundError(f"without {checkpoint}, new batches would be mistaken for finished ones")
         return (
             self.watch(folder, **options)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Mark(self.name, number)))
-            .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
+            .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
