@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import sql_rows
 from wardledger.analytics.queries import provider_referral_rank
+from wardledger.operators.components import connected_components
 from wardledger.operators.frames import small_frame
-from wardledger.operators.graphs import connected_components, page_rank
+from wardledger.operators.page_rank import page_rank
 
 VISITS_IN_ORDER = """
     SELECT hospital_source, provider_id,

@@ -9,8 +9,8 @@ from wardledger.functions.columns import all_present
 from wardledger.functions.dates import utc_day
 from wardledger.functions.money import as_doubles, money, or_zero, ratio, total
 from wardledger.functions.text import folded, is_header_row, provider_code
-from wardledger.model import ENCOUNTERS, HOSPITAL, HOSPITALS, PATIENTS, TRANSACTIONS
-from wardledger.operators.graphs import page_rank
+from wardledger.model import ENCOUNTERS, HOSPITAL, PATIENTS, TRANSACTIONS
+from wardledger.operators.page_rank import page_rank
 from wardledger.operators.sequences import Sequences
 from wardledger.operators.skew import lookup_join
 from wardledger.operators.versions import latest_rows
@@ -125,9 +125,8 @@ def referral_rank(encounters: DataFrame, within_days: int = 30) -> DataFrame:
         total(F.when(F.isnotnull("source"), F.col("weight"))).alias("referrals_in")
     )
     sent = referrals.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("sent"))
-    hospitals = [F.col("node")[HOSPITAL] == hospital.code for hospital in HOSPITALS]
     return (
-        received.join(page_rank(received.select("node"), referrals, islands=hospitals), "node")
+        received.join(page_rank(received.select("node"), referrals), "node")
         .join(sent, "node", "left")
         .select("node.*", "referrals_in", or_zero("sent").alias("referrals_out"), "score")
     )

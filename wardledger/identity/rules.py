@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import all_present
 from wardledger.identity.registrations import SSN_DIGITS, registrations
 from wardledger.model import HOSPITAL, HOSPITAL_A, HOSPITAL_B, Hospital
+from wardledger.operators.components import connected_components
 from wardledger.operators.edit_distance import edit_distance_join
-from wardledger.operators.graphs import connected_components
 from wardledger.operators.skew import lookup_join, summary_join
 from wardledger.storage.scratch import materialize
 
