@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.analytics.revenue import billed_and_paid
 from wardledger.functions.claims import APPROVED, DENIED, PATIENT_SHARES
-from wardledger.functions.columns import all_present
+from wardledger.functions.columns import all_present, named
 from wardledger.functions.dates import completed_years, utc_day, utc_month
 from wardledger.functions.money import as_doubles, or_zero, ratio, text_money, total
 from wardledger.functions.text import folded, full_name, hospital_key
-from wardledger.model import CLAIMS, ENCOUNTERS, HOSPITAL, PATIENTS, TRANSACTIONS
+from wardledger.model import CLAIMS, ENCOUNTERS, HOSPITAL, HOSPITALS, PATIENTS, TRANSACTIONS
 from wardledger.operators.skew import fan_out_join, lookup_join
 from wardledger.operators.versions import latest_claims, latest_rows
 
@@ -117,16 +119,10 @@ def cost_share(claims: DataFrame, patients: DataFrame) -> DataFrame:
 def readmissions(encounters: DataFrame, within_days: int = 30) -> DataFrame:
     """Per department, the inpatient visits after which the patient was admitted again `within_days`."""
     # Counted per day and department first, a patient's window is bounded by the calendar.
-    stays = (
-        latest_rows(encounters, ENCOUNTERS, "patient_id", "department_id", "encounter_date", "encounter_type")
-        .where((folded("encounter_type") == "inpatient") & all_present("patient_id", "encounter_date"))
-        .groupBy(*PATIENTS.key, "department_id", F.unix_date(utc_day("encounter_date")).alias("day"))
-        .count()
-    )
-    later_days = Window.partitionBy(*PATIENTS.key).orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    stays = _admissions(encounters).groupBy(*PATIENTS.key, "department_id", "day").count()
     returned = F.when(F.col("gap") <= within_days, F.col("count"))
     return (
-        stays.withColumn("gap", F.min("day").over(later_days) - F.col("day"))
+        stays.withColumn("gap", _days_to_next(PATIENTS.key))
         .groupBy(HOSPITAL, "department_id")
         .agg(
             F.sum("count").alias("admissions"),
@@ -137,6 +133,37 @@ def readmissions(encounters: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def readmissions_anywhere(encounters: DataFrame, master_index: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per hospital, the admissions after which the same person was admitted again `within_days`, here or elsewhere.
+
+    A hospital's own figures miss the returns to the other one, and those under a second registration.
+    """
+    stays = (
+        _admissions(encounters)
+        .groupBy(hospital_key(PATIENTS.id).alias("patient_key"), HOSPITAL, "day")
+        .count()
+        .join(master_index, "patient_key", "left")
+        .groupBy(F.coalesce("master_key", "patient_key").alias("person"), HOSPITAL, "day")
+        .agg(F.sum("count").alias("count"))
+    )
+    here = F.col(HOSPITAL)
+    returns = [F.when(_days_to_next(["person"], here == h.code) <= within_days, h.code) for h in HOSPITALS]
+    outcomes = {
+        "readmitted_here": F.array_contains("returned_to", here),
+        "readmitted_elsewhere": F.exists("returned_to", lambda hospital: hospital != here),
+        "readmitted": F.size("returned_to") > 0,
+    }
+    return (
+        stays.withColumn("returned_to", F.array_compact(F.array(*returns)))
+        .groupBy(HOSPITAL)
+        .agg(
+            F.sum("count").alias("admissions"),
+            *named({name: total(F.when(holds, F.col("count"))) for name, holds in outcomes.items()}),
+        )
+        .withColumn("readmission_rate", F.col("readmitted") / F.col("admissions"))
+    )
+
+
 def patient_sketches(transactions: DataFrame) -> DataFrame:
     """A fixed-size sketch of the distinct patients of each department and month, from all delivered rows."""
     return (
@@ -155,3 +182,19 @@ def patient_volume(sketches: DataFrame) -> DataFrame:
         .agg(level.alias("rollup_level"), estimate.alias("patient_estimate"))
         .select("rollup_level", "dept_id", "service_month", "patient_estimate")
     )
+
+
+def _admissions(encounters: DataFrame) -> DataFrame:
+    """Inpatient visits, with their `day` as a number."""
+    return (
+        latest_rows(encounters, ENCOUNTERS, "patient_id", "department_id", "encounter_date", "encounter_type")
+        .where((folded("encounter_type") == "inpatient") & all_present("patient_id", "encounter_date"))
+        .withColumn("day", F.unix_date(utc_day("encounter_date")))
+    )
+
+
+def _days_to_next(key: Sequence[str], counts: Column | None = None) -> Column:
+    """The days until the key's next row on a later day, of those for which `counts` holds."""
+    later_days = Window.partitionBy(*key).orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    day = F.col("day")
+    return F.min(day if counts is None else F.when(counts, day)).over(later_days) - day

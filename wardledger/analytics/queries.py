@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.analytics import patients, payors, procedures, providers, revenue, worklists
+from wardledger.identity.rules import master_index
 from wardledger.model import CLAIMS, CPT_CODES, ENCOUNTERS, PATIENTS, PROVIDERS, TRANSACTIONS
 from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
@@ -154,6 +155,12 @@ def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.readmissions(open_feeds(spark, data_dir).rows(ENCOUNTERS))
 
 
+def cross_hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions within 30 days per hospital, following each person across registrations and hospitals."""
+    delivered = open_feeds(spark, data_dir)
+    return patients.readmissions_anywhere(delivered.rows(ENCOUNTERS), master_index(delivered.rows(PATIENTS)))
+
+
 def approx_patient_volume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Approximate distinct patients per department and month, from stored sketches that can be combined."""
     sketches = patients.patient_sketches(open_feeds(spark, data_dir).rows(TRANSACTIONS))

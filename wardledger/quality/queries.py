@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardledger.model import CLAIMS, CPT_CODES, DATABASE_ENTITIES, ENCOUNTERS, ENTITIES, PATIENTS, TRANSACTIONS
 from wardledger.operators.frames import union_all
 from wardledger.quality import billing, feeds, integrity, loads
+from wardledger.session import concurrently
 from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
 
@@ -20,7 +21,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that a high-water mark would miss, and old versions that came after newer ones."""
     delivered = open_feeds(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS)
-    return union_all(feeds.late_and_stale_rows(rows, entity) for entity, rows in delivered.items())
+    reports = concurrently(spark, lambda entity: feeds.late_and_stale_rows(delivered[entity], entity), delivered)
+    return union_all(reports)
 
 
 def transaction_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from wardledger.model import (
 )
 from wardledger.operators.frames import union_all
 from wardledger.operators.history import DEFERRED, IMMEDIATE, MergePolicy
+from wardledger.session import concurrently
 from wardledger.silver import changes
 from wardledger.silver.load import merge_history, refresh_list, silver_table
 from wardledger.sources.extracts import Extracts, extract_dates
@@ -81,7 +82,7 @@ def merge_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that came with differing rows in one extract, so that the merge had to choose."""
     delivered = Extracts(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)
-    return union_all(changes.key_conflicts(rows, entity) for entity, rows in delivered.items())
+    return union_all(concurrently(spark, lambda entity: changes.key_conflicts(delivered[entity], entity), delivered))
 
 
 def patient_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
