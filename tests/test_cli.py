@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +36,11 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     assert "None" not in purposes.values()
 
 
+def test_the_readme_names_every_query_and_streaming_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*named_queries(), *STREAM_JOBS] if f"`{name}`" not in readme] == []
+
+
 def test_streaming_jobs_go_by_the_name_of_their_table(warehouse):
     assert [job(warehouse).name for job in STREAM_JOBS.values()] == list(STREAM_JOBS)
 
