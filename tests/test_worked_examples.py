@@ -32,7 +32,6 @@ USUAL = {
     "payor_id": "PAY1",
     "procedure_code": 1,
     "amount_type": "Insurance",
-    "paid_amount": 0.0,
 }
 
 
@@ -54,9 +53,9 @@ def one_patient(spark, tmp_path_factory):
         patients_a=[{}],
         encounters=[{}, {"encounter_id": "E2"}],
         billing_transactions=[
-            {"transaction_id": "T1", "amount": 100.0},
+            {"transaction_id": "T1", "amount": 100.0, "paid_amount": 0.0},
             {"transaction_id": "T1", "amount": 100.0, "paid_amount": 80.0, "extract_date": FEBRUARY},
-            {"transaction_id": "T2", "amount": 50.0, "payor_id": None},
+            {"transaction_id": "T2", "amount": 50.0, "paid_amount": 0.0, "payor_id": None},
         ],
         claims=[
             {"claim_id": "C1", "transaction_id": "T1"} | state
