@@ -16,6 +16,7 @@ from wardledger.functions.text import folded, full_name, hospital_key
 from wardledger.model import CLAIMS, ENCOUNTERS, HOSPITAL, HOSPITALS, PATIENTS, TRANSACTIONS
 from wardledger.operators.skew import fan_out_join, lookup_join
 from wardledger.operators.versions import latest_claims, latest_rows
+from wardledger.storage.scratch import materialize
 
 # The youngest age of each band, oldest band first.
 AGE_BANDS = {"65+": 65, "45-64": 45, "18-44": 18, "0-17": 0}
@@ -33,7 +34,7 @@ def linked_history(patients: DataFrame, encounters: DataFrame, transactions: Dat
     )
     paths = latest_rows(patients, PATIENTS, "first_name", "last_name")
     for parent, children in ((PATIENTS, visits), (ENCOUNTERS, charges), (TRANSACTIONS, filings)):
-        paths = fan_out_join(paths, [children], parent.key)
+        paths = fan_out_join(paths, [materialize(children)], parent.key)
     return paths.select(
         *PATIENTS.key,
         ENCOUNTERS.id,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.money import or_zero
-from wardledger.operators.skew import SLICES, has_key_hash, hot_keys, shuffle_partitions
+from wardledger.operators.skew import KEY_HASH, SLICES, hot_keys, shuffle_partitions, with_key_hash
 from wardledger.storage.scratch import materialize
 
 _BLOCK, _CARRY = "_block", "_carry"
@@ -36,16 +36,15 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
-        rows = materialize(rows)
+        rows = with_key_hash(materialize(rows), key)
         hot = hot_keys(rows, key)
         slices = hot.agg(F.sum(SLICES)).first()[0]
         if not slices:
             return cls(rows.withColumn(_BLOCK, F.lit(0)), key, order)
-        is_hot = has_key_hash(key)
-        whole = rows.join(F.broadcast(hot), is_hot, "left_anti").withColumn(_BLOCK, F.lit(0))
+        whole = rows.join(F.broadcast(hot), KEY_HASH, "left_anti").withColumn(_BLOCK, F.lit(0))
         # Range boundaries differ from one execution to the next, so the block numbers are written down.
         cut = materialize(
-            rows.join(F.broadcast(hot), is_hot, "left_semi")
+            rows.join(F.broadcast(hot), KEY_HASH, "left_semi")
             .repartitionByRange(min(slices, BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)), *key, *order)
             .withColumn(_BLOCK, F.spark_partition_id() + 1)
         )
@@ -53,7 +52,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        return self.blocks.drop(KEY_HASH, _BLOCK)
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows. With cut keys they are written down, or each later carry would redo the earlier windows."""
@@ -102,7 +101,7 @@ class Sequences:
         return replace(self, blocks=carried.withColumn(name, result).drop("_carried_to", _CARRY))
 
     def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.key, _BLOCK).orderBy(*self.order)
+        return Window.partitionBy(KEY_HASH, *self.key, _BLOCK).orderBy(*self.order)
 
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.key).orderBy(_BLOCK)

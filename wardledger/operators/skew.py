@@ -33,12 +33,15 @@ KEY_HASH, SLICES, SLICE = "_key_hash", "_slices", "_slice"
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The hashes of at most MAX_HOT_KEYS keys that hold too many rows for one task, with their number of slices."""
-    return _heaviest(rows.groupBy(F.xxhash64(*key).alias(KEY_HASH)).agg(F.count("*").alias("_rows")))
+    return _heaviest(with_key_hash(rows, key).groupBy(KEY_HASH).agg(F.count("*").alias("_rows")))
 
 
-def has_key_hash(key: Sequence[str]) -> Column:
-    """The condition that joins rows to their entry in a list of key hashes, such as `hot_keys`."""
-    return F.xxhash64(*key) == F.col(KEY_HASH)
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the column on which rows join `hot_keys`.
+
+    It also leads the keys of shuffled joins and windows, whose sorts are slow on ids that all begin alike.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*key))
 
 
 def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
@@ -61,7 +64,8 @@ def lookup_join(
     if fits_broadcast(facts.sparkSession, dimension_rows):
         return facts.join(F.broadcast(dimension), list(on), how)
     hot = hot_keys(facts, on)
-    return _scatter(facts, hot, on).join(_replicate(dimension, hot, on), [*on, SLICE], how).drop(SLICE)
+    joined = _scatter(facts, hot, on).join(_replicate(dimension, hot, on), _sliced(on), how)
+    return joined.drop(KEY_HASH, SLICE)
 
 
 def summary_join(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -82,7 +86,7 @@ def as_of_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], time: s
     packed = versions.where(all_present(*on, time)).select(*on, time, F.struct(*values).alias("_version"))
     timeline = _scatter(facts, hot, on).unionByName(_replicate(packed, hot, on), allowMissingColumns=True)
     is_fact = F.isnull("_version")
-    so_far = Window.partitionBy(*on, SLICE).orderBy(time, is_fact).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*_sliced(on)).orderBy(time, is_fact).rowsBetween(Window.unboundedPreceding, 0)
     return (
         timeline.withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
         .where(is_fact)
@@ -105,21 +109,21 @@ def fan_out_join(parents: DataFrame, children: Sequence[DataFrame], on: Sequence
     joined = (
         _with_slice_count(parents, hot, on)
         .withColumn(SLICE, F.explode(parent_slices))
-        .repartition(shuffle_partitions(parents.sparkSession), *on, SLICE)
+        .repartition(shuffle_partitions(parents.sparkSession), *_sliced(on))
     )
     for index, child in enumerate(children):
         is_scattered = F.col("_largest").eqNullSafe(index)
         slices = F.when(is_scattered, F.array(_slice_of_row(child, F.col(SLICES)))).otherwise(_every_slice())
-        sliced = _with_slice_count(child, hot, on).select(
-            *child.columns, F.explode(slices).alias(SLICE), F.lit(True).alias("_matched")
+        spread = _with_slice_count(child, hot, on).select(
+            KEY_HASH, *child.columns, F.explode(slices).alias(SLICE), F.lit(True).alias("_matched")
         )
         # A slice that the scattered child happened to miss must not look like a parent without children.
         joined = (
-            joined.join(sliced, [*on, SLICE], "left")
+            joined.join(spread, _sliced(on), "left")
             .where(~is_scattered | F.isnotnull("_matched"))
             .drop("_matched")
         )
-    return joined.drop(SLICE, SLICES, "_largest")
+    return joined.drop(KEY_HASH, SLICE, SLICES, "_largest")
 
 
 def without_unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -127,14 +131,14 @@ def without_unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Only hashes are counted, so this is a cheap first step in a search for repeats among wide rows.
     """
-    counts = rows.groupBy(F.xxhash64(*key).alias(KEY_HASH)).count()
-    repeated, size = materialize_and_count(counts.where(F.col("count") > 1))
+    hashed = with_key_hash(rows, key)
+    repeated, size = materialize_and_count(hashed.groupBy(KEY_HASH).count().where(F.col("count") > 1))
     if fits_broadcast(rows.sparkSession, size):
-        return rows.join(F.broadcast(repeated), has_key_hash(key), "left_semi")
+        return hashed.join(F.broadcast(repeated), KEY_HASH, "left_semi").drop(KEY_HASH)
     # The heaviest keys go around the shuffle, because no salt could part their exact copies.
     heaviest = F.broadcast(repeated.orderBy(F.desc("count"), KEY_HASH).limit(MAX_HOT_KEYS))
-    others = rows.join(heaviest, has_key_hash(key), "left_anti").join(repeated, has_key_hash(key), "left_semi")
-    return rows.join(heaviest, has_key_hash(key), "left_semi").unionByName(others)
+    others = hashed.join(heaviest, KEY_HASH, "left_anti").join(repeated, KEY_HASH, "left_semi")
+    return hashed.join(heaviest, KEY_HASH, "left_semi").unionByName(others).drop(KEY_HASH)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -170,7 +174,11 @@ def _hot_products(children: Sequence[DataFrame], key: Sequence[str]) -> DataFram
 
 
 def _with_slice_count(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(hot), has_key_hash(key), "left").drop(KEY_HASH)
+    return with_key_hash(rows, key).join(F.broadcast(hot), KEY_HASH, "left")
+
+
+def _sliced(key: Sequence[str]) -> list[str]:
+    return [KEY_HASH, *key, SLICE]
 
 
 def _slice_of_row(rows: DataFrame, slices: Column) -> Column:

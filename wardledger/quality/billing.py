@@ -101,7 +101,7 @@ def duplicates(transactions: DataFrame) -> DataFrame:
         .where(all_present(*signature) & (F.col("cents") > 0))
         .drop("service_date")
     )
-    suspects = without_unique_keys(charges, signature)
+    suspects = materialize(without_unique_keys(charges, signature))
     groups = (
         suspects.groupBy(*signature)
         .agg(F.min(TRANSACTIONS.id).alias("original_id"), F.count("*").alias("group_size"))

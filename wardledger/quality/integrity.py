@@ -28,7 +28,7 @@ from wardledger.model import (
     Entity,
 )
 from wardledger.operators.frames import union_all
-from wardledger.operators.skew import lookup_join, summary_join
+from wardledger.operators.skew import summary_join
 from wardledger.operators.versions import greatest_per_key, latest_rows
 from wardledger.sources.extracts import extract_dates
 
@@ -47,24 +47,18 @@ FOREIGN_KEYS = {
 
 def orphans(delivered: Mapping[Entity, DataFrame]) -> DataFrame:
     """One row per record and foreign key that points to something its hospital has never delivered."""
-
-    def pointers(entity: Entity) -> DataFrame:
-        targets = [
-            F.struct(F.lit(name).alias("column_name"), F.lit(target.name).alias("target"), F.col(name).alias("id"))
-            for name, target in FOREIGN_KEYS[entity].items()
-        ]
-        return latest_rows(delivered[entity], entity, *FOREIGN_KEYS[entity]).select(
-            F.lit(entity.name).alias("entity"),
-            HOSPITAL,
-            F.col(entity.id).alias("record_id"),
-            F.inline(F.array(*targets)),
-        )
-
+    target = ["id", HOSPITAL, "target"]
     known = union_all(
-        _ids(delivered[entity], entity).withColumn("target", F.lit(entity.name)) for entity in DATABASE_ENTITIES
+        _ids(delivered[entity], entity).withColumns({"target": F.lit(entity.name), "is_known": F.lit(True)})
+        for entity in DATABASE_ENTITIES
     )
-    all_pointers = union_all(map(pointers, FOREIGN_KEYS)).where(F.isnotnull("id"))
-    return lookup_join(all_pointers, known.distinct(), ["id", HOSPITAL, "target"], "left_anti").select(
+    # The ids that lead nowhere are few, and an aggregate finds them without sorting or shuffling whole records.
+    mentioned = [_pointers(delivered[entity], entity).select(*target) for entity in FOREIGN_KEYS]
+    missing = union_all([known, *mentioned]).groupBy(*target).agg(F.max("is_known").alias("is_known"))
+    current = union_all(
+        _pointers(latest_rows(delivered[entity], entity, *columns), entity) for entity, columns in FOREIGN_KEYS.items()
+    )
+    return summary_join(current, missing.where(F.isnull("is_known")), target, "left_semi").select(
         "entity", HOSPITAL, "record_id", "column_name", F.col("id").alias("missing_id")
     )
 
@@ -117,6 +111,16 @@ def invalid_codes(transactions: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def _pointers(rows: DataFrame, entity: Entity) -> DataFrame:
+    """One row per record and filled foreign key, with the `id` that it holds and the `target` that should have it."""
+    pointers = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(target.name).alias("target"), F.col(name).alias("id"))
+        for name, target in FOREIGN_KEYS[entity].items()
+    ]
+    record = [F.lit(entity.name).alias("entity"), HOSPITAL, F.col(entity.id).alias("record_id")]
+    return rows.select(*record, F.inline(F.array(*pointers))).where(all_present(HOSPITAL, "id"))
+
+
 def _ids(rows: DataFrame, entity: Entity) -> DataFrame:
     """Hospital and `id` of every row, the id spelt as other tables spell it."""
     if entity in LIST_ENTITIES:
