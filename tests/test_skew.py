@@ -25,10 +25,34 @@ def test_lookup_join_equals_a_plain_join(spark, how):
     assert rows_of(skew.lookup_join(facts, dimension, ["key"], how)) == rows_of(facts.join(dimension, "key", how))
 
 
-def test_hot_keys_that_miss_the_list_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    facts, dimension = skewed(spark, "fact", 900, 1), skewed(spark, "detail", 20, 2)
-    assert rows_of(skew.lookup_join(facts, dimension, ["key"])) == rows_of(facts.join(dimension, "key"))
+def test_every_hot_key_is_spread_even_if_their_list_is_too_long_to_broadcast(spark):
+    rows = spark.range(20 * 100).select((F.col("id") % 20).alias("key"), "id")
+    one_each = spark.range(20).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    with settings(spark, AS_ON_A_CLUSTER | {skew.BROADCAST_ROWS_SETTING: "3"}):
+        scattered = skew.HotKeys.of(rows, ["key"]).scatter(rows, ["key"])
+        assert rows_of(scattered.groupBy("key").agg(F.count_distinct(skew.SLICE))) == [(key, 10) for key in range(20)]
+        assert rows_of(skew.lookup_join(rows, one_each, ["key"])) == rows_of(rows.join(one_each, "key"))
+        assert rows_of(skew.fan_out_join(one_each, [rows], ["key"])) == rows_of(one_each.join(rows, "key"))
+
+
+def test_lookup_join_computes_its_facts_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(value):
+        computed.add(1)
+        return value % 2
+
+    facts = spark.range(100).select(counted("id").alias("key"), "id")
+    assert skew.lookup_join(facts, spark.range(2).toDF("key"), ["key"]).count() == computed.value == 100
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(3).select("id", F.array(F.struct(F.repeat(F.lit("x"), 1000))).alias("notes"))
+    for limit, is_broadcast in [("3000", False), ("4000", True)]:
+        with settings(spark, AS_ON_A_CLUSTER | {skew.BROADCAST_BYTES_SETTING: limit}):
+            joined = spark.range(9).join(skew.broadcast_if_small(wide), "id")
+            assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
 @pytest.mark.parametrize("limit, is_salted", [("19", True), ("20", False)])
@@ -47,9 +71,8 @@ def test_lookup_join_refuses_joins_that_it_would_get_wrong(spark):
         skew.lookup_join(spark.range(1), spark.sql("SELECT 1 AS id"), ["id"])
 
 
-@pytest.mark.parametrize("limit", ["0", "1000"], ids=["shuffled", "broadcast"])
-def test_only_rows_with_a_repeated_key_are_kept(spark, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+@pytest.mark.parametrize("limit", ["1", "1000"], ids=["shuffled", "broadcast"])
+def test_only_rows_with_a_repeated_key_are_kept(spark, limit):
     repeated = [(None, 1), (None, 2), *[("copied", 0)] * 50, ("twice", 3), ("twice", 4)]
     rows = small_frame(spark, [*repeated, ("once", 5)], "key string, value int")
     with settings(spark, {skew.BROADCAST_ROWS_SETTING: limit}):

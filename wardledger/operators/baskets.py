@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.skew import lookup_join, shuffle_partitions
-from wardledger.storage.scratch import materialize, materialize_and_count
+from wardledger.storage.scratch import materialize, materialize_and_measure
 
 # The pairs of a basket with more items than this are made by many tasks instead of one.
 WIDE_BASKET = 64
@@ -31,7 +31,7 @@ def frequent_pairs(rows: DataFrame, basket: Sequence[str], item: str, min_basket
     contents = contents.join(F.broadcast(biggest), "basket", "left").select(
         "basket", "item", F.isnotnull("count").alias("in_biggest")
     )
-    items, item_count = materialize_and_count(
+    items, items_size = materialize_and_measure(
         contents.groupBy("item")
         .agg(
             F.count("*").alias("baskets"),
@@ -40,7 +40,7 @@ def frequent_pairs(rows: DataFrame, basket: Sequence[str], item: str, min_basket
         .where(F.col("baskets") >= min_baskets)
     )
     item_sets = (
-        lookup_join(contents.where(~F.col("in_biggest")), items, ["item"], "left_semi", item_count)
+        lookup_join(contents.where(~F.col("in_biggest")), items, ["item"], "left_semi", items_size)
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .where(F.size("items") > 1)
@@ -50,7 +50,7 @@ def frequent_pairs(rows: DataFrame, basket: Sequence[str], item: str, min_basket
     pairs = _count_pairs(item_sets)
     for end in ("a", "b"):
         details = items.toDF(f"item_{end}", f"baskets_{end}", f"biggest_{end}")
-        pairs = lookup_join(pairs, details, [f"item_{end}"], dimension_rows=item_count)
+        pairs = lookup_join(pairs, details, [f"item_{end}"], dimension_size=items_size)
     together = F.col("together") + F.size(F.array_intersect("biggest_a", "biggest_b"))
     return pairs.where(together >= min_baskets).select(
         "item_a",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.skew import lookup_join
-from wardledger.storage.scratch import materialize, materialize_and_count
+from wardledger.storage.scratch import Passes, Size, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,17 +20,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one_way = edges.toDF("node", "neighbour")
     links, size = _proper_links(one_way.union(one_way.select("neighbour", "node")))
     merges = []
-    while size:
+    while size.rows:
         seed = len(merges)
         first = F.min(F.least(_priority("node", seed), _priority("neighbour", seed)))["id"]
-        merge, size = materialize_and_count(links.groupBy("node").agg(first.alias("component")))
+        merge, size = materialize_and_measure(links.groupBy("node").agg(first.alias("component")))
         merges.append((merge, size))
         links, size = _proper_links(_rename_and_turn(_rename_and_turn(links, merge, size).distinct(), merge, size))
 
-    labels, size = merges.pop() if merges else (links.toDF("node", "component"), 0)
+    labels, size = merges.pop() if merges else (links.toDF("node", "component"), size)
+    passes = Passes(edges.sparkSession)
     for merge, merge_size in reversed(merges):
-        relabelled = lookup_join(merge, labels.toDF("component", "later"), ["component"], "left", size)
-        labels = materialize(relabelled.select("node", F.coalesce("later", "component").alias("component")))
+        later = labels.toDF("component", "later")
+        relabelled = lookup_join(merge, later, ["component"], "left", size, facts_are_stored=True)
+        labels = passes.materialize(relabelled.select("node", F.coalesce("later", "component").alias("component")))
         size = merge_size
     return labels
 
@@ -39,11 +41,11 @@ def _priority(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
 
 
-def _proper_links(links: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_and_count(links.where(F.col("node") != F.col("neighbour")).distinct())
+def _proper_links(links: DataFrame) -> tuple[DataFrame, Size]:
+    return materialize_and_measure(links.where(F.col("node") != F.col("neighbour")).distinct())
 
 
-def _rename_and_turn(links: DataFrame, merge: DataFrame, merge_size: int) -> DataFrame:
+def _rename_and_turn(links: DataFrame, merge: DataFrame, merge_size: Size) -> DataFrame:
     """Rename the first end of each link and swap the ends. Done twice, it renames both."""
-    renamed = lookup_join(links, merge, ["node"], dimension_rows=merge_size)
+    renamed = lookup_join(links, merge, ["node"], dimension_size=merge_size, facts_are_stored=True)
     return renamed.select("neighbour", "component").toDF("node", "neighbour")

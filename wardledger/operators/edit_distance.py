@@ -16,8 +16,8 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import lookup_join, shuffle_partitions
-from wardledger.storage.scratch import materialize_and_count
+from wardledger.operators.skew import HotKeys, lookup_join, shuffle_partitions, sliced_join
+from wardledger.storage.scratch import materialize, materialize_and_measure
 
 # More intact segments mean more lookups per text but far fewer chance hits, which pays in a crowded block.
 INTACT_SEGMENTS = 1
@@ -44,14 +44,14 @@ def edit_distance_join(
     left_sizes = left.groupBy(*block).agg(F.count("*").alias("left"))
     right_sizes = right.groupBy(*block).agg(F.count("*").alias("right"))
     is_crowded = F.least("left", "right") >= crowded_from
-    shared_blocks, block_count = materialize_and_count(
+    shared_blocks, blocks_size = materialize_and_measure(
         left_sizes.join(right_sizes, list(block)).select(*block, is_crowded.alias("crowded"))
     )
 
     def signatures(side: DataFrame, probing: bool) -> DataFrame:
         patterns = F.when(F.col("crowded"), _patterns(INTACT_SEGMENTS_WHEN_CROWDED, max_edits, probing))
-        return (
-            lookup_join(side, shared_blocks, block, dimension_rows=block_count)
+        return materialize(
+            lookup_join(side, shared_blocks, block, dimension_size=blocks_size)
             .repartition(shuffle_partitions(side.sparkSession), *block, text)
             .select(*block, text, F.inline(patterns.otherwise(_patterns(INTACT_SEGMENTS, max_edits, probing))))
             .select(_signature(text, max_edits).alias("signature"), *block, text)
@@ -59,9 +59,9 @@ def edit_distance_join(
 
     index = signatures(left, probing=False).withColumnRenamed(text, "left_text")
     probes = signatures(right, probing=True).withColumnRenamed(text, "right_text")
-    # The planner doesn't know how much the signatures multiply the rows, and might broadcast them.
+    key = ["signature", *block]
     return (
-        index.join(probes.hint("merge"), ["signature", *block])
+        sliced_join(probes, index, key, "inner", HotKeys.of_products([probes, index], key))
         .withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
         .where(F.col("distance") >= 0)
         .drop("signature")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import total
 from wardledger.operators.frames import union_all
-from wardledger.operators.skew import hot_keys, lookup_join
-from wardledger.storage.scratch import materialize
+from wardledger.operators.skew import HotKeys, fits_broadcast, lookup_join, sliced_join
+from wardledger.storage.scratch import Passes, materialize, materialize_and_measure
 
 # The steps that run as one Spark query before the scores are written and tested.
 STEPS_PER_PASS = 6
@@ -29,12 +29,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     The iteration ends when the scores are provably within `tolerance` of the fixed point, summed over all nodes.
     """
     links = materialize(_links(nodes, edges))
-    scores = links.where(F.isnull("share")).select("node", F.lit(1.0).alias(_TRAIL[0]))
-    has_hubs, node_count = not hot_keys(links, ["node"]).isEmpty(), scores.count()
+    scores, size = materialize_and_measure(links.where(F.isnull("share")).select("node", F.lit(1.0).alias(_TRAIL[0])))
+    hubs, passes = HotKeys.of(links, ["node"]), Passes(nodes.sparkSession)
 
     def links_with(current: DataFrame) -> DataFrame:
-        if has_hubs:
-            return lookup_join(links, current, ["node"], dimension_rows=node_count)
+        if hubs and fits_broadcast(nodes.sparkSession, size):
+            return links.join(F.broadcast(current), "node")
+        if hubs:
+            return sliced_join(links, current, ["node"], "inner", hubs)
         # The links are shuffled once per pass, and the scores stay partitioned from step to step.
         return links.join(current.hint("merge"), "node")
 
@@ -43,13 +45,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         for step in range(1, STEPS_PER_PASS + 1):
             scores = _spread_scores(links_with(scores), step, damping)
         seen = Observation()
-        scores = materialize(scores.observe(seen, *progress))
+        scores = passes.materialize(scores.observe(seen, *progress))
         last, mass, moved = F.col(_TRAIL[-1]), seen.get["mass"], seen.get["moved"]
         # A step contracts by `damping`, and normalising can at most double the distance that is left.
         if 2 * moved * damping / (1 - damping) <= tolerance * mass:
             return scores.select("node", (last / mass).alias("score"))
         # Plain steps are certain to converge, so they take over whenever extrapolation falls behind their pace.
-        is_ahead = moved <= node_count * damping**steps_done
+        is_ahead = moved <= size.rows * damping**steps_done
         scores = scores.select("node", (_extrapolated(seen.get["products"]) if is_ahead else last).alias(_TRAIL[0]))
 
 

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName
 from wardledger.functions.money import or_zero
-from wardledger.operators.skew import KEY_HASH, SLICES, hot_keys, shuffle_partitions, with_key_hash
+from wardledger.operators.skew import KEY_HASH, SLICES, HotKeys, broadcast_if_small, most_slices, with_key_hash
 from wardledger.storage.scratch import materialize
 
 _BLOCK, _CARRY = "_block", "_carry"
 
-# Blocks reach their tasks by hash, which only evens out if each task gets several.
-BLOCKS_PER_TASK = 4
-
 
 @dataclass(frozen=True)
 class Sequences:
@@ -25,8 +22,8 @@ class Sequences:
 
     A plain window puts a whole key in one task. Here hot keys are cut into blocks of consecutive rows.
     Windows run inside each block, and what a block needs from its neighbours is carried over from one
-    summary row per block. Those summaries are broadcast: there is at most one per hot key and a few per
-    shuffle partition. Other keys stay whole in block 0, and without hot keys the plan is a plain window.
+    summary row per block: at most one per hot key and a few per shuffle partition. Other keys stay whole
+    in block 0, and without hot keys the plan is a plain window.
     """
 
     blocks: DataFrame
@@ -36,16 +33,17 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
-        rows = with_key_hash(materialize(rows), key)
-        hot = hot_keys(rows, key)
-        slices = hot.agg(F.sum(SLICES)).first()[0]
-        if not slices:
-            return cls(rows.withColumn(_BLOCK, F.lit(0)), key, order)
-        whole = rows.join(F.broadcast(hot), KEY_HASH, "left_anti").withColumn(_BLOCK, F.lit(0))
+        rows = materialize(rows)
+        hot = HotKeys.of(rows, key)
+        if not hot:
+            return cls(with_key_hash(rows, key).withColumn(_BLOCK, F.lit(0)), key, order)
+        marked, slices = hot.attach(rows, key), hot.table.agg(F.sum(SLICES)).first()[0]
+        whole = marked.where(F.isnull(SLICES)).drop(SLICES).withColumn(_BLOCK, F.lit(0))
         # Range boundaries differ from one execution to the next, so the block numbers are written down.
         cut = materialize(
-            rows.join(F.broadcast(hot), KEY_HASH, "left_semi")
-            .repartitionByRange(min(slices, BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)), *key, *order)
+            marked.where(F.isnotnull(SLICES))
+            .drop(SLICES)
+            .repartitionByRange(min(slices, most_slices(rows.sparkSession)), *key, *order)
             .withColumn(_BLOCK, F.spark_partition_id() + 1)
         )
         return cls(whole.unionByName(cut), key, order, is_cut=True)
@@ -97,7 +95,8 @@ class Sequences:
             .agg(carry.alias(_CARRY))
             .select(block.alias("_carried_to"), _CARRY)
         )
-        carried = self.blocks.join(F.broadcast(carries), block == F.col("_carried_to"), "left")
+        carries = broadcast_if_small(carries) if self.is_cut else carries
+        carried = self.blocks.join(carries, block == F.col("_carried_to"), "left")
         return replace(self, blocks=carried.withColumn(name, result).drop("_carried_to", _CARRY))
 
     def _in_block(self) -> WindowSpec:

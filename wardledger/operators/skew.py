@@ -1,13 +1,14 @@
 """Joins that split hot keys over many tasks.
 
-The heaviest keys are counted first. Their rows on the large side are scattered over numbered slices, and
-their rows on the other side are copied to every slice. All other keys use slice 0 and are joined as usual,
-so the list of hot keys affects only the speed, never the result.
+The keys are counted first. A hot key's rows on the large side are scattered over numbered slices, and its
+rows on the other side are copied to every slice. All other keys use slice 0 and are joined as usual, so the
+list of hot keys affects only the speed, never the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import mul
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null
 from wardledger.operators.frames import union_all
-from wardledger.storage.scratch import materialize_and_count
+from wardledger.storage.scratch import Size, materialize, materialize_and_measure
 
 HOT_KEY_ROWS_SETTING = "spark.wardledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -24,54 +25,130 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 BROADCAST_ROWS_SETTING = "spark.wardledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SLICES = 4096
+BROADCAST_BYTES_SETTING = "spark.wardledger.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 24 * 2**20
+
+# Slices reach their tasks by hash, which only evens out if each task gets several. More would gain nothing.
+SLICES_PER_TASK = 8
 
 KEY_HASH, SLICES, SLICE = "_key_hash", "_slices", "_slice"
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The hashes of at most MAX_HOT_KEYS keys that hold too many rows for one task, with their number of slices."""
-    return _heaviest(with_key_hash(rows, key).groupBy(KEY_HASH).agg(F.count("*").alias("_rows")))
+@dataclass(frozen=True)
+class HotKeys:
+    """The hash of every key that means too much work for one task, with its number of slices. False if none does."""
+
+    table: DataFrame
+    size: Size
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
+        counts = with_key_hash(rows, key).groupBy(KEY_HASH).agg(F.count("*").alias("_rows"))
+        return cls._among(counts, F.col("_rows"))
+
+    @classmethod
+    def of_products(cls, children: Sequence[DataFrame], key: Sequence[str]) -> HotKeys:
+        """Hot keys by the number of joined rows, each with the index of its `_largest` child."""
+        hashed = F.xxhash64(*key).alias(KEY_HASH)
+        tagged = [child.select(hashed, F.lit(index).alias("_child")) for index, child in enumerate(children)]
+        per_child = F.array(*[F.count_if(F.col("_child") == index) for index in range(len(children))])
+        counts = union_all(tagged).groupBy(KEY_HASH).agg(per_child.alias("_counts"), F.count("*").alias("_rows"))
+        product = reduce(mul, [F.greatest(F.col("_counts")[index], F.lit(1.0)) for index in range(len(children))])
+        return cls._among(counts, product, (F.array_position("_counts", F.array_max("_counts")) - 1).alias("_largest"))
+
+    @classmethod
+    def _among(cls, counts: DataFrame, work: Column, *carried: Column) -> HotKeys:
+        spark = counts.sparkSession
+        rows_per_slice = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        slices = F.ceil(F.least(work / rows_per_slice, F.lit(most_slices(spark)))).cast("int")
+        hot = counts.where(work > rows_per_slice).select(KEY_HASH, "_rows", slices.alias(SLICES), *carried)
+        return cls(*materialize_and_measure(hot))
+
+    def __bool__(self) -> bool:
+        return self.size.rows > 0
+
+    def attach(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the key's hash and, if the key is hot, its slices.
+
+        Of a list that is too long to broadcast, only the heaviest keys are. The others are then light enough
+        to be looked up by a shuffle, in which the rows of the heaviest go wherever their content hashes to.
+        """
+        hashed, listed = with_key_hash(rows, key), self.table.drop("_rows")
+        if fits_broadcast(rows.sparkSession, self.size):
+            return hashed.join(F.broadcast(listed), KEY_HASH, "left")
+        details = F.struct(*listed.drop(KEY_HASH).columns)
+        heaviest = self.table.orderBy(F.desc("_rows"), KEY_HASH).limit(_broadcast_limit(rows.sparkSession).rows)
+        route = F.when(F.isnull("_heavy"), F.col(KEY_HASH)).otherwise(F.xxhash64(*hashed.columns))
+        return (
+            hashed.join(F.broadcast(heaviest.select(KEY_HASH, details.alias("_heavy"))), KEY_HASH, "left")
+            .withColumn("_route", route)
+            .join(listed.select(F.col(KEY_HASH).alias("_route"), details.alias("_light")), "_route", "left")
+            .withColumn("_details", F.coalesce("_heavy", "_light"))
+            .select(*hashed.columns, "_details.*")
+        )
+
+    def scatter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        chosen = F.when(F.isnull(SLICES), 0).otherwise(_slice_of_row(rows, F.col(SLICES)))
+        return self.attach(rows, key).withColumn(SLICE, chosen).drop(SLICES, "_largest")
+
+    def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return self.attach(rows, key).withColumn(SLICE, F.explode(_every_slice())).drop(SLICES, "_largest")
 
 
 def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the column on which rows join `hot_keys`.
+    """Add the column on which rows join `HotKeys`.
 
     It also leads the keys of shuffled joins and windows, whose sorts are slow on ids that all begin alike.
     """
     return rows.withColumn(KEY_HASH, F.xxhash64(*key))
 
 
-def fits_broadcast(spark: SparkSession, row_count: int | None) -> bool:
-    """Whether this many narrow rows may be sent to every executor. Rows that weren't counted never are."""
-    limit = int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return row_count is not None and row_count <= limit
+def fits_broadcast(spark: SparkSession, size: Size | None) -> bool:
+    """Whether this much may be sent to every executor. Rows that weren't measured never are."""
+    limit = _broadcast_limit(spark)
+    return size is not None and size.rows <= limit.rows and size.bytes <= limit.bytes
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join, and have it broadcast if it turns out small enough."""
+    stored, size = materialize_and_measure(rows)
+    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, size) else stored
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", dimension_rows: int | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    dimension_size: Size | None = None,
+    facts_are_stored: bool = False,
 ) -> DataFrame:
     """Join distinct `facts`, which may have hot keys, to a `dimension` with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. The dimension may be of any size. If `dimension_rows` bounds it
-    to few enough, it is broadcast and the facts aren't shuffled at all.
+    `how` is inner, left, left_semi or left_anti. The dimension may be of any size. If `dimension_size` shows it
+    to be small, it is broadcast and the facts aren't shuffled at all. Otherwise the facts are read twice, to count
+    their keys and to join them, and so are first written down unless they are stored already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the dimension's unmatched rows")
     _require_same_key_types([facts, dimension], on)
-    if fits_broadcast(facts.sparkSession, dimension_rows):
+    if fits_broadcast(facts.sparkSession, dimension_size):
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = hot_keys(facts, on)
-    joined = _scatter(facts, hot, on).join(_replicate(dimension, hot, on), _sliced(on), how)
-    return joined.drop(KEY_HASH, SLICE)
+    facts = facts if facts_are_stored else materialize(facts)
+    return sliced_join(facts, dimension, on, how, HotKeys.of(facts, on))
 
 
 def summary_join(facts: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """`lookup_join` with a side that is usually, but not certainly, small. It is computed and counted first."""
-    summary, row_count = materialize_and_count(summary)
-    return lookup_join(facts, summary, on, how, row_count)
+    """`lookup_join` with a side that is usually, but not certainly, small. It is computed and measured first."""
+    summary, size = materialize_and_measure(summary)
+    return lookup_join(facts, summary, on, how, size)
+
+
+def sliced_join(scattered: DataFrame, copied: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    """A shuffled join in which each of the `hot` keys is spread over its slices."""
+    if not hot:
+        return with_key_hash(scattered, on).join(with_key_hash(copied, on), [KEY_HASH, *on], how).drop(KEY_HASH)
+    return hot.scatter(scattered, on).join(hot.replicate(copied, on), _sliced(on), how).drop(KEY_HASH, SLICE)
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], time: str) -> DataFrame:
@@ -82,9 +159,10 @@ def as_of_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], time: s
     """
     _require_same_key_types([facts, versions], on)
     values = [name for name in versions.columns if name not in (*on, time)]
-    hot = hot_keys(facts, on)
+    facts = materialize(facts)
+    hot = HotKeys.of(facts, on)
     packed = versions.where(all_present(*on, time)).select(*on, time, F.struct(*values).alias("_version"))
-    timeline = _scatter(facts, hot, on).unionByName(_replicate(packed, hot, on), allowMissingColumns=True)
+    timeline = hot.scatter(facts, on).unionByName(hot.replicate(packed, on), allowMissingColumns=True)
     is_fact = F.isnull("_version")
     so_far = Window.partitionBy(*_sliced(on)).orderBy(time, is_fact).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -95,26 +173,27 @@ def as_of_join(facts: DataFrame, versions: DataFrame, on: Sequence[str], time: s
 
 
 def fan_out_join(parents: DataFrame, children: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
-    """Left join `parents`, with few rows per key, to each of `children`.
+    """Left join `parents`, with few rows per key, to each of the stored `children`.
 
     A key yields the product of its row counts, so it can be hot even when no input is large. For such a
     key the largest child is scattered and everything else is copied to each slice.
     """
     _require_same_key_types([parents, *children], on)
+    spark = parents.sparkSession
     children = [child.where(all_present(*on)) for child in children]
-    hot = _hot_products(children, on)
-    keyless_slice = F.array(_slice_of_row(parents, F.lit(MAX_SLICES)))
+    hot = HotKeys.of_products(children, on)
+    keyless_slice = F.array(_slice_of_row(parents, F.lit(most_slices(spark))))
     parent_slices = F.when(any_null(on), keyless_slice).otherwise(_every_slice())
     # A fixed partition count stops adaptive execution from sizing tasks by the small input.
     joined = (
-        _with_slice_count(parents, hot, on)
+        hot.attach(parents, on)
         .withColumn(SLICE, F.explode(parent_slices))
-        .repartition(shuffle_partitions(parents.sparkSession), *_sliced(on))
+        .repartition(shuffle_partitions(spark), *_sliced(on))
     )
     for index, child in enumerate(children):
         is_scattered = F.col("_largest").eqNullSafe(index)
         slices = F.when(is_scattered, F.array(_slice_of_row(child, F.col(SLICES)))).otherwise(_every_slice())
-        spread = _with_slice_count(child, hot, on).select(
+        spread = hot.attach(child, on).select(
             KEY_HASH, *child.columns, F.explode(slices).alias(SLICE), F.lit(True).alias("_matched")
         )
         # A slice that the scattered child happened to miss must not look like a parent without children.
@@ -131,12 +210,12 @@ def without_unique_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Only hashes are counted, so this is a cheap first step in a search for repeats among wide rows.
     """
-    hashed = with_key_hash(rows, key)
-    repeated, size = materialize_and_count(hashed.groupBy(KEY_HASH).count().where(F.col("count") > 1))
-    if fits_broadcast(rows.sparkSession, size):
+    spark, hashed = rows.sparkSession, with_key_hash(rows, key)
+    repeated, size = materialize_and_measure(hashed.groupBy(KEY_HASH).count().where(F.col("count") > 1))
+    if fits_broadcast(spark, size):
         return hashed.join(F.broadcast(repeated), KEY_HASH, "left_semi").drop(KEY_HASH)
     # The heaviest keys go around the shuffle, because no salt could part their exact copies.
-    heaviest = F.broadcast(repeated.orderBy(F.desc("count"), KEY_HASH).limit(MAX_HOT_KEYS))
+    heaviest = F.broadcast(repeated.orderBy(F.desc("count"), KEY_HASH).limit(_broadcast_limit(spark).rows))
     others = hashed.join(heaviest, KEY_HASH, "left_anti").join(repeated, KEY_HASH, "left_semi")
     return hashed.join(heaviest, KEY_HASH, "left_semi").unionByName(others).drop(KEY_HASH)
 
@@ -145,36 +224,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _require_same_key_types(sides: Sequence[DataFrame], key: Sequence[str]) -> None:
-    """Equal values of different types hash differently, and would be hot on one side only."""
-    for name in key:
-        if len(types := {dict(side.dtypes)[name] for side in sides}) > 1:
-            raise TypeError(f"the sides have {name} as {' and '.join(sorted(types))}")
+def most_slices(spark: SparkSession) -> int:
+    """Enough slices to spread one key evenly over all tasks of a shuffle."""
+    return SLICES_PER_TASK * shuffle_partitions(spark)
 
 
-def _heaviest(sizes: DataFrame, *carried: Column) -> DataFrame:
-    rows_per_slice = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    slices = F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-    return (
-        sizes.where(F.col("_rows") > rows_per_slice)
-        .orderBy(F.desc("_rows"), KEY_HASH)
-        .limit(MAX_HOT_KEYS)
-        .select(KEY_HASH, slices.alias(SLICES), *carried)
+def _broadcast_limit(spark: SparkSession) -> Size:
+    return Size(
+        int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))),
+        int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))),
     )
 
 
-def _hot_products(children: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Hot keys by the number of joined rows, each with the index of its largest child."""
-    hashed = F.xxhash64(*key).alias(KEY_HASH)
-    tagged = [child.select(hashed, F.lit(index).alias("_child")) for index, child in enumerate(children)]
-    counts = [F.count_if(F.col("_child") == index) for index in range(len(children))]
-    product = reduce(mul, [F.greatest(count, F.lit(1)).cast("double") for count in counts])
-    sizes = union_all(tagged).groupBy(KEY_HASH).agg(product.alias("_rows"), F.array(*counts).alias("_counts"))
-    return _heaviest(sizes, (F.array_position("_counts", F.array_max("_counts")) - 1).alias("_largest"))
-
-
-def _with_slice_count(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    return with_key_hash(rows, key).join(F.broadcast(hot), KEY_HASH, "left")
+def _require_same_key_types(sides: Sequence[DataFrame], key: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would be hot on one side only."""
+    for name in key:
+        if len(types := {dict(side.dtypes)[name] for side in sides}) > 1:
+            raise TypeError(f"the sides have {name} as {' and '.join(sorted(types))}")
 
 
 def _sliced(key: Sequence[str]) -> list[str]:
@@ -188,12 +254,3 @@ def _slice_of_row(rows: DataFrame, slices: Column) -> Column:
 
 def _every_slice() -> Column:
     return F.sequence(F.lit(0), F.coalesce(SLICES, F.lit(1)) - 1)
-
-
-def _scatter(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    chosen = F.when(F.isnull(SLICES), 0).otherwise(_slice_of_row(rows, F.col(SLICES)))
-    return _with_slice_count(rows, hot, key).withColumn(SLICE, chosen).drop(SLICES)
-
-
-def _replicate(rows: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    return _with_slice_count(rows, hot, key).withColumn(SLICE, F.explode(_every_slice())).drop(SLICES)

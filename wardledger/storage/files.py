@@ -1,4 +1,4 @@
-"""Folder listings, renames and small text files on any file system that Spark can reach."""
+"""Folder listings, renames and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._session_folders = {}
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -48,11 +49,14 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file that appears under its name only once it is complete."""
         unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
         stream = self._fs.create(self._path(unfinished), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)
@@ -72,4 +76,11 @@ class Files:
         folder = f"{parent}/session-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
+        self._session_folders[folder] = self._path(folder)
         return folder
+
+    def discard(self, session_folder: str) -> None:
+        """Remove a folder ahead of its time. Only those that this object's `session_folder` made are known."""
+        made_here = self._session_folders.pop(session_folder)
+        self._fs.delete(made_here, True)
+        self._fs.cancelDeleteOnExit(made_here)

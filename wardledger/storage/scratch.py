@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wardledger.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark's row format spends on every value, apart from text, bytes and elements.
+_SLOT_BYTES = 8
+
+
+class Size(NamedTuple):
+    """A number of rows, and about how many bytes they take in memory."""
+
+    rows: int
+    bytes: int
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    """The folder that every executor can reach. A single-machine session may leave it to its SQL warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardledger-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -41,20 +51,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(scratch_folder(rows.sparkSession), rows)
 
 
-def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows, counted while they are written."""
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, Size]:
+    """`materialize`, and the size of the rows, measured while they are written."""
     written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    row_bytes = sum(_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema))
+    stored = materialize(rows.observe(written, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    return stored, Size(written.get["rows"], written.get["bytes"] or 0)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for work that repeats without end: the files last only as long as the block."""
+    """Like `materialize`, but the files last only as long as the block."""
     parent = _own_folder(rows.sparkSession)
     with Files(rows.sparkSession, parent).staging_folder(parent) as folder:
         yield _written_to(folder, rows)
 
 
+class Passes:
+    """`materialize` for the state of an iteration: writing a pass frees the files of the pass before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = _own_folder(spark)
+        self._files = Files(spark, self._parent)
+        self._newest: str | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        superseded, self._newest = self._newest, self._files.session_folder(self._parent)
+        stored = _written_to(self._newest, rows)
+        if superseded:
+            self._files.discard(superseded)
+        return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost blocks are recomputed from the lineage."""
@@ -72,3 +100,14 @@ def _own_folder(spark: SparkSession) -> str:
 def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
+    return slot
