@@ -59,10 +59,15 @@ def test_text_money_accepts_only_plain_decimals(check):
 
 
 def test_money_is_null_unless_finite(check):
-    expected = {0.1: Decimal("0.10"), float("nan"): None, float("-inf"): None}
+    expected = {0.1: Decimal("0.10"), -1e21: -(10**21), float("nan"): None, float("-inf"): None}
     check(money.money("amount"), "amount double", expected)
 
 
+def test_an_amount_too_large_for_exact_arithmetic_fails_loudly(check):
+    with pytest.raises(Exception, match="too large for exact money arithmetic"):
+        check(money.money("amount"), "amount double", {1e22: None})
+
+
 def test_per_count_rounds_exact_halves_away_from_zero(check):
     expected = {
         (Decimal("2.01"), 2): 1.01,
@@ -70,8 +75,9 @@ def test_per_count_rounds_exact_halves_away_from_zero(check):
         (Decimal("1.00"), 3): 0.33,
         (Decimal("1.00"), 0): None,
         (None, 2): None,
+        (Decimal(10**21), 4): 2.5e20,
     }
-    check(money.per_count("value", "count"), "value decimal(18,2), count bigint", expected)
+    check(money.per_count("value", "count"), "value decimal(24,2), count bigint", expected)
 
 
 def test_provider_code_is_the_second_piece(check):

@@ -30,6 +30,12 @@ def utc_month(millis: ColumnOrName) -> Column:
     return F.trunc(utc_day(millis), "month")
 
 
+def millis_instant(millis: ColumnOrName) -> Column:
+    """The instant of epoch milliseconds; null outside the years 1 to 9999."""
+    first, last = (epoch_millis(limit.replace(tzinfo=timezone.utc)) for limit in (datetime.min, datetime.max))
+    return F.when(as_column(millis).between(first, last), F.timestamp_millis(millis))
+
+
 def utc_instant(wall_clock: ColumnOrName) -> Column:
     """The instant that a timestamp without zone means when it is read as UTC."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -6,27 +6,31 @@ They turn back into doubles only in finished results.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from math import inf
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName, as_column
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(24,2)"
+MONEY_TOTAL = "decimal(34,2)"
+_TOO_LARGE = 1e22
 
 _PLAIN_DECIMAL = r"\A[+-]?[0-9]{1,12}(\.[0-9]+)?\z"
 
 
 def money(amount: ColumnOrName) -> Column:
-    """A number in whole cents. NaN and infinities give null."""
-    return as_column(amount).try_cast(MONEY)
+    """A number in whole cents. NaN and infinities give null; a finite one of 1e22 or more fails the job."""
+    amount = as_column(amount)
+    complaint = F.concat(F.lit("too large for exact money arithmetic: "), amount.cast("string"))
+    return F.when(F.abs(amount) < _TOO_LARGE, amount.cast(MONEY)).when(F.abs(amount) < inf, F.raise_error(complaint))
 
 
 def text_money(text: ColumnOrName) -> Column:
     """A plain decimal written as text, in whole cents. '$12.00', '1,250.00' and the like give null."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_PLAIN_DECIMAL), trimmed.try_cast(MONEY))
+    return F.when(trimmed.rlike(_PLAIN_DECIMAL), trimmed.try_cast("decimal(18,2)"))
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -54,8 +58,8 @@ def exact_per_count(value: ColumnOrName, count: ColumnOrName) -> Column:
     Whole-number division keeps exact halves exact, which a floating-point quotient wouldn't.
     """
     value, count = as_column(value).cast("decimal(32,2)"), as_column(count)
-    hundredths = F.call_function("div", value * 200 + F.when(value < 0, -count).otherwise(count), count * 2)
-    return F.when(count > 0, hundredths * F.lit(Decimal("0.01")))
+    half_cents = (value * 200 + F.when(value < 0, -count).otherwise(count)).cast("decimal(34,0)")
+    return F.when(count > 0, ((half_cents - half_cents % (count * 2)) / (count * 200)).cast("decimal(30,2)"))
 
 
 def per_count(value: ColumnOrName, count: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null, named, names_where
-from wardledger.functions.dates import utc_day
+from wardledger.functions.dates import millis_instant, utc_day
 from wardledger.functions.money import as_doubles, money, or_zero, total
 from wardledger.functions.text import hospital_of_label
 from wardledger.model import ENCOUNTERS, EXTRACT_DATE, HOSPITAL, PATIENTS, TRANSACTIONS, Entity
@@ -130,6 +130,7 @@ def history_by_source_time(rows: DataFrame, entity: Entity, tracked: Sequence[st
     """Versions of the `tracked` columns in the order in which the source made the changes.
 
     The silver history follows the order of delivery. Here a late or resent row falls into its true place.
+    A `modified_date` that is no real time, such as one in nanoseconds, keeps its place but shows as null.
     """
     moment = [*entity.key, "modified_date"]
     tie_break = [EXTRACT_DATE, *[name for name in deciding_columns(entity, tracked) if name not in moment]]
@@ -145,8 +146,8 @@ def history_by_source_time(rows: DataFrame, entity: Entity, tracked: Sequence[st
         *entity.key,
         "version_number",
         *tracked,
-        F.timestamp_millis("modified_date").alias("valid_from"),
-        F.timestamp_millis("replaced_at").alias("valid_to"),
+        millis_instant("modified_date").alias("valid_from"),
+        millis_instant("replaced_at").alias("valid_to"),
         F.isnull("replaced_at").alias("is_current"),
     )
 

@@ -42,8 +42,8 @@ encounter_ranked AS (
 ),
 transaction_ranked AS (
     SELECT *, epoch_ms(service_date)::DATE AS service_day, epoch_ms(paid_date)::DATE AS paid_day,
-           TRY_CAST(amount AS DECIMAL(18, 2))::DECIMAL(24, 2) AS exact_amount,
-           TRY_CAST(paid_amount AS DECIMAL(18, 2))::DECIMAL(24, 2) AS exact_paid,
+           TRY_CAST(amount AS DECIMAL(24, 2)) AS exact_amount,
+           TRY_CAST(paid_amount AS DECIMAL(24, 2)) AS exact_paid,
            transaction_id IS NULL OR dept_id IS NULL OR encounter_id IS NULL OR patient_id IS NULL
                OR provider_id IS NULL OR payor_id IS NULL OR amount_type IS NULL OR amount IS NULL
                OR procedure_code IS NULL OR paid_amount IS NULL AS is_quarantined,
