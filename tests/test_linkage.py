@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.awkward_extracts import write_extracts
 from tests.support import sql_rows
 from wardledger.identity import linkage
@@ -34,10 +36,30 @@ def test_grouped_counts_equal_a_count_over_all_pairs(spark, awkward_dir):
     )
 
 
-def test_a_stronger_pattern_is_searched_only_if_an_unlikely_one_could_hide_it():
-    weak, first_name, last_name, both = (1, 1, 1, 1, 1), (2, 1, 1, 1, 1), (1, 2, 1, 1, 1), (2, 2, 1, 1, 1)
-    assert linkage.grouping_patterns({weak, first_name, last_name, both}) == {weak}
-    assert linkage.grouping_patterns({weak, first_name, both}) == {weak, first_name}
+def test_whole_names_and_addresses_are_compared(spark, tmp_path):
+    spellings = [("Martha", "1 Elm St.\nOakton"), ("Mathra", "1 elm st, oakton"), ("Malicha", "1 Elm St.\nAshby")]
+    rows = [{"patient_id": f"P{n}", "first_name": name, "address": home} for n, (name, home) in enumerate(spellings)]
+    people = linkage.comparable_registrations(Extracts(spark, write_extracts(tmp_path, patients_a=rows)).rows(PATIENTS))
+    one, mistyped, other = sorted(people.collect())
+    assert (agreeing_fields(one, mistyped), agreeing_fields(one, other)) == ("first_name_outline,address", "")
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9])
+def test_every_likely_pair_is_connected_by_links_as_likely(spark, awkward_dir, threshold):
+    """The model is made up and noisy, so that it has likely patterns below unlikely ones until it is pooled."""
+    chance = random.Random(1)
+    noisy = {pattern: min(1.0, sum(pattern) / 5 + chance.uniform(0, 0.5)) for pattern in linkage.PATTERNS}
+    model = linkage.as_model(spark, noisy, Counter(), Counter())
+    people = linkage.comparable_registrations(Extracts(spark, awkward_dir).rows(PATIENTS))
+    rating = {row.agreeing_fields: row.match_probability for row in model.collect()}
+    likely = [pair for pair in combinations(people.collect(), 2) if rating[agreeing_fields(*pair)] >= threshold]
+    links = [link[:2] for link in linkage.likely_links(people, model).collect() if link.match_probability >= threshold]
+
+    def anchors(person):
+        return {person.patient_key, *[linked for key, linked in links if key == person.patient_key]}
+
+    assert all(anchors(one) & anchors(other) for one, other in likely)
+    assert len(links) < len(likely)
 
 
 def test_links_agree_with_withheld_ssns(spark, sample_dir, tmp_path):

@@ -14,7 +14,7 @@ from itertools import product
 from math import prod
 from operator import ge
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.identity.registrations import registrations
@@ -23,7 +23,7 @@ from wardledger.operators.skew import lookup_join, shuffle_partitions
 from wardledger.storage.scratch import materialize
 
 # Each field's levels of agreement from weakest to strongest; a level implies those before it.
-# A name's outline, its first and last two letters, survives most typos.
+# A name's outline, the set of its consonants, survives swapped and doubled letters and wrong vowels.
 FIELDS = (
     ("first_name_outline", "first_name"),
     ("last_name_outline", "last_name"),
@@ -35,6 +35,7 @@ COMPARED = [column for levels in FIELDS for column in levels]
 
 # Per field, the number of levels on which a pair agrees.
 Pattern = tuple[int, ...]
+Counts = Mapping[Pattern, int]
 PATTERNS: list[Pattern] = list(product(*[range(len(levels) + 1) for levels in FIELDS]))
 
 MODEL_SCHEMA = (
@@ -44,10 +45,7 @@ MODEL_SCHEMA = (
 
 def comparable_registrations(patients: DataFrame) -> DataFrame:
     """Each registration's key, its SSN and the array `compared` of its values for COMPARED."""
-    outlines = {
-        f"{name}_outline": F.concat(F.left(name, F.lit(2)), F.right(name, F.lit(2)))
-        for name in ("first_name", "last_name")
-    }
+    outlines = {f"{name}_outline": _outline(F.col(name)) for name in ("first_name", "last_name")}
     compared = F.array(*[F.col(name).cast("string") for name in COMPARED]).alias("compared")
     return materialize(registrations(patients).withColumns(outlines).select("patient_key", "ssn", compared))
 
@@ -57,32 +55,39 @@ def learn_patterns(people: DataFrame) -> DataFrame:
     with_ssn = people.where(F.isnotnull("ssn"))
     shared_ssns = with_ssn.groupBy("ssn").count().where(F.col("count") > 1)
     labelled = _pair_counts(with_ssn)
-    same = _pair_counts(lookup_join(with_ssn, shared_ssns, ["ssn"], "left_semi"), "ssn")
-    probabilities = match_probabilities(labelled, same)
+    same = _pair_counts(lookup_join(with_ssn, shared_ssns, ["ssn"], "left_semi", facts_are_stored=True), "ssn")
+    return as_model(people.sparkSession, match_probabilities(labelled, same), labelled, same)
+
+
+def as_model(spark: SparkSession, estimates: Mapping[Pattern, float], labelled: Counts, same: Counts) -> DataFrame:
+    """The model's table, with the `estimates` made `monotone`."""
+    probabilities = monotone(estimates, labelled)
     model = [
         (number, ",".join(_strongest(p)), float(labelled[p]), float(same[p]), probabilities[p])
         for number, p in enumerate(PATTERNS)
     ]
-    return small_frame(people.sparkSession, model, MODEL_SCHEMA)
+    return small_frame(spark, model, MODEL_SCHEMA)
 
 
 def likely_links(people: DataFrame, model: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Links between registrations whose `match_probability` is at least `threshold`.
 
     Of the registrations that agree as a likely pattern requires, each is linked to the one with the smallest
-    key. That ties the whole group together with as many links as it has members. `found_by_rules` tells
-    whether a shared SSN, or a shared phone and birth day, would have made the link too.
+    key. That ties the whole group together with as many links as it has members. Such a link agrees at least
+    as far as the pattern, and the model never rates more agreement lower. So for any t from `threshold` up, two
+    registrations that score t are connected by links of at least t. `found_by_rules` tells whether a shared
+    SSN, or a shared phone and birth day, would have made the link too.
     """
     likely = model.where(F.col("match_probability") >= threshold)
-    members = _signatures(people, grouping_patterns({PATTERNS[row.pattern] for row in likely.collect()}))
-    members = members.select("pattern", "signature", "patient_key")
+    members = _signatures(people, [PATTERNS[row.pattern] for row in likely.collect()])
+    members = materialize(members.select("pattern", "signature", "patient_key"))
     anchors = (
         members.groupBy("signature", "pattern")
         .agg(F.min("patient_key").alias("linked_key"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
     links = materialize(
-        lookup_join(members, anchors, ["signature", "pattern"])
+        lookup_join(members, anchors, ["signature", "pattern"], facts_are_stored=True)
         .where(F.col("patient_key") != F.col("linked_key"))
         .select("patient_key", "linked_key")
         .distinct()
@@ -93,7 +98,7 @@ def likely_links(people: DataFrame, model: DataFrame, threshold: float = 0.5) ->
     by_rules = (F.col("ssn") == F.col("linked_ssn")) | (agrees["phone"] & agrees["birth_day"])
     # The model has one row per pattern.
     return (
-        lookup_join(links, others, ["linked_key"])
+        lookup_join(links, others, ["linked_key"], facts_are_stored=True)
         .join(people, "patient_key")
         .withColumn("agreeing_fields", F.concat_ws(",", *strongest))
         .join(F.broadcast(likely), "agreeing_fields")
@@ -107,16 +112,23 @@ def likely_links(people: DataFrame, model: DataFrame, threshold: float = 0.5) ->
     )
 
 
-def grouping_patterns(likely: set[Pattern]) -> set[Pattern]:
-    """The likely patterns that have to be searched for.
+def monotone(probabilities: Mapping[Pattern, float], pairs: Counts) -> dict[Pattern, float]:
+    """Pool patterns, the worst offenders first, until none is rated above one that agrees further.
 
-    If a pattern and all stronger ones are likely, its groups already tie together what the stronger ones would.
+    A pool has the mean of its patterns, weighted by their pairs, so a rare pattern gives way to a common one.
     """
-    stronger = [{other for other in PATTERNS if other != p and all(map(ge, other, p))} for p in likely]
-    return likely.difference(*[patterns for patterns in stronger if patterns <= likely])
-
-
-def exact_pattern_counts(at_least: Mapping[Pattern, int]) -> dict[Pattern, int]:
+    rated, pools = dict(probabilities), {pattern: {pattern} for pattern in PATTERNS}
+    ordered = [(weak, strong) for weak, strong in product(PATTERNS, repeat=2) if all(map(ge, strong, weak))]
+    while True:
+        weak, strong = max(ordered, key=lambda pair: rated[pair[0]] - rated[pair[1]])
+        if rated[weak] <= rated[strong]:
+            return rated
+        pool = pools[weak] | pools[strong]
+        mean = sum(probabilities[p] * (pairs[p] + 1) for p in pool) / sum(pairs[p] + 1 for p in pool)
+        rated, pools = rated | dict.fromkeys(pool, mean), pools | dict.fromkeys(pool, pool)
+
+
+def exact_pattern_counts(at_least: Counts) -> dict[Pattern, int]:
     """From the pairs that agree at least as far as each pattern, those that agree exactly that far."""
     counts = {pattern: at_least.get(pattern, 0) for pattern in PATTERNS}
     for field in range(len(FIELDS)):
@@ -127,7 +139,7 @@ def exact_pattern_counts(at_least: Mapping[Pattern, int]) -> dict[Pattern, int]:
     return counts
 
 
-def match_probabilities(labelled: Mapping[Pattern, int], same: Mapping[Pattern, int]) -> dict[Pattern, float]:
+def match_probabilities(labelled: Counts, same: Counts) -> dict[Pattern, float]:
     """Each pattern's observed share of true matches, steadied where it has few pairs.
 
     One imaginary pair is added whose outcome is the estimate of Fellegi and Sunter (1969), which treats the
@@ -136,7 +148,7 @@ def match_probabilities(labelled: Mapping[Pattern, int], same: Mapping[Pattern,
     """
     different = {pattern: labelled[pattern] - same[pattern] for pattern in PATTERNS}
 
-    def expected(pattern: Pattern, counts: Mapping[Pattern, int]) -> float:
+    def expected(pattern: Pattern, counts: Counts) -> float:
         pairs = sum(counts.values())
         at_level = [sum(n for p, n in counts.items() if p[field] == level) for field, level in enumerate(pattern)]
         return pairs * prod((count + 0.5) / (pairs + 1) for count in at_level)
@@ -149,6 +161,11 @@ def match_probabilities(labelled: Mapping[Pattern, int], same: Mapping[Pattern,
     return {pattern: probability(pattern) for pattern in PATTERNS}
 
 
+def _outline(name: Column) -> Column:
+    consonants = F.regexp_extract_all(name, F.lit(r"[\p{L}&&[^aeiou]]"), 0)
+    return F.when(F.size(consonants) > 0, F.array_join(F.sort_array(F.array_distinct(consonants)), "")).otherwise(name)
+
+
 def _pair_counts(people: DataFrame, *also_equal: str) -> dict[Pattern, int]:
     """For each pattern, the number of pairs that have it and agree in the columns `also_equal`."""
     size = F.col("count").cast("decimal(19,0)")

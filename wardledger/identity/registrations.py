@@ -15,7 +15,10 @@ PHONE_DIGITS = 10
 
 
 def registrations(patients: DataFrame) -> DataFrame:
-    """The latest row of each registration. Empty text and placeholder numbers become null."""
+    """The latest row of each registration. Empty text and placeholder numbers become null.
+
+    An address is all its words, on any line, without the punctuation between them.
+    """
     columns = ["first_name", "last_name", "dob", "ssn", "phone_number", "address"]
     return latest_rows(patients, PATIENTS, *columns).select(
         hospital_key(PATIENTS.id).alias("patient_key"),
@@ -26,8 +29,7 @@ def registrations(patients: DataFrame) -> DataFrame:
         digits("ssn").alias("ssn_digits"),
         _usable_number("ssn", SSN_DIGITS).alias("ssn"),
         _usable_number("phone_number", PHONE_DIGITS).alias("phone"),
-        # Further lines of an address are delivery notes.
-        _filled(F.substring_index("address", "\n", 1)).alias("address"),
+        _filled(F.regexp_replace("address", r"[^\p{L}\p{N}]+", " ")).alias("address"),
     )
 
 
