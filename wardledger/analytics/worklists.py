@@ -12,8 +12,9 @@ from wardledger.analytics.revenue import billed_and_paid
 from wardledger.functions.columns import all_present
 from wardledger.functions.dates import utc_day
 from wardledger.functions.money import as_doubles, money, or_zero, total
-from wardledger.model import ENCOUNTERS, HOSPITAL, PATIENTS, TRANSACTIONS
+from wardledger.model import CLAIMS, ENCOUNTERS, HOSPITAL, PATIENTS, TRANSACTIONS
 from wardledger.operators.quantiles import cumulative_histogram, quantile
+from wardledger.operators.skew import lookup_join
 from wardledger.operators.versions import latest_rows
 
 
@@ -63,13 +64,24 @@ def entry_lag(transactions: DataFrame, late_after_days: int = 7) -> DataFrame:
 def unfiled(transactions: DataFrame, claims: DataFrame, as_of: date, filing_days: int = 90) -> DataFrame:
     """Unpaid charges that were given a claim id but are in no claims file, with the days left to file them.
 
+    A charge counts as filed if a file of its hospital has its transaction id or its claim id. A file that names no
+    hospital has to have both, since either alone may be the other hospital's.
+
     Payors refuse a claim that comes more than `filing_days` after the service; `days_left` is then negative.
     """
-    filed = claims.where(all_present(*TRANSACTIONS.key)).select(*TRANSACTIONS.key).distinct()
-    return (
+
+    def filed(rows: DataFrame, key: list[str]) -> DataFrame:
+        return rows.where(all_present(*key)).select(*key).distinct()
+
+    both_ids = [TRANSACTIONS.id, CLAIMS.id]
+    unmentioned = (
         latest_rows(transactions, TRANSACTIONS, "claim_id", "payor_id", "service_date", "amount", "paid_amount")
         .where(all_present("claim_id", "service_date") & (money("amount") > 0) & (or_zero(money("paid_amount")) == 0))
-        .join(filed, TRANSACTIONS.key, "left_anti")
+        .join(filed(claims, TRANSACTIONS.key), TRANSACTIONS.key, "left_anti")
+        .join(filed(claims.where(F.isnull(HOSPITAL)), both_ids), both_ids, "left_anti")
+    )
+    return (
+        lookup_join(unmentioned, filed(claims, CLAIMS.key), CLAIMS.key, "left_anti")
         .withColumn("deadline", F.date_add(utc_day("service_date"), filing_days))
         .select(
             *TRANSACTIONS.key,
@@ -85,7 +97,8 @@ def unfiled(transactions: DataFrame, claims: DataFrame, as_of: date, filing_days
 def overpaid_accounts(transactions: DataFrame) -> DataFrame:
     """Accounts, each a patient with one payor, that received more than was billed and so are owed a refund.
 
-    Refunds already made are rows with negative amounts and count with their sign.
+    Refunds already made are rows with negative amounts and count with their sign. Reversals can push what was
+    billed below zero, but no more can be owed than was received.
     """
     account = [*PATIENTS.key, "payor_id"]
     return (
@@ -93,7 +106,7 @@ def overpaid_accounts(transactions: DataFrame) -> DataFrame:
         .where(F.isnotnull("patient_id"))
         .groupBy(*account)
         .agg(*billed_and_paid(), utc_day(F.max("paid_date")).alias("last_paid_day"))
-        .withColumn("credit", F.col("paid") - F.col("billed"))
+        .withColumn("credit", F.col("paid") - F.greatest("billed", F.lit(0)))
         .where(F.col("credit") > 0)
         .select(*account, *as_doubles("billed", "paid", "credit"), "last_paid_day")
     )
