@@ -23,6 +23,7 @@ from wardledger.functions.money import as_doubles, or_zero, ratio
 from wardledger.model import CLAIMS, HOSPITAL
 from wardledger.operators.frames import small_frame, union_all
 from wardledger.operators.versions import latest_claims
+from wardledger.predictions.fitting import fit_to_tolerance
 from wardledger.predictions.saved_models import load_model, save_model
 from wardledger.storage.scratch import materialize
 from wardledger.storage.warehouse import Warehouse
@@ -34,7 +35,7 @@ DENIAL_FEATURES = ("payor_id", "dept_id", HOSPITAL, "log_amount", "filed_late",
 PAYMENT_FEATURES = ("payor_id", "smallness")
 
 HASHED_FEATURES = 1 << 14
-MAX_ITERATIONS = 25
+TOLERANCE = 1e-4
 
 # The ridge penalty, as the number of training rows that it outweighs.
 PRIOR_ROWS = 4.0
@@ -138,9 +139,9 @@ def _fit_and_save(
     penalty = PRIOR_ROWS / examples.agg(F.sum("weight")).first()[0]
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
-        learner(weightCol="weight", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS),
+        learner(weightCol="weight", regParam=penalty, standardization=False, tol=TOLERANCE),
     ]
-    save_model(warehouse, name, Pipeline(stages=stages).fit(examples))
+    save_model(warehouse, name, fit_to_tolerance(warehouse, name, Pipeline(stages=stages), examples))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -13,6 +13,7 @@ from wardledger.analytics.revenue import billed_and_paid
 from wardledger.functions.money import as_doubles
 from wardledger.model import PATIENTS, TRANSACTIONS
 from wardledger.operators.versions import latest_rows
+from wardledger.predictions.fitting import fit_to_tolerance
 from wardledger.predictions.saved_models import save_model
 from wardledger.storage.scratch import materialize
 from wardledger.storage.warehouse import Warehouse
@@ -41,8 +42,8 @@ def segment_patients(warehouse: Warehouse, transactions: DataFrame, segments: in
     points = accounts.withColumn("logarithms", array_to_vector(logarithms))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="point", withMean=True),
-        KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.005),
+        KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, tol=0.005),
     ]
-    model = Pipeline(stages=stages).fit(points)
+    model = fit_to_tolerance(warehouse, SEGMENT_MODEL, Pipeline(stages=stages), points)
     save_model(warehouse, SEGMENT_MODEL, model)
     return model.transform(points).select(*accounts.columns, "segment")
