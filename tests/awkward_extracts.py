@@ -62,9 +62,9 @@ def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def awkward_tables(seed: int = 1, empty_text: bool = True) -> dict[str, list[dict]]:
-    """All extract tables. `empty_text` adds empty strings, which a trip through CSV turns into nulls."""
-    maker = _Maker(random.Random(seed), empty_text)
+def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
+    """All extract tables."""
+    maker = _Maker(random.Random(seed))
     names_at_b = model.HOSPITAL_B.column_names(model.PATIENTS)
     header = {"dept_id": "DeptID", "dept_name": "Name", "provider_id": "ProviderID", "hospital_source": "hos_a"}
     return {
@@ -83,13 +83,16 @@ def awkward_tables(seed: int = 1, empty_text: bool = True) -> dict[str, list[dic
         "load_config": maker.load_config(),
         "audit_logs": maker.audit_logs(),
         "run_logs": maker.run_logs(),
+        "encounter_full_extracts": maker.rows(
+            model.ENCOUNTERS, 150, extract_date=lambda: maker.chance.choice([date(2025, 9, 15), *EXTRACT_DAYS[3:]])
+        ),
     }
 
 
 class _Maker:
-    def __init__(self, chance: random.Random, empty_text: bool) -> None:
+    def __init__(self, chance: random.Random) -> None:
         self.chance = chance
-        self.odd_texts = [*ODD_TEXTS, ""] if empty_text else ODD_TEXTS
+        self.odd_texts = [*ODD_TEXTS, ""]
         births = [date(1960, 2, 29), date(2008, 2, 29), date(1980, 10, 1), date(1969, 12, 31), date(2026, 1, 1)]
         self.pools = {
             "patient_id": self._with_hot_key("P", 60),

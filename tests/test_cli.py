@@ -105,9 +105,8 @@ def test_gold_can_be_restated_for_a_past_day_and_one_hospital(spark, run, wareho
     assert statuses("--skip-quarantined") == []
 
 
-def test_compacted_files_are_listed_as_superseded(spark, run, warehouse):
-    one_file = spark.range(3).coalesce(1)
+def test_replaced_folders_are_listed_as_superseded(spark, run, warehouse, capsys):
     warehouse.table("empty").create("id bigint")
-    warehouse.quarantine("appended").append(one_file).append(one_file)
-    run("compact", "--root", warehouse.root)
-    assert run("superseded", "--root", warehouse.root, collect=True).count() == 2
+    warehouse.quarantine("replaced").append(spark.range(3)).replace(spark.range(1))
+    run("superseded", "--root", warehouse.root)
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 3

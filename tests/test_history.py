@@ -13,14 +13,18 @@ from tests.awkward_extracts import EXTRACT_DAYS, write_extracts
 from tests.support import AS_ON_A_CLUSTER, assert_same_rows, rows_of, run_sql, settings, write_files
 from wardledger.crosscheck import crosscheck_sql
 from wardledger.functions.dates import run_time_on
+from wardledger.ingest.journal import audit_table
 from wardledger.model import CPT_CODES, ENCOUNTERS
 from wardledger.operators.frames import small_frame
 from wardledger.operators.history import MergePolicy, as_it_stood, chain_versions, open_versions, run_winners
 from wardledger.silver.from_landing import merge_landed
-from wardledger.silver.load import load_silver, merge_history, silver_table
+from wardledger.silver.late_extracts import backfill
+from wardledger.silver.load import load_silver, merge_history
+from wardledger.silver.queries import silver_record_deletions
 from wardledger.silver.stored_feeds import open_feeds
+from wardledger.silver.tables import silver_table
 from wardledger.sources.extracts import Extracts
-from wardledger.storage import table as table_module
+from wardledger.storage.partitioning import IDS_PER_PARTITION_SETTING
 
 
 def deliveries(spark, rows):
@@ -70,21 +74,76 @@ def test_a_strict_merge_accepts_repeats_but_rejects_differing_rows(spark):
         run_winners(deliveries(spark, [*repeats, ("a", 1, 7, 1)]), "key", strict).collect()
 
 
-def test_daily_merges_into_many_files_give_the_whole_history(spark, warehouse, awkward_dir, monkeypatch):
-    monkeypatch.setattr(table_module, "FEW_FILES", 1)
+def test_daily_merges_into_many_partitions_give_the_whole_history(spark, warehouse, awkward_dir):
     rows = Extracts(spark, awkward_dir).rows(ENCOUNTERS)
-    with settings(spark, AS_ON_A_CLUSTER):
+    with settings(spark, AS_ON_A_CLUSTER | {IDS_PER_PARTITION_SETTING: "10"}):
         states = [merge_history(warehouse, ENCOUNTERS, rows, day).read() for day in EXTRACT_DAYS]
     final = states[-1]
     assert_same_rows(final, run_sql(awkward_dir, crosscheck_sql("wardledger.silver", "silver_encounters")))
     assert_same_rows(as_it_stood(final, run_time_on(EXTRACT_DAYS[2])), states[2])
 
-    expired_files = {file for file in states[1].inputFiles() if "settled=true" in file}
+    expired_files = {file for file in states[1].inputFiles() if "=expired" in file}
     assert expired_files and expired_files <= set(final.inputFiles())
     repeated = merge_history(warehouse, ENCOUNTERS, rows, EXTRACT_DAYS[-1]).read()
     assert set(repeated.inputFiles()) == set(final.inputFiles())
 
 
+def test_rows_that_come_for_merged_days_are_noticed_and_put_in_their_place(spark, warehouse, awkward_dir):
+    rows = Extracts(spark, awkward_dir).rows(ENCOUNTERS)
+    is_late = (F.col("extract_date") == EXTRACT_DAYS[1]) | F.col("department_id").eqNullSafe("D1")
+    with settings(spark, {IDS_PER_PARTITION_SETTING: "20"}):
+        load_silver(warehouse, {ENCOUNTERS: rows.where(~is_late)})
+    history = silver_table(load_silver(warehouse, {ENCOUNTERS: rows}), ENCOUNTERS).read()
+    assert_same_rows(history, run_sql(awkward_dir, crosscheck_sql("wardledger.silver", "silver_encounters")))
+    load_silver(warehouse, {ENCOUNTERS: rows})
+    assert rows_of(audit_table(warehouse).read(), "loadtype") == [("backfill",)]
+
+
+def visits(*rows):
+    return [
+        {"encounter_id": name, "hospital_source": "hos_a", "extract_date": date(2025, month, 1), "department_id": value}
+        for name, month, value in rows
+    ]
+
+
+def test_a_backfill_reports_what_it_corrects_and_is_not_done_twice(spark, warehouse, tmp_path):
+    timely = visits(("earlier", 1, "A"), ("earlier", 3, "B"), ("blip", 1, "A"), ("blip", 3, "A"), ("outranked", 2, "A"))
+    delayed = visits(("earlier", 2, "B"), ("blip", 2, "B"), ("outranked", 2, "B"), (None, 2, "A"), (None, 2, "A"))
+    others, late = (
+        Extracts(spark, write_extracts(tmp_path / name, encounters=rows)).rows(ENCOUNTERS)
+        for name, rows in (("timely", timely), ("delayed", delayed))
+    )
+    corrections = backfill(load_silver(warehouse, {ENCOUNTERS: others}), ENCOUNTERS, late, others)
+    months = [f"month({name}_date + INTERVAL 1 DAY)" for name in ("inserted", "old_modified", "new_modified")]
+    assert rows_of(corrections.selectExpr("src_encounter_id", *months, "correction")) == [
+        (None, 2, None, None, "added"),
+        ("blip", 1, None, 2, "redated"),
+        ("blip", 2, None, 3, "added"),
+        ("blip", 3, None, None, "added"),
+        ("earlier", 1, 3, 2, "redated"),
+        ("earlier", 2, None, None, "added"),
+        ("earlier", 3, None, None, "removed"),
+        ("outranked", 2, None, None, "revised"),
+    ]
+    assert backfill(warehouse, ENCOUNTERS, late, others).isEmpty()
+    assert rows_of(audit_table(warehouse).read(), "recordcount") == [(5,)]
+
+
+def test_only_a_full_extract_of_its_own_hospital_deletes_a_visit(spark, tmp_path):
+    at_b = {"encounter_id": "elsewhere", "hospital_source": "hos_b", "extract_date": date(2025, 1, 1)}
+    changes = visits(*[(name, 1, "A") for name in ("stays", "gone", "back", None)], ("back", 3, "A"), ("new", 2, "A"))
+    data_dir = write_extracts(tmp_path, encounters=[*changes, at_b], encounter_full_extracts=visits(("stays", 2, "A")))
+    assert rows_of(silver_record_deletions(spark, data_dir), "src_encounter_id", "is_current", "is_deleted") == [
+        (None, True, False),
+        ("back", False, True),
+        ("back", True, False),
+        ("elsewhere", True, False),
+        ("gone", False, True),
+        ("new", True, False),
+        ("stays", True, False),
+    ]
+
+
 def test_a_stored_code_list_is_read_as_whole_editions(spark, warehouse, tmp_path):
     first, second = EXTRACT_DAYS[:2]
     editions = [(first, "1", "Active"), (first, "2", "Active"), (second, "1", "Active"), (second, "2", "Retired")]

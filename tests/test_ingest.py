@@ -8,16 +8,18 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_extracts import millis, write_extracts
-from tests.support import claims_csv, control_csv, rows_of, write_files
+from tests.support import claims_csv, control_csv, embedded_database, rows_of, write_files
 from wardledger.functions.dates import run_time_on
 from wardledger.ingest.archive import archive_superseded
 from wardledger.ingest.bronze import bronze_report, bronze_rows, load_bronze
+from wardledger.ingest.control import LoadOrder
 from wardledger.ingest.csv_feeds import load_claims, load_code_list
-from wardledger.ingest.hospital import ingest_hospital, raise_for_failures
+from wardledger.ingest.hospital import ingest_hospital, land_tables, raise_for_failures
 from wardledger.ingest.journal import audit_table, event_table
 from wardledger.ingest.text_watermark import extract_changed_days
 from wardledger.model import HOSPITAL_B, PATIENTS
 from wardledger.operators.frames import small_frame
+from wardledger.sources.database import Database
 from wardledger.sources.extracts import Extracts, HospitalExtracts
 from wardledger.sources.landing import LandingZone
 
@@ -87,6 +89,20 @@ def test_the_next_run_starts_at_the_audited_time_and_archives_the_earlier_file(s
     assert spark.read.text(warehouse.path("landing/hospital-b/archive/patients/2026/01/02", earlier)).count() == 2
 
 
+def test_a_change_later_on_the_day_of_a_run_lands_with_the_next_run_and_only_then(spark, warehouse):
+    url, order = embedded_database(spark), LoadOrder("patients", "incremental", "modified_day")
+
+    def landed(run_day, *changes):
+        rows = [(name, day and date(2026, 1, day)) for name, day in changes]
+        small_frame(spark, rows, "ID string, ModifiedDay date").write.jdbc(url, "patients", "append")
+        land_tables(warehouse, HOSPITAL_B, Database(spark, {"url": url}), [order], run_time_on(date(2026, 1, run_day)))
+        return [name for (name,) in rows_of(LandingZone(warehouse).lines().selectExpr("json_tuple(line_text, 'ID')"))]
+
+    assert landed(2, ("before the run", 2), ("postdated", 9), ("undated", None)) == ["before the run", "postdated"]
+    assert landed(3, ("after the run", 2)) == ["after the run"]
+    assert landed(4) == []
+
+
 def test_a_text_watermark_ignores_unreadable_days_and_follows_the_data(spark, warehouse):
     texts = ["2025-12-01", " 2025-12-05 ", "2025-12-09", "0000-00-00", "2025-13-01", "31/12/2025", None]
 
@@ -128,7 +144,7 @@ def test_the_archive_takes_all_but_the_newest_day_of_each_table(warehouse):
 def test_bronze_mirrors_the_live_files_and_quarantines_bad_lines(warehouse):
     damaged = "landing/hospital-b/patients/a copy+1.json"
     files = {
-        "landing/hospital-a/patients/one.json": '{"PatientID": "P1", "FirstName": "Al", "ModifiedDate": 5}\n' * 2,
+        "landing/hospital-a/patients/_02012026.json": '{"PatientID": "P1", "FirstName": "Al", "ModifiedDate": 5}\n' * 2,
         damaged: '{"ID": "P1", "F_Name": "Bo"}\n\n{"ID": "P2", "DOB": "unknown"}\n',
         "landing/hospital-b/patients/deeper/two.json": '{"ID": "not live"}\n',
     }
@@ -148,8 +164,8 @@ def test_bronze_mirrors_the_live_files_and_quarantines_bad_lines(warehouse):
 
 def test_claims_take_their_hospital_from_the_file_name_and_lose_repeats(warehouse, tmp_path):
     folder = tmp_path / "hospital1 is not in the file names"
-    claim = {"claim_id": "C1", "claim_status": ' "Approved",\nsays the fax '}
-    names = ["hospital1.csv", "hospital1_resend.csv", "hospital2.csv", "other.csv"]
+    claim = {"claim_id": "C1", "claim_status": ' "Approved",\r\nsays the fax '}
+    names = ["hospital1.csv", "hospital1_resend.csv", "_hospital2.csv", "other.csv"]
     write_files(folder, dict.fromkeys(names, claims_csv(claim, claim)))
     write_files(folder, {"hospital2.csv.tmp": claims_csv({"claim_id": "unfinished"})})
     load_claims(warehouse, str(folder))

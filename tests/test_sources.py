@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_extracts import DAY, ODD_TEXTS
-from tests.support import busiest_task_share, embedded_database, physical_plan, rows_of, settings, write_files
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    busiest_task_share,
+    embedded_database,
+    physical_plan,
+    rows_of,
+    settings,
+    write_files,
+)
+from wardledger.functions.dates import EPOCH
+from wardledger.ingest.schema_drift import infer_fields
 from wardledger.model import HOSPITAL_A, TRANSACTIONS
 from wardledger.operators.frames import small_frame
-from wardledger.sources import csv_files
-from wardledger.sources.csv_files import read_csv_files, write_csv
+from wardledger.sources.csv_files import csv_paths, read_csv_files, write_csv
 from wardledger.sources.database import Database
 from wardledger.sources.json_lines import parse_lines, write_json_lines
 from wardledger.sources.watermark import Watermark
@@ -25,11 +37,15 @@ GOOD_LINES = {
     '{"NPI": 1e3, "Amount": null, "deptid": "wrong case"}': (None, 1000, None),
     '{"DeptID": {"a":1}}': ('{"a":1}', None, None),
     '{"NPI": "given twice", "NPI": 2}': (None, 2, None),
+    '{"NPI": 5, "New": {"a": 1, "a": 2}}': (None, 5, None),
     "{}": (None, None, None),
 }
 BAD_LINES = [
     '{"NPI": "12"}',
     '{"NPI": 12.5}',
+    '{"NPI": 1e-30}',
+    '{"NPI": 12.0000000000000000001}',
+    '{"NPI": 1e19}',
     '{"NPI": 9223372036854775808}',
     '{"Amount": true}',
     '{"Amount": NaN}',
@@ -45,6 +61,10 @@ BAD_LINES = [
 ]
 
 
+def read_folder(spark, folder):
+    return read_csv_files(spark, csv_paths(spark, str(folder)), [])
+
+
 def test_json_lines_are_good_bad_or_blank(spark):
     lines = small_frame(spark, [(line,) for line in [*GOOD_LINES, *BAD_LINES, "", " \t"]], "line_text string")
     parsed = parse_lines(lines, TYPES).collect()
@@ -52,6 +72,13 @@ def test_json_lines_are_good_bad_or_blank(spark):
     assert [row.line_text for row in parsed if not row.is_good] == BAD_LINES
 
 
+def test_inference_counts_a_line_whose_nested_object_repeats_a_key(spark):
+    line = r'{"Code": 5, "X": {"a": 1, "a": 2}, "Text": "\"5", "Big": 9223372036854775808, "Exp": 1e3, "None": null}'
+    lines = small_frame(spark, [("landing/hospital-a/patients/x.json", line)], "file_path string, line_text string")
+    kinds = {"Code": "bigint", "X": "struct", "Text": "string", "Big": "double", "Exp": "double", "None": "string"}
+    assert dict(rows_of(infer_fields(lines), "field_name", "inferred_type")) == kinds
+
+
 def test_json_lines_round_trip(spark, tmp_path):
     numbers = [(None, None), (-(2**63), 0.1), (2**63 - 1, 1e300), (0, float("-inf"))]
     records = [(text, *pair) for text in [*ODD_TEXTS, "", None] for pair in numbers]
@@ -68,28 +95,46 @@ def test_json_lines_keep_nulls_and_hold_times_as_epoch_milliseconds(spark, tmp_p
 
 
 def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
-    texts = [*ODD_TEXTS, "", None]
+    texts = [*ODD_TEXTS, "lone\rcr", "cr at the end\r", '"', " ", "", None]
     rows = small_frame(spark, [(a, b) for a in texts for b in texts], "a string, b string")
     write_csv(rows, f"{tmp_path}/rows.csv")
     expected = rows.select(*[F.nullif(name, F.lit("")) for name in rows.columns])
-    assert rows_of(read_csv_files(spark, [str(tmp_path)], []), "a", "b") == rows_of(expected)
-
-
-def test_large_csv_files_are_divided_unless_their_values_span_lines(spark, tmp_path, monkeypatch):
-    one_line_rows = "".join(f'{number}," a ""quote"", a comma"\r\n{number},""\r\n' for number in range(2000))
-    write_files(tmp_path, {"plain.csv": f"a,b\r\n{one_line_rows}", "spanning.csv": "a,b\n" + '1,"two\nlines"\n' * 500})
-    undivided = read_csv_files(spark, [str(tmp_path)], [])
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 4000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        divided = read_csv_files(spark, [str(tmp_path)], [])
-        assert rows_of(divided) == rows_of(undivided)
-        assert busiest_task_share(divided) < 0.2 < busiest_task_share(undivided)
+    assert rows_of(read_folder(spark, tmp_path), "a", "b") == rows_of(expected)
+
+
+@pytest.mark.parametrize("block_bytes", ["9", "1m"])
+def test_a_csv_file_gives_the_same_rows_at_any_size_and_under_any_name(spark, tmp_path, block_bytes):
+    files = {
+        "quoted crlf.csv": ('a,b\r\n1,"x\r\n\r\ny"\r\n"\n","""\r"\r\n', [("1", "x\r\n\r\ny"), ("\n", '"\r')]),
+        "mixed [ends].csv": ("\ufeffa,b\n1,x\r\n2,y\r3,z", [("1", "x"), ("2", "y"), ("3", "z")]),
+        "blank lines.csv": ("a,b\n   \n\n , \nshort\n", [(" ", " "), ("short", None)]),
+        "titles as data.csv": ('"a","b"\na,b\n', [("a", "b")]),
+        "_under score+%.csv": ('a,b\n5" pipe,size 5"\n', [('5" pipe', 'size 5"')]),
+        ".dot.csv": ('a,b\n1,"two\nlines"\n', [("1", "two\nlines")]),
+        "empty.csv": ("", []),
+    }
+    write_files(tmp_path, {name: text for name, (text, _) in files.items()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = rows_of(read_folder(spark, tmp_path), "file_path", "a", "b")
+    assert rows == sorted((f"file:{tmp_path}/{name}", *row) for name, (_, own) in files.items() for row in own)
+
+
+def test_a_file_whose_values_span_lines_is_divided_and_read_as_python_reads_it(spark, tmp_path):
+    chance, text = random.Random(1), io.StringIO()
+    values = ["".join(chance.choices('x,"\n\r', k=chance.choice([1, 2, 3, 9] * 30 + [2000]))) for _ in range(1200)]
+    records = list(zip(values[::2], values[1::2], strict=True))
+    csv.writer(text).writerows([("a", "b"), *records])
+    write_files(tmp_path, {"large.csv": text.getvalue()})
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.files.maxPartitionBytes": "900"}):
+        rows = read_folder(spark, tmp_path)
+        assert rows_of(rows, "a", "b") == sorted(records)
+        assert busiest_task_share(rows) < 0.35
 
 
 def test_a_csv_file_with_other_columns_fails_the_read(spark, tmp_path):
     write_files(tmp_path, {"one.csv": "a,b\n1,2\n", "two.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv_files(spark, [str(tmp_path)], []).collect()
+        read_folder(spark, tmp_path).collect()
 
 
 @pytest.fixture(scope="module")
@@ -107,11 +152,22 @@ def database(spark):
 
 
 @pytest.mark.parametrize("column", ["as_millis", "as_date", "as_time", "as_text"])
-def test_a_database_gives_exactly_the_rows_after_the_watermark(database, column):
+def test_a_database_gives_the_rows_after_the_watermark_and_its_day_again_if_it_knows_only_days(database, column):
+    first = 2 if column in ("as_date", "as_text") else 3
     rows = database.read(TRANSACTIONS, Watermark(column, datetime(1970, 1, 3, tzinfo=timezone.utc)))
-    assert rows_of(rows, "Id") == sorted([(number,) for number in range(3, 10)] * 2)
+    assert rows_of(rows, "Id") == sorted([(number,) for number in range(first, 10)] * 2)
     assert rows.rdd.getNumPartitions() == 3
-    assert ("WHERE TRIM(" if column == "as_text" else "*GreaterThan(") in physical_plan(rows)
+    assert "FROM transactions WHERE" in physical_plan(rows)
+
+
+@pytest.mark.parametrize("watermark, bound", [(None, "1900-01-01"), (Watermark("day", EPOCH), "1970-01-01")])
+def test_the_bounds_of_a_date_column_are_computed_without_zero_dates(spark, monkeypatch, watermark, bound):
+    table = 'CREATE TABLE transactions ("Day" DATE)'
+    url, statements, load = embedded_database(spark, table), [], Database._load
+    monkeypatch.setattr(Database, "_load", lambda own, sql, *rest: statements.append(sql) or load(own, sql, *rest))
+    Database(spark, {"url": url}).read(TRANSACTIONS, watermark)
+    (bounds_query,) = [statement for statement in statements if "MIN(" in statement]
+    assert f"""FROM transactions WHERE "Day" >= '{bound}')""" in bounds_query
 
 
 def test_a_whole_table_is_divided_without_losing_or_doubling_rows(database):

@@ -8,12 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from wardledger.operators import membership
+from tests.support import rows_of, settings
 from wardledger.operators.frames import small_frame
 from wardledger.storage import scratch
 from wardledger.storage import table as table_module
+from wardledger.storage.partitioning import ID_RANGES, IDS_PER_PARTITION_SETTING, by_id_range
 from wardledger.storage.table import Mark
+from wardledger.streaming.job import without
 
 SCHEMA = "key string, amount bigint"
 
@@ -53,7 +54,7 @@ def test_a_reader_keeps_the_state_that_it_opened(table, rows):
     table.replace(rows(("b", 2))).create(SCHEMA)
     assert rows_of(opened) == [("a", 1)]
     assert rows_of(table.read()) == [("b", 2)]
-    assert [Path(row.path).name for row in table.superseded_files().collect()] == [Path(*opened.inputFiles()).name]
+    assert table.superseded_folders() == [str(Path(opened.inputFiles()[0].removeprefix("file:")).parent)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
@@ -81,36 +82,52 @@ def test_appending_publishes_only_if_the_block_succeeds(table, rows):
 
 
 def test_a_change_prepared_on_an_outdated_state_is_refused(table, rows):
-    prepared = table.prepare(rows().select("key"), lambda stored: rows(("slow", 1)))
+    prepared = table.prepare([], rows(("slow", 1)))
     table.append(rows(("fast", 2)))
     with pytest.raises(FileExistsError):
         table.publish(prepared)
     assert rows_of(table.read()) == [("fast", 2)]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["shuffled", "broadcast"])
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(table, rows, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(table_module, "FEW_FILES", 1)
-    monkeypatch.setattr(membership, "MAX_BROADCAST_KEYS", broadcast_keys)
-    untouched = set(table.append(rows(("a", 1), ("c", 1))).read().inputFiles())
-    before = set(table.append(rows(("b", 1), ("e", 1))).append(rows((None, 1))).read().inputFiles())
-    table.merge(rows(("b", 10), ("d", 10), (None, 10)), ["key"], add_up)
-    assert rows_of(table.read()) == [(None, 11), ("a", 1), ("b", 11), ("c", 1), ("d", 10), ("e", 1)]
-    assert before & set(table.read().inputFiles()) == untouched
+def test_ids_of_any_form_have_a_range(spark, rows):
+    ranges = {None: 0, "": 0, "T9": 0, "T010": 1, "H1-PROV25-hos_a": 2, "9" * 30: (10**17 - 1) % ID_RANGES}
+    with settings(spark, {IDS_PER_PARTITION_SETTING: "10"}):
+        assert dict(rows(*ranges.items()).selectExpr("key", by_id_range(spark, "key")).collect()) == ranges
 
 
-def test_compaction_keeps_rows_marks_and_large_files(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "SMALL_FILE_BYTES", 2000)
+def test_a_merge_neither_reads_nor_rewrites_other_partitions(warehouse, rows):
+    table = warehouse.table("parted").create(SCHEMA, partition_by="coalesce(left(key, 1), 'none')")
+    table.append(rows(("a1", 1), ("b1", 1), ("b2", 1), (None, 1)))
+    (untouched,) = [Path(file.removeprefix("file:")) for file in table.read(["a"]).inputFiles()]
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"deliberately corrupted, so that reading it would fail")
+    table.merge(rows(("b1", 10), ("c1", 10), (None, 10)), add_up)
+    assert rows_of(table.lookup(rows(("b2", 0)).select("key"))) == [("b2", 1)]
+    untouched.write_bytes(content)
+    assert rows_of(table.read()) == [(None, 11), ("a1", 1), ("b1", 11), ("b2", 1), ("c1", 10)]
+
+
+def test_a_merge_computes_its_changes_once(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+    key = F.udf(lambda number: computed.add(1) or f"k{number}")
+    table = warehouse.table("parted").create(SCHEMA, partition_by="key")
+    table.merge(spark.range(6).select(key("id").alias("key"), F.col("id").alias("amount")), add_up)
+    assert table.read().count() == len(table.partitions()) == computed.value == 6
+
+
+def test_appends_fold_small_folders_and_leave_large_ones(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_FOLDER_BYTES", 2000)
+    monkeypatch.setattr(table_module, "FOLDED_AT", 2)
     (large,) = table.append(rows(*[(f"k{number}", number) for number in range(1000)])).read().inputFiles()
-    before = table.append(rows(("a", 1))).append(rows()).append(rows(("a", 1)), Mark("job", 5)).read()
-    files = table.compact().read().inputFiles()
-    assert len(files) == 2 and large in files
-    assert rows_of(table.read()) == rows_of(before)
-    assert table.has_reached(Mark("job", 5))
+    for number in range(6):
+        table.append(rows(("a", 1)), Mark("job", number))
+    files = table.read().inputFiles()
+    assert len(files) == 3 and large in files
+    assert table.read().count() == 1006 and table.has_reached(Mark("job", 5))
 
 
 def test_without_treats_null_as_equal_to_null(rows):
-    assert rows_of(membership.without(rows((None, 1), (None, None), ("a", 1)), rows((None, 1), ("a", None)))) == [
+    assert rows_of(without(rows((None, 1), (None, None), ("a", 1)), rows((None, 1), ("a", None)))) == [
         (None, None),
         ("a", 1),
     ]
@@ -124,6 +141,20 @@ def test_materialized_rows_lie_in_the_shared_folder_until_the_block_ends(spark,
     assert not warehouse.files.exists(file)
 
 
+def test_an_iteration_keeps_only_its_newest_pass(spark, warehouse):
+    passes = scratch.Passes(spark)
+    first = passes.materialize(spark.range(3).coalesce(1))
+    second = passes.materialize(first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(1,), (2,), (3,)]
+    assert not warehouse.files.exists(*first.inputFiles())
+
+
+def test_a_single_machine_may_use_its_sql_warehouse_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/data/sql"}, sparkContext=context)
+    assert scratch.shared_folder(session) == "file:/data/sql/checkpoints"
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster_session(conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

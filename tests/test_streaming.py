@@ -11,9 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_extracts import arrow_table, awkward_tables, millis
-from tests.support import FaultyWarehouse, assert_same_rows, claims_csv, rows_of, side_by_side, write_files
+from tests.support import FaultyWarehouse, assert_same_rows, claims_csv, rows_of, settings, side_by_side, write_files
 from wardledger.catalog import STREAM_JOBS
-from wardledger.storage.table import Mark
+from wardledger.operators.frames import small_frame
+from wardledger.storage.partitioning import IDS_PER_PARTITION_SETTING
+from wardledger.storage.table import FOLDED_AT, Mark, Table
 from wardledger.storage.warehouse import Warehouse
 
 DATED_TABLES = ("patients_a", "patients_b", "encounters", "billing_transactions", "claims")
@@ -111,6 +113,43 @@ def test_a_job_whose_checkpoint_is_lost_refuses_to_start(warehouse):
         job.drain(warehouse.root)
 
 
+def test_a_running_stream_reads_claims_files_of_any_name_exactly(warehouse, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), STREAM_JOBS["bronze_claims"](warehouse)
+    write_files(inbox, {"hospital1 a+b%.csv": claims_csv() + 'C1,"two\r\nlines"\n  \r\nC2\rC3'})
+    query = job.start(inbox, "1 second")
+    write_files(inbox, {"_hospital2.csv": claims_csv({"claim_id": "C4"})})
+    job.look_again(inbox)
+    query.processAllAvailable()
+    query.stop()
+    assert rows_of(job.result(), "claim_id", "modified_date", "hospital_source") == [
+        ("C1", "two\r\nlines", "Hospital-A"),
+        ("C2", None, "Hospital-A"),
+        ("C3", None, "Hospital-A"),
+        ("C4", None, "Hospital-B"),
+    ]
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, warehouse, monkeypatch):
+    with settings(spark, {IDS_PER_PARTITION_SETTING: "100"}):
+        job = STREAM_JOBS["care_episodes"](warehouse)
+    scanned, read = [], Table.read
+
+    def counting_read(table, partitions=None):
+        rows = read(table, partitions)
+        scanned[-1] += sum(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", counting_read)
+    for number in range(20):
+        visits = [("hos_a", f"P{at}", f"E{at}", day(number)) for at in range(10 * number, 10 * number + 10)]
+        scanned.append(0)
+        schema = "hospital_source string, patient_id string, encounter_id string, day date"
+        job.apply(small_frame(spark, visits, schema).coalesce(1), Mark(job.name, number))
+    assert scanned[10:] == scanned[:10]
+    assert all(len(job.visits.read([name]).inputFiles()) <= FOLDED_AT for name in job.visits.partitions())
+    assert job.result().count() == 200
+
+
 def test_an_older_row_that_comes_late_does_not_replace_a_newer_one(feed):
     feed("latest_transactions", billing_transactions=[{"transaction_id": "T", "extract_date": day(2)}])
     job = feed("latest_transactions", billing_transactions=[{"transaction_id": "T", "amount": 5.0}, {"amount": 7.0}])
@@ -180,11 +219,11 @@ def test_a_late_visit_joins_the_episodes_that_it_connects(feed):
 
 
 def test_landed_transactions_keep_their_file_and_bad_lines_are_set_aside(warehouse):
-    path = "landing/hospital-b/transactions/transactions_02012026.json"
-    write_files(warehouse.root, {path: '{"TransactionID": "T", "ProcedureCode": 12.0}\n\n{"Amount": "N/A"}\n'})
+    path = "landing/hospital-b/transactions/_02012026.json"
+    write_files(warehouse.root, {path: '{"TransactionID": "T", "ProcedureCode": 12.0}\n\n{"PaidDate": 1e-30}\n'})
     job = STREAM_JOBS["bronze_transactions"](warehouse)
     job.drain(warehouse.root)
     assert rows_of(job.result(), "hospital_source", "file_path", "file_date", "procedure_code") == [
         ("hos_b", path, date(2026, 1, 2), 12)
     ]
-    assert rows_of(job.bad_lines.read()) == [(path, '{"Amount": "N/A"}')]
+    assert rows_of(job.bad_lines.read()) == [(path, '{"PaidDate": 1e-30}')]

@@ -19,7 +19,6 @@ from wardledger.ingest.control import newest_outcomes
 from wardledger.ingest.hospital import ingest_hospital, raise_for_failures
 from wardledger.ingest.journal import audit_table
 from wardledger.model import HOSPITALS
-from wardledger.operators.frames import union_all
 from wardledger.plans.daily_run import run_daily, table_report
 from wardledger.plans.intake import ExtractIntake, Intake, SourceIntake
 from wardledger.session import build_session
@@ -124,18 +123,14 @@ def sql(options: Namespace) -> None:
 def stream(options: Namespace) -> None:
     """Keep a table up to date from the files that arrive in a folder."""
     job = STREAM_JOBS[options.job](Warehouse(build_session(), options.root))
-    job.start(options.inbox, options.every, maxBytesPerTrigger=options.batch_gb * 2**30).awaitTermination()
-
-
-def compact(options: Namespace) -> None:
-    """Gather each table's small files into larger ones. Run it while no other job writes to the warehouse."""
-    for table in _existing_warehouse(options).all_tables():
-        table.compact()
+    job.run(options.inbox, options.every, maxBytesPerTrigger=options.batch_gb * 2**30)
 
 
 def superseded(options: Namespace) -> None:
-    """List the data files that no table uses any more, for a retention job."""
-    _deliver(union_all(table.superseded_files() for table in _existing_warehouse(options).all_tables()), options)
+    """List the data folders that no table uses any more, for a retention job."""
+    for table in _existing_warehouse(options).all_tables():
+        for folder in table.superseded_folders():
+            print(folder)
 
 
 def list_queries(options: Namespace) -> None:
@@ -163,8 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     add("restate", restate, "table", "--root", "--as-of", "--only", "--skip-quarantined", "--legacy", "--output")
     add("sql", sql, "statement", "--root", "--output")
     add("stream", stream, "job", "--root", "--inbox", "--every", "--batch-gb")
-    add("compact", compact, "--root")
-    add("superseded", superseded, "--root", "--output")
+    add("superseded", superseded, "--root")
     add("list", list_queries)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

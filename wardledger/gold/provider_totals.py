@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import named
-from wardledger.functions.money import as_doubles, money, total
+from wardledger.functions.money import MONEY_TOTAL, as_doubles, money, total
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TRANSACTIONS
 from wardledger.operators.frames import union_all
 from wardledger.operators.live_totals import LiveTotals
@@ -22,7 +22,7 @@ _GROUP = [HOSPITAL, "provider_id"]
 _COLUMNS = ["provider_id", "amount", "paid_amount"]
 _SCHEMA = (
     "hospital_source string, provider_id string, transaction_count bigint, "
-    "billed decimal(28,2), paid decimal(28,2)"
+    f"billed {MONEY_TOTAL}, paid {MONEY_TOTAL}"
 )
 
 

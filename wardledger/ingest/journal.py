@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -22,6 +23,9 @@ EVENT_SCHEMA = "event_time string, event_type string, event_message string, even
 
 _logger = logging.getLogger(__name__)
 
+# Jobs that run side by side share the audit table, which has one writer at a time.
+_auditing = threading.Lock()
+
 
 class AuditRow(NamedTuple):
     """The outcome of loading one table."""
@@ -43,7 +47,8 @@ def event_table(warehouse: Warehouse) -> Table:
 
 
 def append_audit_rows(warehouse: Warehouse, rows: Sequence[AuditRow], mark: Mark | None = None) -> None:
-    audit_table(warehouse).append(small_frame(warehouse.spark, rows, AUDIT_SCHEMA).coalesce(1), mark)
+    with _auditing:
+        audit_table(warehouse).append(small_frame(warehouse.spark, rows, AUDIT_SCHEMA).coalesce(1), mark)
 
 
 class RunLog:

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from wardledger.ingest.bronze import FEEDS, bronze_name
 from wardledger.operators.frames import small_frame
-from wardledger.sources.delivered_files import FILE_PATH
+from wardledger.sources.delivered_files import FILE_PATH, LINE_TEXT
 from wardledger.sources.fields import field_name
-from wardledger.sources.json_lines import LINE_TEXT, RECORD, with_record
+from wardledger.sources.json_lines import RECORD, with_record
 from wardledger.sources.landing import is_live, live_folder
 
+# Values are parsed as their JSON text, which loses a string's quotes. A mark inside them tells "12" from 12.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_STRING_MARK = "s"
+
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Count and type every top-level field of every bronze table, from all lines and not from a sample."""
@@ -19,11 +23,12 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         *[F.lit(text) for h, entity in FEEDS for text in (live_folder(h, entity.name), bronze_name(h, entity))]
     )
     table = F.try_element_at(table_of_folder, F.substring_index(FILE_PATH, "/", 3))
-    bronze_lines = lines.where(is_live() & table.isNotNull()).select(table.alias("bronze_table"), LINE_TEXT)
+    marked = F.regexp_replace(LINE_TEXT, _JSON_STRING, f'"{_STRING_MARK}$1"').alias(LINE_TEXT)
+    bronze_lines = lines.where(is_live() & table.isNotNull()).select(table.alias("bronze_table"), marked)
     kinds = (
-        with_record(bronze_lines, "map<string,variant>")
+        with_record(bronze_lines, "map<string,string>")
         .select("bronze_table", F.inline(_last_entry_per_key(F.col(RECORD))))
-        .groupBy("bronze_table", F.col("key").alias("field_name"), _kind(F.col("value")).alias("kind"))
+        .groupBy("bronze_table", F.substr("key", F.lit(2)).alias("field_name"), _kind(F.col("value")).alias("kind"))
         .count()
     )
     kind = F.col("kind")
@@ -60,16 +65,11 @@ def _last_entry_per_key(record: Column) -> Column:
 
 def _kind(value: Column) -> Column:
     """The column type that one JSON value calls for; null for JSON null."""
-    # The start of a variant's type name, and the column type for it.
-    column_types = {
-        "BIGINT": "bigint",
-        "DECIMAL": "double",
-        "DOUBLE": "double",
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "OBJECT": "struct",
-        "ARRAY": "array",
-    }
-    lookup = F.create_map(*[F.lit(text) for pair in column_types.items() for text in pair])
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.try_element_at(lookup, type_name)
+    return (
+        F.when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(~value.contains(".") & value.try_cast("bigint").isNotNull(), "bigint")
+        .when(value.isNotNull(), "double")
+    )

@@ -234,7 +234,8 @@ CPT_CODES = Entity(
 # Lists are delivered whole and undated; the other entities arrive as dated extracts.
 LIST_ENTITIES = (DEPARTMENTS, PROVIDERS)
 DATABASE_ENTITIES = (*LIST_ENTITIES, PATIENTS, ENCOUNTERS, TRANSACTIONS)
-ENTITIES = (*DATABASE_ENTITIES, CLAIMS, CPT_CODES)
+CSV_ENTITIES = (CLAIMS, CPT_CODES)
+ENTITIES = (*DATABASE_ENTITIES, *CSV_ENTITIES)
 
 
 def ddl(types: Mapping[str, str]) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from wardledger.functions.columns import named
 from wardledger.functions.money import total
 from wardledger.operators.versions import greatest_per_key
+from wardledger.storage.partitioning import by_id_range
 from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark, Table
 
@@ -21,14 +22,15 @@ def add_to_totals(totals: Table, amounts: DataFrame, group: Sequence[str], mark:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group).agg(*sums)
 
-    totals.merge(add_up(amounts), group, add_up, mark)
+    totals.merge(add_up(amounts), add_up, mark)
 
 
 @dataclass(frozen=True)
 class LiveTotals:
     """`totals` holds the sums of `measures` per `group`; `latest` holds the rows that went into them.
 
-    A record's latest row is its greatest by the columns `order`, so changes may arrive in any order.
+    A record's latest row is its greatest by the columns `order`, so changes may arrive in any order. The last
+    column of `key` is the id.
     """
 
     latest: Table
@@ -47,11 +49,14 @@ class LiveTotals:
         if self.latest.has_reached(mark):
             return
         with materialized(rows) as changes:
-            before = self.latest.create(changes.schema).lookup(changes.select(*self.key))
+            self.latest.create(changes.schema, by_id_range(rows.sparkSession, self.key[-1]))
+            touched = self.latest.partitions_of(changes)
+            stored = self.latest.read(touched)
+            before = stored.join(changes, list(self.key), "left_semi")
             after = self._newest(before.unionByName(changes))
             corrections = self._contributions(after, 1).unionByName(self._contributions(before, -1))
             add_to_totals(self.totals, corrections, self.group, mark)
-            self.latest.merge(changes, self.key, self._newest, mark)
+            self.latest.publish(self.latest.prepare(touched, self._newest(stored.unionByName(changes)), mark))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, self.order)

@@ -9,7 +9,7 @@ from wardledger.model import ENTITIES
 from wardledger.plans.daily_run import run_daily, table_report
 from wardledger.plans.intake import ExtractIntake
 from wardledger.silver.conform import HISTORIES
-from wardledger.silver.load import silver_table
+from wardledger.silver.tables import silver_table
 from wardledger.sources.extracts import Extracts, extract_dates
 from wardledger.sources.watermark import BEGINNING
 from wardledger.storage.warehouse import Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.model import CLAIMS, CPT_CODES, DATABASE_ENTITIES, ENCOUNTERS, ENTITIES, PATIENTS, TRANSACTIONS
 from wardledger.operators.frames import union_all
-from wardledger.quality import billing, feeds, integrity, loads
+from wardledger.quality import billing, feeds, integrity, loads, repair
 from wardledger.session import concurrently
 from wardledger.silver.stored_feeds import open_feeds
 from wardledger.storage.warehouse import Warehouse
@@ -18,6 +18,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(feeds.quarantine_causes(delivered.rows(entity), entity) for entity in ENTITIES)
 
 
+def quarantined_charge_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fill the missing references of quarantined charges from their claims and visits, and release the complete."""
+    delivered = open_feeds(spark, data_dir).by_entity(TRANSACTIONS, CLAIMS, ENCOUNTERS)
+    repairs = repair.store_repairs(Warehouse(spark, root), repair.repair_charges(*delivered.values()))
+    return repairs.select(*TRANSACTIONS.key, *repair.REFERENCES, "repaired_columns", "missing_columns", "is_released")
+
+
 def late_rows_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that a high-water mark would miss, and old versions that came after newer ones."""
     delivered = open_feeds(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from wardledger.ingest.bronze import bronze_rows, load_bronze_table
 from wardledger.model import EXTRACT_DATE, HOSPITAL, HOSPITALS, Entity
-from wardledger.operators.history import IS_CURRENT, run_winners
+from wardledger.operators.history import run_winners
 from wardledger.session import concurrently
 from wardledger.silver.conform import HISTORIES, IS_QUARANTINED
-from wardledger.silver.load import merge_history, silver_table
+from wardledger.silver.load import merge_history
+from wardledger.silver.tables import current_versions, silver_table
 from wardledger.storage.warehouse import Warehouse
 
 
@@ -23,12 +24,12 @@ def merge_landed(warehouse: Warehouse, entity: Entity, run_date: date) -> DataFr
     """
     concurrently(warehouse.spark, lambda hospital: load_bronze_table(warehouse, hospital, entity), HOSPITALS)
     landed = bronze_rows(warehouse, entity).withColumn(EXTRACT_DATE, F.lit(run_date))
-    before = silver_table(warehouse, entity).read()
+    before = current_versions(silver_table(warehouse, entity))
     merge_history(warehouse, entity, landed, run_date)
 
     history = HISTORIES[entity]
     state = F.struct(*history.tracked)
-    stored = before.where(IS_CURRENT).select(history.key, state.alias("stored"))
+    stored = before.select(history.key, state.alias("stored"))
     action = F.when(F.isnull("stored"), "new").when(F.col("stored") == state, "unchanged").otherwise("changed")
     return (
         run_winners(history.conform(landed), history.key)

@@ -6,32 +6,17 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardledger.model import Entity
-from wardledger.operators.history import IMMEDIATE, IS_CURRENT, MergePolicy, chain_versions, open_versions, run_winners
+from wardledger.operators.history import IMMEDIATE, MergePolicy, chain_versions, open_versions, run_winners
 from wardledger.session import concurrently
-from wardledger.silver.conform import HISTORIES, LIST_SCHEMAS, conform_list
-from wardledger.sources.extracts import extract_dates, extracts_between
-from wardledger.storage.table import Mark, Snapshot, Table
+from wardledger.silver.conform import HISTORIES, conform_list
+from wardledger.silver.late_extracts import take_in_late_rows
+from wardledger.silver.tables import MERGE_JOB, merge_mark, partitions_of_keys, silver_table
+from wardledger.sources.extracts import extracts_between
+from wardledger.storage.table import Snapshot, Table
 from wardledger.storage.warehouse import Warehouse
 
-MERGE_JOB = "history merge"
-
-
-def silver_name(entity: Entity) -> str:
-    return f"silver_{entity.name}"
-
-
-def silver_table(warehouse: Warehouse, entity: Entity) -> Table:
-    """The entity's silver table, created with its declared schema if it is absent."""
-    schema = HISTORIES[entity].schema if entity in HISTORIES else LIST_SCHEMAS[entity]
-    return warehouse.table(silver_name(entity)).create(schema)
-
-
-def merge_mark(run_date: date) -> Mark:
-    return Mark.of_day(MERGE_JOB, run_date)
-
 
 def refresh_list(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Table:
     """Replace the silver departments or providers by the delivered list."""
@@ -41,26 +26,17 @@ def refresh_list(warehouse: Warehouse, entity: Entity, rows: DataFrame) -> Table
 def prepare_merge(
     table: Table, entity: Entity, rows: DataFrame, through: date, policy: MergePolicy = IMMEDIATE
 ) -> Snapshot:
-    """Write, without publishing, the merge of all extracts up to `through` that `table` hasn't seen.
+    """Write, without publishing, the merge of the extracts after the table's last day and up to `through`.
 
-    Each extract date is one run. Expired and keyless versions are never read again, and of the current
-    ones only the files holding a delivered key are rewritten.
+    Each extract date is one run. Only the partitions with the current versions of delivered keys are read and
+    rewritten. Rows for earlier days are the business of `take_in_late_rows`.
     """
     history = HISTORIES[entity]
     conformed = history.conform(extracts_between(rows, table.last_day(MERGE_JOB), through))
-    winners = open_versions(run_winners(conformed, history.key, policy))
-
-    def rewrite(current: DataFrame) -> DataFrame:
-        candidates = current.unionByName(winners).repartitionByRange(history.key)
-        versions = chain_versions(candidates, history.key, history.tracked, policy)
-        return versions.unionByName(open_versions(history.keyless(conformed)))
-
-    return table.prepare(
-        conformed.select(history.key),
-        rewrite,
-        merge_mark(through),
-        settled=~F.col(IS_CURRENT) | F.isnull(history.key),
-    )
+    touched = partitions_of_keys(table, conformed, history.key)
+    candidates = table.read(touched).unionByName(open_versions(run_winners(conformed, history.key, policy)))
+    versions = chain_versions(candidates, history.key, history.tracked, policy)
+    return table.prepare(touched, versions.unionByName(open_versions(history.keyless(conformed))), merge_mark(through))
 
 
 def merge_history(
@@ -74,13 +50,13 @@ def merge_history(
 
 
 def load_silver(warehouse: Warehouse, delivered: Mapping[Entity, DataFrame]) -> Warehouse:
-    """Bring the silver tables of the given entities up to date with everything that was delivered."""
+    """Bring the silver tables of the given entities up to date with everything that was delivered, late or not."""
 
     def load(entity: Entity) -> None:
         rows = delivered[entity]
         if entity not in HISTORIES:
             refresh_list(warehouse, entity, rows)
-        elif days := extract_dates(rows):
+        elif days := take_in_late_rows(warehouse, entity, rows):
             merge_history(warehouse, entity, rows, days[-1])
 
     concurrently(warehouse.spark, load, delivered)

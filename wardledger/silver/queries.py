@@ -21,7 +21,10 @@ from wardledger.operators.frames import union_all
 from wardledger.operators.history import DEFERRED, IMMEDIATE, MergePolicy
 from wardledger.session import concurrently
 from wardledger.silver import changes
-from wardledger.silver.load import merge_history, refresh_list, silver_table
+from wardledger.silver.deletions import history_with_deletions, merge_with_deletions
+from wardledger.silver.late_extracts import take_in_late_rows
+from wardledger.silver.load import merge_history, refresh_list
+from wardledger.silver.tables import silver_table
 from wardledger.sources.extracts import Extracts, extract_dates
 from wardledger.storage.warehouse import Warehouse
 
@@ -68,6 +71,15 @@ def silver_encounters_deferred_merge(spark: SparkSession, data_dir: str, root: s
     return _history(spark, data_dir, root, ENCOUNTERS, DEFERRED)
 
 
+def silver_record_deletions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Visit history in which a visit expires as deleted when its hospital's full extract no longer holds it."""
+    warehouse, extracts = Warehouse(spark, root), Extracts(spark, data_dir)
+    delivered = extracts.rows(ENCOUNTERS), extracts.table("encounter_full_extracts")
+    for through in extract_dates(*delivered)[-2:]:
+        merge_with_deletions(warehouse, ENCOUNTERS, *delivered, through)
+    return history_with_deletions(warehouse, ENCOUNTERS).read()
+
+
 def deferred_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that a warehouse built with the deferred merge has lost or holds in an outdated state."""
     delivered = Extracts(spark, data_dir).by_entity(PATIENTS, ENCOUNTERS, TRANSACTIONS, CLAIMS)
@@ -113,6 +125,6 @@ def _history(
     """Catch up on all extracts but the newest in one merge, then merge the newest as a daily run would."""
     warehouse = Warehouse(spark, root)
     rows = Extracts(spark, data_dir).rows(entity)
-    for through in extract_dates(rows)[-2:]:
+    for through in take_in_late_rows(warehouse, entity, rows, policy)[-2:]:
         merge_history(warehouse, entity, rows, through, policy)
     return silver_table(warehouse, entity).read()

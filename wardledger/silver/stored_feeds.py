@@ -10,7 +10,7 @@ from wardledger.functions.text import hospital_of_label
 from wardledger.model import CLAIMS, CPT_CODES, EXTRACT_DATE, HOSPITAL, Entity
 from wardledger.operators.history import EXPIRED, INSERTED
 from wardledger.silver.conform import HISTORIES
-from wardledger.silver.load import silver_name
+from wardledger.silver.tables import silver_name
 from wardledger.sources.extracts import Extracts, extract_dates
 from wardledger.storage.warehouse import Warehouse
 

@@ -6,18 +6,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.model import Entity, Hospital
 from wardledger.sources.fields import find_name
-from wardledger.sources.watermark import Watermark
+from wardledger.sources.watermark import BEGINNING, INSTANT_TYPES, Watermark
 
 SETTINGS_PREFIX = "spark.wardledger.database"
 DEFAULT_CONNECTIONS = 8
 
 _BACKTICK_DIALECTS = ("jdbc:mysql:", "jdbc:mariadb:")
-_DIVISIBLE_TYPES = ("int", "bigint", "date", "timestamp", "timestamp_ntz")
+_TIME_TYPES = ("date", *INSTANT_TYPES)
+_DIVISIBLE_TYPES = ("int", "bigint", *_TIME_TYPES)
 
 
 @dataclass(frozen=True)
@@ -39,30 +39,30 @@ class Database:
         return cls(spark, options)
 
     def read(self, entity: Entity, watermark: Watermark | None = None) -> DataFrame:
-        """A whole table, or its rows past `watermark`. Older rows never leave the database.
+        """A whole table, or its rows past `watermark`. Older rows and zero dates never leave the database.
 
         Several connections share the work, each with a span of the watermark column, or else of the table's first
         column of whole numbers or times. Only a table that has neither is read over one connection.
         """
-        types = dict(self._load(entity.name).dtypes)
-        source, start = entity.name, F.lit(None)
+        table = self._load(entity.name)
+        types, source = dict(table.dtypes), entity.name
         divider = next((name for name, kind in types.items() if kind in _DIVISIBLE_TYPES), None)
         if watermark:
             column = find_name(watermark.column, types)
-            if types[column] == "string":
-                # Days sort as their text does. Unreadable text that also sorts later is dropped by Spark.
-                text = f"TRIM(CAST({self._quoted(column)} AS CHAR(254)))"
-                source = f"(SELECT * FROM {source} WHERE {text} > '{watermark.day}') changed"
-            else:
-                divider, start = column, watermark.literal(types[column])
-        rows = self._load(source, self._spans(source, divider, start) if divider else None)
+            source = self._past(watermark, source, column, watermark.column_type(table))
+            divider = column if types[column] in _DIVISIBLE_TYPES else divider
+        rows = self._load(source, self._spans(source, divider, types[divider]) if divider else None)
         return watermark.new_rows(rows) if watermark else rows
 
-    def _spans(self, source: str, column: str, start: Column) -> list[str] | None:
-        """Conditions that divide the values from `start` on evenly. Every row meets exactly one of them."""
+    def _past(self, watermark: Watermark, source: str, column: str, column_type: str) -> str:
+        return f"(SELECT * FROM {source} WHERE {watermark.sql_condition(self._quoted(column), column_type)}) changed"
+
+    def _spans(self, source: str, column: str, column_type: str) -> list[str] | None:
+        """Conditions that divide the column's values evenly. Every row meets exactly one of them."""
         name = self._quoted(column)
-        extremes = self._load(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {source}) extremes")
-        low, high = extremes.toDF("low", "high").select(F.greatest("low", start), "high").first()
+        if column_type in _TIME_TYPES:
+            source = self._past(Watermark(column, BEGINNING), source, column, column_type)
+        low, high = self._load(f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {source}) extremes").first()
         connections = int(self.options.get("numPartitions", DEFAULT_CONNECTIONS))
         if high is None or high <= low or connections == 1:
             return None
@@ -79,4 +79,7 @@ class Database:
 
     def _load(self, source: str, spans: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
+        if options["url"].startswith("jdbc:mysql:"):
+            # Columns other than the watermark may hold zero dates too, which MySQL's driver would reject.
+            options.setdefault("zeroDateTimeBehavior", "CONVERT_TO_NULL")
         return self.spark.read.jdbc(options.pop("url"), source, predicates=spans, properties=options)

@@ -39,6 +39,7 @@ EXTRACT_SCHEMAS = {
     "providers": ddl(PROVIDERS.types | _TAGGED),
     **{hospital.patients_table: ddl(hospital.column_types(PATIENTS) | _DATED) for hospital in HOSPITALS},
     "encounters": ddl(ENCOUNTERS.types | _TAGGED | _DATED),
+    "encounter_full_extracts": ddl(ENCOUNTERS.types | _TAGGED | _DATED),
     "billing_transactions": ddl(TRANSACTIONS.types | _TAGGED | _DATED),
     "claims": ddl(CLAIMS.types | _DATED | {SOURCE_FILE: "string"}),
     "cpt_codes": ddl(CPT_CODES.types | _DATED),

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import epoch_millis, text_date
@@ -14,10 +14,16 @@ from wardledger.sources.fields import find_name
 # The watermark of a table that has never been loaded.
 BEGINNING = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
+DAY_TYPES = ("date", "string")
+INSTANT_TYPES = ("timestamp", "timestamp_ntz")
+
 
 @dataclass(frozen=True)
 class Watermark:
-    """Rows are new if their `column` is strictly after the instant `after`."""
+    """Rows are new if their `column` is strictly after the instant `after`.
+
+    A column of whole days can't tell which rows of that instant's own day came later, so that day counts again.
+    """
 
     column: str
     after: datetime
@@ -26,20 +32,27 @@ class Watermark:
     def day(self) -> date:
         return self.after.astimezone(timezone.utc).date()
 
-    def literal(self, column_type: str) -> Column:
-        """The watermark in the column's own type, so that the source can apply the comparison."""
-        utc = self.after.astimezone(timezone.utc)
-        if column_type == "bigint":
-            return F.lit(epoch_millis(utc))
-        if column_type in ("date", "string"):
-            return F.lit(self.day.isoformat()).cast("date")
-        if column_type in ("timestamp", "timestamp_ntz"):
-            return F.lit(utc.isoformat()).cast(column_type)
-        raise TypeError(f"{self.column} is of type {column_type} and can't serve as a watermark")
+    def column_type(self, rows: DataFrame) -> str:
+        column_type = dict(rows.dtypes)[find_name(self.column, rows.columns)]
+        if column_type not in ("bigint", *DAY_TYPES, *INSTANT_TYPES):
+            raise TypeError(f"{self.column} is of type {column_type} and can't serve as a watermark")
+        return column_type
 
     def new_rows(self, rows: DataFrame) -> DataFrame:
         """The rows past the watermark. Nulls, zero dates and other unreadable text never are."""
-        name = find_name(self.column, rows.columns)
-        column_type = dict(rows.dtypes)[name]
-        value = text_date(name) if column_type == "string" else F.col(name)
-        return rows.where(value > self.literal(column_type))
+        name, column_type = find_name(self.column, rows.columns), self.column_type(rows)
+        if column_type in DAY_TYPES:
+            return rows.where((text_date(name) if column_type == "string" else F.col(name)) >= self.day)
+        utc = self.after.astimezone(timezone.utc)
+        moment = epoch_millis(utc) if column_type == "bigint" else utc.isoformat()
+        return rows.where(F.col(name) > F.lit(moment).cast(column_type))
+
+    def sql_condition(self, quoted_column: str, column_type: str) -> str:
+        """SQL that every new row meets and no zero date does. For instants it allows for any time zone."""
+        if column_type == "bigint":
+            return f"{quoted_column} > {epoch_millis(self.after)}"
+        if column_type in INSTANT_TYPES:
+            return f"{quoted_column} >= '{self.day - timedelta(1)} 00:00:00'"
+        # Days sort as their text does. Unreadable text that also sorts later is dropped by `new_rows`.
+        day = f"TRIM(CAST({quoted_column} AS CHAR(254)))" if column_type == "string" else quoted_column
+        return f"{day} >= '{self.day}'"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A glob that matches only `path`, whatever characters that has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path.rstrip("/"))
+
+
 class Files:
     """The Hadoop file system that holds `location`. Rows never pass through here, only names."""
 
@@ -22,12 +28,23 @@ class Files:
 
     def names(self, folder: str) -> list[str]:
         """Sorted names of the entries of a folder; none if there is no such folder."""
-        if not self._fs.isDirectory(self._path(folder)):
+        if not self.is_folder(folder):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def any_match(self, pattern: str) -> bool:
-        return bool(self._fs.globStatus(self._path(pattern)))
+    def matches(self, pattern: str) -> dict[str, int]:
+        """The full path of everything that matches a glob, with its modification time in epoch milliseconds."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return {status.getPath().toString(): status.getModificationTime() for status in found}
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
+    def uri(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toUri().toString()
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))

@@ -1,8 +1,8 @@
 """Parquet tables whose changes become visible all at once.
 
-Plain Parquet has no MERGE, and overwriting a folder shows readers an empty table for a while. So Spark
-writes every change to a new folder, and a small numbered JSON file then names the paths that make up the
-table. Output of a job that died is never named and so never read. A table has one writer at a time.
+Plain Parquet has no MERGE, and overwriting a folder shows readers an empty table for a while. So Spark writes
+every change to new partition folders, and a small numbered JSON file then points to the folders that make up
+the table. Output of a job that died is never named and so never read. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -10,31 +10,31 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardledger.operators.frames import empty_frame, small_frame
-from wardledger.operators.membership import probably_among
+from wardledger.operators.frames import empty_frame
 from wardledger.storage.files import Files
+from wardledger.storage.scratch import materialized
 
-# A merge rewrites up to this many files outright: finding the affected ones would cost more than it saves.
-FEW_FILES = 16
+# An append first folds a partition's newest folders into one if this many in a row are small.
+FOLDED_AT = 8
+SMALL_FOLDER_BYTES = 64 * 2**20
 
-SMALL_FILE_BYTES = 16 * 2**20
+# Rows for more partitions than this are shuffled together first, or every task would write a file for each.
+FEW_PARTITIONS = 4
 
-# Data files lie at data/<write>/settled=<true|false>/<part>.
-_SETTLED = "settled"
-_FILE_PATH_DEPTH = 4
+_PARTITION, _ONLY_PARTITION = "partition", "all"
 
 
 class Mark(NamedTuple):
-    """How far a job has got: a run date in ISO form, or a micro-batch number.
+    """How far a job has got: a run date in ISO form, or a number.
 
     It is published together with the rows, which is what lets a repeated run change nothing.
     """
@@ -48,17 +48,31 @@ class Mark(NamedTuple):
 
 
 class Snapshot(NamedTuple):
-    """One complete state of a table. Merges may replace rows under `open_paths`, never under `settled_paths`."""
+    """One complete state of a table. The SQL expression `partition_by` names the partition of a row."""
 
     version: int
     schema: dict
-    open_paths: list[str]
-    settled_paths: list[str]
+    partition_by: str | None
+    folders: dict[str, list[str]]
     marks: dict[str, str | int]
 
     @classmethod
-    def empty(cls, version: int, schema: StructType) -> Snapshot:
-        return cls(version, schema.toNullable().jsonValue(), [], [], {})
+    def empty(cls, version: int, schema: StructType, partition_by: str | None = None) -> Snapshot:
+        return cls(version, schema.toNullable().jsonValue(), partition_by, {}, {})
+
+    def folders_of(self, partitions: Iterable[str]) -> list[str]:
+        return [folder for name in partitions for folder in self.folders.get(name, [])]
+
+    def without(self, dropped: Iterable[str]) -> Snapshot:
+        dropped = set(dropped)
+        left = {name: [folder for folder in own if folder not in dropped] for name, own in self.folders.items()}
+        return self._replace(folders={name: own for name, own in left.items() if own})
+
+    def successor(self, added: Iterable[str], *marks: Mark | None) -> Snapshot:
+        folders = {name: list(own) for name, own in self.folders.items()}
+        for folder in added:
+            folders.setdefault(folder.rpartition("=")[2], []).append(folder)
+        return self._replace(version=self.version + 1, folders=folders, marks=self.marks | dict(filter(None, marks)))
 
 
 class Table:
@@ -70,123 +84,120 @@ class Table:
         self.name = path.rsplit("/", 1)[-1]
         self._files = Files(spark, path)
 
-    def create(self, schema: StructType | str) -> Table:
-        """Create the table, empty, unless it exists."""
+    def create(self, schema: StructType | str, partition_by: str | None = None) -> Table:
+        """Create the table, empty, unless it exists. `partition_by` gives letters, digits and dashes, never null."""
         if not self.exists():
-            self.publish(Snapshot.empty(1, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            self.publish(Snapshot.empty(1, struct, partition_by))
         return self
 
     def exists(self) -> bool:
         return self._has_version(1)
 
+    def marks(self) -> dict[str, str | int]:
+        snapshot = self._latest()
+        return snapshot.marks if snapshot else {}
+
     def has_reached(self, mark: Mark | None) -> bool:
-        position = self._position(mark.job) if mark else None
+        position = self.marks().get(mark.job) if mark else None
         return position is not None and position >= mark.position
 
     def last_day(self, job: str) -> date | None:
         """The day of the last mark that a daily `job` published here."""
-        position = self._position(job)
+        position = self.marks().get(job)
         return date.fromisoformat(position) if position else None
 
-    def read(self) -> DataFrame:
-        """The rows as published now. Later changes don't affect the DataFrame."""
+    def record(self, *marks: Mark) -> None:
+        """Publish marks without changing a row."""
+        self.publish(self._latest().successor([], *marks))
+
+    def partitions(self) -> list[str]:
+        return list(self._latest().folders)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` belong in, found without reading the table."""
+        partition_by = self._latest().partition_by
+        if partition_by is None:
+            return [_ONLY_PARTITION]
+        return [name for (name,) in rows.select(F.expr(partition_by).cast("string")).distinct().collect()]
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows as published now, of all partitions or of some. Later changes don't affect the DataFrame."""
         snapshot = self._latest()
         if snapshot is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(snapshot, [*snapshot.open_paths, *snapshot.settled_paths])
+        return self._scan(snapshot, snapshot.folders_of(snapshot.folders if partitions is None else partitions))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The published rows that match a row of `keys`, and very rarely another; see `probably_among`."""
-        stored = self.read()
-        return probably_among(stored, keys) if stored.inputFiles() else stored
+        """The rows that equal a row of `keys` in its columns. Only the partitions of the keys are read."""
+        return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         """Replace all rows."""
         if not self.has_reached(mark):
-            self.publish(self._write(self._base(rows)._replace(open_paths=[], settled_paths=[]), rows, mark))
+            base = self._base(rows)._replace(folders={})
+            self.publish(base.successor(self._write(base, rows), mark))
         return self
 
     def recreate(self, rows: DataFrame) -> Table:
         """Replace all rows, and the schema by theirs."""
-        self.publish(self._write(Snapshot.empty(self._base(rows).version, rows.schema), rows, None))
+        base = Snapshot.empty(self._base(rows).version, rows.schema)
+        self.publish(base.successor(self._write(base, rows)))
         return self
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         if not self.has_reached(mark):
-            self.publish(self._write(self._base(rows), rows, mark))
+            base = self._base(rows)
+            self.publish(self._extended(base, self._write(base, rows), mark))
         return self
 
     @contextmanager
     def appending(self, rows: DataFrame, mark: Mark | None = None) -> Iterator[DataFrame]:
         """Write `rows` and hand them to the block as written. They are published only if the block succeeds."""
         base = self._base(rows)
-        snapshot = self._write(base, rows, mark)
-        yield self._scan(snapshot, snapshot.open_paths[len(base.open_paths) :])
+        written = self._write(base, rows)
+        yield self._scan(base, written)
         if not self.has_reached(mark):
-            self.publish(snapshot)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        mark: Mark | None = None,
-    ) -> Table:
-        """Fold `changes`, already reduced to a few rows per `key`, into the table.
-
-        `combine` gets them together with the stored rows, partitioned by key range. So each file that is left
-        covers a narrow range of keys, and later merges can often skip it.
-        """
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(changes).repartitionByRange(*key))
-
+            self.publish(self._extended(base, written, mark))
+
+    def adopt(self, folder: str, keep_rows: bool, mark: Mark | None = None) -> None:
+        """Take over a folder of Parquet files, if there is one, as further rows or as the only ones."""
+        if self.has_reached(mark):
+            return
+        base, adopted = self._latest(), []
+        if self._files.exists(folder):
+            adopted.append(f"data/{uuid.uuid4().hex}/{_PARTITION}={_ONLY_PARTITION}")
+            self._files.move(folder, f"{self.path}/{adopted[0]}")
+        self.publish(self._extended(base if keep_rows else base._replace(folders={}), adopted, mark))
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], mark: Mark | None = None) -> Table:
+        """Replace the partitions that `changes` belong in by what `combine` makes of their rows and the changes."""
         if not self.has_reached(mark):
-            self.publish(self.create(changes.schema).prepare(changes.select(*key), rewrite, mark))
+            is_read_twice = self.create(changes.schema)._latest().partition_by is not None
+            with materialized(changes) if is_read_twice else nullcontext(changes) as rows:
+                touched = self.partitions_of(rows)
+                self.publish(self.prepare(touched, combine(self.read(touched).unionByName(rows)), mark))
         return self
 
-    def prepare(
-        self,
-        keys: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        mark: Mark | None = None,
-        settled: Column | None = None,
-    ) -> Snapshot:
-        """Write replacements for the files that hold any of `keys`, without publishing them.
-
-        `rewrite` turns all rows of those files into the new ones. Rows for which `settled` holds can never
-        change again; they go to files of their own that no later rewrite opens.
-        """
+    def prepare(self, replaced: Collection[str], rows: DataFrame, mark: Mark | None = None) -> Snapshot:
+        """Write, without publishing, `rows` in place of some partitions. Rows of other partitions are added there."""
         base = self._latest()
-        affected, spared = self._split_by_keys(base, keys)
-        return self._write(base._replace(open_paths=spared), rewrite(self._scan(base, affected)), mark, settled)
+        written = self._write(base, rows, to_few_partitions=len(replaced) <= FEW_PARTITIONS)
+        return self._extended(base.without(base.folders_of(replaced)), written, mark)
 
     def publish(self, snapshot: Snapshot) -> None:
         """Make `snapshot` the table's state. Fails if the table has changed since it was prepared."""
         self._files.create_text(self._snapshot_path(snapshot.version), json.dumps(snapshot._asdict()))
 
-    def compact(self) -> Table:
-        """Gather the small files that appends leave behind into larger ones. Rows and marks stay as they are."""
-        base = self._latest()
-        if not base.open_paths:
-            return self
-        files = self._scan(base, base.open_paths).select("_metadata.file_path", "_metadata.file_size").distinct()
-        sizes = {_relative(path): size for path, size in files.collect()}
-        small = sorted(path for path, size in sizes.items() if size < SMALL_FILE_BYTES)
-        if len(small) > 1:
-            kept = base._replace(open_paths=sorted(sizes.keys() - small))
-            self.publish(self._write(kept, self._scan(base, small).hint("rebalance"), None))
-        return self
-
-    def superseded_files(self) -> DataFrame:
-        """`path` and `modificationTime` of every data file that the table doesn't name, for a retention job.
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table doesn't name, for a retention job.
 
-        Files of a write that is under way are among them, and earlier readers may still use others.
+        Those of a write that is under way are among them, and earlier readers may still use others.
         """
-        listing = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        in_use = small_frame(self.spark, [(_relative(path),) for path in self.read().inputFiles()], "file string")
-        is_in_use = F.substring_index("path", "/", -_FILE_PATH_DEPTH) == F.col("file")
-        return listing.load(self.path).select("path", "modificationTime").join(in_use, is_in_use, "left_anti")
+        snapshot = self._latest()
+        writes = self._files.names(f"{self.path}/data")
+        present = {folder for write in writes for folder in self._partition_folders(f"data/{write}")}
+        return [f"{self.path}/{folder}" for folder in sorted(present - set(snapshot.folders_of(snapshot.folders)))]
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.path}/snapshots/{version:010d}.json"
@@ -202,48 +213,40 @@ class Table:
         newest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=lambda n: not self._has_version(n))
         return Snapshot(**json.loads(self._files.read_text(self._snapshot_path(newest)))) if newest else None
 
-    def _position(self, job: str) -> str | int | None:
-        snapshot = self._latest()
-        return snapshot.marks.get(job) if snapshot else None
-
     def _base(self, rows: DataFrame) -> Snapshot:
         return self._latest() or Snapshot.empty(0, rows.schema)
 
-    def _scan(self, snapshot: Snapshot, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema)
-        if not paths:
+        if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{path}" for path in paths])
-
-    def _split_by_keys(self, snapshot: Snapshot, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The open paths that may hold one of `keys`, and the others. Only the key columns are scanned."""
-        stored = self._scan(snapshot, snapshot.open_paths)
-        files = set(map(_relative, stored.inputFiles()))
-        if len(files) <= FEW_FILES:
-            return snapshot.open_paths, []
-        found = probably_among(stored.select(*keys.columns, "_metadata.file_path"), keys)
-        affected = {_relative(row.file_path) for row in found.select("file_path").distinct().collect()}
-        return sorted(affected), sorted(files - affected)
-
-    def _write(self, base: Snapshot, rows: DataFrame, mark: Mark | None, settled: Column | None = None) -> Snapshot:
-        """Write `rows` to a new folder, and return the successor of `base` that includes them."""
-        folder = f"data/{uuid.uuid4().hex}"
-        schema = StructType.fromJson(base.schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _write(self, base: Snapshot, rows: DataFrame, to_few_partitions: bool = False) -> list[str]:
+        """Write `rows` to new folders, one for each partition that they belong in, and return those."""
+        write, schema = f"data/{uuid.uuid4().hex}", StructType.fromJson(base.schema)
         if missing := set(schema.names) - set(rows.columns):
             raise ValueError(f"the rows for {self.name} lack the columns {sorted(missing)}")
-        if settled is None:
-            rows.to(schema).write.parquet(f"{self.path}/{folder}/{_SETTLED}=false")
+        if base.partition_by is None:
+            rows.to(schema).write.parquet(f"{self.path}/{write}/{_PARTITION}={_ONLY_PARTITION}")
         else:
-            rows.to(schema).withColumn(_SETTLED, settled).write.partitionBy(_SETTLED).parquet(f"{self.path}/{folder}")
-        written = [f"{folder}/{name}" for name in self._files.names(f"{self.path}/{folder}")]
-        return base._replace(
-            version=base.version + 1,
-            open_paths=base.open_paths + [path for path in written if path.endswith(f"{_SETTLED}=false")],
-            settled_paths=base.settled_paths + [path for path in written if path.endswith(f"{_SETTLED}=true")],
-            marks=base.marks | ({mark.job: mark.position} if mark else {}),
-        )
-
-
-def _relative(path: str) -> str:
-    """A data file's path as snapshots spell it."""
-    return "/".join(path.split("/")[-_FILE_PATH_DEPTH:])
+            placed = rows.to(schema).withColumn(_PARTITION, F.expr(base.partition_by))
+            placed = placed if to_few_partitions else placed.hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        return self._partition_folders(write)
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.names(f"{self.path}/{write}") if name.startswith(_PARTITION)]
+
+    def _extended(self, base: Snapshot, added: list[str], mark: Mark | None) -> Snapshot:
+        """`base` with more folders. Where these come after a run of small ones, the run is rewritten as one."""
+        small = []
+        for folder in added:
+            newest = base.folders.get(folder.rpartition("=")[2], [])[-FOLDED_AT:]
+            if len(newest) == FOLDED_AT and all(map(self._is_small, newest)):
+                small += newest
+        folded = self._write(base, self._scan(base, small).hint("rebalance")) if small else []
+        return base.without(small).successor(folded + added, mark)
+
+    def _is_small(self, folder: str) -> bool:
+        return self._files.size(f"{self.path}/{folder}") < SMALL_FOLDER_BYTES

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardledger.storage.files import Files
 from wardledger.storage.scratch import scratch_folder
-from wardledger.storage.table import Table
+from wardledger.storage.table import Mark, Table
 
 
 class Warehouse:
@@ -36,6 +36,19 @@ class Warehouse:
         """The rows that were set aside on their way into the table `name`."""
         return Table(self.spark, self.path("quarantine", name))
 
+    def sort_into(
+        self, name: str, rows: DataFrame, is_sound: Column, keep_rows: bool = False, mark: Mark | None = None
+    ) -> None:
+        """In one pass, write the sound `rows` to the table `name` and the others to its quarantine.
+
+        Both exist and have no partitions, and each shows only its own columns. Unless `keep_rows`, what they held
+        is replaced.
+        """
+        with self.staging_folder() as staging:
+            rows.withColumn("_sound", is_sound).write.partitionBy("_sound").parquet(f"{staging}/rows")
+            self.quarantine(name).adopt(f"{staging}/rows/_sound=false", keep_rows, mark)
+            self.table(name).adopt(f"{staging}/rows/_sound=true", keep_rows, mark)
+
     def staging_folder(self) -> AbstractContextManager[str]:
         """A place to write files before they are moved into view. It is gone when the block ends."""
         return self.files.staging_folder(self.root)

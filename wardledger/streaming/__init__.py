@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables up to date as files arrive.
 
 A claim can be resent or corrected months later, so no watermark could ever let these jobs forget a record.
-What they have seen is therefore kept in tables, not in the state store. It can be queried there, and the
-joins against it are planned adaptively and can split hot keys.
+What they have seen is therefore kept in tables, not in the state store. Those are partitioned by range of ids
+or by day, and a batch reads only its own partitions, so its cost follows the batch and not the history.
 """

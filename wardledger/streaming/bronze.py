@@ -2,44 +2,68 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.ingest.csv_feeds import BRONZE_NAMES, CLAIMS_HEADER, label_claims
 from wardledger.model import CLAIMS, HOSPITAL, TEXT, TRANSACTIONS, ddl
-from wardledger.operators.membership import without
-from wardledger.sources.csv_files import watch_csv_files
-from wardledger.sources.delivered_files import FILE_PATH
-from wardledger.sources.json_lines import IS_GOOD, LINE_TEXT, parse_lines, without_good_text
-from wardledger.sources.landing import LandingZone, file_date, hospital_code
-from wardledger.storage.scratch import cached, materialized
+from wardledger.sources.csv_files import csv_pattern, read_csv_files
+from wardledger.sources.delivered_files import FILE_PATH, LINE_TEXT, Arrivals
+from wardledger.sources.json_lines import IS_GOOD, parse_lines, without_good_text
+from wardledger.sources.landing import file_date, hospital_code, landed_lines, live_pattern
+from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
-from wardledger.streaming.job import StreamJob
+from wardledger.streaming.job import StreamJob, unseen_rows
+
+
+class FileStreamJob(StreamJob):
+    """A stream of the paths of new files. A batch reads them with the batch readers, and so by the same rules."""
+
+    @abstractmethod
+    def pattern(self, folder: str) -> str:
+        """The glob of the files that count."""
 
+    @abstractmethod
+    def take_in(self, paths: list[str], mark: Mark) -> None:
+        """Store the rows of some new files."""
 
-class BronzeClaims(StreamJob):
+    def watch(self, folder: str, **options: str) -> DataFrame:
+        return self._arrivals(folder).watch(**options)
+
+    def look_again(self, folder: str) -> None:
+        self._arrivals(folder).look_again()
+
+    def apply(self, batch: DataFrame, mark: Mark) -> None:
+        self.take_in([row[FILE_PATH] for row in batch.collect()], mark)
+
+    def _arrivals(self, folder: str) -> Arrivals:
+        return Arrivals(self.spark, self.pattern(folder), self.warehouse.path("checkpoints", f"{self.name}_notes"))
+
+
+class BronzeClaims(FileStreamJob):
     """Appends the rows of new claims files that the bronze table doesn't hold yet."""
 
     name = BRONZE_NAMES[CLAIMS]
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.claims = warehouse.table(self.name).create(ddl(CLAIMS.types | {HOSPITAL: TEXT}))
+        self.claims = self.table_by_id(self.name, ddl(CLAIMS.types | {HOSPITAL: TEXT}), CLAIMS.id)
 
-    def watch(self, folder: str, **options: str) -> DataFrame:
-        """The CSV files directly in `folder`."""
-        return label_claims(watch_csv_files(self.spark, folder, CLAIMS_HEADER, **options))
+    def pattern(self, folder: str) -> str:
+        return csv_pattern(folder)
 
-    def apply(self, batch: DataFrame, mark: Mark) -> None:
-        with materialized(batch.distinct()) as arrived:
-            self.claims.append(without(arrived, self.claims.lookup(arrived.select(CLAIMS.id))), mark)
+    def take_in(self, paths: list[str], mark: Mark) -> None:
+        with materialized(label_claims(read_csv_files(self.spark, paths, CLAIMS_HEADER)).distinct()) as arrived:
+            self.claims.append(unseen_rows(self.claims, arrived), mark)
 
     def result(self) -> DataFrame:
         return self.claims.read()
 
 
-class BronzeTransactions(StreamJob):
+class BronzeTransactions(FileStreamJob):
     """Parses both hospitals' landed transaction files into one typed table; bad lines go to its quarantine."""
 
     name = "bronze_transactions"
@@ -50,15 +74,14 @@ class BronzeTransactions(StreamJob):
         self.transactions = warehouse.table(self.name).create(ddl(lineage | TRANSACTIONS.types))
         self.bad_lines = warehouse.quarantine(self.name).create(ddl({FILE_PATH: TEXT, LINE_TEXT: TEXT}))
 
-    def watch(self, folder: str, **options: str) -> DataFrame:
-        """The lines of the live files under `<folder>/landing`. Usually `folder` is the warehouse's own root."""
-        return LandingZone(Warehouse(self.spark, folder)).watch(TRANSACTIONS.name, **options)
+    def pattern(self, folder: str) -> str:
+        """The live files under `<folder>/landing`. Usually `folder` is the warehouse's own root."""
+        return live_pattern(folder, table=TRANSACTIONS.name)
 
-    def apply(self, batch: DataFrame, mark: Mark) -> None:
-        with cached(without_good_text(parse_lines(batch, TRANSACTIONS.types))) as parsed:
-            good = parsed.where(IS_GOOD).withColumns({HOSPITAL: hospital_code(), "file_date": file_date()})
-            self.transactions.append(good, mark)
-            self.bad_lines.append(parsed.where(~F.col(IS_GOOD)), mark)
+    def take_in(self, paths: list[str], mark: Mark) -> None:
+        parsed = without_good_text(parse_lines(landed_lines(self.spark, paths), TRANSACTIONS.types))
+        traced = parsed.withColumns({HOSPITAL: hospital_code(), "file_date": file_date()})
+        self.warehouse.sort_into(self.name, traced, F.col(IS_GOOD), keep_rows=True, mark=mark)
 
     def result(self) -> DataFrame:
         return self.transactions.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.claims import KNOWN_STATUSES, PENDING
 from wardledger.functions.columns import all_present, any_null
 from wardledger.functions.dates import text_date, utc_day
-from wardledger.functions.money import as_doubles, text_money
+from wardledger.functions.money import MONEY_TOTAL, as_doubles, text_money
 from wardledger.functions.text import folded
 from wardledger.model import CLAIMS, EXTRACT_DATE, HOSPITAL, TEXT, TRANSACTIONS, ddl
 from wardledger.operators.frames import union_all
@@ -47,7 +47,7 @@ class PayorClaimStatus(StreamJob):
         schema = ddl(
             dict.fromkeys(group, TEXT)
             | dict.fromkeys(self.counts, "bigint")
-            | dict.fromkeys(self.amounts, "decimal(28,2)")
+            | dict.fromkeys(self.amounts, MONEY_TOTAL)
         )
         self.summary = LiveTotals(
             latest=warehouse.table(f"{self.name}_claims"),
@@ -81,8 +81,8 @@ class ChargeClaimMatches(StreamJob):
     def __init__(self, warehouse: Warehouse, filing_days: int = 30) -> None:
         super().__init__(warehouse)
         self.filing_days = filing_days
-        self.charges = warehouse.table(f"{self.name}_charges").create(ddl(self._CHARGE))
-        self.filings = warehouse.table(f"{self.name}_filings").create(ddl(self._FILING))
+        self.charges = self.table_by_id(f"{self.name}_charges", ddl(self._CHARGE), TRANSACTIONS.id)
+        self.filings = self.table_by_id(f"{self.name}_filings", ddl(self._FILING), TRANSACTIONS.id)
         self.matches = warehouse.table(self.name).create(ddl(self._CHARGE | self._FILING | {"days_to_file": "int"}))
 
     def watch(self, folder: str, **options: str) -> DataFrame:
@@ -147,9 +147,8 @@ class PendingClaimAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, patience_days: int = 60) -> None:
         super().__init__(warehouse)
         self.patience_days = patience_days
-        self.alerts = warehouse.table(self.name).create(
-            "hospital_source string, claim_id string, alert_date date, payor_id string, days_pending bigint"
-        )
+        alert = "hospital_source string, claim_id string, alert_date date, payor_id string, days_pending bigint"
+        self.alerts = self.table_by_id(self.name, alert, CLAIMS.id)
         self.watched = warehouse.table(f"{self.name}_watched").create(
             ddl(dict.fromkeys([*CLAIMS.key, *_UP_TO_STATUS], TEXT) | {EXTRACT_DATE: "date"})
         )
@@ -183,7 +182,9 @@ class PendingClaimAlerts(StreamJob):
             days = extract_dates(rows)
             complete = days if newest_is_complete else days[:-1]
             if complete:
-                self.alerts.append(self._overdue(rows, complete).join(self.alerts.read(), CLAIMS.key, "left_anti"))
+                pending = rows.where(self._has_waited_too_long(F.lit(complete[-1])))
+                alerted = self.alerts.read(self.alerts.partitions_of(pending))
+                self.alerts.append(self._overdue(rows, complete).join(alerted, CLAIMS.key, "left_anti"))
                 can_become_overdue = F.isnull("replaced_on") & ~self._has_waited_too_long(F.lit(complete[-1]))
                 rows = rows.where((F.col(EXTRACT_DATE) > complete[-1]) | can_become_overdue)
             self.watched.replace(rows, mark)

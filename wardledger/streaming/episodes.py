@@ -24,12 +24,10 @@ class CareEpisodes(StreamJob):
     def __init__(self, warehouse: Warehouse, gap_days: int = 30) -> None:
         super().__init__(warehouse)
         self.gap_days = gap_days
-        self.episodes = warehouse.table(self.name).create(
-            "hospital_source string, patient_id string, first_day date, last_day date, visit_count bigint"
-        )
-        self.visits = warehouse.table(f"{self.name}_visits").create(
-            "hospital_source string, patient_id string, encounter_id string, day date"
-        )
+        episode = "hospital_source string, patient_id string, first_day date, last_day date, visit_count bigint"
+        visit = "hospital_source string, patient_id string, encounter_id string, day date"
+        self.episodes = self.table_by_id(self.name, episode, PATIENTS.id)
+        self.visits = self.table_by_id(f"{self.name}_visits", visit, ENCOUNTERS.id)
 
     def watch(self, folder: str, **options: str) -> DataFrame:
         encounters = ExtractStreams(self.spark, folder, **options).rows(ENCOUNTERS)
@@ -43,7 +41,7 @@ class CareEpisodes(StreamJob):
                 .agg(F.count("*").alias("visit_count"))
                 .withColumn("last_day", F.col("first_day"))
             )
-            self.episodes.merge(one_day_episodes, PATIENTS.key, self._join_close_episodes, mark)
+            self.episodes.merge(one_day_episodes, self._join_close_episodes, mark)
 
     def result(self) -> DataFrame:
         return self.episodes.read()

@@ -5,14 +5,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.operators.membership import without
 from wardledger.sources.extracts import EXTRACT_SCHEMAS, Extracts
+from wardledger.storage.partitioning import by_id_range
 from wardledger.storage.table import Mark, Table
 from wardledger.storage.warehouse import Warehouse
 
+LOOK_AGAIN_SECONDS = 60
+
 
 class ExtractStreams(Extracts):
     """Like `Extracts`, but as streams of the files that appear in each table's folder."""
@@ -54,6 +57,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as published now."""
 
+    def table_by_id(self, name: str, schema: str, id_column: str) -> Table:
+        """A table in partitions by id, so that a batch reads and rewrites only those near its own records."""
+        return self.warehouse.table(name).create(schema, by_id_range(self.spark, id_column))
+
+    def look_again(self, folder: str) -> None:
+        """Called now and then while the job runs, for files that its stream can't notice by itself."""
+
     def start(self, folder: str, every: str | None = None, **options: str) -> StreamingQuery:
         """Start, or resume from the checkpoint, and look for new files at an interval such as '5 minutes'.
 
@@ -72,18 +82,31 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, folder: str, every: str | None = None, **options: str) -> None:
+        """`start`, and wait until the query ends."""
+        query = self.start(folder, every, **options)
+        while not query.awaitTermination(LOOK_AGAIN_SECONDS):
+            self.look_again(folder)
+
     def drain(self, folder: str, **options: str) -> None:
         """Take in everything that has arrived, then stop."""
-        self.start(folder, **options).awaitTermination()
+        self.run(folder, None, **options)
+
+
+def without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows that no `known` row equals in all their columns, null being equal to null."""
+    identity = F.struct(*rows.columns)
+    return rows.join(known.select(identity.alias("_known")), identity == F.col("_known"), "left_anti")
+
+
+def unseen_rows(seen: Table, rows: DataFrame) -> DataFrame:
+    """The `rows` that `seen` doesn't hold yet. Only the partitions that they belong in are read."""
+    return without(rows, seen.read(seen.partitions_of(rows)))
 
 
-def first_sightings(
-    seen: Table, rows: DataFrame, mark: Mark, could_repeat: Column | None = None
-) -> AbstractContextManager[DataFrame]:
-    """The distinct `rows` that `seen` doesn't hold yet. They are added to it when the block succeeds.
+def first_sightings(seen: Table, rows: DataFrame, mark: Mark) -> AbstractContextManager[DataFrame]:
+    """The distinct `unseen_rows`. They are added to `seen` when the block succeeds.
 
-    Since that happens last, a replayed batch finds the same rows new again. `could_repeat` narrows down the
-    stored rows that have to be compared.
+    Since that happens last, a replayed batch finds the same rows new again.
     """
-    known = seen.lookup(rows) if could_repeat is None else seen.lookup(rows).where(could_repeat)
-    return seen.appending(without(rows.distinct(), known), mark)
+    return seen.appending(unseen_rows(seen, rows.distinct()), mark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present
 from wardledger.functions.dates import utc_day
-from wardledger.functions.money import MONEY, as_doubles, money
+from wardledger.functions.money import MONEY, MONEY_TOTAL, as_doubles, money
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TRANSACTIONS
 from wardledger.operators.frames import small_frame
 from wardledger.operators.live_totals import add_to_totals
@@ -30,10 +30,11 @@ class DailyCollections(StreamJob):
         super().__init__(warehouse)
         self.open_days = open_days
         self.totals = warehouse.table(self.name).create(
-            "hospital_source string, paid_day date, payment_count bigint, collected decimal(28,2)"
+            f"hospital_source string, paid_day date, payment_count bigint, collected {MONEY_TOTAL}"
         )
         self.payments = warehouse.table(f"{self.name}_payments").create(
-            f"hospital_source string, transaction_id string, paid_day date, collected {MONEY}"
+            f"hospital_source string, transaction_id string, paid_day date, collected {MONEY}",
+            partition_by="unix_date(paid_day) div 32",
         )
         self.first_load = warehouse.table(f"{self.name}_first_load")
         self.too_late = warehouse.quarantine(self.name)
@@ -60,7 +61,7 @@ class DailyCollections(StreamJob):
         in_time = is_open_on(F.col(EXTRACT_DATE))
         self.too_late.append(paid.where(~in_time).select(*batch.columns), mark)
         payments = paid.where(in_time).select(*TRANSACTIONS.key, "paid_day", "collected")
-        with first_sightings(self.payments, payments, mark, could_repeat=is_open_on(F.lit(days[0]))) as new:
+        with first_sightings(self.payments, payments, mark) as new:
             amounts = new.select(HOSPITAL, "paid_day", F.lit(1).alias("payment_count"), "collected")
             add_to_totals(self.totals, amounts, [HOSPITAL, "paid_day"], mark)
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null
 from wardledger.model import EXTRACT_DATE, HOSPITAL, TEXT, Entity, ddl
+from wardledger.operators.frames import union_all
 from wardledger.operators.history import chain_versions, open_versions, run_winners
-from wardledger.operators.membership import without
 from wardledger.operators.versions import greatest_per_key
 from wardledger.silver.conform import HISTORIES
+from wardledger.silver.tables import create_history, partitions_of_keys
+from wardledger.storage.scratch import materialized
 from wardledger.storage.table import Mark
 from wardledger.storage.warehouse import Warehouse
-from wardledger.streaming.job import ExtractStreams, StreamJob
+from wardledger.streaming.job import ExtractStreams, StreamJob, unseen_rows
 
 
 class LatestRows(StreamJob):
@@ -24,7 +25,7 @@ class LatestRows(StreamJob):
         self.entity = entity
         self.name = f"latest_{entity.name}"
         schema = ddl({entity.id: TEXT, HOSPITAL: TEXT, EXTRACT_DATE: "date"} | entity.types)
-        self.latest = warehouse.table(self.name).create(schema)
+        self.latest = self.table_by_id(self.name, schema, entity.id)
         self.keyless = warehouse.quarantine(self.name).create(schema)
 
     def watch(self, folder: str, **options: str) -> DataFrame:
@@ -33,7 +34,7 @@ class LatestRows(StreamJob):
     def apply(self, batch: DataFrame, mark: Mark) -> None:
         key = self.entity.key
         self.keyless.append(batch.where(any_null(key)), mark)
-        self.latest.merge(self._greatest(batch.where(all_present(*key))), key, self._greatest, mark)
+        self.latest.merge(self._greatest(batch.where(all_present(*key))), self._greatest, mark)
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -53,8 +54,8 @@ class LiveHistory(StreamJob):
         super().__init__(warehouse)
         self.history = HISTORIES[entity]
         self.name = f"live_{entity.name}_history"
-        self.versions = warehouse.table(self.name).create(self.history.schema)
-        self.winners = warehouse.table(f"{self.name}_winners")
+        self.versions = create_history(warehouse.table(self.name), self.history.schema, self.history.key)
+        self.winners = self.table_by_id(f"{self.name}_winners", self.history.schema, self.history.key)
 
     def watch(self, folder: str, **options: str) -> DataFrame:
         return self.history.conform(ExtractStreams(self.spark, folder, **options).rows(self.history.entity))
@@ -63,18 +64,15 @@ class LiveHistory(StreamJob):
         if self.versions.has_reached(mark):
             return
         key = self.history.key
-        self.winners.append(run_winners(batch, key), mark)
-        keys = batch.select(key).where(F.isnotnull(key))
-        touched = keys.distinct()
-        delivered = self.winners.lookup(keys).join(touched, key, "left_semi")
-        chained = chain_versions(open_versions(run_winners(delivered, key)), key, self.history.tracked)
-        keyless = without(self.history.keyless(batch), self.versions.read().where(F.isnull(key)))
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            keyed = stored.join(touched, key, "left_anti").unionByName(chained).repartitionByRange(key)
-            return keyed.unionByName(open_versions(keyless))
-
-        self.versions.publish(self.versions.prepare(keys, rewrite, mark, settled=F.isnull(key)))
+        with materialized(open_versions(run_winners(batch, key))) as winners:
+            self.winners.append(winners, mark)
+            keys = winners.select(key)
+            delivered = self.winners.lookup(keys).select(*batch.columns)
+            chained = chain_versions(open_versions(run_winners(delivered, key)), key, self.history.tracked)
+            touched = partitions_of_keys(self.versions, keys, key, expired_too=True)
+            others = self.versions.read(touched).join(keys, key, "left_anti")
+            keyless = unseen_rows(self.versions, open_versions(self.history.keyless(batch)))
+            self.versions.publish(self.versions.prepare(touched, union_all([others, chained, keyless]), mark))
 
     def result(self) -> DataFrame:
         return self.versions.read()
