@@ -7,8 +7,10 @@ from datetime import date, timedelta
 import pytest
 
 from tests.awkward_extracts import millis, write_extracts
-from tests.support import rows_of
+from tests.support import rows_of, side_by_side
+from tests.worked_reports import EXAMPLES, USUAL
 from wardledger.analytics import queries as analytics
+from wardledger.catalog import named_queries
 from wardledger.gold import summaries
 from wardledger.gold.summaries import Silver
 from wardledger.model import ENTITIES
@@ -19,21 +21,6 @@ from wardledger.storage.warehouse import Warehouse
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
-# What every row holds unless it says otherwise.
-USUAL = {
-    "hospital_source": "hos_a",
-    "source_file": "hospital1.csv",
-    "extract_date": JANUARY,
-    "patient_id": "P1",
-    "encounter_id": "E1",
-    "provider_id": "PROV1",
-    "dept_id": "D1",
-    "department_id": "D1",
-    "payor_id": "PAY1",
-    "procedure_code": 1,
-    "amount_type": "Insurance",
-}
-
 
 def ledger(folder, **tables):
     return write_extracts(folder, **{name: [USUAL | row for row in rows] for name, rows in tables.items()})
@@ -43,6 +30,24 @@ def numbered(charges):
     return [charge | {"transaction_id": f"T{number}"} for number, charge in enumerate(charges)]
 
 
+@pytest.fixture(scope="module")
+def reports(request, spark, tmp_path_factory):
+    parent = tmp_path_factory.mktemp("worked")
+
+    def run(name):
+        example = EXAMPLES[name]
+        result = named_queries()[name](spark, ledger(parent / name, **example.tables))
+        return rows_of(result.where(example.where).selectExpr(*example.shown.split(", ")))
+
+    with side_by_side(request, run) as started:
+        yield started
+
+
+@pytest.mark.parametrize("name", EXAMPLES)
+def test_a_report_gives_what_was_worked_out_by_hand(reports, name):
+    assert reports[name].result() == EXAMPLES[name].expected
+
+
 @pytest.fixture(scope="module")
 def one_patient(spark, tmp_path_factory):
     """Two visits. A charge of 100, of which 80 is paid once its claim is approved, and a quarantined one of 50."""
