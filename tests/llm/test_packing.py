@@ -68,8 +68,8 @@ def test_bin_completion_beats_best_fit_and_falls_back_to_it():
 def test_sequences_hold_every_document_with_only_long_ones_cut(spark):
     chance, plain = random.Random(0), Tokenizer.from_file(tokenizer_path())
     rows = [*odd_documents(), (-1, " a" * 63), (-2, " a" * 64), *[(n, prose(chance, n % 40)) for n in range(200)]]
-    packed = pack_pieces(cut_into_pieces(documents(spark, rows), tokenizer_path(), 64, 2), 64, shard_pieces=500).cache()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    packed = pack_pieces(cut_into_pieces(documents(spark, rows), tokenizer_path(), 64, 2), 64, shard_pieces=150).cache()
+    sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, *_ in assemble_sequences(packed).collect()}
     expected = []
     for doc_id, text in rows:
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]

@@ -16,7 +16,7 @@ import numpy as np
 
 Bin = tuple[int, ...]
 
-# A search with bounded steps never backs up further than this, so the alternatives of older bins are let go.
+# A search with bounded steps hardly ever backs up further than this, so the alternatives of older bins are let go.
 OPEN_DECISIONS = 256
 
 
@@ -45,7 +45,11 @@ def fewest_bins_bound(lengths: list[int], capacity: int) -> int:
 
 
 class BinCompletion:
-    """A search for the fewest bins of `capacity` that hold `lengths`. It is exact unless `max_steps` run out."""
+    """A search for the fewest bins of `capacity` that hold `lengths`.
+
+    The result is optimal if it meets the lower bound, or if it has at most OPEN_DECISIONS bins and the
+    `max_steps` haven't run out.
+    """
 
     def __init__(self, lengths: list[int], capacity: int, max_steps: int) -> None:
         self._capacity, self._steps_left, self._volume = capacity, max_steps, sum(lengths)
@@ -96,9 +100,9 @@ class BinCompletion:
         if self._stock[room] > (room == longest):
             yield longest, room
             return
-        # Spending the most plentiful lengths first keeps a choice of lengths for the last bins.
+        # Spending plentiful and long items first keeps a choice of short ones for the last bins.
         supply = [(length, count - (length == longest)) for length, count in self._stock.items() if length <= room]
-        supply.sort(key=lambda entry: entry[::-1], reverse=True)
+        supply.sort(key=lambda entry: entry[1] * entry[0] ** 2, reverse=True)
         sums = _reachable_sums(supply, room)
         for waste in range(room + 1):
             if waste > self._waste_allowed():
@@ -122,7 +126,7 @@ class BinCompletion:
                 if self._steps_left <= 0 or not sums[at] >> gap & 1:
                     return
                 length, count = supply[at]
-                for copies in range(1, min(count, gap // length) + 1):
+                for copies in range(min(count, gap // length), 0, -1):
                     if sums[at + 1] >> (rest := gap - copies * length) & 1:
                         yield from self._completions(chosen + (length,) * copies, rest, supply, sums, at + 1)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
+from itertools import accumulate
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -15,7 +15,7 @@ from wardledger.llm.batches import ship_library
 from wardledger.llm.bin_completion import BinCompletion
 from wardledger.llm.tokenizing import ID_TYPE, token_ids
 from wardledger.operators.skew import shuffle_partitions
-from wardledger.storage.scratch import materialize_and_measure
+from wardledger.storage.scratch import materialize
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -43,33 +43,39 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 16_384, steps_per_piece: int = 4) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 32_768, steps_per_piece: int = 8) -> DataFrame:
     """`pieces` with their `sequence_id` and their `offset` in it, in place of any columns of those names.
 
-    The pieces are dealt evenly into shards of about `shard_pieces`, whatever their content, and each shard is
-    packed by bin completion. The search takes at most `steps_per_piece`; that limits how hard it tries, never
-    which pieces are placed. Which pieces share a sequence can differ with the input's partitioning. All columns
-    are carried along, so drop those that aren't needed. A piece whose `length` isn't from 1 to `capacity` is
-    placed nowhere: both columns are null.
+    A full piece is a sequence by itself and stays where it is. The others are dealt evenly into shards of up to
+    about `shard_pieces`, whatever their content, and each shard is packed by bin completion. The search takes at
+    most `steps_per_piece`; that limits how hard it tries, never which pieces are placed. Which pieces share a
+    sequence can differ with the input's partitioning. All columns are carried along, so drop those that aren't
+    needed. A piece whose `length` isn't from 1 to `capacity` is placed nowhere: both columns are null.
     """
-    spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    spark, length, counted = pieces.sparkSession, F.col("piece.length"), Observation()
+    shares_sequence = F.coalesce(length.between(1, capacity - 1), F.lit(False))
     # Row numbers spread even identical pieces. They are written down, so that a retried task sees the same ones.
-    numbered, size = materialize_and_measure(
-        pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
+    numbered = materialize(
+        pieces.drop("sequence_id", "offset")
+        .select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
+        .observe(counted, F.count_if(shares_sequence).alias("sharing"))
     )
-    shard = F.pmod(F.xxhash64("row"), F.lit(max(1, ceil(size.rows / shard_pieces))))
-    length = F.when(F.col("piece.length").between(1, capacity), F.col("piece.length")).otherwise(0)
-    schema = StructType([numbered.schema["piece"]]).add("sequence_id", LongType()).add("offset", LongType())
-    place = partial(_place_shard, capacity=capacity, steps_per_piece=steps_per_piece)
+    shard = F.pmod(F.xxhash64("row"), F.lit(max(1, ceil(counted.get["sharing"] / shard_pieces))))
+    schema = StructType([numbered.schema["piece"]]).add("bin", LongType()).add("offset", LongType())
     ship_library(spark)
     # A fixed partition count stops adaptive execution from sizing the tasks by their few bytes.
-    return (
-        numbered.withColumns({"shard": shard, "length": length})
+    packed = (
+        numbered.where(shares_sequence)
+        .withColumns({"shard": shard, "length": length})
         .repartition(shuffle_partitions(spark), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda rows: place(rows), schema)
-        .select("piece.*", "sequence_id", "offset")
+        .applyInArrow(lambda rows: _place_shard(rows, capacity, steps_per_piece), schema)
+        .select("piece", (2 * F.col("bin")).alias("sequence_id"), "offset")
+    )
+    alone = numbered.where(~shares_sequence).select(
+        "piece", F.when(length == capacity, 2 * F.col("row") + 1), F.when(length == capacity, 0)
     )
+    return packed.union(alone).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -82,14 +88,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place_shard(shard: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    shard = shard.sort_by([("length", "descending"), ("row", "ascending")])
-    lengths = [length for length in shard["length"].to_numpy().tolist() if length]
-    first_id, slots = shard["shard"][0].as_py() << 32, []
-    for number, filling in enumerate(BinCompletion(lengths, capacity, steps_per_piece * len(lengths)).solve()):
-        offset = 0
-        for length in filling:
-            slots.append((-length, first_id + number, offset))
-            offset += length
-    _, sequence_ids, offsets = zip(*sorted(slots), *[(0, None, None)] * (len(shard) - len(lengths)), strict=True)
-    placed = {"sequence_id": pa.array(sequence_ids, pa.int64()), "offset": pa.array(offsets, pa.int64())}
-    return pa.table({"piece": shard["piece"], **placed})
+    """The search sees only lengths. Its slots and the pieces then meet by being sorted by length."""
+    shard = shard.sort_by([("length", "ascending"), ("row", "ascending")])
+    bins = BinCompletion(shard["length"].to_numpy().tolist(), capacity, steps_per_piece * len(shard)).solve()
+    slots = [
+        (length, number, offset)
+        for number, filling in enumerate(bins, shard["shard"][0].as_py() << 32)
+        for length, offset in zip(filling, accumulate(filling, initial=0), strict=False)
+    ]
+    _, numbers, offsets = np.array(sorted(slots)).T
+    return pa.table({"piece": shard["piece"], "bin": numbers, "offset": offsets})
