@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
@@ -15,12 +15,11 @@ from wardledger.llm.batches import offsets_of, ranges
 class Chains:
     """Sequences of tokens, regrouped by position: `order` lists all first tokens, then all second ones, and so on.
 
-    Each of the `links` is a pair of equally long slices of that order: some tokens and their successors. Longer
-    sequences come first within a position, so nothing has to be padded.
+    Position p begins at `offsets[p]` of that order. Longer sequences come first there, so nothing has to be padded.
     """
 
     order: np.ndarray
-    links: list[tuple[slice, slice]]
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, bounds: np.ndarray) -> Chains:
@@ -28,9 +27,14 @@ class Chains:
         lengths = np.diff(bounds)
         starts = bounds[:-1][np.argsort(-lengths, kind="stable")]
         sizes = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        order = starts[ranges(np.zeros_like(sizes), sizes)] + np.repeat(np.arange(len(sizes)), sizes)
-        steps = pairwise(pairwise(offsets_of(sizes).tolist()))
-        return cls(order, [(slice(at, at + stop - start), slice(start, stop)) for (at, _), (start, stop) in steps])
+        positions = np.repeat(np.arange(len(sizes)), sizes)
+        return cls(starts[ranges(np.zeros_like(sizes), sizes)] + positions, offsets_of(sizes))
+
+    def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """For each position but the first, two equally long slices of the order: predecessors and their tokens."""
+        for position in range(1, len(self.offsets) - 1)[:: -1 if backwards else 1]:
+            before, start, stop = self.offsets[position - 1 : position + 2].tolist()
+            yield slice(before, before + stop - start), slice(start, stop)
 
 
 @dataclass(frozen=True)
@@ -79,9 +83,9 @@ class Crf:
     def decode(self, features: np.ndarray, chains: Chains) -> np.ndarray:
         """Viterbi's algorithm: the tag of each token on the best path through its sequence."""
         best = np.ascontiguousarray(self._emissions(features.take(chains.order, axis=1)).T)
-        for before, now in chains.links:
+        for before, now in chains.links():
             best[:, now] += (best[:, None, before] + self.transitions[:, :, None]).max(axis=0)
-        for before, now in reversed(chains.links):
+        for before, now in chains.links(backwards=True):
             best[:, before] += self.transitions.take(best[:, now].argmax(axis=0), axis=1)
         tags = np.empty(len(chains.order), np.intp)
         tags[chains.order] = best.argmax(axis=0)
@@ -97,11 +101,11 @@ class Crf:
         local, gold = np.exp(emissions), np.eye(len(moves))[tags]
         forward, backward = local.copy(), np.ones_like(local)
         expected_moves, gold_moves = np.zeros_like(moves), np.zeros_like(moves)
-        for before, now in chains.links:
+        for before, now in chains.links():
             forward[now] *= forward[before] / forward[before].sum(axis=1, keepdims=True) @ moves
         norms = forward.sum(axis=1, keepdims=True)
         forward /= norms
-        for before, now in reversed(chains.links):
+        for before, now in chains.links(backwards=True):
             ahead = local[now] * backward[now] / norms[now]
             backward[before] = ahead @ moves.T
             expected_moves += forward[before].T @ ahead * moves
