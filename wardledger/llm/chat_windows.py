@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm.chat_template import TURN_CLOSE, escape, render_turn
+from wardledger.operators.frames import union_all
 from wardledger.operators.sequences import Sequences
-from wardledger.operators.skew import fits_broadcast
+from wardledger.operators.skew import lookup_join
 from wardledger.storage.scratch import materialize, materialize_and_measure
 
 SYSTEM_ROLE, TARGET_ROLE = "system", "assistant"
@@ -80,8 +81,8 @@ def _in_blocks(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     whole = {"position": F.lit(None).cast("long"), "block": F.lit(0).cast("long"), "is_new": F.lit(True)}
     if not size.rows:
         return turns.withColumns(whole)
-    long = F.broadcast(long) if fits_broadcast(turns.sparkSession, size) else long
-    distinguished = turns.join(long, "conversation").withColumn("row", F.monotonically_increasing_id())
+    measured = lookup_join(turns, long, ["conversation"], "left", size, facts_are_stored=True)
+    distinguished = measured.where(F.isnotnull("length")).withColumn("row", F.monotonically_increasing_id())
     numbered = materialize(
         Sequences.of(distinguished, ["conversation"], [*_TURN_ORDER, "row"]).with_running_sum("count", F.lit(1)).rows
     )
@@ -91,7 +92,7 @@ def _in_blocks(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     needed_until = F.least(F.col("length") - 1, F.when(~is_system, position + budget.history_turns))
     blocks = F.explode(F.sequence(own, F.floor(needed_until / budget.block_turns)))
     cut = numbered.withColumn("block", blocks).withColumns({"position": position, "is_new": F.col("block") == own})
-    return turns.join(long, "conversation", "left_anti").withColumns(whole).union(cut.select(*turns.columns, *whole))
+    return union_all([measured.where(F.isnull("length")).withColumns(whole), cut]).select(*turns.columns, *whole)
 
 
 def _with_prefix_sums(turns: DataFrame, budget: WindowBudget) -> DataFrame:

@@ -29,6 +29,7 @@ from wardledger.llm.batches import (
 )
 from wardledger.llm.word_classes import FIRST_FREE, RARE, WORD_NUMBER, Exchange
 from wardledger.llm.words import Words
+from wardledger.operators.skew import lookup_join
 from wardledger.storage.scratch import materialize, materialized
 
 # Added to the count of every word, and of one more that stands for all unknown words.
@@ -118,10 +119,10 @@ class ClassBigramModel:
                 F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"
             )
         )
-        # Words beyond the head were rare in training. One that is frequent in `docs` is split by adaptive execution.
+        # A word that was rare in training can still be a hot key in `docs`.
+        rare_words = rows.select("row", F.explode("rare").alias("word"))
         beyond_head = (
-            rows.select("row", F.explode("rare").alias("word"))
-            .join(self.vocabulary.hint("shuffle_hash"), "word")
+            lookup_join(rare_words, self.vocabulary, ["word"], facts_are_stored=True)
             .groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / ADDED_COUNT)).alias("rare_gain"))
         )
