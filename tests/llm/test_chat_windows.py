@@ -59,10 +59,10 @@ def test_a_worked_example(spark):
 
 @pytest.mark.parametrize("block_turns", [512, 7], ids=["whole", "in blocks"])
 def test_windows_equal_those_of_a_plain_loop(spark, block_turns):
-    chance = random.Random(1)
+    pick = random.Random(1).choice
     budget = WindowBudget(tokens=70, history_tokens=30, block_turns=block_turns, count_tokens=F.length)
     talks = {
-        number: [(chance.choice(["system", "user", "assistant"]), "x" * chance.choice([0, 3, 9, 20, 90])) for _ in turns]
+        number: [(pick(["system", "user", "assistant"]), "x" * pick([0, 3, 9, 20, 90])) for _ in turns]
         for number, turns in enumerate(map(range, [1, 1, 2, 2, 3, 5, 7, 7, 8, 8, 14, 15, 120]))
     }
     rows = [(number, 1000 * at, *turn) for number, talk in talks.items() for at, turn in enumerate(talk)]

@@ -70,7 +70,8 @@ def test_scores_equal_those_of_plain_counting(spark, model, training):
         tokens = [*words_of(text), ""]
         unigram = sum(log10((counts[token] + 0.5) / (len(stream) + 0.5 * (len(counts) + 1))) for token in tokens)
         score = sum(log10(probability(*pair)) for pair in pairwise(["", *tokens]))
-        return doc_id, len(tokens), sum(token in counts for token in tokens), unigram, score, 10 ** (-score / len(tokens))
+        known = sum(token in counts for token in tokens)
+        return doc_id, len(tokens), known, unigram, score, 10 ** (-score / len(tokens))
 
     assert sum(probability("the", token) for token in [*counts, "any unknown word"]) == pytest.approx(1)
     rows = [*odd_documents(), (1, "The cat sees a dog"), (2, "dog a sees cat The"), (3, "twice twice unheard-of")]

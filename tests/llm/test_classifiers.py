@@ -107,4 +107,5 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, data_root, que
     rows = query(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     for value, least in ((1, least_recall), (0, 0.97)):
-        assert np.mean([row.predicted == value for row in rows if row.held_out and truth.get(row.doc_id) == value]) > least
+        judged = [row for row in rows if row.held_out and truth.get(row.doc_id) == value]
+        assert np.mean([row.predicted == value for row in judged]) > least

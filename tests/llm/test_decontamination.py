@@ -43,7 +43,8 @@ def test_overlaps_equal_those_of_all_windows(spark, monkeypatch, gram_words, bit
         return "".join(chance.choice(["a", "A", "bé", "7"]) + chance.choice([" ", ", ", "_\n"]) for _ in range(words))
 
     tail = " ".join(odd_documents()[-1][1].split()[-7:])
-    items = [*enumerate(map(text, [4, 5, 6, 7, 12, 40, 40])), (3, text(9)), (None, "an id"), (20, None), (21, "?"), (22, tail)]
+    items = [*enumerate(map(text, [4, 5, 6, 7, 12, 40, 40])), (3, text(9))]
+    items += [(None, "an id"), (20, None), (21, "?"), (22, tail)]
     rows = [*enumerate(text(chance.randrange(30)) for _ in range(80)), *odd_documents()]
     index, docs = BenchmarkIndex.build(benchmark(spark, items), 7, gram_words), documents(spark, rows)
     expected = [plain_overlap(*row, items, 7) for row in rows]

@@ -34,7 +34,8 @@ def test_an_exhaustive_search_is_exact_with_copies_and_odd_rows(spark):
     vectors = dict(enumerate(np.random.default_rng(1).normal(size=(300, 5)).tolist()))
     vectors |= {n: [1.0, 0.0, 0.0, 0.0, 0.0] for n in range(0, 300, 3)}
     odd = [None, [], [0.0] * 5, [1.0], *[[1.0, 0.0, 0.0, 0.0, value] for value in (None, np.nan, -np.inf)]]
-    rows = embeddings(spark, [*vectors.items(), (7, vectors[7]), (8, [99.0] * 5), (None, vectors[0]), *enumerate(odd, 700)])
+    odd_ids = [(7, vectors[7]), (8, [99.0] * 5), (None, vectors[0])]
+    rows = embeddings(spark, [*vectors.items(), *odd_ids, *enumerate(odd, 700)])
     found = MultiIndex.build(rows).search(rows.where("vec_id % 7 = 0 OR vec_id > 300"), 4, 300, block_rows=32)
     assert rows_of(found) == list(brute_force(vectors, range(0, 300, 7), 4))
 
@@ -50,7 +51,8 @@ def test_a_query_gets_all_other_rows_if_there_are_few(spark, count):
 
 def test_clustered_vectors_need_few_candidates_also_for_queries_beyond_the_sample(spark):
     chance = np.random.default_rng(2)
-    vectors = dict(enumerate((chance.normal(size=(61, 8))[np.arange(3000) % 61] + chance.normal(0, 0.1, (3000, 8))).tolist()))
+    centres = chance.normal(size=(61, 8))
+    vectors = dict(enumerate((centres[np.arange(3000) % 61] + chance.normal(0, 0.1, (3000, 8))).tolist()))
     rows = embeddings(spark, vectors.items())
     index, asked = MultiIndex.build(rows, sample_rows=1000), rows.where("vec_id % 25 = 0")
     candidates = index.candidates_for_recall(asked, 10, 0.97, sample_queries=40)

@@ -108,7 +108,9 @@ def test_odd_rows_pass_through(spark, tagger):
     assert tagger.find(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("examples", [[], [(None, None), ("a b", None), ("a b", [None, ("name", 0, 1), ("ip", 0, None)])]])
+@pytest.mark.parametrize(
+    "examples", [[], [(None, None), ("a b", None), ("a b", [None, ("name", 0, 1), ("ip", 0, None)])]]
+)
 def test_without_usable_examples_the_patterns_still_apply(spark, examples):
     tagger = PiiTagger.fit(small_frame(spark, examples, EXAMPLE_SCHEMA))
     assert rows_of(tagger.redact(documents(spark, [(1, "to 192.0.2.1@example.org now")])), "text") == [

@@ -48,7 +48,7 @@ def test_each_stage_acts_on_its_case_and_keeps_the_rest(spark, tmp_path):
     assert rows_of(pack(spark, docs, folder).where("piece = 0"), "doc_id") == in_order(row[:1] for row in rows)
 
 
-@pytest.mark.parametrize("docs, packed", [([], []), ([(2, "Same."), (1, "Same.")], [(1, 0, 3)])], ids=["none", "copies"])
+@pytest.mark.parametrize("docs, packed", [([], []), ([(2, "Same."), (1, "Same.")], [(1, 0, 3)])])
 def test_a_run_needs_no_labels_and_no_benchmark_items(spark, tmp_path, docs, packed):
     plan = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [], []))
     assert rows_of(plan, "doc_id", "offset", "length") == packed

@@ -19,7 +19,7 @@ def plain_removal(rows, rule):
             span = ()
             for last in range(first, len(sentences)):
                 span += tuple(sentences[last])
-                if len(span) >= rule.min_words and (last - first + 1 >= rule.sentences or len(span) >= rule.enough_words):
+                if len(span) >= (rule.min_words if last - first + 1 >= rule.sentences else rule.enough_words):
                     gone.update(range(first, last + 1) if span in seen else ())
                     seen.add(span)
                     break

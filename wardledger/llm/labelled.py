@@ -44,7 +44,7 @@ class Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class SampleLimit:
-    """The most labelled documents, and bytes of their text, that a fit takes. This bounds the driver's memory.
+    """The most labelled documents, and bytes of their text, that a fit takes. This bounds its memory.
 
     Documents are drawn by hash, so the sample doesn't depend on the partitioning. None may take more than a
     sixteenth of the bytes.

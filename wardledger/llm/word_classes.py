@@ -40,7 +40,7 @@ class Exchange:
     classes: int = 48
     core_words: int = 1024
     tolerance: float = 1e-3
-    parallel_rounds: int = 1
+    parallel_sweeps: int = 1
 
     def cluster(self, corpus: DataFrame, word_count: int) -> np.ndarray:
         """The class of each word. `corpus` has each text's `numbers`, ending with END; frequent words have low ones."""
@@ -48,7 +48,7 @@ class Exchange:
         in_core = np.where(np.arange(word_count) < core, np.arange(word_count), RARE).astype(WORD_NUMBER)
         bigrams = _counted(corpus, (core, core), lambda before, word: [(in_core[before], in_core[word])])
         classes = self.exchange_one_by_one(bigrams).astype(WORD_NUMBER)[in_core]
-        for _ in range(self.parallel_rounds if word_count > core else 0):
+        for _ in range(self.parallel_sweeps if word_count > core else 0):
             classes[core:] = self._best_classes(corpus, classes)[core:]
         return classes
 
