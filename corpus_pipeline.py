@@ -33,9 +33,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data replaced by placeholders. `n_chars` becomes the new text's length."""
-    redacted = PiiTagger.fit(starter_examples(spark)).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with personal data replaced by placeholders. `n_chars` changes as much as the text does."""
+    tagger, length = PiiTagger.fit(starter_examples(spark)), F.coalesce(F.length("text"), F.lit(0))
+    if "n_chars" not in docs.columns:
+        return tagger.redact(docs)
+    redacted = tagger.redact(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
