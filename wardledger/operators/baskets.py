@@ -63,13 +63,17 @@ def frequent_pairs(rows: DataFrame, basket: Sequence[str], item: str, min_basket
 
 
 def _count_pairs(item_sets: DataFrame) -> DataFrame:
-    first_items = item_sets.select("*", F.posexplode("items").alias("position", "item_a"))
-    is_wide = F.size("items") > WIDE_BASKET
-    wide = first_items.where(is_wide).repartition(shuffle_partitions(item_sets.sparkSession), "item_a", "position")
+    """A wide set is copied to some lanes, no more than there are tasks, and each makes a share of its pairs."""
+    tasks = shuffle_partitions(item_sets.sparkSession)
+    lanes = F.least(F.ceil(F.size("items") / WIDE_BASKET), F.lit(tasks))
+    copied = item_sets.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    wide = copied.where(lanes > 1).repartition(tasks, F.xxhash64("items", "lane"))
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
-        first_items.where(~is_wide)
+        copied.where(lanes == 1)
         .unionByName(wide)
+        .select("*", F.posexplode("items").alias("position", "item_a"))
+        .where(F.col("position") % lanes == F.col("lane"))
         .select("item_a", F.explode(later_items).alias("item_b"), "copies")
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("together"))
