@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.identity.registrations import registrations
-from wardledger.operators.frames import small_frame
-from wardledger.operators.skew import lookup_join, shuffle_partitions
+from wardledger.operators.frames import small_frame, union_all
+from wardledger.operators.skew import lookup_join, shuffle_partitions, without_unique_keys
 from wardledger.storage.scratch import materialize
 
 # Each field's levels of agreement from weakest to strongest; a level implies those before it.
@@ -53,9 +53,8 @@ def comparable_registrations(patients: DataFrame) -> DataFrame:
 def learn_patterns(people: DataFrame) -> DataFrame:
     """The model: for each pattern, the probability that two registrations with it are one person."""
     with_ssn = people.where(F.isnotnull("ssn"))
-    shared_ssns = with_ssn.groupBy("ssn").count().where(F.col("count") > 1)
     labelled = _pair_counts(with_ssn)
-    same = _pair_counts(lookup_join(with_ssn, shared_ssns, ["ssn"], "left_semi", facts_are_stored=True), "ssn")
+    same = _pair_counts(materialize(without_unique_keys(with_ssn, ["ssn"])), "ssn")
     return as_model(people.sparkSession, match_probabilities(labelled, same), labelled, same)
 
 
@@ -167,10 +166,19 @@ def _outline(name: Column) -> Column:
 
 
 def _pair_counts(people: DataFrame, *also_equal: str) -> dict[Pattern, int]:
-    """For each pattern, the number of pairs that have it and agree in the columns `also_equal`."""
+    """For each pattern, the number of pairs that have it and agree in the columns `also_equal`.
+
+    Three in four patterns need an equal address or phone, so only those who share theirs are counted for them.
+    """
+    signatures, patterns = [], set(PATTERNS)
+    for field in ("address", "phone"):
+        needing = {pattern for pattern in patterns if field in _strongest(pattern)}
+        values = people.withColumn(field, F.col("compared")[COMPARED.index(field)]).where(F.isnotnull(field))
+        signatures.append(_signatures(without_unique_keys(values, [field]).drop(field), needing))
+        patterns -= needing
     size = F.col("count").cast("decimal(19,0)")
     ordered_pairs = (
-        _signatures(people, PATTERNS)
+        union_all([*signatures, _signatures(people, patterns)])
         .groupBy("pattern", "signature", *also_equal)
         .count()
         .where(size > 1)
