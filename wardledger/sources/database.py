@@ -80,6 +80,6 @@ class Database:
     def _load(self, source: str, spans: list[str] | None = None) -> DataFrame:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
         if options["url"].startswith("jdbc:mysql:"):
-            # Columns other than the watermark may hold zero dates too, which MySQL's driver would reject.
+            # Columns other than the watermark may hold zero dates too, which MySQL's connector would reject.
             options.setdefault("zeroDateTimeBehavior", "CONVERT_TO_NULL")
         return self.spark.read.jdbc(options.pop("url"), source, predicates=spans, properties=options)
