@@ -11,7 +11,8 @@ import pytest
 
 from tests.awkward_extracts import EXTRACT_DAYS, millis, write_extracts
 from tests.support import sql_rows
-from wardledger.predictions import queries
+from wardledger.ingest.journal import event_table
+from wardledger.predictions import fitting, queries
 from wardledger.predictions.queries import CLAIMS_CUT_OFF, FORECAST_START
 from wardledger.predictions.saved_models import load_model
 
@@ -28,6 +29,12 @@ EARLIER_CHARGES = f"""
 """
 
 
+def test_a_fit_that_misses_its_tolerance_is_logged(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 1)
+    queries.patient_billing_segments(spark, awkward_dir, warehouse.root)
+    assert "didn't converge" in event_table(warehouse).read().first().event_message
+
+
 def test_the_denial_model_beats_the_overall_rate(spark, warehouse, sample_dir):
     scores = queries.claim_denial_model(spark, sample_dir, warehouse.root).collect()
     denied, approved = (np.array([row[3] for row in scores if row.was_denied is outcome]) for outcome in (True, False))
