@@ -12,7 +12,7 @@ from wardledger.llm.class_language_model import ClassBigramModel
 from wardledger.llm.decontamination import BenchmarkIndex
 from wardledger.llm.documents import covered_length
 from wardledger.llm.multi_index import MultiIndex
-from wardledger.llm.packing import cut_into_pieces, pack_pieces
+from wardledger.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from wardledger.llm.pii import PiiTagger
 from wardledger.llm.pii_examples import starter_examples
 from wardledger.llm.quality import QualityModel
@@ -106,11 +106,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack `docs` with a checksum in place of each piece's ids. The folder defaults to the variable TOKENIZER_DIR."""
-    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like `packing_plan`, but the sequences themselves, with their ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir).select("length", "ids"), SEQUENCE_TOKENS))
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for every hundredth of them."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -125,6 +129,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_into_pieces(docs, tokenizer_path, SEQUENCE_TOKENS, END_ID)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds follow from the id alone, so that a document stays in its fold as the corpus grows. Null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
