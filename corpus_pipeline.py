@@ -6,14 +6,17 @@ a null text or further columns pass through like any others, and an empty table
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.llm.decontamination import BenchmarkIndex
 from wardledger.llm.pii import PiiTagger
 from wardledger.llm.pii_examples import starter_examples
-from wardledger.llm.queries import TOXIC_FROM, packing_plan, read_table, toxicity_model
+from wardledger.llm.queries import TOXIC_FROM, packing_plan, read_table, toxicity_model, training_sequences
 from wardledger.llm.simhash import drop_near_duplicates
+from wardledger.session import build_session
 from wardledger.storage.scratch import materialize
 
 
@@ -57,7 +60,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
+    return _through(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Write what a trainer needs to a new folder: the cleaned `documents`, and the `sequences` with their ids."""
+    cleaned = _through(spark, sf_dir, STAGES[:-1])
+    cleaned.write.parquet(f"{output_dir}/documents.parquet")
+    training_sequences(cleaned).write.parquet(f"{output_dir}/sequences.parquet")
+
+
+def _through(spark: SparkSession, sf_dir: str, stages: list) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=export.__doc__)
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the results")
+    options = parser.parse_args()
+    export(build_session(), options.corpus, options.output)
