@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import random
-
-import pytest
+import struct
 
 import corpus_pipeline
 from tests.llm.corpus import documents, in_order, odd_documents, prose
@@ -48,7 +47,14 @@ def test_each_stage_acts_on_its_case_and_keeps_the_rest(spark, tmp_path):
     assert rows_of(pack(spark, docs, folder).where("piece = 0"), "doc_id") == in_order(row[:1] for row in rows)
 
 
-@pytest.mark.parametrize("docs, packed", [([], []), ([(2, "Same."), (1, "Same.")], [(1, 0, 3)])])
-def test_a_run_needs_no_labels_and_no_benchmark_items(spark, tmp_path, docs, packed):
-    plan = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [], []))
-    assert rows_of(plan, "doc_id", "offset", "length") == packed
+def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_an_export_needs_no_labels_and_no_benchmark_items(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path / "corpus", [(2, "Hello world"), (1, "Hello world")], [], [])
+    corpus_pipeline.export(spark, folder, f"{tmp_path}/output")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/documents.parquet"), "doc_id") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/output/sequences.parquet"), "ids", "offsets") == [
+        (struct.pack("<3I", 15496, 995, 2), [0])
+    ]
