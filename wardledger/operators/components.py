@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.skew import lookup_join
+from wardledger.operators.skew import fits_broadcast, lookup_join
 from wardledger.storage.scratch import Passes, Size, materialize_and_measure
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """A `component` label, itself one of the component's nodes, for every `node` with a neighbour.
 
     `edges` has two columns of one type. Each pass merges every node into the neighbour that comes first in a
     fresh pseudo-random order. That shrinks any graph, long chains too, by a constant share in expectation,
     so the passes are logarithmic in number and get ever cheaper (Bögeholz, Brand and Todor, "In-database
     connected component analysis", ICDE 2020).
+
+    The last passes handle little data but cost several jobs each. `finish` can replace them: it labels the
+    contracted graph in the same way, once that is measured to be no larger than a broadcast.
     """
     one_way = edges.toDF("node", "neighbour")
     links, size = _proper_links(one_way.union(one_way.select("neighbour", "node")))
@@ -26,6 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge, size = materialize_and_measure(links.groupBy("node").agg(first.alias("component")))
         merges.append((merge, size))
         links, size = _proper_links(_rename_and_turn(_rename_and_turn(links, merge, size).distinct(), merge, size))
+        if finish and size.rows and fits_broadcast(edges.sparkSession, size):
+            merges.append(materialize_and_measure(finish(links)))
+            break
 
     labels, size = merges.pop() if merges else (links.toDF("node", "component"), size)
     passes = Passes(edges.sparkSession)
