@@ -12,7 +12,8 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import documents, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
 from wardledger.llm.popcount_grid import PopcountGrid
-from wardledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from wardledger.llm.simhash import drop_near_duplicates, label_small_graph, near_duplicate_groups
+from wardledger.operators.components import connected_components
 from wardledger.operators.frames import small_frame
 
 
@@ -58,6 +59,13 @@ def test_the_links_connect_what_all_pairs_would(spark, grid):
     assert groups_of(fingerprints, links) == groups_of(fingerprints, all_links)
 
 
+def test_chains_are_labelled_alike_when_one_task_finishes_the_contracted_graph(spark):
+    links = [(node, node + 3) for node in range(60)]
+    labels = connected_components(small_frame(spark, links, "one long, other long"), finish=label_small_graph)
+    assert groups_of(range(63), rows_of(labels)) == groups_of(range(63), links)
+    assert labels.select("component").distinct().count() == 3
+
+
 def test_groups_and_survivors_equal_those_of_all_pairs(spark):
     chance, rows = random.Random(1), odd_documents()
     for original in range(12):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wardledger.llm.batches import from_text, ranges
+from wardledger.llm.batches import Batches, from_text, map_batches, ranges
 from wardledger.llm.documents import corpus_order, document_key
 from wardledger.llm.popcount_grid import PopcountGrid
 from wardledger.llm.words import Words
@@ -52,6 +52,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, grid: Popcount
     return keyed.join(doubtful, "document", "left_anti").unionByName(repeated_firsts).select("row.*")
 
 
+def label_small_graph(links: DataFrame) -> DataFrame:
+    """Union-find over the bounded number of links that the distributed passes have left."""
+
+    def label(batches: Batches) -> Batches:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for one, other in zip(*batch.to_pydict().values(), strict=True):
+                parents[root(one)] = root(other)
+        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
+
+    return map_batches(links.coalesce(1), label, "node long, component long")
+
+
 def _with_first_of_group(docs: DataFrame, shingle_words: int, grid: PopcountGrid) -> DataFrame:
     """Each row's `document` key and `fingerprint`, and the key of the `first` document of its group.
 
@@ -64,9 +84,9 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, grid: PopcountGrid
             F.min(corpus_order(F.col("document"))).alias("earliest"), F.count("*").alias("copies")
         )
     )
-    components = connected_components(grid.spanning_links(distinct.select("fingerprint")))
+    components = connected_components(grid.spanning_links(distinct.select("fingerprint")), label_small_graph)
     members = (
-        distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+        distinct.join(broadcast_if_small(components.toDF("fingerprint", "component")), "fingerprint", "left")
         .where(F.isnotnull("component") | (F.col("copies") > 1))
         .select("fingerprint", "earliest", F.coalesce("component", "fingerprint").alias("component"))
     )
