@@ -52,6 +52,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[lis
     slice_numbers = np.cumsum(pc.binary_length(raw).to_numpy()) // slice_bytes
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(raw)]):
         yield raw[start:stop].to_pylist()
+        # Arrow's allocator would otherwise hold on to some 200 MB for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:

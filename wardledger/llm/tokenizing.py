@@ -21,7 +21,7 @@ ID_TYPE = np.dtype("<u4")
 # How much each Python worker remembers of words and their ids.
 REMEMBERED_BYTES = 48 * 2**20
 
-_SLICE_BYTES = 6 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _WORDS_PER_CALL = 128
 
 
