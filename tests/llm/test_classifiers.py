@@ -75,6 +75,27 @@ def test_skip_grams_catch_a_phrase_whose_words_are_harmless_alone(spark):
     assert len(model.weights) < 20
 
 
+def test_forms_of_one_stem_add_up_where_a_single_one_is_harmless(spark):
+    chance = random.Random(0)
+
+    def text(forms):
+        return " ".join([prose(chance, 12), *[f"toadish{prose(chance, 1)}" for _ in range(forms)]])
+
+    counts = [0, 1, 1, 3] * 60
+    known = labels(spark, enumerate(int(forms > 1) for forms in counts))
+    model = ToxicityModel.fit(documents(spark, enumerate(map(text, counts))), known)
+    assert rows_of(model.drop_toxic(documents(spark, [(1, text(1)), (2, text(5))]), 0.3), "doc_id") == [(1,)]
+
+
+def test_only_features_that_go_with_a_label_are_significant():
+    rows = [np.array(row) for row in [[0, 1, 2], [0, 2], [0, 1, 3], [0, 3]] * 2]
+    examples = Examples(np.array([10, 11, 12, 13]), rows, np.array([True, True, False, False] * 2))
+    # A feature that splits eight examples evenly and without error has G = 2 * 8 * ln 2 = 11.09.
+    kept = examples.significant(11.0)
+    assert kept.features.tolist() == [12, 13] and [row.tolist() for row in kept.rows] == [[0], [0], [1], [1]] * 2
+    assert not len(examples.significant(11.1).features)
+
+
 @pytest.mark.parametrize("model_type, unknown_score", [(ToxicityModel, 0.0), (QualityModel, 0.5)])
 def test_odd_rows_and_labels_get_defined_scores(spark, model_type, unknown_score):
     docs = documents(spark, odd_documents())

@@ -41,6 +41,14 @@ class Grams(NamedTuple):
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return Grams(pairs >> 32, pairs.astype(np.uint32))
 
+    def numbered(self, most: int) -> Grams:
+        """Make a feature's first `most` occurrences in a text, four at most, features that differ in their top bits."""
+        pairs = np.sort(self.owners.astype(np.int64) << 32 | self.features)
+        at = np.arange(len(pairs))
+        earlier = at - np.maximum.accumulate(at * (np.diff(pairs, prepend=-1) > 0))
+        pairs = (pairs ^ earlier << 30)[earlier < most]
+        return Grams(pairs >> 32, pairs.astype(np.uint32))
+
 
 @dataclass(frozen=True)
 class SampleLimit:
@@ -109,6 +117,21 @@ class Examples:
         located = (positions_in(features, row) for row in rows)
         return cls(features, [at[at >= 0].astype(np.int32) for at in located], labels.astype(bool))
 
+    def significant(self, least_g: float) -> Examples:
+        """Only the features whose G-test against the labels reaches `least_g` (Dunning, 1993)."""
+        present = np.zeros((2, len(self.features)))
+        for row, label in zip(self.rows, self.labels, strict=True):
+            present[int(label), row] += 1
+        class_sizes = np.bincount(self.labels, minlength=2)[:, None]
+        g = np.zeros(len(self.features))
+        for observed in (present, class_sizes - present):
+            expected = observed.sum(axis=0) * class_sizes / max(len(self.rows), 1)
+            ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
+            g += 2 * (observed * np.log(ratios)).sum(axis=0)
+        is_kept = g >= least_g
+        positions = np.cumsum(is_kept, dtype=np.int32) - 1
+        return Examples(self.features[is_kept], [positions[row[is_kept[row]]] for row in self.rows], self.labels)
+
 
 def positions_in(features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where the sorted `features` hold each of `wanted`, or -1."""

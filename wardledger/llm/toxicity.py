@@ -20,8 +20,14 @@ from wardledger.llm.words import ALPHANUMERIC, Words
 # Word offsets of the features: unigrams, bigrams, and bigrams that skip one word.
 GRAM_OFFSETS = ((0,), (0, 1), (0, 2))
 
-# Each word also counts as a unigram cut to this many bytes, so that its inflected forms share their evidence.
-STEM_BYTES = 5
+# A longer word also counts as a unigram cut to each of these sizes, so that its inflected forms share their evidence.
+STEM_BYTES = (4, 5, 6, 7)
+
+# So many occurrences of a feature get a weight each: a word in passing is not the same as one that is hammered home.
+COUNTED_OCCURRENCES = 3
+
+# The 1% point of chi-squared with one degree of freedom. Few labels would let weaker features fit them by chance.
+LEAST_G = 6.63
 
 _SCREEN_MASK = 2**20 - 1
 
@@ -35,7 +41,7 @@ class Ftrl:
 
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 12.0
+    l1: float = 4.0
     l2: float = 0.0
     epochs: int = 8
 
@@ -78,7 +84,8 @@ class ToxicityModel:
 
         Without any example, every text scores 0: nothing is known to be toxic.
         """
-        examples = Examples.sample(docs, labels, _grams, limit)
+        sample = Examples.sample(docs, labels, lambda texts: _grams(texts).numbered(COUNTED_OCCURRENCES), limit)
+        examples = sample.significant(LEAST_G)
         weights, bias = optimizer.train(examples)
         return cls(examples.features[weights != 0], weights[weights != 0], bias if examples.rows else -np.inf)
 
@@ -98,7 +105,7 @@ class ToxicityModel:
         may_have_weight = np.zeros(_SCREEN_MASK + 1, bool)
         may_have_weight[self.features & _SCREEN_MASK] = True
         grams = _grams(texts)
-        owners, features = grams.where(may_have_weight[grams.features & _SCREEN_MASK]).distinct()
+        owners, features = grams.where(may_have_weight[grams.features & _SCREEN_MASK]).numbered(COUNTED_OCCURRENCES)
         at = positions_in(self.features, features)
         return pa.array(sigmoid(self.bias + np.bincount(owners[at >= 0], self.weights[at[at >= 0]], len(texts))))
 
@@ -106,5 +113,11 @@ class ToxicityModel:
 def _grams(texts: list[bytes]) -> Grams:
     """Case and punctuation are ignored, so that shouted or decorated words count as themselves."""
     words = Words.split([text.decode(errors="replace").casefold().encode() for text in texts], ALPHANUMERIC)
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
-    return Grams.of(words, [(stems.hashes, (0,)), *[(words.hashes, offsets) for offsets in GRAM_OFFSETS]], bits=32)
+    whole = Grams.of(words, [(words.hashes, offsets) for offsets in GRAM_OFFSETS], bits=32)
+    return Grams(*map(np.concatenate, zip(whole, *[_stems(words, size) for size in STEM_BYTES], strict=True)))
+
+
+def _stems(words: Words, size: int) -> Grams:
+    starts = words.starts[words.lengths > size]
+    stems = replace(words, starts=starts, ends=starts + size)
+    return Grams.of(stems, [(stems.hashes, (0,))], bits=32)
