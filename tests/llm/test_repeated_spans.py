@@ -67,3 +67,30 @@ def test_of_texts_that_share_an_id_exactly_one_keeps_the_passage(spark):
     rows = [(5, f"Own {n}. A. B. C.") for n in range(9)]
     cleaned = remove_repeated_spans(documents(spark, rows), SpanRule(min_words=1))
     assert sum("A. B. C." in text for (text,) in rows_of(cleaned, "text")) == 1
+
+
+def test_a_passage_without_punctuation_goes_and_the_words_around_it_stay(spark):
+    chance = random.Random(2)
+    passage = prose(chance, 60)
+    around = {n: (f"{prose(chance, n)} before{n}", f"after{n} {prose(chance, 30 - n)}") for n in range(1, 30)}
+    rows = [(n, f"{before} {passage} {after}") for n, (before, after) in around.items()]
+    first, *later = rows_of(remove_repeated_spans(documents(spark, rows)), "doc_id", "text")
+    assert first == rows[0]
+    for doc_id, text in later:
+        before, after = around[doc_id]
+        assert text.startswith(before) and text.endswith(after)
+        assert len(words_of(text[len(before) : -len(after)])) < 30
+
+
+def test_a_repeated_run_on_sentence_goes_whole(spark):
+    sentence = prose(random.Random(3), 70) + "."
+    rows = [(1, f"One. {sentence} Two."), (2, f"Three. {sentence} Four.")]
+    assert rows_of(remove_repeated_spans(documents(spark, rows)), "doc_id", "text") == [rows[0], (2, "Three. Four.")]
+
+
+def test_the_spans_of_a_text_do_not_depend_on_its_neighbours():
+    chance = random.Random(4)
+    texts = [prose(chance, words).encode() for words in (45, 0, 90, 41, 3, 200)]
+    owners, _, _, digests = SpanRule().spans(texts)
+    alone = [(at, digest) for at, text in enumerate(texts) for digest in SpanRule().spans([text])[3].to_pylist()]
+    assert list(zip(owners.tolist(), digests.to_pylist(), strict=True)) == alone

@@ -15,15 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from wardledger.llm.batches import Batches, map_batches, text_slices
+from wardledger.llm.batches import Batches, map_batches, ranges, text_slices
 from wardledger.llm.documents import document_key, merged_spans
-from wardledger.llm.words import Words
+from wardledger.llm.words import Words, gram_hashes
 from wardledger.operators.skew import broadcast_if_small
 
 # A sentence ends with its line, or with a word that ends in a terminator and at most one closing mark.
 TERMINATORS = list(b".!?")
 CLOSING_MARKS = list(b"\"')]")
 
+# A clause begins at a pair of words whose hash is the least within so many words on both sides.
+CLAUSE_REACH = 3
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -31,27 +34,47 @@ class SpanRule:
 
     It goes on until it has `min_words`, because a few short sentences repeat by chance. It ends early once it has
     `enough_words`, so that a passage of few but long sentences is found too.
+
+    A sentence of over `run_on_words`, as in text without punctuation, is also read as several clauses that count
+    as sentences. The words nearby decide where one begins, so a passage is divided alike wherever it is pasted.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    run_on_words: int = 40
 
     def spans(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """Each span's text number, its range of bytes there with the blanks after it, and a hash of its words."""
         words = Words.split(texts)
         last, before_last = words.bytes_at(words.ends - 1), words.bytes_at(words.ends - 2)
         is_final = np.isin(last, TERMINATORS) | np.isin(last, CLOSING_MARKS) & np.isin(before_last, TERMINATORS)
-        bounds = np.union1d(words.line_bounds(), np.flatnonzero(is_final) + 1)
-        firsts = bounds[:-1]
-        usual = np.minimum(np.arange(len(firsts)) + self.sentences, np.searchsorted(bounds, firsts + self.enough_words))
-        ending = np.maximum(usual, np.searchsorted(bounds, firsts + self.min_words))
-        stops, owners = np.append(bounds, len(words) + 1)[ending], words.owners[firsts]
-        firsts, stops, owners = (part[stops <= words.bounds[owners + 1]] for part in (firsts, stops, owners))
+        sentences = np.union1d(words.line_bounds(), np.flatnonzero(is_final) + 1)
+        clauses = np.union1d(sentences, self._clause_starts(words, sentences))
+        packed = np.union1d(self._runs(words, sentences), self._runs(words, clauses))
+        firsts, stops = np.divmod(packed, 2**32)
+        owners = words.owners[firsts]
         ends = np.minimum(np.append(words.starts, len(words.data))[stops], words.text_starts[owners + 1] - 1)
         digests = pa.array(map(xxh3_128_digest, words.phrases(firsts, stops)), pa.binary())
         return owners, words.starts[firsts] - words.text_starts[owners], ends - words.text_starts[owners], digests
 
+    def _runs(self, words: Words, bounds: np.ndarray) -> np.ndarray:
+        """The spans over the sentences between `bounds`: the first word in the upper 32 bits, the stop below."""
+        firsts = bounds[:-1]
+        usual = np.minimum(np.arange(len(firsts)) + self.sentences, np.searchsorted(bounds, firsts + self.enough_words))
+        ending = np.maximum(usual, np.searchsorted(bounds, firsts + self.min_words))
+        stops = np.append(bounds, len(words) + 1)[ending]
+        return (firsts << 32 | stops)[stops <= words.bounds[words.owners[firsts] + 1]]
+
+    def _clause_starts(self, words: Words, sentences: np.ndarray) -> np.ndarray:
+        lengths = np.diff(sentences)
+        is_run_on = lengths > max(self.run_on_words, 2 * CLAUSE_REACH)
+        starts = ranges(sentences[:-1][is_run_on] + CLAUSE_REACH, lengths[is_run_on] - 2 * CLAUSE_REACH - 1)
+        pairs = gram_hashes(words.hashes, (0, 1))
+        for shift in range(-CLAUSE_REACH, CLAUSE_REACH + 1):
+            starts = starts[pairs[starts] <= pairs[starts + shift]]
+        return starts
+
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """`docs` with the repeats cut out of `text`, and `removed_spans`, their ranges in the UTF-8 of the old text.
