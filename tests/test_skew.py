@@ -86,6 +86,16 @@ def test_fan_out_join_equals_plain_left_joins(spark):
     assert rows_of(skew.fan_out_join(parents, [first, second, third], ["key"])) == rows_of(plain)
 
 
+def test_fan_out_join_has_as_many_tasks_as_its_output_needs(spark):
+    parent = small_frame(spark, [("hot",)], "key string")
+    children = [small_frame(spark, [("hot", n) for n in range(100)], f"key string, {name} int") for name in "ab"]
+    with settings(spark, AS_ON_A_CLUSTER | {skew.TASK_ROWS_SETTING: "500"}):
+        joined = skew.fan_out_join(parent, children, ["key"])
+        assert (joined.rdd.getNumPartitions(), joined.count()) == (20, 10_000)
+        childless = skew.fan_out_join(parent, [child.limit(0) for child in children], ["key"])
+        assert rows_of(childless) == [("hot", None, None)]
+
+
 def test_as_of_join_takes_the_last_version_not_after_each_fact(spark):
     pick = random.Random(1).choice
     facts = [(pick(["hot", "hot", "cold", "new", None]), pick([None, *range(12)]), at) for at in range(200)]

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 from operator import mul
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import all_present, any_null
@@ -22,6 +23,9 @@ from wardledger.storage.scratch import Size, materialize, materialize_and_measur
 HOT_KEY_ROWS_SETTING = "spark.wardledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 
+TASK_ROWS_SETTING = "spark.wardledger.taskRows"
+DEFAULT_TASK_ROWS = 5_000_000
+
 BROADCAST_ROWS_SETTING = "spark.wardledger.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
@@ -36,10 +40,14 @@ KEY_HASH, SLICES, SLICE = "_key_hash", "_slices", "_slice"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash of every key that means too much work for one task, with its number of slices. False if none does."""
+    """The hash of every key that means too much work for one task, with its number of slices. False if none does.
+
+    `tasks` is how many tasks the work of all keys needs, and no fewer than a shuffle has.
+    """
 
     table: DataFrame
     size: Size
+    tasks: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -58,11 +66,14 @@ class HotKeys:
 
     @classmethod
     def _among(cls, counts: DataFrame, work: Column, *carried: Column) -> HotKeys:
-        spark = counts.sparkSession
+        spark, total = counts.sparkSession, Observation()
         rows_per_slice = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        slices = F.ceil(F.least(work / rows_per_slice, F.lit(most_slices(spark)))).cast("int")
-        hot = counts.where(work > rows_per_slice).select(KEY_HASH, "_rows", slices.alias(SLICES), *carried)
-        return cls(*materialize_and_measure(hot))
+        rows_per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        enough = F.greatest(F.lit(most_slices(spark)), work / rows_per_task * SLICES_PER_TASK)
+        slices = F.ceil(F.least(work / rows_per_slice, enough)).cast("int")
+        hot = counts.observe(total, F.sum(work).alias("work")).where(work > rows_per_slice)
+        table, size = materialize_and_measure(hot.select(KEY_HASH, "_rows", slices.alias(SLICES), *carried))
+        return cls(table, size, max(shuffle_partitions(spark), ceil((total.get["work"] or 0) / rows_per_task)))
 
     def __bool__(self) -> bool:
         return self.size.rows > 0
@@ -176,7 +187,8 @@ def fan_out_join(parents: DataFrame, children: Sequence[DataFrame], on: Sequence
     """Left join `parents`, with few rows per key, to each of the stored `children`.
 
     A key yields the product of its row counts, so it can be hot even when no input is large. For such a
-    key the largest child is scattered and everything else is copied to each slice.
+    key the largest child is scattered and everything else is copied to each slice. The number of tasks follows
+    from the sum of the products.
     """
     _require_same_key_types([parents, *children], on)
     spark = parents.sparkSession
@@ -185,11 +197,7 @@ def fan_out_join(parents: DataFrame, children: Sequence[DataFrame], on: Sequence
     keyless_slice = F.array(_slice_of_row(parents, F.lit(most_slices(spark))))
     parent_slices = F.when(any_null(on), keyless_slice).otherwise(_every_slice())
     # A fixed partition count stops adaptive execution from sizing tasks by the small input.
-    joined = (
-        hot.attach(parents, on)
-        .withColumn(SLICE, F.explode(parent_slices))
-        .repartition(shuffle_partitions(spark), *_sliced(on))
-    )
+    joined = hot.attach(parents, on).withColumn(SLICE, F.explode(parent_slices)).repartition(hot.tasks, *_sliced(on))
     for index, child in enumerate(children):
         is_scattered = F.col("_largest").eqNullSafe(index)
         slices = F.when(is_scattered, F.array(_slice_of_row(child, F.col(SLICES)))).otherwise(_every_slice())
