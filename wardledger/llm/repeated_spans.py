@@ -98,8 +98,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """The `document`, `start` and `end` of every span that isn't the first with its hash, in one shuffle.
 
-    A span that repeats within its batch is known to be a later one and is scattered. So even a span that every
-    document has sends only one row per batch to the task that ranks it.
+    A span that repeats within its batch is known to be a later one; it is joined with its like and scattered. So
+    even a span that every document has sends only one row per batch to the task that ranks it.
     """
     keyed = docs.select(document_key(docs).alias("document"), "text").select("document.*", "text")
     id_type = keyed.schema["doc_id"].dataType.simpleString()
@@ -123,13 +123,23 @@ def _hashed_spans(batches: Batches, rule: SpanRule) -> Batches:
         parts, done = [], 0
         for texts in text_slices(batch["text"].take(rows)):
             owners, starts, ends, digests = rule.spans(texts)
-            keys = batch.select(key).take(rows[done + owners])
-            parts.append(pa.record_batch([*keys.columns, starts, ends, digests], [*key, "start", "end", "digest"]))
+            parts.append(pa.record_batch({"row": rows[done + owners], "start": starts, "end": ends, "digest": digests}))
             done += len(texts)
         spans = pa.concat_batches(parts)
         # Codes are given out in order of first appearance, so only a first occurrence raises their maximum.
         highest_code = np.maximum.accumulate(spans["digest"].dictionary_encode().indices.to_numpy())
-        yield spans.append_column("is_later", pa.array(np.diff(highest_code, prepend=-1) == 0))
+        is_first = np.diff(highest_code, prepend=-1) > 0
+        for part, is_later in ((spans.filter(is_first), False), (_chained(spans.filter(~is_first)), True)):
+            columns = [*batch.select(key).take(part["row"]).columns, *part.columns[1:], np.full(len(part), is_later)]
+            yield pa.record_batch(columns, [*key, "start", "end", "digest", "is_later"])
+
+
+def _chained(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """One span for each run of overlapping ones. They come in order of their start within each text's `row`."""
+    row, start, end = (spans[name].to_numpy() for name in ("row", "start", "end"))
+    openings = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (start > np.roll(end, 1)))
+    ends = pa.array(np.maximum.reduceat(end, openings))
+    return spans.take(openings).set_column(spans.schema.get_field_index("end"), "end", ends)
 
 
 def _without(raw: Column, spans: Column) -> Column:
