@@ -5,27 +5,43 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from tests.llm.corpus import documents, in_order, odd_documents, prose, words_of
 from tests.support import rows_of
 from wardledger.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
+def plain_spans(lengths, rule):
+    """The first and last sentence of each span, by adding one sentence at a time in either direction."""
+    for at in range(len(lengths)):
+        for others in (range(at, len(lengths)), range(at, -1, -1)):
+            runs = [(min(at, other), max(at, other)) for other in others]
+            sized = [((first, last), last - first + 1, sum(lengths[first : last + 1])) for first, last in runs]
+            full = [run for run, count, words in sized if count >= rule.sentences and words >= rule.min_words]
+            early = [run for run, count, words in sized if count < rule.sentences and words >= rule.enough_words]
+            yield from full[:1] + early[:1]
+        if len(lengths) - at < rule.sentences and sum(lengths[at:]) >= rule.min_words:
+            yield at, len(lengths) - 1
+
+
 def plain_removal(rows, rule):
     """The words that each text keeps, by one pass in order of the ids."""
     seen = set()
     for doc_id, text in sorted(rows):
         sentences, gone = [words for part in re.split(r"(?<=[.!?])\s|\n", text) if (words := words_of(part))], set()
-        for first in range(len(sentences)):
-            span = ()
-            for last in range(first, len(sentences)):
-                span += tuple(sentences[last])
-                if len(span) >= (rule.min_words if last - first + 1 >= rule.sentences else rule.enough_words):
-                    gone.update(range(first, last + 1) if span in seen else ())
-                    seen.add(span)
-                    break
+        for first, last in sorted(set(plain_spans([len(words) for words in sentences], rule))):
+            span = tuple(word for words in sentences[first : last + 1] for word in words)
+            gone.update(range(first, last + 1) if span in seen else ())
+            seen.add(span)
         yield doc_id, [word for at, words in enumerate(sentences) if at not in gone for word in words]
 
 
+def sentences_of(lengths):
+    chance = random.Random(5)
+    return " ".join(prose(chance, words) + "." for words in lengths)
+
+
 def test_a_worked_example(spark):
     rows = [
         (1, "Öne. Two! Three? Four."),
@@ -52,6 +68,20 @@ def test_removal_equals_one_pass_in_order(spark):
     assert [(doc_id, words_of(text)) for doc_id, text in cleaned] == list(plain_removal(rows, rule))
 
 
+@pytest.mark.parametrize("lengths", [(17, 13, 36, 10), (36, 10), (27, 18, 2), (25, 3, 3, 3), (5, 22)], ids=str)
+def test_a_full_copy_becomes_empty_however_it_ends(spark, lengths):
+    text = sentences_of(lengths)
+    cleaned = remove_repeated_spans(documents(spark, [(1, text), (2, text)]))
+    assert rows_of(cleaned, "doc_id", "text") == [(1, text), (2, "")]
+
+
+@pytest.mark.parametrize("lengths", [(13, 36, 10), (36, 10), (27, 18, 2), (25, 3, 3, 3)], ids=str)
+def test_a_passage_inside_a_text_goes_with_its_closing_sentences(spark, lengths):
+    passage = sentences_of(lengths)
+    rows = [(1, f"One. {passage} Two."), (2, f"Three. {passage} Four.")]
+    assert rows_of(remove_repeated_spans(documents(spark, rows)), "doc_id", "text") == [rows[0], (2, "Three. Four.")]
+
+
 def test_odd_rows_stay_and_a_passage_at_the_end_of_a_long_text_goes(spark):
     chance = random.Random(1)
     passage, opening = " ".join(prose(chance, 20) + "." for _ in range(3)), prose(chance, 30_000) + ".\n"

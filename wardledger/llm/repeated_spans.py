@@ -30,10 +30,11 @@ CLAUSE_REACH = 3
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span begins at every sentence and is `sentences` long, within two limits.
+    """Every run of `sentences` is a span. It grows until it has `min_words`, because short runs repeat by chance.
 
-    It goes on until it has `min_words`, because a few short sentences repeat by chance. It ends early once it has
-    `enough_words`, so that a passage of few but long sentences is found too.
+    Fewer sentences are a span as well once they have `enough_words`, so that a passage of few but long sentences is
+    found too, or `min_words` if they close the text. Spans grow both forwards and backwards from every sentence, so
+    a repeated passage is covered up to its last sentence, and any text of `min_words` is covered whole.
 
     A sentence of over `run_on_words`, as in text without punctuation, is also read as several clauses that count
     as sentences. The words nearby decide where one begins, so a passage is divided alike wherever it is pasted.
@@ -60,11 +61,21 @@ class SpanRule:
 
     def _runs(self, words: Words, bounds: np.ndarray) -> np.ndarray:
         """The spans over the sentences between `bounds`: the first word in the upper 32 bits, the stop below."""
+        firsts, stops = bounds[:-1], bounds[1:]
+        owners = words.owners[firsts]
+        ahead = np.minimum(self._stops(bounds), words.bounds[owners + 1])
+        behind = -self._stops(-bounds[::-1])[:, ::-1]
+        forwards = (firsts << 32 | ahead)[ahead - firsts >= self.min_words]
+        backwards = (behind << 32 | stops)[behind >= words.bounds[owners]]
+        return np.concatenate([forwards, backwards])
+
+    def _stops(self, bounds: np.ndarray) -> np.ndarray:
+        """Two rows: where each sentence's full run stops, and where it has enough words. Past `bounds` if nowhere."""
         firsts = bounds[:-1]
-        usual = np.minimum(np.arange(len(firsts)) + self.sentences, np.searchsorted(bounds, firsts + self.enough_words))
-        ending = np.maximum(usual, np.searchsorted(bounds, firsts + self.min_words))
-        stops = np.append(bounds, len(words) + 1)[ending]
-        return (firsts << 32 | stops)[stops <= words.bounds[words.owners[firsts] + 1]]
+        full = np.minimum(np.arange(len(firsts)) + self.sentences, len(bounds))
+        early = np.minimum(full, np.searchsorted(bounds, firsts + self.enough_words))
+        endings = np.maximum([full, early], np.searchsorted(bounds, firsts + self.min_words))
+        return np.append(bounds, bounds[-1] + 1)[endings]
 
     def _clause_starts(self, words: Words, sentences: np.ndarray) -> np.ndarray:
         lengths = np.diff(sentences)
