@@ -34,11 +34,36 @@ def model(spark, training):
     return ClassBigramModel.fit(documents(spark, training), Exchange(classes=5, core_words=13), min_count=5)
 
 
+def classes_by_word(model):
+    tail = model.vocabulary.where("tail_class is not null").select("word", "tail_class").collect()
+    head = zip(model.head.words.to_pylist(), model.head.classes, strict=True)
+    return {word.decode(): number for word, number in [*head, *tail]}
+
+
 def test_words_of_one_part_of_speech_share_a_class_also_beyond_the_core(model):
     class_of = dict(zip(model.head.words.to_pylist(), model.head.classes, strict=True))
     assert sorted(sorted({class_of[word.encode()] for word in part}) for part in PARTS_OF_SPEECH) == [[2], [3], [4]]
 
 
+def test_words_beyond_the_head_score_as_they_would_inside_it(spark):
+    docs, exchange = documents(spark, sentences(300)), Exchange(classes=5, core_words=13)
+    whole, short = (ClassBigramModel.fit(docs, exchange, head_words) for head_words in (14, 11))
+    assert rows_of(short.score(docs)) == [pytest.approx(row) for row in rows_of(whole.score(docs))]
+
+
+def test_words_beyond_the_head_score_exactly_beside_their_like_and_beside_rare_words(spark):
+    # Made-up words of all frequencies in any order, one of them too long for the head.
+    chance, pool = random.Random(1), ["the", "x" * 100, *(f"w{n}" for n in range(150))]
+    weights = [1 / (rank + 1) for rank in range(len(pool))]
+    jumbles = [(1000 + n, " ".join(chance.choices(pool, weights, k=n % 20))) for n in range(200)]
+    training = sentences(1000) + jumbles[:180]
+    model = ClassBigramModel.fit(documents(spark, training), Exchange(classes=6, core_words=13), head_words=16)
+    counts = Counter(word for _, text in training for word in words_of(text))
+    classed = {word for word, number in classes_by_word(model).items() if number >= FIRST_FREE}
+    assert classed == {word for word, count in counts.items() if count >= 3} != set(counts)
+    assert_scores_equal_plain_counting(spark, model, training, jumbles)
+
+
 def test_no_single_move_improves_an_exchanged_clustering():
     chance = np.random.default_rng(0)
     tokens, bigrams = chance.zipf(1.5, 2000) % 14, np.zeros((14, 14))
@@ -54,7 +79,11 @@ def test_no_single_move_improves_an_exchanged_clustering():
 
 
 def test_scores_equal_those_of_plain_counting(spark, model, training):
-    class_of = dict(zip([word.decode() for word in model.head.words.to_pylist()], model.head.classes, strict=True))
+    assert_scores_equal_plain_counting(spark, model, training)
+
+
+def assert_scores_equal_plain_counting(spark, model, training, more_rows=()):
+    class_of = classes_by_word(model)
     stream = [token for _, text in training for token in [*words_of(text), ""]]
     counts, classes = Counter(stream), [class_of.get(token, RARE) for token in ["", *stream]]
     moves, departures, masses = Counter(pairwise(classes)), Counter(classes[:-1]), Counter({RARE: 0.5})
@@ -75,6 +104,7 @@ def test_scores_equal_those_of_plain_counting(spark, model, training):
 
     assert sum(probability("the", token) for token in [*counts, "any unknown word"]) == pytest.approx(1)
     rows = [*odd_documents(), (1, "The cat sees a dog"), (2, "dog a sees cat The"), (3, "twice twice unheard-of")]
+    rows += more_rows
     scored = rows_of(model.score(documents(spark, rows)))
     assert scored == [pytest.approx(row) for row in in_order(expected(*row) for row in rows)]
     perplexity = {row[0]: row[-1] for row in scored}

@@ -3,8 +3,8 @@
 P(word | previous word) = P(class | previous class) * P(word | class). Tokens are runs of non-blanks with A-Z in
 lower case, and one end token per text, which is also the context of the first word.
 
-The vocabulary is a table that grows with the corpus. Only its head travels with the tasks. Words beyond it are too
-rare to be told apart by their neighbours and share a class, but each keeps its own count, fetched by a join.
+The vocabulary is a table that grows with the corpus. Only its head travels with the tasks. The count and class of a
+word beyond it are fetched by a join. Only words too rare to be told apart by their neighbours share the class RARE.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardledger.llm.batches import (
@@ -30,7 +30,7 @@ from wardledger.llm.batches import (
 from wardledger.llm.word_classes import FIRST_FREE, RARE, WORD_NUMBER, Exchange
 from wardledger.llm.words import Words
 from wardledger.operators.skew import lookup_join
-from wardledger.storage.scratch import materialize, materialized
+from wardledger.storage.scratch import materialize, materialize_and_measure, materialized
 
 # Added to the count of every word, and of one more that stands for all unknown words.
 ADDED_COUNT = 0.5
@@ -62,7 +62,10 @@ class Head:
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """`vocabulary` has each `word` of the training texts with its `count`; `tokens` and `types` are its totals."""
+    """`vocabulary` has each `word` of the training texts with its `count`; `tokens` and `types` are its totals.
+
+    Its `tail_class` is the class of a word beyond the head, and null for the head and for words that stay RARE.
+    """
 
     vocabulary: DataFrame
     tokens: int
@@ -75,17 +78,18 @@ class ClassBigramModel:
     ) -> ClassBigramModel:
         """Count every `text` of `docs`, repeated ones again and a null one as empty, and cluster the words.
 
-        The head has the `head_words` most frequent words that occur at least `min_count` times.
+        Every word that occurs at least `min_count` times gets a class. The head has the `head_words` most frequent.
         """
         totals = Observation()
         ends = F.sum(F.when(F.col("word") == _END_TOKEN, F.col("count"))).alias("ends")
+        classed = F.count_if((F.col("count") >= min_count) & (F.col("word") != _END_TOKEN)).alias("classed")
         vocabulary = materialize(
             map_batches(docs.select("text"), _word_counts, "word binary, count long")
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
-            .observe(totals, F.sum("count").alias("tokens"), F.count("*").alias("types"), ends)
+            .observe(totals, F.sum("count").alias("tokens"), F.count("*").alias("types"), ends, classed)
         )
-        tokens, types, ends = (totals.get[name] or 0 for name in ("tokens", "types", "ends"))
+        tokens, types, ends, classed = (totals.get[name] or 0 for name in ("tokens", "types", "ends", "classed"))
         frequent = (
             vocabulary.where((F.col("count") >= min_count) & F.octet_length("word").between(1, MAX_HEAD_WORD_BYTES))
             .orderBy(F.desc("count"), "word")
@@ -94,14 +98,22 @@ class ClassBigramModel:
         )
         words = pa.concat_arrays([pa.array([_NO_TOKEN, _END_TOKEN]), *frequent["word"].cast(pa.binary()).chunks])
         counts = np.concatenate([[0, ends], frequent["count"].to_numpy()])
-        numbers = from_text(docs, partial(_numbered, words=words), "binary", _SLICE_BYTES)
-        with materialized(docs.select(numbers.alias("numbers"))) as corpus:
+        parts = "struct<numbers: binary, rare: array<binary>>"
+        numbered = from_text(docs, partial(_numbered, words=words), parts, _SLICE_BYTES)
+        with materialized(docs.select(numbered.alias("parts")).select("parts.*")) as corpus:
             classes = exchange.cluster(corpus, len(words))
             transitions = exchange.transitions(corpus, classes)
-        masses = counts + ADDED_COUNT
+            masses = np.bincount(classes, counts + ADDED_COUNT, exchange.classes)
+            if classed > len(frequent):
+                tail, size = materialize_and_measure(exchange.tail_classes(corpus, classes, transitions, min_count))
+                transitions += exchange.tail_changes(corpus, tail, size)
+                for tail_class, mass in tail.groupBy("tail_class").agg(F.sum(F.col("count") + ADDED_COUNT)).collect():
+                    masses[tail_class] += mass
+                vocabulary = materialize(vocabulary.join(tail.select("word", "tail_class"), "word", "left"))
+            else:
+                vocabulary = vocabulary.withColumn("tail_class", F.lit(None).cast("int"))
         masses[RARE] += _smoothed_total(tokens, types) - masses.sum()
-        steps = _steps(transitions, np.bincount(classes, masses, exchange.classes))
-        return cls(vocabulary, tokens, types, Head(words, counts, classes, steps))
+        return cls(vocabulary, tokens, types, Head(words, counts, classes, _steps(transitions, masses)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`: `doc_id`, `n_tokens`, `n_known`, `unigram_score`, `score` and `perplexity`.
@@ -111,7 +123,8 @@ class ClassBigramModel:
         rows and null ids are scored like any others, and further columns are ignored. A model fitted on no text
         knows no token and still gives finite scores.
         """
-        sums = "struct<n_tokens: long, known: long, counts: double, steps: double, rare: array<binary>>"
+        rare = "array<struct<word: binary, at: int, before: int, after: int>>"
+        sums = f"struct<n_tokens: long, known: long, counts: double, steps: double, rare: {rare}>"
         in_head = from_text(docs, partial(_head_sums, head=self.head), sums, _SLICE_BYTES)
         # The row numbers are written down, so that both readers and any retry see the same ones.
         rows = materialize(
@@ -120,15 +133,19 @@ class ClassBigramModel:
             )
         )
         # A word that was rare in training can still be a hot key in `docs`.
-        rare_words = rows.select("row", F.explode("rare").alias("word"))
+        rare_words = rows.select("row", F.inline("rare"))
         beyond_head = (
             lookup_join(rare_words, self.vocabulary, ["word"], facts_are_stored=True)
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / ADDED_COUNT)).alias("rare_gain"))
+            .agg(
+                F.count("*").alias("rare_known"),
+                F.sum(F.log10(1 + F.col("count") / ADDED_COUNT)).alias("rare_gain"),
+                _class_gain(self.head.steps).alias("class_gain"),
+            )
         )
         log_counts = F.col("counts") + F.coalesce("rare_gain", F.lit(0.0))
         log_total = float(np.log10(_smoothed_total(self.tokens, self.types)))
-        score = log_counts + F.col("steps")
+        score = log_counts + F.col("steps") + F.coalesce("class_gain", F.lit(0.0))
         return rows.join(beyond_head, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -149,6 +166,26 @@ def _steps(transitions: np.ndarray, masses: np.ndarray) -> np.ndarray:
     return np.log10((seen + TRANSITION_PRIOR / masses.sum()) / (transitions.sum(axis=1)[:, None] + TRANSITION_PRIOR))
 
 
+def _class_gain(steps: np.ndarray) -> Column:
+    """An aggregate of a text's `rare` words: what its steps gain when those with a `tail_class` leave RARE."""
+    table, own, before, after = F.lit(steps.ravel()), F.col("tail_class"), F.col("before"), F.col("after")
+
+    def step(first: Column | int, second: Column | int) -> Column:
+        return table[first * len(steps) + second]
+
+    def together(first: Column, second: Column) -> Column:
+        """Corrects the step between two such words, each of which took the other for RARE."""
+        a, b = first["tail_class"], second["tail_class"]
+        correction = step(a, b) - step(a, RARE) - step(RARE, b) + step(RARE, RARE)
+        return F.when(second["at"] == first["at"] + 1, correction).otherwise(0.0)
+
+    alone = step(before, own) - step(before, RARE) + step(own, after) - step(RARE, after)
+    is_beside_rare = F.isnotnull(own) & ((before == RARE) | (after == RARE))
+    words = F.sort_array(F.collect_list(F.when(is_beside_rare, F.struct("at", "tail_class"))))
+    corrections = F.zip_with(words, F.slice(words, 2, F.size(words)), together)
+    return F.sum(alone) + F.aggregate(corrections, F.lit(0.0), lambda total, correction: total + correction)
+
+
 def _tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts, and the position at which each text's begin."""
     words = Words.split(texts)
@@ -169,17 +206,24 @@ def _numbers(tokens: pa.Array, words: pa.Array) -> np.ndarray:
 
 def _numbered(texts: list[bytes], words: pa.Array) -> pa.Array:
     tokens, bounds = _tokens(texts)
-    return binary_array(pa.py_buffer(_numbers(tokens, words)), bounds * WORD_NUMBER.itemsize)
+    numbers = _numbers(tokens, words)
+    rare = np.flatnonzero(numbers == RARE)
+    rare_words = lists_by_owner(tokens.take(rare), np.searchsorted(bounds, rare, "right") - 1, len(texts))
+    packed = binary_array(pa.py_buffer(numbers), bounds * WORD_NUMBER.itemsize)
+    return pa.StructArray.from_arrays([packed, rare_words], ["numbers", "rare"])
 
 
 def _head_sums(texts: list[bytes], head: Head) -> pa.Array:
-    """Each text's sums as if the words beyond the head were unknown, and those `rare` words."""
+    """Each text's sums as if the words beyond the head were unknown, and those `rare` words with the classes around."""
     tokens, bounds = _tokens(texts)
     numbers = _numbers(tokens, head.words)
     counts, classes = head.counts[numbers], head.classes[numbers]
     terms = (counts > 0).astype(np.int64), np.log10(counts + ADDED_COUNT), head.steps[np.roll(classes, 1), classes]
     rare = np.flatnonzero(numbers == RARE)
-    rare_words = lists_by_owner(tokens.take(rare), np.searchsorted(bounds, rare, "right") - 1, len(texts))
+    owners = np.searchsorted(bounds, rare, "right") - 1
+    places = (part.astype(np.int32) for part in (rare - bounds[owners], classes[rare - 1], classes[rare + 1]))
+    placed = pa.StructArray.from_arrays([tokens.take(rare), *places], ["word", "at", "before", "after"])
+    rare_words = lists_by_owner(placed, owners, len(texts))
     return pa.StructArray.from_arrays(
         [np.diff(bounds), *(np.add.reduceat(term, bounds[:-1]) for term in terms), rare_words],
         ["n_tokens", "known", "counts", "steps", "rare"],

@@ -4,22 +4,25 @@ See Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering
 shape the classes, so they are exchanged one at a time with exact gains, on a matrix of bigram counts of fixed
 size. Any other word hardly changes a class. Those are all exchanged at once by the tasks, each by its
 first-order gain, as in Uszkoreit and Brants, "Distributed word clustering" (ACL 2008). Every count covers the
-whole corpus.
+whole corpus. Words without a number grow with the corpus, so they get their class by the same gain in a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardledger.llm.batches import Batches, map_batches
-from wardledger.operators.skew import shuffle_partitions
+from wardledger.llm.batches import Batches, lists_by_owner, map_batches
+from wardledger.operators.skew import lookup_join, shuffle_partitions
+from wardledger.storage.scratch import Size
 
 # Two word numbers that are also class numbers and never move: all words without a number, and the end of a text.
 RARE, END = 0, 1
@@ -56,6 +59,60 @@ class Exchange:
         """How often each class is followed by each class."""
         return _counted(corpus, (self.classes, self.classes), lambda before, word: [(classes[before], classes[word])])
 
+    def tail_classes(self, corpus: DataFrame, classes: np.ndarray, pairs: np.ndarray, min_count: int) -> DataFrame:
+        """Each `word` without a number and with a `count` of `min_count` or more, and its best `tail_class`.
+
+        `corpus` also has `rare`, each text's words without a number in order, and `pairs` are its `transitions`.
+        A word's `contexts` tell how often each class comes before it, and then how often after it.
+        """
+        width, gain_per_neighbour = 2 * self.classes, _gain_per_neighbour(pairs)
+
+        def count(batches: Batches) -> Batches:
+            for batch in batches:
+                tokens, words = _numbers_of(batch), batch["rare"].flatten().dictionary_encode()
+                at, codes = np.flatnonzero(tokens == RARE), words.indices.to_numpy().astype(np.int64)
+                neighbours = np.array([classes[tokens[at - 1]], self.classes + classes[tokens[at + 1]]])
+                filled, counts = np.unique(codes * width + neighbours, return_counts=True)
+                # One sparse record per word, in which a number holds both a count and its column.
+                owners, columns = np.divmod(filled, width)
+                cells = lists_by_owner(pa.array(counts * width + columns), owners, len(words.dictionary))
+                yield pa.record_batch({"word": words.dictionary, "count": np.bincount(codes), "cells": cells})
+
+        def choose(batches: Batches) -> Batches:
+            for batch in batches:
+                counts, columns = np.divmod(batch["cells"].flatten().to_numpy(), width)
+                contexts = np.zeros((len(batch), width), np.int64)
+                np.add.at(contexts, (batch["cells"].value_parent_indices().to_numpy(), columns), counts)
+                best = _best(contexts, gain_per_neighbour).ravel().astype(np.int32)
+                lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * width, contexts.ravel())
+                yield batch.drop_columns("cells").append_column("tail_class", best).append_column("contexts", lists)
+
+        counted = (
+            map_batches(corpus, count, "word binary, count long, cells array<long>")
+            .groupBy("word")
+            .agg(F.sum("count").alias("count"), F.flatten(F.collect_list("cells")).alias("cells"))
+            .where(F.col("count") >= min_count)
+        )
+        return map_batches(counted, choose, "word binary, count long, tail_class int, contexts array<long>")
+
+    def tail_changes(self, corpus: DataFrame, tail: DataFrame, tail_size: Size) -> np.ndarray:
+        """What `transitions` changes by when the words of `tail`, the stored `tail_classes`, leave RARE."""
+        contexts = tail.select("tail_class", F.posexplode("contexts").alias("column", "count")).where("count > 0")
+        before, after = np.hsplit(_summed(contexts, "tail_class", "column", (self.classes, 2 * self.classes)), 2)
+        adjacent = map_batches(corpus, _adjacent_rare_words, "first binary, second binary, count long")
+        for side in ("first", "second"):
+            known = tail.select(F.col("word").alias(side), F.col("tail_class").alias(f"{side}_class"))
+            adjacent = lookup_join(adjacent, known, [side], dimension_size=tail_size)
+        both = _summed(adjacent, "first_class", "second_class", (self.classes, self.classes))
+        # Two such words side by side have each other as RARE in their contexts.
+        before[:, RARE] -= both.sum(axis=0)
+        after[:, RARE] -= both.sum(axis=1)
+        changes = before.T + after + both
+        changes[:, RARE] -= before.sum(axis=0)
+        changes[RARE] -= after.sum(axis=0)
+        changes[RARE, RARE] -= both.sum()
+        return changes
+
     def exchange_one_by_one(self, bigrams: np.ndarray) -> np.ndarray:
         """Take each word out of its class in turn, and put it where the likelihood of `bigrams` gains most."""
         words = np.arange(len(bigrams))
@@ -78,20 +135,44 @@ class Exchange:
 
     def _best_classes(self, corpus: DataFrame, classes: np.ndarray) -> np.ndarray:
         """For each word, the class that has the most mutual information with the classes of its neighbours."""
-        pairs = self.transitions(corpus, classes)
-        expected = np.outer(pairs.sum(axis=1), pairs.sum(axis=0)) / pairs.sum()
-        information = np.log((pairs + 1) / (expected + 1))
-        gain_per_neighbour = np.vstack([information, information.T])
+        best = partial(_best, gain_per_neighbour=_gain_per_neighbour(self.transitions(corpus, classes)))
 
         def neighbours(before: np.ndarray, word: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
             return [(word, classes[before]), (before, self.classes + classes[word])]
 
-        def best(contexts: np.ndarray) -> np.ndarray:
-            return FIRST_FREE + (contexts @ gain_per_neighbour[:, FIRST_FREE:]).argmax(axis=1, keepdims=True)
-
         return _counted(corpus, (len(classes), 2 * self.classes), neighbours, best)[:, 0]
 
 
+def _gain_per_neighbour(pairs: np.ndarray) -> np.ndarray:
+    expected = np.outer(pairs.sum(axis=1), pairs.sum(axis=0)) / pairs.sum()
+    information = np.log((pairs + 1) / (expected + 1))
+    return np.vstack([information, information.T])
+
+
+def _best(contexts: np.ndarray, gain_per_neighbour: np.ndarray) -> np.ndarray:
+    return FIRST_FREE + (contexts @ gain_per_neighbour[:, FIRST_FREE:]).argmax(axis=1, keepdims=True)
+
+
+def _numbers_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["numbers"].to_pylist()), WORD_NUMBER)
+
+
+def _adjacent_rare_words(batches: Batches) -> Batches:
+    for batch in batches:
+        words, at = batch["rare"].flatten(), np.flatnonzero(_numbers_of(batch) == RARE)
+        firsts = np.flatnonzero(np.diff(at) == 1)
+        pairs = pa.table({"first": words.take(firsts), "second": words.take(firsts + 1)})
+        counted = pairs.group_by(["first", "second"], use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns({"count_all": "count"}).to_batches()
+
+
+def _summed(counts: DataFrame, row: str, column: str, shape: tuple[int, int]) -> np.ndarray:
+    matrix = np.zeros(shape)
+    for at_row, at_column, total in counts.groupBy(row, column).agg(F.sum("count")).collect():
+        matrix[at_row, at_column] = total
+    return matrix
+
+
 def _add_word(pairs: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, repeats: float) -> None:
     pairs[to] += after
     pairs[:, to] += before
@@ -125,7 +206,7 @@ def _counted(
     def count(batches: Batches) -> Batches:
         row_starts = (np.arange(height) % blocks * block_cells + np.arange(height) // blocks * width).astype(np.int32)
         for batch in batches:
-            tokens = np.frombuffer(b"".join(batch["numbers"].to_pylist()), WORD_NUMBER)
+            tokens = _numbers_of(batch)
             for rows, columns in cells(np.roll(tokens, 1), tokens):
                 filled, counts = np.unique(row_starts[rows] + columns, return_counts=True)
                 numbers, offsets = np.unique(filled // block_cells, return_index=True)
@@ -142,7 +223,7 @@ def _counted(
                 totals[filled.values.to_numpy()] += counts.values.to_numpy()
             yield pa.record_batch({"block": [block], "rows": [finish(totals.reshape(-1, width)).astype(float).ravel()]})
 
-    partial_counts = map_batches(corpus, count, "block int, cells array<int>, counts array<int>")
+    partial_counts = map_batches(corpus.select("numbers"), count, "block int, cells array<int>, counts array<int>")
     by_block = partial_counts.repartition("block").sortWithinPartitions("block")
     finished = map_batches(by_block, add_up, "block long, rows array<double>").toArrow()
     matrix = np.tile(finish(np.zeros((1, width))), (block_cells // width, blocks, 1))
