@@ -6,11 +6,13 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_extracts import awkward_tables, write_extracts
+from tests.support import physical_plan
 from wardledger.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from wardledger.session import build_session
+from wardledger.storage import table
 from wardledger.storage.warehouse import Warehouse
 
 
@@ -62,3 +64,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every write to a table during the test."""
+    plans, write = [], table.write_parquet
+
+    def recorded(rows: DataFrame, *target: object) -> None:
+        plans.append(physical_plan(rows))
+        write(rows, *target)
+
+    monkeypatch.setattr(table, "write_parquet", recorded)
+    return plans

@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardledger.model import Entity
-from wardledger.operators.history import IMMEDIATE, MergePolicy, chain_versions, open_versions, run_winners
+from wardledger.operators.history import (
+    EXPIRED,
+    IMMEDIATE,
+    IS_CURRENT,
+    MergePolicy,
+    chain_versions,
+    open_versions,
+    run_winners,
+)
+from wardledger.operators.repeats import lone_and_repeated
 from wardledger.session import concurrently
 from wardledger.silver.conform import HISTORIES, conform_list
 from wardledger.silver.late_extracts import take_in_late_rows
-from wardledger.silver.tables import MERGE_JOB, merge_mark, partitions_of_keys, silver_table
+from wardledger.silver.tables import MERGE_JOB, merge_mark, silver_table, spread_of_keys
 from wardledger.sources.extracts import extracts_between
 from wardledger.storage.table import Snapshot, Table
 from wardledger.storage.warehouse import Warehouse
@@ -29,14 +40,20 @@ def prepare_merge(
     """Write, without publishing, the merge of the extracts after the table's last day and up to `through`.
 
     Each extract date is one run. Only the partitions with the current versions of delivered keys are read and
-    rewritten. Rows for earlier days are the business of `take_in_late_rows`.
+    rewritten, and only the rows that share their key with another are shuffled, once. Rows for earlier days are
+    the business of `take_in_late_rows`.
     """
     history = HISTORIES[entity]
     conformed = history.conform(extracts_between(rows, table.last_day(MERGE_JOB), through))
-    touched = partitions_of_keys(table, conformed, history.key)
-    candidates = table.read(touched).unionByName(open_versions(run_winners(conformed, history.key, policy)))
-    versions = chain_versions(candidates, history.key, history.tracked, policy)
-    return table.prepare(touched, versions.unionByName(open_versions(history.keyless(conformed))), merge_mark(through))
+    spread = spread_of_keys(table, conformed, history.key)
+    # A stored version is the only row of its key and run, so it wins that run again.
+    stored = table.read(spread.partitions).drop(EXPIRED, IS_CURRENT)
+    candidates = conformed.where(F.isnotnull(history.key)).unionByName(stored)
+    winners = partial(run_winners, key=history.key, policy=policy)
+    with lone_and_repeated(candidates, [history.key], spread.rows + stored.count(), winners) as (lone, repeated):
+        chained = chain_versions(open_versions(winners(repeated)), history.key, history.tracked, policy)
+        versions = chained.unionByName(open_versions(lone.unionByName(history.keyless(conformed))))
+        return table.prepare(spread.partitions, versions, merge_mark(through), spread.is_clustered)
 
 
 def merge_history(

@@ -7,6 +7,7 @@ for the versions without a key. A merge replaces only current partitions; the ot
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,17 @@ MERGE_JOB = "history merge"
 
 _CURRENT, _EXPIRED, _KEYLESS = "current", "expired", "keyless"
 
+# Files with this many rows on average aren't worth a shuffle that would make them larger.
+FILE_ROWS = 20_000
+
+
+class Spread(NamedTuple):
+    """The partitions of current versions that some rows belong in, and whether they can be written as they lie."""
+
+    partitions: list[str]
+    rows: int
+    is_clustered: bool
+
 
 def silver_name(entity: Entity) -> str:
     return f"silver_{entity.name}"
@@ -44,11 +56,19 @@ def create_history(table: Table, schema: str, key: str) -> Table:
 
 def partitions_of_keys(table: Table, rows: DataFrame, key: str, expired_too: bool = False) -> list[str]:
     """The partitions with the current versions of the keys in `rows`."""
-    as_current = {IS_CURRENT: F.lit(True), INSERTED: F.lit(None).cast("timestamp")}
-    current = table.partitions_of(rows.where(F.isnotnull(key)).select(key).withColumns(as_current))
+    current = table.partitions_of(_as_current(rows, key))
     return current + [name.replace(_CURRENT, _EXPIRED) for name in current if expired_too]
 
 
+def spread_of_keys(table: Table, rows: DataFrame, key: str) -> Spread:
+    """How the `rows` that have a key are spread over the history's partitions and over the tasks that read them."""
+    placed = _as_current(rows, key).select(table.partition_of_row().alias("name"), F.spark_partition_id().alias("task"))
+    parts = placed.groupBy("name").agg(F.count("*").alias("rows"), F.size(F.collect_set("task")).alias("tasks"))
+    found = parts.collect()
+    row_count, files = sum(part.rows for part in found), sum(part.tasks for part in found)
+    return Spread([part.name for part in found], row_count, row_count >= files * FILE_ROWS)
+
+
 def current_partitions(table: Table) -> list[str]:
     """The partitions with the current versions of all keys."""
     return [name for name in table.partitions() if name.startswith(_CURRENT)]
@@ -66,3 +86,8 @@ def merge_mark(run_date: date) -> Mark:
 def last_merged(warehouse: Warehouse, entity: Entity) -> date | None:
     """The last day that the entity's history holds; None before the first merge, and for the lists."""
     return warehouse.table(silver_name(entity)).last_day(MERGE_JOB)
+
+
+def _as_current(rows: DataFrame, key: str) -> DataFrame:
+    as_current = {IS_CURRENT: F.lit(True), INSERTED: F.lit(None).cast("timestamp")}
+    return rows.where(F.isnotnull(key)).select(key).withColumns(as_current)
