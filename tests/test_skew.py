@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,15 @@ def test_fan_out_join_has_as_many_tasks_as_its_output_needs(spark):
         assert rows_of(childless) == [("hot", None, None)]
 
 
+def test_fan_out_join_shuffles_each_side_once_and_without_its_key_hash(spark):
+    parents, children = skewed(spark, "parent", 25, 1), [skewed(spark, "a", 15, 2), skewed(spark, "b", 40, 3)]
+    with settings(spark, AS_ON_A_CLUSTER):
+        plan = physical_plan(skew.fan_out_join(parents, children, ["key"]))
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n.*", plan)
+    assert len(shuffled) == 3
+    assert not any(skew.KEY_HASH in side for side in shuffled)
+
+
 def test_as_of_join_takes_the_last_version_not_after_each_fact(spark):
     pick = random.Random(1).choice
     facts = [(pick(["hot", "hot", "cold", "new", None]), pick([None, *range(12)]), at) for at in range(200)]
