@@ -129,6 +129,19 @@ def test_a_backfill_reports_what_it_corrects_and_is_not_done_twice(spark, wareho
     assert rows_of(audit_table(warehouse).read(), "recordcount") == [(5,)]
 
 
+def test_a_backfill_of_many_keys_does_not_shuffle_the_other_versions(spark, warehouse, tmp_path, written_plans):
+    names = [f"E{number:03}" for number in range(300)]
+    delivered = visits(*[(name, 2, "A") for name in names], *[(name, 1, "B") for name in names[::3]])
+    rows = Extracts(spark, write_extracts(tmp_path / "extracts", encounters=delivered)).rows(ENCOUNTERS)
+    late, others = rows.where("department_id = 'B'"), rows.where("department_id = 'A'")
+    with settings(spark, AS_ON_A_CLUSTER | {IDS_PER_PARTITION_SETTING: "100"}):
+        backfill(load_silver(warehouse, {ENCOUNTERS: others}), ENCOUNTERS, late, others)
+    expected = sorted([(name, True) for name in names] + [(name, False) for name in names[::3]])
+    assert rows_of(silver_table(warehouse, ENCOUNTERS).read(), "src_encounter_id", "is_current") == expected
+    (correction,) = [plan for plan in written_plans if "LeftAnti" in plan]
+    assert "Exchange" not in correction.partition("FileScan")[0]
+
+
 def test_only_a_full_extract_of_its_own_hospital_deletes_a_visit(spark, tmp_path):
     at_b = {"encounter_id": "elsewhere", "hospital_source": "hos_b", "extract_date": date(2025, 1, 1)}
     changes = visits(*[(name, 1, "A") for name in ("stays", "gone", "back", None)], ("back", 3, "A"), ("new", 2, "A"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardledger.ingest.journal import SUCCESS, AuditRow, append_audit_rows
 from wardledger.model import EXTRACT_DATE, Entity
+from wardledger.operators.bloom import BloomFilter
 from wardledger.operators.frames import union_all
 from wardledger.operators.history import (
     EXPIRED,
@@ -20,7 +21,7 @@ from wardledger.operators.history import (
     open_versions,
     run_winners,
 )
-from wardledger.operators.skew import broadcast_if_small
+from wardledger.operators.skew import fits_broadcast, with_key_hash
 from wardledger.silver.conform import HISTORIES
 from wardledger.silver.tables import last_merged, merge_mark, partitions_of_keys, silver_table
 from wardledger.sources.extracts import extracts_between
@@ -69,11 +70,16 @@ def backfill(
     row_count, last_day, identity = late.agg(F.count("*"), F.max(EXTRACT_DATE), checksum).first()
     merged_through = last_merged(warehouse, entity) or BEGINNING.date()
     arrived = history.conform(late)
-    keys = broadcast_if_small(arrived.select(history.key).where(F.isnotnull(history.key)).distinct())
+    keys, key_size = materialize_and_measure(arrived.select(history.key).where(F.isnotnull(history.key)).distinct())
+    # However many the late keys are, only the rows that pass their filter take part in a join.
+    bloom = BloomFilter.for_keys(warehouse.spark, key_size.rows)
+    bits = materialize(bloom.bits(with_key_hash(keys, [history.key])))
     touched = partitions_of_keys(table, keys, history.key, expired_too=True)
-    stored = table.read(touched)
+    stored, untouched = bloom.divide(table.read(touched), [history.key], bits)
+    keys = F.broadcast(keys) if fits_broadcast(warehouse.spark, key_size) else keys
 
-    earlier = history.conform(extracts_between(others, None, merged_through)).join(keys, history.key, "left_semi")
+    timely, _ = bloom.divide(history.conform(extracts_between(others, None, merged_through)), [history.key], bits)
+    earlier = timely.join(keys, history.key, "left_semi")
     winners = open_versions(run_winners(arrived.unionByName(earlier), history.key, policy))
     keyless = open_versions(history.keyless(arrived)).select(*stored.columns)
     keyless = keyless.exceptAll(table.read(table.partitions_of(keyless)))
@@ -82,8 +88,9 @@ def backfill(
         _corrections(stored.join(keys, history.key, "left_semi"), rebuilt, history.key)
     )
     if size.rows:
-        corrected = union_all([stored.join(keys, history.key, "left_anti"), rebuilt])
-        table.publish(table.prepare(touched, corrected, merge_mark(max(merged_through, last_day))))
+        moved = table.gathered(union_all([stored.join(keys, history.key, "left_anti"), rebuilt]))
+        mark = merge_mark(max(merged_through, last_day))
+        table.publish(table.prepare(touched, untouched.unionByName(moved), mark, clustered=True))
     audited = AuditRow(BACKFILL, table.name, BACKFILL, row_count, datetime.now(timezone.utc), SUCCESS)
     append_audit_rows(warehouse, [audited], Mark(f"{BACKFILL} {table.name} {identity}", row_count))
     return corrections
